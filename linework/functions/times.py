@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linework.functions.columns import ColumnOrName, as_column
+from linework.functions.columns import ColumnOrName
 
 SECONDS_PER_HOUR = 3600
 SECONDS_PER_DAY = 24 * SECONDS_PER_HOUR
@@ -40,8 +40,7 @@ def micros_between(earlier: ColumnOrName, later: ColumnOrName) -> Column:
 
 
 def _if_written_like(text: ColumnOrName, layout: str) -> Column:
-    text = as_column(text)
-    return F.when(text.rlike(rf"\A{layout}\z"), text)
+    return F.regexp_substr(text, F.lit(rf"\A{layout}\z"))
 
 
 def parse_date(text: ColumnOrName) -> Column:

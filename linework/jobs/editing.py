@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from linework.jobs.files import JobFiles
 from linework.operators.editing import Edit, apply_edits
+from linework.operators.ordering import sort_rows
 
 
 def write_edited_lines(files: JobFiles, edits: Sequence[Edit], with_origin: bool = False) -> None:
@@ -13,5 +14,6 @@ def write_edited_lines(files: JobFiles, edits: Sequence[Edit], with_origin: bool
         with_origin: Precede each line by its file, its place there and whether it changed.
     """
     lines, (_, file, place) = files.read_with_arrival()
-    edited = apply_edits(lines, edits).orderBy(file, place)
+    # Sorting first spares the edits the extra pass in which a sort samples its input.
+    edited = apply_edits(sort_rows(lines, file, place), edits)
     files.write(edited.select(*([file, place, "changed"] if with_origin else []), "line"))

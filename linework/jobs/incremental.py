@@ -4,6 +4,8 @@ Each merge returns False, and changes nothing, if its batch number was applied b
 stopped leaves the table as it was and can be run again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -54,7 +56,8 @@ def merge_new_events(table: BatchTable, batch: int, lines: DataFrame) -> bool:
 def record_table(spark: SparkSession, folder: str) -> BatchTable:
     """The latest version of each record, by arrival."""
     schema = "record_id long, landed_at timestamp, file_id long, byte_offset long, line string"
-    return BatchTable(spark, folder, schema, lambda rows: latest_per_key(rows, "record_id", ARRIVAL))
+    latest = partial(latest_per_key, key="record_id", order_by=ARRIVAL)
+    return BatchTable(spark, folder, schema, latest)
 
 
 def merge_record_versions(table: BatchTable, batch: int, lines: DataFrame) -> bool:

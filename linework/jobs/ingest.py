@@ -4,7 +4,7 @@ from pyspark.sql import functions as F
 
 from linework.functions.files import folder_name
 from linework.jobs.files import JobFiles
-from linework.operators.ordering import running_totals
+from linework.operators.ordering import range_partitions_for, running_totals
 from linework.sinks.tables import write_table
 
 
@@ -26,6 +26,7 @@ def write_line_table(files: JobFiles) -> None:
         "line",
     )
     size = F.octet_length("line") + 1
-    ends = running_totals(lines, "file_id", ["position"], {"end": size})
+    n_chunks = range_partitions_for(lines)
+    ends = running_totals(lines, "file_id", ["position"], {"end": size}, n_chunks)
     offset = (F.col("end") - size).alias("byte_offset")
     write_table(ends.select("file_id", offset, "feed", "landed_at", "line"), files.output)

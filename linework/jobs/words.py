@@ -2,20 +2,24 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.jobs.files import JobFiles
-from linework.operators.words import count_words, invert, tokenize
+from linework.operators.joins import with_group_total
+from linework.operators.words import count_words, tokenize, word_postings
+from linework.session import partitions_for
 from linework.sinks.tables import write_table
 from linework.sinks.text import write_copies
 from linework.sources.outputs import read_table_output
+from linework.storage.scratch import save_with
 
 # The outputs of a word count with named copies: the main one, and the two usual copies.
 MAIN_OUTPUT = "main"
 NAMED_COPIES = ("name111", "name222")
 
 INDEX_SCHEMA = "word string, file_id long, n long, first_offset long, n_files long"
+_INDEX_FOLDERS = ("n_buckets", "bucket")
 
 
 def write_tokens(files: JobFiles) -> None:
@@ -35,15 +39,31 @@ def write_word_counts(files: JobFiles, copies: Sequence[str] = ()) -> None:
         files.write(counts)
 
 
-def write_word_index(files: JobFiles) -> None:
-    """Write the inverted index of a line table as a Parquet table in word order."""
-    write_table(invert(files.read_table()).orderBy("word", "file_id"), files.output)
+def _bucket_of(word: Column) -> Column:
+    # This is the hash by which Spark partitions, so each task has one bucket to write.
+    return F.pmod(F.hash(word), F.col("n_buckets"))
 
 
-def read_word_index(spark: SparkSession, folder: str, word: str | None = None) -> DataFrame:
-    """A stored index, or one word's part of it.
+def write_word_index(files: JobFiles) -> None:
+    """Write an inverted index of a line table, with a subfolder for each hash bucket of words.
 
-    As the index is sorted, Parquet's statistics let a lookup skip all row groups without the word.
+    It has one row per word and file, never one list per word, and each row also says in how many
+    files the word occurs.
     """
-    index = read_table_output(spark, folder, INDEX_SCHEMA)
-    return index if word is None else index.where(F.col("word") == word)
+    postings, seen = save_with(word_postings(files.read_table()), n_rows=F.count("*"))
+    n_buckets = partitions_for(files.spark, seen["n_rows"])
+    index = (
+        with_group_total(postings, "word", F.lit(1), "n_files", "file_id", partitions=n_buckets)
+        .withColumn("n_buckets", F.lit(n_buckets))
+        .withColumn("bucket", _bucket_of(F.col("word")))
+        .sortWithinPartitions(*_INDEX_FOLDERS, "word")
+    )
+    write_table(index, files.output, partition_by=_INDEX_FOLDERS)
+
+
+def read_word_index(spark: SparkSession, folder: str, word: str | None = None) -> DataFrame:
+    """A stored index, or one word's rows, for which only that word's bucket is opened."""
+    index = read_table_output(spark, folder, f"{INDEX_SCHEMA}, n_buckets int, bucket int")
+    if word is not None:
+        index = index.where((F.col("bucket") == _bucket_of(F.lit(word))) & (F.col("word") == word))
+    return index.drop(*_INDEX_FOLDERS)

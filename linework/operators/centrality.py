@@ -6,7 +6,7 @@ The idea is that of TextRank (Mihalcea and Tarau, 2004).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linework.operators.joins import HOT_GROUP_ROWS, lookup, size_in_bytes, sized_for_join
+from linework.operators.joins import HOT_GROUP_ROWS, broadcast_if_small, lookup, size_in_bytes
 from linework.operators.words import successions
 from linework.session import partitions_for
 from linework.storage.scratch import checkpoint_with
@@ -58,7 +58,8 @@ def rank_words(
                 (score / F.col("out_weight")).alias("per_count"),
                 F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard"),
             )
-            flows = edges.join(sized_for_join(senders, seen["n_bytes"]), ["word", "shard"]).select(
+            senders = broadcast_if_small(senders, seen["n_bytes"])
+            flows = edges.join(senders, ["word", "shard"]).select(
                 F.col("follower").alias("word"),
                 (F.col("per_count") * F.col("count")).alias("received"),
             )

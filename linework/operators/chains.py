@@ -11,16 +11,16 @@ from linework.storage.scratch import save_with
 
 def _first_steps(links: DataFrame) -> DataFrame:
     """Each event with its parent as ``ancestor`` at ``depth`` 1, or itself at 0 if it is a root."""
-    ids = links.select("event_id", F.lit(True).alias("has_parent"))
-    links, seen = save_with(links, id_bytes=size_in_bytes(ids))
+    links, seen = save_with(links, id_bytes=size_in_bytes(links.select("event_id")))
     ids = links.select(F.col("event_id").alias("parent_id"), F.lit(True).alias("has_parent"))
 
     names_parent = F.col("parent_id").isNotNull()
     checked = lookup(links.where(names_parent), ids, ["parent_id"], ["event_id"], seen["id_bytes"])
+    parent = F.when(F.col("has_parent"), F.col("parent_id"))
     return checked.unionByName(links.where(~names_parent), allowMissingColumns=True).select(
         "event_id",
-        F.when(F.col("has_parent"), F.col("parent_id")).otherwise(F.col("event_id")).alias("ancestor"),
-        F.col("has_parent").isNotNull().cast("long").alias("depth"),
+        F.coalesce(parent, "event_id").alias("ancestor"),
+        parent.isNotNull().cast("long").alias("depth"),
     )
 
 

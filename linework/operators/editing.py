@@ -35,7 +35,7 @@ Edit = Substitute | Delete
 
 # Rewrites DD/MM/YYYY as YYYY-MM-DD, strips trailing spaces and tabs, and drops empty lines.
 TIDY_UP = (
-    Substitute(r"(?<![0-9])([0-9]{2})/([0-9]{2})/([0-9]{4})(?![0-9])", "$3-$2-$1"),
+    Substitute(r"([0-9]{2})(?<![0-9]{3})/([0-9]{2})/([0-9]{4})(?![0-9])", "$3-$2-$1"),
     Substitute(r"(?<![ \t])[ \t]++\z", ""),
     Delete(r"\A\z"),
 )

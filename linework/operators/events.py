@@ -98,12 +98,12 @@ def type_events(lines: DataFrame, arrival: Sequence[str] = ARRIVAL) -> tuple[Dat
         arrival=arrival,
     )
     reason = F.when(event_id("line").isNull(), id_problem("line")).when(time.isNull(), "bad_time")
-    rejected = lines.select(reason.alias("reason"), "line").where(F.col("reason").isNotNull())
+    rejected = lines.select(computed_once(reason).alias("reason"), "line").dropna(subset="reason")
     return events.withColumn("event_day", utc_date("event_time")), rejected
 
 
 def count_duplicates(lines: DataFrame) -> DataFrame:
-    """Per feed and day of arrival, how many lines are first deliveries, duplicates or lack an id."""
+    """Per feed and day of arrival, the first deliveries, duplicates and lines without an id."""
     group = ["feed", "landed_day"]
     lines = lines.withColumn("landed_day", utc_date("landed_at"))
     arrivals = lines.select(*group, F.lit(1).alias("line"), event_id("line").isNull().alias("bad"))

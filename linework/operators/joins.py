@@ -10,7 +10,7 @@ from linework.session import shuffle_partitions
 from linework.storage.scratch import checkpoint_with
 
 BROADCAST_LIMIT_SETTING = "spark.linework.broadcastLimitBytes"
-DEFAULT_BROADCAST_LIMIT = 16 << 20
+DEFAULT_BROADCAST_LIMIT = 64 << 20
 
 HOT_GROUP_ROWS = 100_000
 MAX_HOT_GROUPS = 10_000
@@ -38,11 +38,11 @@ def measured(table: DataFrame) -> tuple[DataFrame, int]:
     return table, seen["n_bytes"]
 
 
-def sized_for_join(table: DataFrame, n_bytes: int | None = None) -> DataFrame:
-    """Mark a table for broadcast if its measured size allows that, else for a shuffle join."""
+def broadcast_if_small(table: DataFrame, n_bytes: int | None = None) -> DataFrame:
+    """Mark a table for broadcast if its measured size allows it. Otherwise a join will shuffle."""
     if n_bytes is None:
         table, n_bytes = measured(table)
-    return table.hint("broadcast" if n_bytes <= broadcast_limit(table.sparkSession) else "merge")
+    return F.broadcast(table) if n_bytes <= broadcast_limit(table.sparkSession) else table
 
 
 def lookup(
@@ -70,7 +70,7 @@ def lookup(
 
     salt = F.pmod(F.xxhash64(*spread_by), F.lit(4 * shuffle_partitions(spark)))
     salted = rows.withColumn("_salt", salt)
-    answers = salted.select(*on, "_salt").distinct().join(table.hint("merge"), list(on))
+    answers = salted.select(*on, "_salt").distinct().join(table, list(on))
     return salted.join(answers, [*on, "_salt"], "left").drop("_salt")
 
 
@@ -80,27 +80,30 @@ def with_group_total(
     amount: Column,
     name: str,
     spread_by: str,
+    partitions: int | None = None,
     hot_rows: int = HOT_GROUP_ROWS,
 ) -> DataFrame:
     """Add to each row the sum of ``amount`` over all rows with its ``key``.
 
     A plain window would gather each group in one task. Here the largest groups are summed by
-    aggregation and their rows stay spread out. Only the other groups meet in a window, and none of
-    those holds more than ``hot_rows`` rows or a ten-thousandth of all rows.
+    aggregation and their rows divided into shards. Only the other groups meet whole in a window,
+    and none of those holds more than ``hot_rows`` rows or a ten-thousandth of all rows.
 
     Args:
         spread_by: A column that varies within a group.
+        partitions: The number of hash partitions of the result, if it is not to be adaptive.
     """
     hot = (
         rows.groupBy(F.col(key).alias("_hot_key"))
-        .agg(F.count("*").alias("_rows"), F.sum(amount).alias("_hot_total"))
-        .where(F.col("_rows") > hot_rows)
-        .orderBy(F.desc("_rows"), "_hot_key")
+        .agg(F.ceil(F.count("*") / hot_rows).alias("_shards"), F.sum(amount).alias("_hot_total"))
+        .where(F.col("_shards") > 1)
+        .orderBy(F.desc("_shards"), "_hot_key")
         .limit(MAX_HOT_GROUPS)
     )
-    group = Window.partitionBy(key, F.when(F.col("_rows").isNotNull(), F.col(spread_by)))
-    return (
-        rows.join(F.broadcast(hot), F.col(key).eqNullSafe(F.col("_hot_key")), "left")
-        .withColumn(name, F.coalesce("_hot_total", F.sum(amount).over(group)))
-        .drop(*hot.columns)
-    )
+    shard = F.pmod(F.xxhash64(spread_by), F.col("_shards"))
+    same_key = F.col(key).eqNullSafe(F.col("_hot_key"))
+    sharded = rows.join(F.broadcast(hot), same_key, "left").withColumn("_shard", shard)
+    if partitions:
+        sharded = sharded.repartition(partitions, key, "_shard")
+    total = F.coalesce("_hot_total", F.sum(amount).over(Window.partitionBy(key, "_shard")))
+    return sharded.select(*rows.columns, total.alias(name))

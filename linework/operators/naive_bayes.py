@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linework.operators.joins import lookup, size_in_bytes
+from linework.operators.joins import broadcast_limit, lookup, size_in_bytes
 from linework.operators.words import words
 from linework.storage.scratch import checkpoint_with
 
@@ -19,6 +19,7 @@ MAX_LABELS = 1000
 # Logarithms are kept as whole millionths. Unlike floats, those sum to the same score in any order,
 # so equal lines always get equal labels.
 _SCALE = 1_000_000
+_SHORT_WORD_BYTES = 32
 
 
 def _scaled_log(value: float) -> int:
@@ -62,14 +63,28 @@ class WordModel:
             scores.append(F.coalesce(F.sum(f"weight_{at}"), F.lit(0)) + _scaled_log(n_lines))
 
         best = F.array_position("scores", F.array_max("scores")).cast("int")
-        table = self.word_counts.select("word", *weights)
         return (
-            lookup(tokens, table, ["word"], spread_by=identity, table_bytes=self.n_bytes)
+            self._weighed(tokens, self.word_counts.select("word", "n", *weights), identity)
             .groupBy(*identity)
             .agg(F.array(*scores).alias("scores"))
             .select(*identity, F.element_at(F.lit(list(self.labels)), best).alias(name))
         )
 
+    def _weighed(self, tokens: DataFrame, weights: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """Join tokens to their weights, shuffling at most the tokens of rare words."""
+        limit = broadcast_limit(tokens.sparkSession)
+        if self.n_bytes <= limit:
+            return tokens.join(F.broadcast(weights), "word", "left")
+
+        row_bytes = 8 * (len(weights.columns) + 1) + _SHORT_WORD_BYTES
+        short = weights.where(F.octet_length("word") <= _SHORT_WORD_BYTES)
+        # No more words than fit the limit can each have so large a share of all tokens.
+        common = short.where(F.col("n") > sum(self.token_counts) / max(limit // row_bytes, 1))
+        tried = tokens.join(F.broadcast(common), "word", "left")
+        missed = tried.where(F.col("n").isNull()).select(*tokens.columns)
+        rare = lookup(missed, weights, ["word"], identity, self.n_bytes)
+        return tried.where(F.col("n").isNotNull()).unionByName(rare)
+
 
 def train_word_model(lines: DataFrame, label: str) -> WordModel:
     """Count the words of each label. Rows whose label is null are ignored."""

@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from linework.functions.columns import ColumnOrName
-from linework.operators.joins import sized_for_join
-from linework.session import partitions_for, shuffle_partitions
+from linework.functions.numbers import checked_long, widened
+from linework.operators.joins import broadcast_if_small
+from linework.session import partition_count, partitions_for, shuffle_partitions
 from linework.storage.scratch import checkpoint, checkpoint_with
 
 # Spark numbers its files with five digits, so more than this would not be in name order.
@@ -21,17 +22,28 @@ def up_to_current_row(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def range_partitions_for(rows: DataFrame) -> int:
+    """How many ranges to cut freshly read rows into.
+
+    The number is fixed rather than adaptive. The rows of a common key compress so well that
+    adaptive execution would take them for few, and gather their ranges in one task again.
+    """
+    most = min(shuffle_partitions(rows.sparkSession), MAX_SORTED_PARTITIONS)
+    return max(1, min(partition_count(rows), most))
+
+
 def sort_rows(rows: DataFrame, *order_by: ColumnOrName) -> DataFrame:
-    """Sort across partitions of even size, even if a large share of the rows are equal.
+    """Sort freshly read rows across partitions of even size, even if many of them are equal.
 
     Equal rows are told apart by the partition they come from. Unlike a random salt, that stays the
     same when a lost task is run again.
     """
-    salted, keys = rows.withColumn("_origin", F.spark_partition_id()), [*order_by, "_origin"]
-    if shuffle_partitions(rows.sparkSession) > MAX_SORTED_PARTITIONS:
-        ranged = salted.repartitionByRange(MAX_SORTED_PARTITIONS, *keys)
-        return ranged.sortWithinPartitions(*keys).drop("_origin")
-    return salted.orderBy(*keys).drop("_origin")
+    return (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(range_partitions_for(rows), *order_by, "_origin")
+        .drop("_origin")
+        .sortWithinPartitions(*order_by)
+    )
 
 
 def repeat_sorted(counts: DataFrame, value: str, n: str = "n") -> DataFrame:
@@ -73,26 +85,24 @@ def number_segments(rows: DataFrame, segment: Sequence[str], name: str) -> DataF
         .select(*segment, (rows_up_to - F.col("_last")).alias("_shift"))
     )
     kept = rows.drop(*segment, "_row").columns
-    return rows.join(sized_for_join(shifts), list(segment)).select(
+    return rows.join(broadcast_if_small(shifts), list(segment)).select(
         (F.col("_row") + F.col("_shift")).alias(name), *kept
     )
 
 
 def number_rows(rows: DataFrame, order_by: Sequence[ColumnOrName], name: str) -> DataFrame:
-    """``row_number`` over all rows, computed in parallel. The number becomes the first column."""
-    chunks = sort_rows(rows, *order_by).withColumn(_CHUNK, F.spark_partition_id())
+    """``row_number`` by an order without ties, computed in parallel, as the first column."""
+    chunks = rows.orderBy(*order_by).withColumn(_CHUNK, F.spark_partition_id())
     return number_segments(chunks, [_CHUNK], name)
 
 
-def _range_chunks(rows: DataFrame, order_by: Sequence[ColumnOrName]) -> tuple[DataFrame, int]:
-    """Cut the order into numbered chunks of one task's size; also return how many there are.
+def _range_chunks(rows: DataFrame, order_by: Sequence[ColumnOrName], n_chunks: int) -> DataFrame:
+    """Cut the order into numbered chunks of even size.
 
-    Spark samples the chunks' bounds anew for every job, so the chunks are checkpointed to let
-    several passes agree on them.
+    Spark samples the bounds anew for every job, so passes that must agree on the chunks need them
+    checkpointed.
     """
-    chunks = rows.repartitionByRange(*order_by).withColumn(_CHUNK, F.spark_partition_id())
-    chunks, seen = checkpoint_with(chunks, last=F.max(_CHUNK))
-    return chunks, (seen["last"] or 0) + 1
+    return rows.repartitionByRange(n_chunks, *order_by).withColumn(_CHUNK, F.spark_partition_id())
 
 
 def _join_by_chunk(chunks: DataFrame, facts: DataFrame, group: str, how: str) -> DataFrame:
@@ -103,38 +113,53 @@ def _join_by_chunk(chunks: DataFrame, facts: DataFrame, group: str, how: str) ->
 
 
 def running_totals(
-    rows: DataFrame, group: str, order_by: Sequence[ColumnOrName], totals: Mapping[str, Column]
+    rows: DataFrame,
+    group: str,
+    order_by: Sequence[ColumnOrName],
+    totals: Mapping[str, Column],
+    n_chunks: int | None = None,
 ) -> DataFrame:
-    """Running sums within each group, however large a group is.
+    """Running sums within each group, however large a group is. One beyond 64 bits fails the run.
 
     The rows are cut into chunks of even size without regard to groups. Each chunk sums its own
     rows and adds what its first group has gathered in earlier chunks.
 
     Args:
         order_by: An order in which no two rows of a group tie.
-        totals: For each column to add, the non-null amount that it sums.
+        totals: For each column to add, the non-null integer that it sums.
+        n_chunks: By default, the session's number of shuffle partitions.
     """
-    chunks, n_chunks = _range_chunks(rows, [group, *order_by])
+    n_chunks = n_chunks or shuffle_partitions(rows.sparkSession)
+    chunks, reach = checkpoint_with(
+        _range_chunks(rows, [group, *order_by], n_chunks),
+        **{name: F.sum(F.abs(amount.cast("double"))) for name, amount in totals.items()},
+    )
+    # Wide sums are several times slower, so they are kept for amounts that could overflow.
+    amounts = {
+        name: widened(amount) if (reach[name] or 0) > 2.0**62 else amount
+        for name, amount in totals.items()
+    }
+
     earlier = Window.partitionBy(group).orderBy(_CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    carry = F.struct(*(F.sum(name).over(earlier).alias(name) for name in amounts))
     # Each boundary between chunks cuts at most one group, so there are fewer carries than chunks.
     carries = (
         chunks.groupBy(group, _CHUNK)
-        .agg(*(F.sum(amount).alias(name) for name, amount in totals.items()))
-        .select(
-            group,
-            _CHUNK,
-            F.struct(*(F.sum(name).over(earlier).alias(name) for name in totals)).alias("_carry"),
-        )
-        .where(F.col("_carry")[next(iter(totals))].isNotNull())
+        .agg(*(F.sum(amount).alias(name) for name, amount in amounts.items()))
+        .select(group, _CHUNK, F.when(F.count("*").over(earlier) > 0, carry).alias("_carry"))
+        .where(F.col("_carry").isNotNull())
     )
-    within = up_to_current_row(Window.partitionBy(_CHUNK, group).orderBy(*order_by))
+    within = up_to_current_row(Window.partitionBy(group, _CHUNK).orderBy(*order_by))
     sums = {
         name: F.sum(amount).over(within) + F.coalesce(F.col("_carry")[name], F.lit(0))
-        for name, amount in totals.items()
+        for name, amount in amounts.items()
     }
     one_per_task = chunks.repartitionById(n_chunks, _CHUNK)
-    carried = _join_by_chunk(one_per_task, F.broadcast(carries), group, "left")
-    return carried.withColumns(sums).drop(_CHUNK, "_carry")
+    return (
+        _join_by_chunk(one_per_task, F.broadcast(carries), group, "left")
+        .withColumns(sums)
+        .select(*rows.columns, *(checked_long(name).alias(name) for name in sums))
+    )
 
 
 def percentile_place(pct: Column, n_values: Column) -> Column:
@@ -158,7 +183,7 @@ def exact_percentiles(
     ever sorted.
     """
     counts = rows.groupBy(group, value).agg(F.count("*").alias("_n"))
-    chunks, _ = _range_chunks(counts, [group, value])
+    chunks = checkpoint(_range_chunks(counts, [group, value], range_partitions_for(rows)))
 
     in_group = Window.partitionBy(group)
     targets = (
@@ -175,7 +200,7 @@ def exact_percentiles(
     )
     in_chunk = up_to_current_row(Window.partitionBy(group, _CHUNK).orderBy(value))
     return (
-        _join_by_chunk(chunks, sized_for_join(targets), group, "inner")
+        _join_by_chunk(chunks, broadcast_if_small(targets), group, "inner")
         .withColumn("_end", F.sum("_n").over(in_chunk))
         .select("*", F.inline("_targets"))
         .where(F.col("_place").between(F.col("_end") - F.col("_n") + 1, F.col("_end")))

@@ -60,8 +60,8 @@ def _scored(predicted: DataFrame, name: str) -> Predictions:
 
 def guess_feeds(lines: DataFrame, hold_out_one_in: int = HOLD_OUT_ONE_FILE_IN) -> Predictions:
     """Attribute lines to a ``guessed_feed`` by their words. Lines without a token are left out."""
-    examples = lines.where(has_token("line")).select(*POSITION, "line", F.col("feed").alias("label"))
-    training, wanted = _split(examples, hold_out_one_in)
+    examples = lines.select(*POSITION, "line", F.col("feed").alias("label"))
+    training, wanted = _split(examples.where(has_token("line")), hold_out_one_in)
     model = train_word_model(training, "label")
     identity = [*POSITION, "held_out", "label"]
     return _scored(model.predict(wanted, identity, "guessed_feed"), "guessed_feed")

@@ -18,11 +18,11 @@ from linework.functions.fields import (
     last_field_matches,
     split_fields,
 )
-from linework.functions.numbers import checked_long, exact_sum, try_parse_long, widened
+from linework.functions.numbers import exact_sum, try_parse_long
 from linework.functions.text import append_suffix
 from linework.functions.times import parse_date, parse_plain_time, utc_month
 from linework.operators.joins import lookup
-from linework.operators.ordering import running_totals
+from linework.operators.ordering import range_partitions_for, running_totals
 from linework.sources.tables import ARRIVAL, POSITION
 
 # The months whose records were exported in the old layout, and the empty field that they lack.
@@ -114,10 +114,11 @@ def type_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.col("record.amount").isNull() & field_value(AMOUNT).isNotNull(), "bad_amount")
         .when(F.col("record.recorded_at").isNull(), "bad_time")
     )
-    checked = with_fields(lines).withColumn("record", computed_once(typed))
+    checked = with_fields(lines).withColumn("record", typed)
+    checked = checked.withColumn("reason", computed_once(reason))
     return (
-        checked.where(reason.isNull()).select("record.*"),
-        checked.where(reason.isNotNull()).select(reason.alias("reason"), "line"),
+        checked.where(F.col("reason").isNull()).select("record.*"),
+        checked.where(F.col("reason").isNotNull()).select("reason", "line"),
     )
 
 
@@ -165,7 +166,7 @@ def account_ledger(lines: DataFrame) -> DataFrame:
         .where(F.col("account").isNotNull())
         .distinct()
     )
-    sums = {"place": F.lit(1), "total": widened("amount")}
-    return running_totals(entries, "account", ["time", *POSITION], sums).select(
-        "account", "place", *POSITION, "amount", checked_long("total").alias("running_total")
-    )
+    sums = {"place": F.lit(1), "running_total": F.col("amount")}
+    n_chunks = range_partitions_for(lines)
+    ledger = running_totals(entries, "account", ["time", *POSITION], sums, n_chunks)
+    return ledger.select("account", "place", *POSITION, "amount", "running_total")

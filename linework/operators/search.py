@@ -23,14 +23,16 @@ def rank_matches(lines: DataFrame, pattern: str) -> DataFrame:
     # A line's distinct matches are listed behind all its matches, so one pass counts both.
     listed = F.posexplode(F.concat("matches", F.array_distinct("matches")))
     is_match = F.col("index") < F.col("n_matches")
+    matches = F.regexp_extract_all("line", F.lit(pattern), 0)
     counts = (
-        lines.select(computed_once(F.regexp_extract_all("line", F.lit(pattern), 0)).alias("matches"))
-        .select(F.size("matches").alias("n_matches"), "matches")
+        lines.select(computed_once(matches).alias("matches"))
+        .withColumn("n_matches", F.size("matches"))
         .select("n_matches", listed.alias("index", "match_text"))
         .groupBy("match_text")
         .agg(F.count_if(is_match).alias("n"), F.count_if(~is_match).alias("n_lines"))
     )
-    return number_rows(counts, [F.desc("n"), "match_text"], "place").select(*counts.columns, "place")
+    ranked = number_rows(counts, [F.desc("n"), "match_text"], "place")
+    return ranked.select(*counts.columns, "place")
 
 
 def _phrases_held(line: str, phrases: list[str]) -> Column:

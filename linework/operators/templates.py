@@ -2,7 +2,8 @@
 
 Values that are variable by their form are masked first. Of the words that remain, frequent ones are
 taken for a template's fixed text and rare ones for its parameters, as in Vaarandi's clustering of
-event logs (2003). Lines are only ever grouped, never compared with one another.
+event logs (2003). The order of an object's fields is ignored, as it is by the patterns that extract
+them. Lines are only ever grouped, never compared with one another.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,8 @@ _WORD_CHARACTER = r"[^\s\p{Punct}]"
 # Field names and masks are pieces of their own, so that they are never taken for rare words.
 _PIECE = rf'(?s)"[^"]*+"(?=\s*+:)|<[a-z]++>|{_WORD_CHARACTER}++|.'
 _WILDCARD_RUN = r"<\*>(?:[\s./_-]*+<\*>)++"
+_FLAT_OBJECT = r"\A([^{}]*+\{)([^{}\[\]]*+)(\}[^{}]*+)\z"
+_FIELD_SEPARATOR = r',\s*+(?=")'
 _ID_FIELD = r'(?i)("event[_-]?id")\s*:\s*("<text>"|<number>)'
 
 
@@ -35,6 +38,14 @@ def _shape(line: str) -> Column:
     return shape
 
 
+def _with_sorted_fields(template: Column) -> Column:
+    """A whole, flat JSON object with its fields in name order; any other template as it is."""
+    before, body, after = (F.regexp_extract(template, _FLAT_OBJECT, group) for group in (1, 2, 3))
+    fields = F.array_sort(F.split(body, _FIELD_SEPARATOR))
+    in_order = F.call_function("array_join", fields, F.regexp_extract(body, _FIELD_SEPARATOR, 0))
+    return F.when(body != "", F.concat(before, in_order, after)).otherwise(template)
+
+
 def _summarise(rows: DataFrame, by: Column) -> DataFrame:
     return rows.groupBy(by).agg(
         F.sum("n_lines").alias("n_lines"),
@@ -89,8 +100,10 @@ def learn_templates(lines: DataFrame, min_share: float = 0.01) -> DataFrame:
         return F.when(~is_word(piece) | F.array_contains("fixed", piece), piece).otherwise(WILDCARD)
 
     generalised = F.array_join(F.transform(pieces, generalise), "")
-    template = F.regexp_replace(generalised, _WILDCARD_RUN, WILDCARD).alias("template")
-    return _summarise(shapes.join(fixed_words, "shape_no", "left"), template).select(
+    templates = shapes.join(fixed_words, "shape_no", "left").withColumn(
+        "template", F.regexp_replace(generalised, _WILDCARD_RUN, WILDCARD)
+    )
+    return _summarise(templates, _with_sorted_fields(F.col("template")).alias("template")).select(
         "template",
         "n_lines",
         F.try_divide("n_lines", F.lit(seen["n_lines"])).alias("share"),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from linework.functions.columns import computed_once
 from linework.functions.text import tokens
-from linework.operators.joins import sized_for_join, with_group_total
+from linework.operators.joins import broadcast_if_small, with_group_total
 from linework.operators.ordering import top_per_group
 from linework.sources.tables import POSITION
 from linework.storage.scratch import checkpoint_with
@@ -33,22 +33,21 @@ def top_words(lines: DataFrame, stop_lines: DataFrame, k: int, per: str = "feed"
 
     Stop words are removed after counting, when the commonest word is one row like any other.
     """
-    stop_words = sized_for_join(words(stop_lines).distinct())
+    stop_words = broadcast_if_small(words(stop_lines).distinct())
     counts = count_words(lines, per).join(stop_words, "word", "left_anti")
     return top_per_group(counts, per, [F.desc("n"), "word"], k).select(per, "place", "word", "n")
 
 
-def invert(lines: DataFrame) -> DataFrame:
-    """An inverted index: ``word``, ``file_id``, ``n``, ``first_offset`` and the word's ``n_files``.
+def word_postings(lines: DataFrame) -> DataFrame:
+    """For each ``word`` and ``file_id`` that holds it, its count ``n`` and ``first_offset`` there.
 
-    Copies of a row count once. A word's files stay separate rows, never one list.
+    Copies of a row count once.
     """
-    postings = (
+    return (
         words(lines.select(*POSITION, "line").distinct(), *POSITION)
         .groupBy("word", "file_id")
         .agg(F.count("*").alias("n"), F.min("byte_offset").alias("first_offset"))
     )
-    return with_group_total(postings, "word", F.lit(1), "n_files", spread_by="file_id")
 
 
 def successions(lines: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Queries that deliver results as text in the layouts that consumers ask for, and read them back."""
+"""Queries that use side files and the various layouts of a text output."""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -6,7 +6,7 @@ from linework.functions.events import event_key
 from linework.jobs.words import MAIN_OUTPUT, NAMED_COPIES
 from linework.operators.counters import parse_counters, total_by_key
 from linework.operators.events import with_event_id
-from linework.operators.joins import sized_for_join
+from linework.operators.joins import broadcast_if_small
 from linework.operators.lengths import length_counts
 from linework.operators.records import filter_last_field
 from linework.operators.words import count_words, tokenize, words
@@ -34,7 +34,7 @@ def _delivered(rows: DataFrame, single_file: bool = False) -> str:
 def stop_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the words of a stop word list, read as a side file, occur in the text."""
     path = exported(side_file(spark, data_dir, "stop_words.txt").select("line"))
-    stop_words = sized_for_join(words(read_lines(spark, path)).distinct())
+    stop_words = broadcast_if_small(words(read_lines(spark, path)).distinct())
     return count_words(lines_of(spark, data_dir, "text_lines")).join(stop_words, "word", "semi")
 
 

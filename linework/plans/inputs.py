@@ -47,7 +47,9 @@ def stamped_job(spark: SparkSession, data_dir: str, table: str) -> JobFiles:
     return JobFiles(spark, exported(lines), scratch_path(spark, "output"), input_format="stamped")
 
 
-def table_job(spark: SparkSession, data_dir: str, table: str, single_file: bool = False) -> JobFiles:
+def table_job(
+    spark: SparkSession, data_dir: str, table: str, single_file: bool = False
+) -> JobFiles:
     """A job's files: the table itself for input, and a new folder for output."""
     output = scratch_path(spark, "output")
     return JobFiles(spark, table_path(data_dir, table), output, single_file, input_format="table")

@@ -7,7 +7,7 @@ import math
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # Starting a task costs more than processing fewer rows than this.
 MIN_ROWS_PER_TASK = 100_000
@@ -40,6 +40,11 @@ def partitions_for(spark: SparkSession, n_rows: int) -> int:
     return max(1, min(shuffle_partitions(spark), math.ceil(n_rows / MIN_ROWS_PER_TASK)))
 
 
+def partition_count(rows: DataFrame) -> int:
+    """How many partitions rows are read in. This runs no job unless the rows need a shuffle."""
+    return rows.rdd.getNumPartitions()
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply runtime settings for the length of a ``with`` block."""
@@ -49,7 +54,7 @@ def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Ite
             spark.conf.set(key, value)
         yield
     finally:
-        for key, value in before.items():
+        for key, value in reversed(before.items()):
             if value is None:
                 spark.conf.unset(key)
             else:

@@ -26,8 +26,8 @@ def _reached_by(path: str, recursive: bool) -> Column:
     return F.col("file_path").rlike(rf"\A{pattern}(/[^/]+){below}\z")
 
 
-def _require_matches(files: DataFrame, paths: list[str], recursive: bool) -> None:
-    matches = files.agg(*(F.count_if(_reached_by(path, recursive)) for path in paths)).first()
+def _require_matches(files: DataFrame, paths: list[str]) -> None:
+    matches = files.agg(*(F.count_if(_reached_by(path, recursive=True)) for path in paths)).first()
     for path, n_files in zip(paths, matches):
         if not n_files:
             raise FileNotFoundError(f"the input path {path} matches nothing in the archive")
@@ -43,7 +43,7 @@ def archived_lines(
     readings = F.lit(1)
     if paths is not None:
         paths = path_list(paths)
-        _require_matches(files, paths, recursive)
+        _require_matches(files, paths)
         reached = F.array(*(_reached_by(path, recursive) for path in paths))
         readings = F.size(F.array_remove(reached, False))
 

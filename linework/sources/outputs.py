@@ -48,8 +48,13 @@ def read_numbered_output(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_subfolders(spark: SparkSession, folder: str, by: str) -> DataFrame:
     """A text output with one subfolder per value of a column: ``by``, ``file_name``, ``line``."""
-    rows = spark.read.schema(f"line string, `{by}` string").text(_finished(spark, folder))
-    return rows.select(folder_value(by).alias(by), "_metadata.file_name", "line")
+    path = _finished(spark, folder)
+    if filesystem.matching_names(spark, f"{path}/{by}=*"):
+        # Declaring the column's type keeps Spark from taking a value such as 007 for a number.
+        rows, value = spark.read.schema(f"line string, `{by}` string").text(path), folder_value(by)
+    else:
+        rows, value = read_output(spark, folder), F.lit(None).cast("string")
+    return rows.select(value.alias(by), "_metadata.file_name", "line")
 
 
 def read_table_output(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.functions.numbers import parse_long
+from linework.session import partition_count
 from linework.storage import filesystem
 from linework.storage.paths import fixed_depth, segments
 
@@ -40,6 +41,13 @@ def _wanted_files(fixed: int, depth: int, recursive: bool) -> str:
     return rf"\A[^/]*(//[^/]*)?+(/[^/]+){{{fixed}}}(/[^/_.][^/]*){{{found},{deepest}}}\z"
 
 
+def _keep_files(files: DataFrame, pattern: str) -> DataFrame:
+    # Spark applies a filter on the file's path while planning, so other files are never opened.
+    # But it applies it again to every line, which is only worth paying if there are such files.
+    wanted = F.col("_metadata.file_path").rlike(pattern)
+    return files.where(wanted) if partition_count(files.where(~wanted)) else files
+
+
 def _scan(spark: SparkSession, paths: Paths, recursive: bool) -> DataFrame:
     # One scan reads a file only once, so only paths that cannot overlap share a scan: different
     # plain paths of equal depth.
@@ -53,11 +61,8 @@ def _scan(spark: SparkSession, paths: Paths, recursive: bool) -> DataFrame:
     reader = spark.read.options(
         recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False
     )
-    # Spark applies a filter on the file's path while listing, so skipped files are never opened.
     parts = [
-        reader.text(group)
-        .where(F.col("_metadata.file_path").rlike(_wanted_files(fixed, depth, recursive)))
-        .select(
+        _keep_files(reader.text(group), _wanted_files(fixed, depth, recursive)).select(
             "_metadata.file_path",
             "_metadata.file_modification_time",
             "_metadata.file_block_start",
@@ -101,5 +106,5 @@ def read_stamped_lines(spark: SparkSession, paths: Paths, recursive: bool = Fals
         F.timestamp_micros(parse_long(F.get(parts, 0))).alias("landed_at"),
         parse_long(F.get(parts, 1)).alias("file_id"),
         parse_long(F.get(parts, 2)).alias("byte_offset"),
-        F.coalesce(F.get(parts, 3), F.raise_error("a stamp is not followed by a line")).alias("line"),
+        F.coalesce(F.get(parts, 3), F.raise_error("a stamp is incomplete")).alias("line"),
     )

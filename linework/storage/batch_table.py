@@ -64,6 +64,10 @@ class BatchTable:
         rows = self._scan(current)
         return self.combine(rows) if self.combine and len(current) > 1 else rows
 
+    def exists(self) -> bool:
+        """Whether anything was ever stored."""
+        return bool(self._commits())
+
     def has_batch(self, batch: int) -> bool:
         """Whether a batch of this number was applied in full."""
         return any(commit.batch == str(batch) for commit in self._commits())

@@ -67,7 +67,7 @@ class HourlyEventsStream(StreamJob):
 class ResendAlertStream(StreamJob):
     """Raises one alert for each event id, in the batch where its deliveries reach the threshold.
 
-    The result holds the current ``n_deliveries``, ``first_landed`` and ``last_landed`` of those ids.
+    The result holds those ids' current ``n_deliveries``, ``first_landed`` and ``last_landed``.
     """
 
     threshold: int = 10

@@ -2,13 +2,17 @@
 
 import math
 import os
+from collections import Counter
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from datetime import UTC, datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from linework.sources.tables import LINE_TABLE_SCHEMA
 
@@ -45,6 +49,19 @@ def values(rows: DataFrame) -> list:
     return [value for (value,) in rows.collect()]
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """What ``explain`` prints."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
+def largest_partition_share(rows: DataFrame) -> float:
+    """The share of all rows that the fullest partition holds."""
+    partitions = rows.withColumn("partition", F.spark_partition_id()).toArrow()["partition"]
+    return max(Counter(partitions.to_pylist()).values()) / len(partitions)
+
+
 def data_files(folder: Path) -> list[Path]:
     """The data files directly in an output folder, in name order."""
     return sorted(Path(folder).glob("part-*"))
