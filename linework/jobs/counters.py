@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from linework.jobs.files import JobFiles
 from linework.operators.counters import bad_counter_lines, parse_counters, total_by_key
+from linework.operators.ordering import sort_by_key
 
 
 def write_wanted_counters(files: JobFiles, keys: Sequence[str], strict: bool = False) -> None:
@@ -18,4 +19,4 @@ def write_wanted_counters(files: JobFiles, keys: Sequence[str], strict: bool = F
 
 def write_counter_totals(files: JobFiles) -> None:
     """Write ``key<TAB>total`` in key order. Lines without an integer value are skipped."""
-    files.write(total_by_key(parse_counters(files.read())).orderBy("key"))
+    files.write(sort_by_key(total_by_key(parse_counters(files.read())), "key"))

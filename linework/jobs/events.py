@@ -12,6 +12,7 @@ from linework.operators.events import (
     type_events,
     without_event_id,
 )
+from linework.operators.ordering import sort_by_key
 from linework.sinks.tables import write_table
 from linework.sources.outputs import read_numbered_output
 
@@ -20,7 +21,7 @@ def write_one_line_per_key(
     files: JobFiles, pattern: str = EVENT_ID_PATTERN, default: str = NO_MATCH
 ) -> None:
     """Write ``key<TAB>line`` once per key, in key order. Unmatched lines share the default key."""
-    files.write(one_line_per_key(files.read(), pattern, default).orderBy("event_key"))
+    files.write(sort_by_key(one_line_per_key(files.read(), pattern, default), "event_key"))
 
 
 def read_keyed_events(spark: SparkSession, folder: str) -> DataFrame:

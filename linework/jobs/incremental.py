@@ -12,12 +12,7 @@ from pyspark.sql import functions as F
 from linework.functions.fields import last_field_matches
 from linework.operators.dedup import latest_per_key
 from linework.operators.events import one_line_per_key
-from linework.operators.records import (
-    OLD_LAYOUT_MONTHS,
-    backfill_keeping_others,
-    filter_last_field,
-    record_versions,
-)
+from linework.operators.records import OLD_LAYOUT_MONTHS, backfill_keeping_others, record_versions
 from linework.operators.words import count_words
 from linework.sources.tables import ARRIVAL, LINE_TABLE_SCHEMA
 from linework.storage.batch_table import BatchTable
@@ -73,16 +68,14 @@ def stored_line_table(spark: SparkSession, folder: str) -> BatchTable:
 def backfill_table(table: BatchTable, suffix: str, pattern: str = OLD_LAYOUT_MONTHS) -> bool:
     """Append the suffix to the selected lines of a :func:`stored_line_table`; False for none.
 
-    The suffix must end a line's selection, or a second run would append it again. A suffix that
-    does not fails the run, and the table stays as it was.
+    Files without such a line are left alone. The suffix must end a line's selection, or a second
+    run would append it again. One that does not fails the run, and the table stays as it was.
     """
-    if filter_last_field(table.read(), pattern).isEmpty():
-        return False
+    selected = last_field_matches("line", pattern)
 
     def extend(lines: DataFrame) -> DataFrame:
         complaint = F.raise_error(f"with the suffix '{suffix}', lines still match '{pattern}'")
-        checked = F.when(last_field_matches("line", pattern), complaint).otherwise(F.col("line"))
+        checked = F.when(selected, complaint).otherwise(F.col("line"))
         return backfill_keeping_others(lines, suffix, pattern).withColumn("line", checked)
 
-    table.rewrite(extend)
-    return True
+    return table.update(selected, extend)

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from linework.jobs.files import JobFiles
 from linework.operators.joins import with_group_total
+from linework.operators.ordering import sort_by_key
 from linework.operators.words import count_words, tokenize, word_postings
-from linework.session import partitions_for
+from linework.session import over_all_cores, partitions_for
 from linework.sinks.tables import write_table
 from linework.sinks.text import write_copies
 from linework.sources.outputs import read_table_output
@@ -32,7 +33,7 @@ def write_word_counts(files: JobFiles, copies: Sequence[str] = ()) -> None:
 
     With ``copies``, the output has a subfolder for the main result and one for each named copy.
     """
-    counts = count_words(files.read()).orderBy("word")
+    counts = sort_by_key(count_words(over_all_cores(files.read())), "word")
     if copies:
         write_copies(counts, files.output, [MAIN_OUTPUT, *copies], files.single_file)
     else:

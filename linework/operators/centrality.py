@@ -6,17 +6,38 @@ The idea is that of TextRank (Mihalcea and Tarau, 2004).
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linework.operators.joins import HOT_GROUP_ROWS, broadcast_if_small, lookup, size_in_bytes
+from linework.operators import joins
 from linework.operators.words import successions
 from linework.session import partitions_for
 from linework.storage.scratch import checkpoint_with
 
+_NODE_FACTS = ("out_weight", "n_shards")
+
+
+def _lay_out_edges(pairs: DataFrame, nodes: DataFrame, n_pairs: int, node_bytes: int) -> DataFrame:
+    """The edges, partitioned so that no iteration has to shuffle them again.
+
+    Each word also gets an edge of weight 0 to itself, which carries the word and the facts about it
+    through every iteration, even if nothing leads to it.
+    """
+    edges = (
+        joins.lookup(pairs.dropna(), nodes, ["word"], ["follower"], node_bytes)
+        .withColumn("shard", F.pmod(F.xxhash64("follower"), F.col("n_shards")))
+        .drop(*_NODE_FACTS)
+    )
+    loops = nodes.withColumns({"follower": F.col("word"), "count": F.lit(0), "shard": F.lit(0)})
+    edges = edges.unionByName(loops, allowMissingColumns=True)
+    partitions = partitions_for(pairs.sparkSession, n_pairs)
+    if joins.fits_broadcast(pairs.sparkSession, node_bytes):
+        return edges.repartition(partitions, "follower")
+    return edges.repartition(partitions, "word", "shard").sortWithinPartitions("word", "shard")
+
 
 def rank_words(
     lines: DataFrame,
     iterations: int = 10,
     damping: float = 0.85,
-    edges_per_shard: int = HOT_GROUP_ROWS,
+    edges_per_shard: int = joins.HOT_GROUP_ROWS,
 ) -> DataFrame:
     """A ``score`` for each distinct ``word``; the scores sum to 1.
 
@@ -28,47 +49,31 @@ def rank_words(
     """
     # Every word is here as a first word, because the last of a line is paired with null.
     pairs = successions(lines).toDF("word", "follower").groupBy("word", "follower").count()
-    is_edge = F.col("follower").isNotNull()
-    pairs, graph = checkpoint_with(pairs, n_edges=F.count_if(is_edge))
+    pairs, graph = checkpoint_with(pairs, n_pairs=F.count("*"))
     nodes = pairs.groupBy("word").agg(
-        F.sum(F.when(is_edge, F.col("count"))).alias("out_weight"),
-        F.ceil(F.count_if(is_edge) / edges_per_shard).alias("n_shards"),
-        F.lit(0.0).alias("received"),
+        F.sum(F.when(F.col("follower").isNotNull(), F.col("count"))).alias("out_weight"),
+        F.ceil(F.count("*") / edges_per_shard).alias("n_shards"),
     )
-    nodes, seen = checkpoint_with(nodes, n_words=F.count("*"), n_bytes=size_in_bytes(nodes))
+    nodes, seen = checkpoint_with(nodes, n_words=F.count("*"), n_bytes=joins.size_in_bytes(nodes))
     n_words = max(seen["n_words"], 1)
 
-    shard_counts = nodes.select("word", "n_shards")
-    edges = (
-        lookup(pairs.where(is_edge), shard_counts, ["word"], ["follower"], seen["n_bytes"])
-        .withColumn("shard", F.pmod(F.xxhash64("follower"), F.col("n_shards")))
-        .drop("n_shards")
-        .repartition(partitions_for(lines.sparkSession, graph["n_edges"]), "word", "shard")
-        .sortWithinPartitions("word", "shard")
-        .persist()
-    )
-
-    # All that does not flow along an edge is shared evenly, so the words' scores differ only by
-    # what they received.
+    edges = _lay_out_edges(pairs, nodes, graph["n_pairs"], seen["n_bytes"]).persist()
+    received = F.coalesce(F.sum(F.col("per_count") * F.col("count")), F.lit(0.0))
     state, score = nodes, F.lit(1 / n_words)
     try:
         for _ in range(iterations):
-            senders = state.where(F.col("n_shards") > 0).select(
+            senders = state.select(
                 "word",
                 (score / F.col("out_weight")).alias("per_count"),
                 F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard"),
             )
-            senders = broadcast_if_small(senders, seen["n_bytes"])
-            flows = edges.join(senders, ["word", "shard"]).select(
-                F.col("follower").alias("word"),
-                (F.col("per_count") * F.col("count")).alias("received"),
-            )
             state, passed = checkpoint_with(
-                nodes.unionByName(flows, allowMissingColumns=True)
-                .groupBy("word")
-                .agg(*(F.sum(name).alias(name) for name in ("out_weight", "n_shards", "received"))),
+                edges.join(joins.broadcast_if_small(senders, seen["n_bytes"]), ["word", "shard"])
+                .groupBy(F.col("follower").alias("word"))
+                .agg(received.alias("received"), *(F.max(one).alias(one) for one in _NODE_FACTS)),
                 along_edges=F.coalesce(F.sum("received"), F.lit(0.0)),
             )
+            # All that did not flow along an edge is shared evenly.
             score = (1 - damping * passed["along_edges"]) / n_words + damping * F.col("received")
     finally:
         edges.unpersist()

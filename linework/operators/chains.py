@@ -5,9 +5,12 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linework.operators.joins import lookup, size_in_bytes
+from linework.operators.joins import fits_broadcast, lookup, size_in_bytes
 from linework.storage.scratch import save_with
 
+# Further jumps through a table that is broadcast anyway cost less than further passes.
+_JUMPS_PER_BROADCAST = 4
+
 
 def _first_steps(links: DataFrame) -> DataFrame:
     """Each event with its parent as ``ancestor`` at ``depth`` 1, or itself at 0 if it is a root."""
@@ -25,19 +28,22 @@ def _first_steps(links: DataFrame) -> DataFrame:
 
 
 def _jump(pending: DataFrame, descendants: DataFrame, descendants_bytes: int) -> DataFrame:
-    """Move each pending event on to its ancestor's ancestor. One that has none is a root."""
+    """Move each pending event on to its ancestor's ancestor. An ancestor without one is a root."""
     onward = descendants.select(
         F.col("event_id").alias("ancestor"),
         F.col("ancestor").alias("next_ancestor"),
         F.col("depth").alias("next_depth"),
         F.col("done").alias("next_done"),
     )
-    return lookup(pending, onward, ["ancestor"], ["event_id"], descendants_bytes).select(
-        "event_id",
-        F.coalesce("next_ancestor", "ancestor").alias("ancestor"),
-        (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
-        F.coalesce("next_done", F.lit(True)).alias("done"),
-    )
+    cheap = fits_broadcast(pending.sparkSession, descendants_bytes)
+    for _ in range(_JUMPS_PER_BROADCAST if cheap else 1):
+        pending = lookup(pending, onward, ["ancestor"], ["event_id"], descendants_bytes).select(
+            "event_id",
+            F.coalesce("next_ancestor", "ancestor").alias("ancestor"),
+            (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
+            (F.col("done") | F.coalesce("next_done", F.lit(True))).alias("done"),
+        )
+    return pending
 
 
 def find_roots(links: DataFrame) -> DataFrame:

@@ -32,6 +32,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
 
 
+def fits_broadcast(spark: SparkSession, n_bytes: int) -> bool:
+    """Whether a table of this measured size may be broadcast."""
+    return n_bytes <= broadcast_limit(spark)
+
+
 def measured(table: DataFrame) -> tuple[DataFrame, int]:
     """A table computed once, and its size in bytes."""
     table, seen = checkpoint_with(table, n_bytes=size_in_bytes(table))
@@ -42,7 +47,7 @@ def broadcast_if_small(table: DataFrame, n_bytes: int | None = None) -> DataFram
     """Mark a table for broadcast if its measured size allows it. Otherwise a join will shuffle."""
     if n_bytes is None:
         table, n_bytes = measured(table)
-    return F.broadcast(table) if n_bytes <= broadcast_limit(table.sparkSession) else table
+    return F.broadcast(table) if fits_broadcast(table.sparkSession, n_bytes) else table
 
 
 def lookup(
@@ -65,7 +70,7 @@ def lookup(
     spark = rows.sparkSession
     if table_bytes is None:
         table, table_bytes = measured(table)
-    if table_bytes <= broadcast_limit(spark):
+    if fits_broadcast(spark, table_bytes):
         return rows.join(F.broadcast(table), list(on), "left")
 
     salt = F.pmod(F.xxhash64(*spread_by), F.lit(4 * shuffle_partitions(spark)))

@@ -22,6 +22,13 @@ def up_to_current_row(window: WindowSpec) -> WindowSpec:
     return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
 
 
+def sort_by_key(rows: DataFrame, key: str) -> DataFrame:
+    """Sort rows that each have a key of their own, such as aggregates, for writing in order."""
+    if shuffle_partitions(rows.sparkSession) <= MAX_SORTED_PARTITIONS:
+        return rows.orderBy(key)
+    return rows.repartitionByRange(MAX_SORTED_PARTITIONS, key).sortWithinPartitions(key)
+
+
 def range_partitions_for(rows: DataFrame) -> int:
     """How many ranges to cut freshly read rows into.
 

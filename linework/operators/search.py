@@ -14,6 +14,9 @@ from linework.operators.joins import broadcast_limit, measured
 from linework.operators.ordering import number_rows
 from linework.storage.scratch import checkpoint
 
+# A search automaton takes some tens of times the size of its phrases, in every Python worker.
+MAX_PHRASE_BYTES = 8 << 20
+
 
 def rank_matches(lines: DataFrame, pattern: str) -> DataFrame:
     """Each text that a regular expression matches: ``match_text``, ``n``, ``n_lines``, ``place``.
@@ -56,11 +59,12 @@ def count_phrases(lines: DataFrame, phrase_lines: DataFrame) -> DataFrame:
     """For each distinct non-empty ``phrase``, the ``n_lines`` and ``n_files`` that contain it.
 
     Phrases are literal and are counted independently of one another. Every task needs them all, so
-    a list beyond the broadcast limit is divided and the text searched once per part.
+    a list that is too large for that is divided and the text searched once per part.
     """
     phrases = phrase_lines.where(F.col("line") != "").select(F.col("line").alias("phrase"))
     phrases, n_bytes = measured(phrases.distinct())
-    n_parts = max(1, math.ceil(n_bytes / max(broadcast_limit(lines.sparkSession), 1)))
+    part_bytes = max(1, min(broadcast_limit(lines.sparkSession), MAX_PHRASE_BYTES))
+    n_parts = max(1, math.ceil(n_bytes / part_bytes))
 
     def count_part(number: int) -> DataFrame:
         part = phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(n_parts)) == number)

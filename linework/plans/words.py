@@ -15,6 +15,7 @@ from linework.operators import words
 from linework.operators.centrality import rank_words
 from linework.plans import sql
 from linework.plans.inputs import lines_of, side_file, table_job, table_path, text_job
+from linework.session import over_all_cores
 from linework.sinks.text import COPY_COLUMN
 from linework.sources.outputs import (
     read_numbered_output,
@@ -27,7 +28,7 @@ from linework.sources.outputs import (
 def word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each word occurs in a table of multi-line documents."""
     documents = spark.read.schema("text string").parquet(table_path(data_dir, "documents"))
-    return words.count_words(documents, text="text")
+    return words.count_words(over_all_cores(documents), text="text")
 
 
 DOCUMENT_WORD_COUNTS_SQL = f"""

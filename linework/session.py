@@ -23,6 +23,8 @@ def build_session(
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.python.sql.dataFrameDebugging.enabled": "false",
+        "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+        "spark.sql.codegen.cache.maxEntries": "2000",
     }
     builder = SparkSession.builder.appName(app_name).config(map={**unattended, **(settings or {})})
     if master:
@@ -45,6 +47,16 @@ def partition_count(rows: DataFrame) -> int:
     return rows.rdd.getNumPartitions()
 
 
+def over_all_cores(rows: DataFrame) -> DataFrame:
+    """Deal freshly read rows out if they would leave half of the cores idle; else leave them.
+
+    Gzip files and single row groups cannot be split. Input that is large enough to keep the
+    cluster busy is never shuffled by this.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(cores) if 0 < 2 * partition_count(rows) <= cores else rows
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Apply runtime settings for the length of a ``with`` block."""

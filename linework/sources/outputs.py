@@ -10,12 +10,8 @@ from linework.storage import filesystem
 from linework.storage.paths import escape_glob
 
 
-def _is_finished(spark: SparkSession, folder: str) -> bool:
-    return filesystem.is_file(spark, f"{folder}/{COMPLETE_MARKER}")
-
-
 def _finished(spark: SparkSession, folder: str) -> str:
-    if not _is_finished(spark, folder):
+    if not filesystem.is_file(spark, f"{folder}/{COMPLETE_MARKER}"):
         raise FileNotFoundError(f"there is no finished output at {folder}")
     return escape_glob(folder)
 
@@ -27,10 +23,9 @@ def read_output(spark: SparkSession, folder: str) -> DataFrame:
 
 def read_finished_outputs(spark: SparkSession, parent: str) -> DataFrame:
     """The ``line`` rows of all text outputs directly under a folder that are finished so far."""
-    names = filesystem.matching_names(spark, f"{escape_glob(parent)}/*")
-    folders = [f"{parent}/{name}" for name in names]
-    finished = [escape_glob(folder) for folder in folders if _is_finished(spark, folder)]
-    return spark.read.schema("line string").text(finished)
+    markers = filesystem.matching_paths(spark, f"{escape_glob(parent)}/*/{COMPLETE_MARKER}")
+    folders = [escape_glob(marker.rpartition("/")[0]) for marker in markers]
+    return spark.read.schema("line string").text(folders)
 
 
 def read_rejected(spark: SparkSession, folder: str) -> DataFrame:

@@ -11,15 +11,21 @@ from collections.abc import Callable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from linework.storage import filesystem
 from linework.storage.paths import escape_glob
+from linework.storage.scratch import checkpoint
 
-_WHOLE, _ADDED = "whole", "added"
 # A merge folds the added batches into the table once there are this many of them.
 MAX_ADDED_BATCHES = 32
 
+# A subfolder holds the whole table, rows that are added to it, or new versions of some files.
+_WHOLE, _ADDED, _PATCH = "whole", "added", "patch"
+_REPLACED_FILES = "_replaced"
+
 
 class _Commit(NamedTuple):
     sequence: str
@@ -32,8 +38,12 @@ class _Commit(NamedTuple):
         return "-".join(self)
 
 
+def _next_commit(earlier: list[_Commit], kind: str, batch: object) -> _Commit:
+    return _Commit(f"{len(earlier):010d}", kind, uuid.uuid4().hex[:8], str(batch))
+
+
 def _current(commits: list[_Commit]) -> list[_Commit]:
-    """The last whole version of the table and the batches added since."""
+    """The last whole version of the table and the changes since."""
     wholes = [index for index, commit in enumerate(commits) if commit.kind == _WHOLE]
     return commits[max(wholes, default=0) :]
 
@@ -58,71 +68,104 @@ class BatchTable:
     combine: Callable[[DataFrame], DataFrame] | None = None
     rewrite_below_bytes: int = 4 << 20
 
-    def read(self) -> DataFrame:
-        """The rows as of the last finished change; none for a table that was never written."""
-        current = _current(self._commits())
-        rows = self._scan(current)
-        return self.combine(rows) if self.combine and len(current) > 1 else rows
-
     def exists(self) -> bool:
         """Whether anything was ever stored."""
         return bool(self._commits())
 
-    def has_batch(self, batch: int) -> bool:
-        """Whether a batch of this number was applied in full."""
-        return any(commit.batch == str(batch) for commit in self._commits())
+    def read(self) -> DataFrame:
+        """The rows as of the last finished change; none for a table that was never written."""
+        current = _current(self._commits())
+        rows = self._scan(self._live_paths(current))
+        return self.combine(rows) if self.combine and len(current) > 1 else rows
 
     def merge(self, batch: int, rows: DataFrame) -> bool:
         """Apply a batch of at most one row per key. False if it had been applied before."""
-        if self.has_batch(batch):
-            return False
         commits = self._commits()
-        current = _current(commits)
+        if any(commit.batch == str(batch) for commit in commits):
+            return False
+        current, kind = _current(commits), _ADDED
         if self.combine and current and self._worth_rewriting(current):
-            merged = self.combine(self._scan(current).unionByName(rows))
-            self._commit(commits, _WHOLE, str(batch), merged)
-        else:
-            self._commit(commits, _ADDED, str(batch), rows)
+            rows = self.combine(self._scan(self._live_paths(current)).unionByName(rows))
+            kind = _WHOLE
+        commit = _next_commit(commits, kind, batch)
+        self._write(commit, rows)
+        self._publish(commit, commits)
         return True
 
-    def rewrite(self, change: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the rows by a transformation of them."""
-        self._commit(self._commits(), _WHOLE, "rewrite", change(self.read()))
+    def update(self, condition: Column, change: Callable[[DataFrame], DataFrame]) -> bool:
+        """Rewrite only the files in which some row meets the condition. False if there are none.
+
+        Args:
+            change: Gets all rows of those files, and returns the rows to take their place.
+        """
+        if self.combine:
+            raise ValueError("a table whose rows are combined can be changed only by merging")
+        commits = self._commits()
+        file = F.substring_index("_metadata.file_path", "/", -2)
+        hits = self._scan(self._live_paths(_current(commits))).where(condition)
+        files = checkpoint(hits.select(file.alias("value")).distinct())
+        if not (paths := _listed(files)):
+            return False
+        commit = _next_commit(commits, _PATCH, "update")
+        self._write(commit, change(self._scan(paths)))
+        files.write.text(f"{self.folder}/{commit.name}/{_REPLACED_FILES}/list")
+        self._publish(commit, commits)
+        return True
 
-    def unused_folders(self) -> list[str]:
-        """Folders of replaced versions and stopped attempts, for a retention policy to clear."""
+    def unused_paths(self) -> list[str]:
+        """What replaced versions and stopped attempts left, for a retention policy to clear."""
         current = _current(self._commits())
-        in_use = {commit.name for commit in current}
         names = filesystem.matching_names(self.spark, f"{escape_glob(self.folder)}/[0-9]*")
         # A folder numbered past the last commit may belong to a change that is still running.
         last = current[-1].sequence if current else ""
-        finished = [name for name in names if name.partition("-")[0] <= last]
-        return [f"{self.folder}/{name}" for name in finished if name not in in_use]
+        finished = {name for name in names if name.partition("-")[0] <= last}
+        unused = finished - {commit.name for commit in current} | self._replaced_files(current)
+        return [f"{self.folder}/{path}" for path in sorted(unused)]
 
     def _commits(self) -> list[_Commit]:
         markers = f"{escape_glob(self.folder)}/_commits/[0-9]*"
         names = filesystem.matching_names(self.spark, markers)
         return [_Commit(*name.split("-", 3)) for name in names]
 
-    def _path(self, commit: _Commit) -> str:
-        return f"{self.folder}/{commit.name}"
+    def _replaced_files(self, current: list[_Commit]) -> set[str]:
+        lists = [f"{one.name}/{_REPLACED_FILES}/list" for one in current if one.kind == _PATCH]
+        return set(_listed(self.spark.read.text(self._globs(lists)))) if lists else set()
 
-    def _scan(self, commits: list[_Commit]) -> DataFrame:
-        if not commits:
-            # The limit tells Catalyst that there is nothing to scan or join.
-            return self.spark.createDataFrame([], self.schema).limit(0)
-        paths = [escape_glob(self._path(commit)) for commit in commits]
-        return self.spark.read.schema(self.schema).parquet(*paths)
+    def _live_paths(self, current: list[_Commit]) -> list[str]:
+        """The subfolders that make up the table, or their files if some have been replaced."""
+        folders = [commit.name for commit in current]
+        if not (replaced := self._replaced_files(current)):
+            return folders
+        files = (
+            f"{folder}/{name}"
+            for folder, glob in zip(folders, self._globs(folders))
+            for name in filesystem.matching_names(self.spark, f"{glob}/part-*")
+        )
+        return [file for file in files if file not in replaced]
+
+    def _globs(self, paths: list[str]) -> list[str]:
+        return [escape_glob(f"{self.folder}/{path}") for path in paths]
+
+    def _scan(self, paths: list[str]) -> DataFrame:
+        return self.spark.read.schema(self.schema).parquet(*self._globs(paths))
 
     def _worth_rewriting(self, current: list[_Commit]) -> bool:
         if len(current) > MAX_ADDED_BATCHES:
             return True
-        base, *added = (filesystem.size_in_bytes(self.spark, self._path(one)) for one in current)
+        base, *added = (
+            filesystem.size_in_bytes(self.spark, f"{self.folder}/{one.name}") for one in current
+        )
         return base < self.rewrite_below_bytes or sum(added) >= base
 
-    def _commit(self, earlier: list[_Commit], kind: str, batch: str, rows: DataFrame) -> None:
-        commit = _Commit(f"{len(earlier):010d}", kind, uuid.uuid4().hex[:8], batch)
-        rows.to(self._scan([]).schema).write.parquet(self._path(commit))
+    def _write(self, commit: _Commit, rows: DataFrame) -> None:
+        rows.to(StructType.fromDDL(self.schema)).write.parquet(f"{self.folder}/{commit.name}")
+
+    def _publish(self, commit: _Commit, earlier: list[_Commit]) -> None:
         if self._commits() != earlier:
             raise RuntimeError(f"another writer changed {self.folder}; run this change again")
         filesystem.create_marker(self.spark, f"{self.folder}/_commits/{commit.name}")
+
+
+def _listed(files: DataFrame) -> list[str]:
+    """Collect file names. They are no more than Spark itself holds in order to plan a scan."""
+    return [row.value for row in files.collect()]

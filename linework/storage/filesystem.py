@@ -16,8 +16,12 @@ class Location(NamedTuple):
     path: str
 
 
+def _java_class(spark: SparkSession, name: str):
+    return getattr(spark._jvm, name)
+
+
 def _open(spark: SparkSession, path: str):
-    hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    hadoop_path = _java_class(spark, "org.apache.hadoop.fs.Path")(path)
     settings = spark._jsparkSession.sessionState().newHadoopConf()
     return hadoop_path.getFileSystem(settings), hadoop_path
 
@@ -43,10 +47,21 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
-def matching_names(spark: SparkSession, glob: str) -> list[str]:
-    """The sorted names, without their folders, of everything that a glob matches."""
+def matching_paths(spark: SparkSession, glob: str) -> list[str]:
+    """The sorted paths of everything that a glob matches."""
     file_system, hadoop_path = _open(spark, glob)
-    return sorted(found.getPath().getName() for found in file_system.globStatus(hadoop_path) or [])
+    found = file_system.globStatus(hadoop_path)
+    if not found:
+        return []
+    # Joined in the JVM, the paths reach Python in one call instead of several for each.
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+    joined = _java_class(spark, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
+    return sorted(joined.split("\0"))
+
+
+def matching_names(spark: SparkSession, glob: str) -> list[str]:
+    """Like :func:`matching_paths`, but without the folders."""
+    return [path.rpartition("/")[2] for path in matching_paths(spark, glob)]
 
 
 def size_in_bytes(spark: SparkSession, path: str) -> int:

@@ -14,7 +14,8 @@ from linework.storage.paths import escape_glob
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_RUN_FOLDER = f"linework-{uuid.uuid4().hex}"
+_RUN_NAME = f"linework-{uuid.uuid4().hex}"
+_own_folders: set[str] = set()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -33,12 +34,15 @@ def shared_folder(spark: SparkSession) -> str:
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """A new, unused path in this run's own part of the shared folder."""
-    return f"{shared_folder(spark)}/{_RUN_FOLDER}/{label}-{uuid.uuid4().hex[:12]}"
+    own_folder = f"{shared_folder(spark)}/{_RUN_NAME}"
+    _own_folders.add(own_folder)
+    return f"{own_folder}/{label}-{uuid.uuid4().hex[:12]}"
 
 
 def discard_scratch(spark: SparkSession) -> None:
     """Remove all that this run wrote to scratch paths. Results that read them stop working."""
-    filesystem.remove_own(spark, f"{shared_folder(spark)}/{_RUN_FOLDER}")
+    while _own_folders:
+        filesystem.remove_own(spark, _own_folders.pop())
 
 
 def _observed(rows: DataFrame, aggregates: dict[str, Column]) -> tuple[DataFrame, Observation]:

@@ -20,7 +20,6 @@ def spark():
     session.sparkContext.setLogLevel("OFF")
     yield session
     discard_scratch(session)
-    session.stop()
 
 
 @pytest.fixture

@@ -54,7 +54,7 @@ def test_a_stopped_merge_changes_nothing_and_can_be_repeated(spark, counts, monk
     assert incremental.merge_word_counts(counts, 2, second)
     assert sorted(tuples(counts.read())) == [("a", 2, 1, 2), ("b", 1, 2, 2)]
     in_use = {Path(file).parent.name for file in counts.read().inputFiles()}
-    unused = {Path(folder).name for folder in counts.unused_folders()}
+    unused = {Path(folder).name for folder in counts.unused_paths()}
     assert unused == {path.name for path in Path(counts.folder).glob("0*")} - in_use
 
 
@@ -66,7 +66,7 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, counts, monkeypatch):
 
     for number, n_unused in [(1, 0), (2, 0), (3, 3)]:
         incremental.merge_word_counts(counts, number, lines_frame(spark, ["w1"]))
-        assert len(counts.unused_folders()) == n_unused
+        assert len(counts.unused_paths()) == n_unused
         assert dict(tuples(counts.read().select("word", "n"))) == Counter(words + ["w1"] * number)
 
 
@@ -77,7 +77,8 @@ def test_a_change_fails_if_another_writer_came_between(spark, counts):
 
     incremental.merge_word_counts(counts, 1, lines_frame(spark, ["a"]))
     with pytest.raises(RuntimeError, match="another writer"):
-        counts.rewrite(interfere)
+        slow = replace(counts, combine=interfere)
+        incremental.merge_word_counts(slow, 3, lines_frame(spark, ["c"]))
     assert sorted(values(counts.read().select("word"))) == ["a", "b"]
 
 
@@ -106,6 +107,19 @@ def test_a_second_backfill_finds_no_work(stored_lines):
     assert sorted(values(stored_lines.read().select("line"))) == expected
 
 
+def test_a_backfill_rewrites_only_the_files_that_need_it(spark, stored_lines):
+    before = set(stored_lines.read().inputFiles())
+    incremental.backfill_table(stored_lines, "|x")
+    (replaced,) = before - set(stored_lines.read().inputFiles())
+    assert [Path(path).name for path in stored_lines.unused_paths()] == [Path(replaced).name]
+
+    stored_lines.merge(2, lines_frame(spark, ["3|2015-01"]))
+    incremental.backfill_table(stored_lines, "|y")
+    incremental.backfill_table(stored_lines, "|z", pattern="x")
+    expected = ["", "1|2015-03-09||x|z", "2|2015-06-01", "3|2015-01|y"]
+    assert sorted(values(stored_lines.read().select("line"))) == expected
+
+
 def test_a_backfill_that_would_not_be_repeatable_is_refused(stored_lines):
     before = sorted(values(stored_lines.read().select("line")))
     with pytest.raises(Exception, match="still match"):
