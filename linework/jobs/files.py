@@ -80,7 +80,7 @@ class JobFiles:
     def read_side_file(self, path: str) -> DataFrame:
         """The lines of an auxiliary text file, which must exist and is protected like an input."""
         check_output_apart(self.spark, self.output, [path])
-        return read_lines(self.spark, path).select("line")
+        return read_lines(self.spark, path)
 
     def write(self, rows: DataFrame, rejected: DataFrame | None = None) -> None:
         """Replace the output by these rows, as lines of tab-separated values."""

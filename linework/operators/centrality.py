@@ -11,26 +11,32 @@ from linework.operators.words import successions
 from linework.session import partitions_for
 from linework.storage.scratch import checkpoint_with
 
-_NODE_FACTS = ("out_weight", "n_shards")
 
+def _numbered_edges(pairs: DataFrame, nodes: DataFrame, node_bytes: int) -> DataFrame:
+    """Edges from a ``shard`` of node ``id`` to node ``target``, with their ``share`` of its score.
 
-def _lay_out_edges(pairs: DataFrame, nodes: DataFrame, n_pairs: int, node_bytes: int) -> DataFrame:
-    """The edges, partitioned so that no iteration has to shuffle them again.
-
-    Each word also gets an edge of weight 0 to itself, which carries the word and the facts about it
-    through every iteration, even if nothing leads to it.
+    Each node also gets an edge without a share to itself. That carries the node and its
+    ``n_shards`` through every iteration, even if nothing else leads to it.
     """
-    edges = (
-        joins.lookup(pairs.dropna(), nodes, ["word"], ["follower"], node_bytes)
-        .withColumn("shard", F.pmod(F.xxhash64("follower"), F.col("n_shards")))
-        .drop(*_NODE_FACTS)
+    targets = nodes.select(F.col("word").alias("follower"), F.col("id").alias("target"))
+    edges = joins.lookup(pairs.dropna(), targets, ["follower"], ["word"], node_bytes)
+    edges = joins.lookup(edges, nodes, ["word"], ["follower"], node_bytes).select(
+        "id",
+        F.pmod(F.xxhash64("target"), F.col("n_shards")).alias("shard"),
+        "target",
+        (F.col("count") / F.col("out_weight")).alias("share"),
     )
-    loops = nodes.withColumns({"follower": F.col("word"), "count": F.lit(0), "shard": F.lit(0)})
-    edges = edges.unionByName(loops, allowMissingColumns=True)
-    partitions = partitions_for(pairs.sparkSession, n_pairs)
-    if joins.fits_broadcast(pairs.sparkSession, node_bytes):
-        return edges.repartition(partitions, "follower")
-    return edges.repartition(partitions, "word", "shard").sortWithinPartitions("word", "shard")
+    loops = nodes.select("id", "n_shards").withColumns(
+        {"shard": F.lit(0), "target": F.col("id"), "share": F.lit(0.0)}
+    )
+    return edges.unionByName(loops, allowMissingColumns=True)
+
+
+def _with_sender_scores(edges: DataFrame, scores: DataFrame, broadcast: bool) -> DataFrame:
+    if broadcast:
+        return edges.join(F.broadcast(scores.drop("n_shards")), "id")
+    shards = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
+    return edges.join(scores.select("id", "score", shards.alias("shard")), ["id", "shard"])
 
 
 def rank_words(
@@ -44,37 +50,45 @@ def rank_words(
     A word passes its score to the words that follow it, in proportion to how often they do. A word
     that nothing follows passes it to all words evenly.
 
-    The edges are partitioned once, and only scores move after that. The edges of a word with very
-    many followers are divided into shards, each of which gets its own copy of the word's score.
+    The edges are partitioned once, and only scores move after that: by broadcast if the vocabulary
+    is small, else by shuffle. For the shuffle, the edges of a word with very many followers are
+    divided into shards, each of which gets its own copy of the word's score.
     """
+    spark = lines.sparkSession
     # Every word is here as a first word, because the last of a line is paired with null.
     pairs = successions(lines).toDF("word", "follower").groupBy("word", "follower").count()
     pairs, graph = checkpoint_with(pairs, n_pairs=F.count("*"))
-    nodes = pairs.groupBy("word").agg(
-        F.sum(F.when(F.col("follower").isNotNull(), F.col("count"))).alias("out_weight"),
-        F.ceil(F.count("*") / edges_per_shard).alias("n_shards"),
+    nodes = (
+        pairs.groupBy("word")
+        .agg(
+            F.sum(F.when(F.col("follower").isNotNull(), F.col("count"))).alias("out_weight"),
+            F.ceil(F.count("*") / edges_per_shard).alias("n_shards"),
+        )
+        .withColumn("id", F.monotonically_increasing_id())
     )
     nodes, seen = checkpoint_with(nodes, n_words=F.count("*"), n_bytes=joins.size_in_bytes(nodes))
-    n_words = max(seen["n_words"], 1)
+    n_words, small = max(seen["n_words"], 1), joins.fits_broadcast(spark, seen["n_bytes"])
 
-    edges = _lay_out_edges(pairs, nodes, graph["n_pairs"], seen["n_bytes"]).persist()
-    received = F.coalesce(F.sum(F.col("per_count") * F.col("count")), F.lit(0.0))
-    state, score = nodes, F.lit(1 / n_words)
+    layout = ["target"] if small else ["id", "shard"]
+    edges = (
+        _numbered_edges(pairs, nodes, seen["n_bytes"])
+        .repartition(partitions_for(spark, graph["n_pairs"]), *layout)
+        .sortWithinPartitions(*layout)
+        .persist()
+    )
+    scores = nodes.select("id", "n_shards", F.lit(1 / n_words).alias("score"))
+    received = F.sum(F.col("score") * F.col("share")).alias("received")
     try:
         for _ in range(iterations):
-            senders = state.select(
-                "word",
-                (score / F.col("out_weight")).alias("per_count"),
-                F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1)).alias("shard"),
-            )
-            state, passed = checkpoint_with(
-                edges.join(joins.broadcast_if_small(senders, seen["n_bytes"]), ["word", "shard"])
-                .groupBy(F.col("follower").alias("word"))
-                .agg(received.alias("received"), *(F.max(one).alias(one) for one in _NODE_FACTS)),
+            totals, passed = checkpoint_with(
+                _with_sender_scores(edges, scores, broadcast=small)
+                .groupBy(F.col("target").alias("id"))
+                .agg(F.max("n_shards").alias("n_shards"), received),
                 along_edges=F.coalesce(F.sum("received"), F.lit(0.0)),
             )
             # All that did not flow along an edge is shared evenly.
             score = (1 - damping * passed["along_edges"]) / n_words + damping * F.col("received")
+            scores = totals.select("id", "n_shards", score.alias("score"))
     finally:
         edges.unpersist()
-    return state.select("word", score.alias("score"))
+    return nodes.join(F.broadcast(scores) if small else scores, "id").select("word", "score")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linework.functions.columns import computed_once
+from linework.functions.columns import ColumnOrName, computed_once
 from linework.functions.events import EVENT_ID_PATTERN, event_field, event_id, id_problem
 from linework.functions.text import NO_MATCH, extract_key
 from linework.functions.times import (
@@ -71,17 +71,21 @@ def one_line_per_key(
     return one_per_key(keyed, "event_key")
 
 
+def _first_to_arrive(
+    deliveries: DataFrame, columns: Sequence[ColumnOrName], arrival: Sequence[str]
+) -> DataFrame:
+    narrowed = deliveries.select("event_id", F.struct(*arrival).alias("_arrival"), *columns)
+    return one_per_key(narrowed, "event_id", ["_arrival"]).drop("_arrival")
+
+
 def first_deliveries(
-    lines: DataFrame, *columns: Column | str, arrival: Sequence[str] = ARRIVAL
+    lines: DataFrame, *columns: ColumnOrName, arrival: Sequence[str] = ARRIVAL
 ) -> DataFrame:
     """``event_id`` and the given columns of each id's first row to arrive.
 
     The columns are computed before the shuffle, so lines travel only if they are asked for.
     """
-    deliveries = with_event_id(lines).select(
-        "event_id", F.struct(*arrival).alias("_arrival"), *columns
-    )
-    return one_per_key(deliveries, "event_id", ["_arrival"]).drop("_arrival")
+    return _first_to_arrive(with_event_id(lines), columns, arrival)
 
 
 def type_events(lines: DataFrame, arrival: Sequence[str] = ARRIVAL) -> tuple[DataFrame, DataFrame]:
@@ -89,17 +93,17 @@ def type_events(lines: DataFrame, arrival: Sequence[str] = ARRIVAL) -> tuple[Dat
 
     A line is usable if it has an id and a valid time. Each event comes from its first usable line.
     """
-    time = parse_iso_time(event_field("line", _FIELD_OF["event_time"]))
-    timed = lines.withColumn("event_time", computed_once(time))
-    events = first_deliveries(
-        timed.where(F.col("event_time").isNotNull()),
-        *event_columns("event_type", "user_id", "parent_id", "page"),
-        "event_time",
-        arrival=arrival,
+    reason = F.when(F.col("event_id").isNull(), id_problem("line"))
+    reason = reason.when(F.col("event_time").isNull(), "bad_time")
+    checked = lines.select("*", event_id("line").alias("event_id"), *event_columns("event_time"))
+    checked = checked.withColumn("reason", computed_once(reason))
+
+    columns = [*event_columns("event_type", "user_id", "parent_id", "page"), "event_time"]
+    events = _first_to_arrive(checked.where(F.col("reason").isNull()), columns, arrival)
+    return (
+        events.withColumn("event_day", utc_date("event_time")),
+        checked.where(F.col("reason").isNotNull()).select("reason", "line"),
     )
-    reason = F.when(event_id("line").isNull(), id_problem("line")).when(time.isNull(), "bad_time")
-    rejected = lines.select(computed_once(reason).alias("reason"), "line").dropna(subset="reason")
-    return events.withColumn("event_day", utc_date("event_time")), rejected
 
 
 def count_duplicates(lines: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def _keep_files(files: DataFrame, pattern: str) -> DataFrame:
     return files.where(wanted) if partition_count(files.where(~wanted)) else files
 
 
-def _scan(spark: SparkSession, paths: Paths, recursive: bool) -> DataFrame:
+def _scan(spark: SparkSession, paths: Paths, recursive: bool, *metadata: str) -> DataFrame:
     # One scan reads a file only once, so only paths that cannot overlap share a scan: different
     # plain paths of equal depth.
     scans, seen = defaultdict(list), Counter()
@@ -61,25 +61,23 @@ def _scan(spark: SparkSession, paths: Paths, recursive: bool) -> DataFrame:
     reader = spark.read.options(
         recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False
     )
+    # Metadata that is selected here is copied into every row, even if nothing uses it later.
+    columns = [F.col(f"_metadata.{name}") for name in metadata]
+    columns.append(F.make_valid_utf8("value").alias("line"))
     parts = [
-        _keep_files(reader.text(group), _wanted_files(fixed, depth, recursive)).select(
-            "_metadata.file_path",
-            "_metadata.file_modification_time",
-            "_metadata.file_block_start",
-            F.make_valid_utf8("value").alias("line"),
-        )
+        _keep_files(reader.text(group), _wanted_files(fixed, depth, recursive)).select(*columns)
         for (fixed, depth, *_), group in scans.items()
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
 def read_lines(spark: SparkSession, paths: Paths, recursive: bool = False) -> DataFrame:
-    """One row per line: ``file_path`` (a URI) and ``line``."""
-    return _scan(spark, paths, recursive).select("file_path", "line")
+    """One row per ``line``."""
+    return _scan(spark, paths, recursive)
 
 
 def read_located_lines(spark: SparkSession, paths: Paths, recursive: bool = False) -> DataFrame:
-    """Lines with their origin: ``landed_at``, ``file_path``, ``position`` and ``line``.
+    """Lines with their origin: ``landed_at``, ``file_path`` (a URI), ``position`` and ``line``.
 
     ``landed_at`` is the file's modification time. ``position`` sorts a file's lines into their
     order and means nothing else.
@@ -87,7 +85,8 @@ def read_located_lines(spark: SparkSession, paths: Paths, recursive: bool = Fals
     position = F.struct(
         F.col("file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")
     )
-    return _scan(spark, paths, recursive).select(
+    metadata = ("file_modification_time", "file_path", "file_block_start")
+    return _scan(spark, paths, recursive, *metadata).select(
         F.col("file_modification_time").alias("landed_at"),
         "file_path",
         position.alias("position"),

@@ -12,7 +12,7 @@ import pytest
 
 from linework.plans import raw_files
 from linework.sources.archive import ARCHIVE_SCHEMA, archived_lines
-from linework.sources.text import read_lines, read_located_lines, read_stamped_lines
+from linework.sources.text import read_located_lines, read_stamped_lines
 from tests.odd_tables import RAW_FILES
 from tests.support import data_folder, tuples, values, write_files
 
@@ -109,10 +109,10 @@ def read(request, spark, tmp_path):
     def from_disk(files, paths, recursive=False):
         # The tree's own location may have hidden names without hiding anything.
         root = write_files(tmp_path / ".state" / "_tree", files)
-        lines = read_lines(spark, [f"{root}/{path}" for path in paths], recursive)
+        lines = read_located_lines(spark, [f"{root}/{path}" for path in paths], recursive)
         return Counter(
             (unquote(urlparse(uri).path).removeprefix(f"{root}/"), line)
-            for uri, line in tuples(lines)
+            for uri, line in tuples(lines.select("file_path", "line"))
         )
 
     def from_archive(files, paths, recursive=False):
