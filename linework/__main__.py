@@ -1,4 +1,4 @@
-"""Makes ``python -m linework`` work, and serves as the script for ``spark-submit``."""
+"""Makes ``python -m linework`` work."""
 
 import sys
 

@@ -25,6 +25,7 @@ def build_session(
         "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
         "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     }
     builder = SparkSession.builder.appName(app_name).config(map={**unattended, **(settings or {})})
     if master:
