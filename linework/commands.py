@@ -101,12 +101,10 @@ _KEY = {
     "--default": {"default": NO_MATCH, "help": "the key of lines without a match"},
 }
 _COPIES = {
-    "--copy": {
-        "dest": "copies",
-        "action": "append",
-        "default": [],
-        "metavar": "NAME",
-        "help": "also write a copy of this name; may be repeated",
+    "--copies": {
+        "default": words.NAMED_COPIES,
+        "type": lambda text: text.split(","),
+        "help": "the names of the copies, separated by commas",
     }
 }
 _EDIT = {"dest": "edits", "action": _AppendEdit, "default": []}
@@ -212,7 +210,13 @@ def _report(spark: SparkSession, query: str, data_dir: str, output: str) -> None
 
 COMMANDS = (
     _text_job("tokenize", words.write_tokens, "write each token with a count of 1"),
-    _text_job("count-words", words.write_word_counts, "count each word", _COPIES),
+    _text_job("count-words", words.write_word_counts, "count each word"),
+    _text_job(
+        "count-words-with-copies",
+        words.write_word_counts,
+        "count each word into a main output and named copies",
+        _COPIES,
+    ),
     _file_job("length-totals", lengths.write_length_totals, "total the lengths", _OF_WORDS),
     _file_job("mean-length", _print_mean_length, "total the lengths and print the mean", _OF_WORDS),
     _text_job("sort-lines", sorting.write_sorted_lines, "sort lines by their bytes"),
@@ -225,6 +229,12 @@ COMMANDS = (
         _SIDE_FILE,
     ),
     _text_job("edit", editing.write_edited_lines, "substitute in and delete lines", _EDITS),
+    _text_job(
+        "compare-lines",
+        sorting.write_differences,
+        "list the lines that the input and another input do not hold equally often",
+        {"--other": {"required": True, "help": "the text to compare with"}},
+    ),
     _text_job("sum-counters", counters.write_counter_totals, "total key and value lines by key"),
     _text_job(
         "pick-counters",

@@ -37,4 +37,4 @@ def write_extracts_by_feed(files: JobFiles, pattern: str = OLD_LAYOUT_MONTHS) ->
 def load_records(files: JobFiles) -> None:
     """Load both layouts into one typed Parquet table, and set bad lines aside with a reason."""
     records, rejected = type_records(files.read())
-    write_table(records, files.output, rejected=rejected)
+    write_table(records, files.output, rejected=rejected.select("reason", "line"))

@@ -2,7 +2,13 @@
 
 from linework.jobs.files import JobFiles
 from linework.operators.numbers import malformed_numbers, sort_numbers
-from linework.operators.sorting import replicate_side_lines, sort_line_lengths, sort_lines
+from linework.operators.ordering import sort_by_key
+from linework.operators.sorting import (
+    line_differences,
+    replicate_side_lines,
+    sort_line_lengths,
+    sort_lines,
+)
 
 
 def write_sorted_lines(files: JobFiles) -> None:
@@ -27,3 +33,9 @@ def write_sorted_numbers(files: JobFiles, strict: bool = False) -> None:
 def write_replicated_side_file(files: JobFiles, side_file: str) -> None:
     """Write every line of the side file once per input line, ascending."""
     files.write(replicate_side_lines(files.read(), files.read_side_file(side_file)))
+
+
+def write_differences(files: JobFiles, other: str) -> None:
+    """Write ``count<TAB>other count<TAB>line`` for each line whose counts differ, ascending."""
+    differences = line_differences(files.read(), files.read_side_file(other))
+    files.write(sort_by_key(differences, "line").select("n_left", "n_right", "line"))

@@ -1,5 +1,7 @@
 """Files of one integer per line."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -8,8 +10,9 @@ from linework.functions.numbers import parse_long, try_parse_long
 from linework.operators.ordering import number_rows, sort_rows
 from linework.sources.tables import POSITION
 
-# A file's order is checked in blocks of this many bytes.
-BLOCK_BYTES = 1 << 20
+# A file's order is checked in blocks of 2^20 bytes, then of 2^42, then as a whole. No step thus
+# puts more than 2^22 rows in order together, whatever the offsets are.
+BLOCK_BITS = (20, 42)
 
 
 def parse_numbers(lines: DataFrame, strict: bool = False) -> DataFrame:
@@ -49,36 +52,43 @@ def consecutive_runs(numbers: DataFrame) -> DataFrame:
     )
 
 
-def find_descents(numbers: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
-    """Per file, how often and where first a number is smaller than the one before it.
-
-    Copies of a row count once. Each block of a file is checked by itself, and then only the ends
-    of neighbouring blocks are compared, so a huge file is spread over many tasks.
-    """
-    in_block = Window.partitionBy("file_id", "block").orderBy("byte_offset")
-    blocks = (
-        numbers.select(*POSITION, "number")
-        .distinct()
-        .withColumn("block", F.call_function("div", F.col("byte_offset"), F.lit(block_bytes)))
-        .withColumn("descends", F.col("number") < F.lag("number").over(in_block))
-        .groupBy("file_id", "block")
-        .agg(
-            F.count("*").alias("n_numbers"),
-            F.count_if("descends").alias("n_inside"),
-            F.min(F.when(F.col("descends"), F.col("byte_offset"))).alias("first_inside"),
-            F.min("byte_offset").alias("start"),
-            F.min_by("number", "byte_offset").alias("head"),
-            F.max_by("number", "byte_offset").alias("tail"),
-        )
-    )
-    previous_tail = F.lag("tail").over(Window.partitionBy("file_id").orderBy("block"))
-    first_descent = F.when(F.col("descends"), F.col("start")).otherwise(F.col("first_inside"))
+def _join_stretches(stretches: DataFrame, *group: str) -> DataFrame:
+    """Combine the stretches of a file that lie in one group, comparing the ends of neighbours."""
+    previous_tail = F.lag("tail").over(Window.partitionBy(*group).orderBy("start"))
+    first_descent = F.when(F.col("descends"), F.col("start")).otherwise(F.col("first_descent"))
     return (
-        blocks.withColumn("descends", F.col("head") < previous_tail)
-        .groupBy("file_id")
+        stretches.withColumn("descends", F.col("head") < previous_tail)
+        .groupBy(*group)
         .agg(
+            F.min("start").alias("start"),
+            F.min_by("head", "start").alias("head"),
+            F.max_by("tail", "start").alias("tail"),
             F.sum("n_numbers").alias("n_numbers"),
-            (F.sum("n_inside") + F.count_if("descends")).alias("n_descents"),
-            F.min(first_descent).alias("first_descent_offset"),
+            (F.sum("n_descents") + F.count_if("descends")).alias("n_descents"),
+            F.min(first_descent).alias("first_descent"),
         )
     )
+
+
+def find_descents(numbers: DataFrame, block_bits: Sequence[int] = BLOCK_BITS) -> DataFrame:
+    """Per file, how often and where first a number is smaller than the one before it.
+
+    Copies of a row count once. Each number starts as a stretch of its own, and stretches are joined
+    within ever larger blocks, so a huge file is spread over many tasks.
+    """
+    distinct = numbers.select(*POSITION, "number").distinct()
+    stretches = distinct.select(
+        "file_id",
+        F.col("byte_offset").alias("start"),
+        F.col("number").alias("head"),
+        F.col("number").alias("tail"),
+        F.lit(1).alias("n_numbers"),
+        F.lit(0).alias("n_descents"),
+        F.lit(None).cast("long").alias("first_descent"),
+    )
+    for bits in block_bits:
+        blocks = stretches.withColumn("block", F.shiftright("start", bits))
+        stretches = _join_stretches(blocks, "file_id", "block")
+    return _join_stretches(stretches, "file_id").select(
+        "file_id", "n_numbers", "n_descents", F.col("first_descent").alias("first_descent_offset")
+    )

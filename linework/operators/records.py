@@ -97,7 +97,7 @@ def layout_census(lines: DataFrame, pattern: str = OLD_LAYOUT_MONTHS) -> DataFra
 
 
 def type_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Divide lines into records of :data:`RECORD_SCHEMA`, and the rest as ``reason``, ``line``."""
+    """Divide rows into records of :data:`RECORD_SCHEMA`, and the rest, each with a ``reason``."""
     typed = F.struct(
         try_parse_long(field(RECORD_ID)).alias("record_id"),
         field_value(ACCOUNT).alias("account"),
@@ -118,7 +118,7 @@ def type_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     checked = checked.withColumn("reason", computed_once(reason))
     return (
         checked.where(F.col("reason").isNull()).select("record.*"),
-        checked.where(F.col("reason").isNotNull()).select("reason", "line"),
+        checked.where(F.col("reason").isNotNull()).select("reason", *lines.columns),
     )
 
 
@@ -128,6 +128,33 @@ def record_versions(lines: DataFrame) -> DataFrame:
     return versions.select("record_id", *ARRIVAL, "line")
 
 
+def count_rejects(lines: DataFrame) -> DataFrame:
+    """Per feed and ``reason``, the lines that a load sets aside, and where the first one stands."""
+    _, rejected = type_records(lines)
+    return (
+        rejected.groupBy("feed", "reason")
+        .agg(F.count("*").alias("n_lines"), F.min(F.struct(*ARRIVAL)).alias("first"))
+        .select("feed", "reason", "n_lines", "first.*")
+    )
+
+
+def find_corrections(lines: DataFrame) -> DataFrame:
+    """The records whose ``latest_amount`` is not the ``first_amount`` that was delivered."""
+    versions = _with_integer(whole_records(lines), RECORD_ID, "record_id")
+    by_arrival = F.struct(*ARRIVAL)
+    return (
+        _with_integer(versions, AMOUNT, "amount")
+        .groupBy("record_id")
+        .agg(
+            F.min_by("amount", by_arrival).alias("first_amount"),
+            F.max_by("amount", by_arrival).alias("latest_amount"),
+            F.min("landed_at").alias("first_landed"),
+            F.max("landed_at").alias("last_landed"),
+        )
+        .where(F.col("first_amount") != F.col("latest_amount"))
+    )
+
+
 def total_by_area(lines: DataFrame, area_lines: DataFrame) -> DataFrame:
     """The number and summed amount of the records of each area and service, with the area's name.
 

@@ -22,6 +22,21 @@ def distinct_line_counts(lines: DataFrame) -> DataFrame:
     return number_rows(lines.groupBy("line").agg(F.count("*").alias("n")), ["line"], "line_no")
 
 
+def line_differences(left: DataFrame, right: DataFrame) -> DataFrame:
+    """Like ``comm``: each ``line`` whose occurrences ``n_left`` and ``n_right`` differ.
+
+    No rows mean that both hold the same lines, whatever their order and division into files.
+    """
+    is_left = F.col("is_left")
+    return (
+        left.select("line", F.lit(True).alias("is_left"))
+        .unionByName(right.select("line", F.lit(False).alias("is_left")))
+        .groupBy("line")
+        .agg(F.count_if(is_left).alias("n_left"), F.count_if(~is_left).alias("n_right"))
+        .where(F.col("n_left") != F.col("n_right"))
+    )
+
+
 def side_line_copies(lines: DataFrame, side: DataFrame) -> DataFrame:
     """How often (``n``) each side ``line`` appears if the side file is repeated per input line.
 

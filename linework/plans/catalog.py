@@ -13,6 +13,7 @@ from linework.plans import (
     lengths,
     merges,
     numbers,
+    quality,
     raw_files,
     records,
     search,
@@ -34,6 +35,7 @@ _MODULES = (
     exports,
     records,
     events,
+    quality,
     merges,
     streams,
     estimates,

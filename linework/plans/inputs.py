@@ -18,6 +18,11 @@ def table_path(data_dir: str, table: str) -> str:
     return f"{escape_glob(data_dir)}/{table}.parquet"
 
 
+def rows_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """All rows of a line table."""
+    return read_line_table(spark, table_path(data_dir, table), keep_unreadable=True)
+
+
 def lines_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     """The rows of a line table whose line is readable."""
     return read_line_table(spark, table_path(data_dir, table))

@@ -7,9 +7,9 @@ from linework.jobs.sorting import write_sorted_numbers
 from linework.operators import numbers
 from linework.operators.ordering import exact_percentiles
 from linework.plans import sql
-from linework.plans.inputs import lines_of, table_path, text_job
+from linework.plans.inputs import lines_of, rows_of, text_job
 from linework.sources.outputs import read_numbered_output
-from linework.sources.tables import POSITION, read_line_table
+from linework.sources.tables import POSITION
 
 
 def _integers(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -18,8 +18,7 @@ def _integers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_long(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every line's value as a strict 64-bit integer, or the reason why it has none."""
-    lines = read_line_table(spark, table_path(data_dir, "number_lines"), keep_unreadable=True)
-    return lines.select(
+    return rows_of(spark, data_dir, "number_lines").select(
         *POSITION, try_parse_long("line").alias("number"), integer_problem("line").alias("problem")
     )
 

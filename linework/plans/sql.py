@@ -7,14 +7,17 @@ _CLOCK = "([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
 def tokens(text: str = "line") -> str:
+    """The list of a text's tokens."""
     return rf"regexp_extract_all({text}, '[^ \t\n\r\f]+')"
 
 
 def length(text: str = "line") -> str:
+    """A text's length in UTF-16 code units."""
     return rf"length(regexp_replace({text}, '[\x{{10000}}-\x{{10FFFF}}]', 'xx', 'g'))"
 
 
 def integer(text: str = "line") -> str:
+    """A text's value as a strict 64-bit integer, or null."""
     return f"if(regexp_full_match({text}, '[+-]?[0-9]+'), TRY_CAST({text} AS BIGINT), NULL)"
 
 
@@ -23,14 +26,17 @@ def _quoted(name: str) -> str:
 
 
 def has_field(name: str) -> str:
+    """Whether an event line has the field, even if it is empty."""
     return f"regexp_matches(line, {_quoted(name)})"
 
 
 def field(name: str) -> str:
+    """A field of an event line; null if it is absent or empty."""
     return f"nullif(regexp_extract(line, {_quoted(name)}, 1), '')"
 
 
 def key(name: str = "eventId") -> str:
+    """A field of an event line as a key, which is never null."""
     return f"if({has_field(name)}, regexp_extract(line, {_quoted(name)}, 1), 'NOMatch')"
 
 
@@ -40,18 +46,22 @@ def _strictly(text: str, layout: str, kind: str) -> str:
 
 
 def date(text: str) -> str:
+    """A strictly written date, or null."""
     return _strictly(text, _DATE, "DATE")
 
 
 def plain_time(text: str) -> str:
+    """A strictly written date and time of day, or null."""
     return _strictly(text, f"{_DATE} {_CLOCK}", "TIMESTAMP")
 
 
 def readable(table: str) -> str:
+    """A line table without its null lines."""
     return f"(SELECT * FROM {table} WHERE line IS NOT NULL)"
 
 
 def without_copies(table: str) -> str:
+    """Like :func:`readable`, with repeated rows counted once."""
     return f"(SELECT DISTINCT * FROM {table} WHERE line IS NOT NULL)"
 
 

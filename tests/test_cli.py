@@ -89,7 +89,7 @@ def test_tokens_are_not_counted(run):
 
 
 def test_named_copies(run, out, as_if_large):
-    run("count-words", TEXT, "--copy", "name111", "--copy", "name222")
+    run("count-words-with-copies", TEXT)
     for name in ("main", "name111", "name222"):
         assert written_lines(out / f"output_name={name}") == COUNTS
 
@@ -121,6 +121,12 @@ def test_a_side_file_is_repeated_per_input_line(run, out, tmp_path):
     assert run("replicate-side-file", [], "--side-file", side) == []
 
 
+def test_two_inputs_are_compared_whatever_their_order(run, tmp_path):
+    other = write_files(tmp_path / "other", {"part": "b\na\nb\n"})
+    assert run("compare-lines", ["b", "b", "a"], "--other", other) == []
+    assert run("compare-lines", ["b", "", "a"], "--other", other) == ["1\t0\t", "1\t2\tb"]
+
+
 def test_malformed_numbers_are_set_aside_or_fail_a_strict_run(run, out):
     bad = ["", " 4", "5.0", "9223372036854775808"]
     assert run("sort-numbers", ["2", "1", *bad]) == ["1", "2"]

@@ -107,10 +107,10 @@ def test_runs_span_partitions_and_stop_at_the_limits(spark, as_if_large):
     ]
 
 
-@pytest.mark.parametrize("block_bytes", [1, 20, 1000])
-def test_descents_are_found_inside_and_between_blocks(spark, block_bytes):
+@pytest.mark.parametrize("block_bits", [(), (0,), (4, 5), (20, 42)])
+def test_descents_are_found_inside_and_between_blocks(spark, block_bits):
     files = {1: [1, 2, 1, 5, 5, 4], 2: [3, 3, 9], 3: [8]}
     rows = [(file, 10 * at, n) for file, numbers in files.items() for at, n in enumerate(numbers)]
     table = spark.createDataFrame(rows * 2, "file_id long, byte_offset long, number long")
     expected = [(1, 6, 2, 20), (2, 3, 0, None), (3, 1, 0, None)]
-    assert sorted(tuples(find_descents(table, block_bytes))) == expected
+    assert sorted(tuples(find_descents(table, block_bits))) == expected

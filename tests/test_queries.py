@@ -10,6 +10,7 @@ from linework.plans import (
     lengths,
     merges,
     numbers,
+    quality,
     raw_files,
     records,
     search,
@@ -95,6 +96,10 @@ STATEMENTS = {
     events.daily_event_counts: events.DAILY_EVENT_COUNTS_SQL,
     events.event_sessions: events.SESSIONS_SQL,
     events.event_chain_roots: events.CHAIN_ROOTS_SQL,
+    quality.repeated_file_reads: quality.REPEATED_READS_SQL,
+    quality.feed_silences: quality.FEED_SILENCES_SQL,
+    quality.rejected_record_counts: quality.REJECT_COUNTS_SQL,
+    quality.record_corrections: quality.CORRECTIONS_SQL,
     merges.word_count_merge: merges.MERGED_WORD_COUNTS_SQL,
     merges.dedup_events_merge: merges.MERGED_EVENTS_SQL,
     merges.upsert_records: merges.LATEST_RECORDS_SQL,
