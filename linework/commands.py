@@ -37,7 +37,8 @@ from linework.plans.catalog import all_queries
 from linework.plans.inputs import table_path
 from linework.sinks.tables import write_table
 from linework.storage.batch_table import BatchTable
-from linework.storage.paths import check_output_apart
+from linework.storage.filesystem import matching_paths
+from linework.storage.paths import check_output_apart, escape_glob
 from linework.streaming.base import StreamJob
 from linework.streaming.events import DedupStream, HourlyEventsStream, ResendAlertStream
 from linework.streaming.records import BackfillStream
@@ -203,6 +204,28 @@ def _screen_keys(files: JobFiles, seen: str) -> None:
     files.write(summaries.screen_new_keys(files.read(), seen))
 
 
+# How to read what each merging or streaming job keeps in its folder.
+_STORED_RESULTS = {
+    "merge-word-counts": lambda *where: incremental.word_count_table(*where).read(),
+    "merge-events": lambda *where: incremental.event_table(*where).read(),
+    "merge-records": lambda *where: incremental.record_table(*where).read(),
+    "merge-daily-summaries": summaries.read_daily_estimates,
+    "store-lines": lambda *where: incremental.stored_line_table(*where).read(),
+    "stream-word-count": lambda *where: WordCountStream(*where).result(),
+    "stream-line-mean": lambda *where: LineMeanStream(*where).result(),
+    "stream-dedup": lambda *where: DedupStream(*where).result(),
+    "stream-hourly-events": lambda *where: HourlyEventsStream(*where).result(),
+    "stream-resend-alerts": lambda *where: ResendAlertStream(*where).result(),
+}
+
+
+def _export(spark: SparkSession, made_by: str, folder: str, output: str) -> None:
+    check_output_apart(spark, output, [escape_glob(folder)], recursive=True)
+    if not matching_paths(spark, escape_glob(folder)):
+        raise FileNotFoundError(f"there is nothing at {folder}")
+    write_table(_STORED_RESULTS[made_by](spark, folder), output)
+
+
 def _report(spark: SparkSession, query: str, data_dir: str, output: str) -> None:
     check_output_apart(spark, output, [table_path(data_dir, "*")], recursive=True)
     write_table(all_queries()[query](spark, data_dir), output)
@@ -309,6 +332,16 @@ COMMANDS = (
         "raise an alert for each event id that is delivered often",
         {"--threshold": {"type": int, "default": ResendAlertStream.threshold}},
     ),
+    Command(
+        "export",
+        "write the current result of a merging or streaming job as a plain Parquet table",
+        {
+            "made_by": {"choices": list(_STORED_RESULTS), "metavar": "JOB", "help": "%(choices)s"},
+            "folder": {"metavar": "FOLDER", "help": "that job's output"},
+            "output": _PATHS["output"],
+        },
+        _export,
+    ),
     Command(
         "report",
         "run a ready-made query on a folder of tables and store its result as Parquet",

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from linework.functions.events import event_key
 from linework.operators.bloom import FILTER_SCHEMA, build_filter, screen
-from linework.operators.sketches import daily_key_sketches, merge_sketches
+from linework.operators.sketches import daily_key_sketches, estimate_keys_to_date, merge_sketches
 from linework.sinks.tables import write_table
 from linework.sources.outputs import read_table_output
 from linework.storage.batch_table import BatchTable
@@ -22,6 +22,11 @@ def merge_daily_summaries(table: BatchTable, batch: int, lines: DataFrame) -> bo
     return table.merge(batch, daily_key_sketches(lines))
 
 
+def read_daily_estimates(spark: SparkSession, folder: str) -> DataFrame:
+    """The distinct keys of each day and to date, from a :func:`daily_summary_table` alone."""
+    return estimate_keys_to_date(daily_summary_table(spark, folder).read())
+
+
 def write_seen_keys(lines: DataFrame, folder: str, expected_keys: int | None = None) -> None:
     """Store a Bloom filter of the lines' event keys."""
     keys = lines.select(event_key("line").alias("event_key"))

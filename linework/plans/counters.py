@@ -17,8 +17,8 @@ _COUNTERS = f"""(
 
 def kv_text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ``count`` and ``length`` values of counter files, as typed rows."""
-    files = text_job(spark, data_dir, "counter_lines")
-    write_wanted_counters(files, [COUNT, LENGTH])
+    with text_job(spark, data_dir, "counter_lines") as files:
+        write_wanted_counters(files, [COUNT, LENGTH])
     return split_columns(read_output(spark, files.output), metric="string", total="long")
 
 

@@ -26,7 +26,7 @@ def approx_distinct_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """About how many events would survive deduplication, from one stored summary per day."""
     table = summaries.daily_summary_table(spark, scratch_path(spark, "summaries"))
     summaries.merge_daily_summaries(table, 1, lines_of(spark, data_dir, "event_lines"))
-    return sketches.estimate_keys_to_date(table.read())
+    return summaries.read_daily_estimates(spark, table.folder)
 
 
 def seen_event_filter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -64,8 +64,8 @@ SELECT {sql.key()} AS event_key, min(line) AS line FROM {sql.EVENTS} GROUP BY 1
 
 def dedup_events_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the deduplication job writes for the log as files, numbered."""
-    files = text_job(spark, data_dir, "event_lines")
-    write_one_line_per_key(files)
+    with text_job(spark, data_dir, "event_lines") as files:
+        write_one_line_per_key(files)
     return read_keyed_events(spark, files.output)
 
 
@@ -96,8 +96,8 @@ FROM {sql.EVENTS} WHERE {sql.field("eventId")} IS NULL
 
 def load_events_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed, deduplicated table that the load job makes of the log as files."""
-    files = stamped_job(spark, data_dir, "event_lines")
-    load_events(files)
+    with stamped_job(spark, data_dir, "event_lines") as files:
+        load_events(files)
     return read_table_output(spark, files.output, events.EVENT_SCHEMA)
 
 

@@ -33,8 +33,8 @@ def _delivered(rows: DataFrame, single_file: bool = False) -> str:
 
 def stop_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often the words of a stop word list, read as a side file, occur in the text."""
-    path = exported(side_file(spark, data_dir, "stop_words.txt").select("line"))
-    stop_words = broadcast_if_small(words(read_lines(spark, path)).distinct())
+    with exported(side_file(spark, data_dir, "stop_words.txt").select("line")) as path:
+        stop_words = broadcast_if_small(words(read_lines(spark, path)).distinct())
     return count_words(lines_of(spark, data_dir, "text_lines")).join(stop_words, "word", "semi")
 
 

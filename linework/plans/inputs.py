@@ -1,6 +1,7 @@
 """The tables of a data folder, in the forms that operators and jobs take."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,7 +11,7 @@ from linework.jobs import JobFiles
 from linework.sinks.text import write_lines
 from linework.sources.tables import POSITION, read_line_table, read_side_table
 from linework.storage.paths import escape_glob
-from linework.storage.scratch import scratch_path
+from linework.storage.scratch import scratch_path, temporary_path
 
 
 def table_path(data_dir: str, table: str) -> str:
@@ -33,23 +34,27 @@ def side_file(spark: SparkSession, data_dir: str, file_name: str) -> DataFrame:
     return read_side_table(spark, table_path(data_dir, "side_lines"), file_name)
 
 
-def exported(rows: DataFrame) -> str:
-    """Write rows unchanged as text files in scratch space, and return an input path to them."""
-    folder = scratch_path(rows.sparkSession, "text")
-    write_lines(rows, folder)
-    return escape_glob(folder)
+@contextmanager
+def exported(rows: DataFrame) -> Iterator[str]:
+    """An input path to the rows, unchanged, as text files that last for a ``with`` block."""
+    with temporary_path(rows.sparkSession, "text") as folder:
+        write_lines(rows, folder)
+        yield escape_glob(folder)
 
 
-def text_job(spark: SparkSession, data_dir: str, table: str) -> JobFiles:
+@contextmanager
+def text_job(spark: SparkSession, data_dir: str, table: str) -> Iterator[JobFiles]:
     """A job's files: a table's lines as plain text for input, and a new folder for output."""
-    lines = lines_of(spark, data_dir, table).select("line")
-    return JobFiles(spark, exported(lines), scratch_path(spark, "output"))
+    with exported(lines_of(spark, data_dir, table).select("line")) as text:
+        yield JobFiles(spark, text, scratch_path(spark, "output"))
 
 
-def stamped_job(spark: SparkSession, data_dir: str, table: str) -> JobFiles:
-    """Like :func:`text_job`, with every line stamped with its arrival."""
+@contextmanager
+def stamped_job(spark: SparkSession, data_dir: str, table: str) -> Iterator[JobFiles]:
+    """Like :func:`text_job`, in the text format that also keeps each line's arrival."""
     lines = lines_of(spark, data_dir, table).select(F.unix_micros("landed_at"), *POSITION, "line")
-    return JobFiles(spark, exported(lines), scratch_path(spark, "output"), input_format="stamped")
+    with exported(lines) as text:
+        yield JobFiles(spark, text, scratch_path(spark, "output"), input_format="stamped")
 
 
 def table_job(

@@ -59,8 +59,8 @@ def line_length_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def line_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the totals job writes for the text as files."""
-    files = text_job(spark, data_dir, "text_lines")
-    write_length_totals(files)
+    with text_job(spark, data_dir, "text_lines") as files:
+        write_length_totals(files)
     return split_columns(read_output(spark, files.output), metric="string", total="long")
 
 
@@ -77,7 +77,8 @@ WORD_TOTALS_SQL = _TOTALS.format(_WORD_LENGTHS)
 
 def line_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean line length, taken from the totals that the job wrote."""
-    report = report_mean_length(text_job(spark, data_dir, "text_lines"))
+    with text_job(spark, data_dir, "text_lines") as files:
+        report = report_mean_length(files)
     return report.withColumnRenamed("item_count", "line_count")
 
 
@@ -86,7 +87,8 @@ LINE_TOTALS_AND_MEAN_SQL = _MEAN.format("line_count", _LINE_LENGTHS)
 
 def word_mean_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean word length, taken from the totals that the job wrote."""
-    report = report_mean_length(text_job(spark, data_dir, "text_lines"), of_words=True)
+    with text_job(spark, data_dir, "text_lines") as files:
+        report = report_mean_length(files, of_words=True)
     return report.withColumnRenamed("item_count", "word_count")
 
 

@@ -44,8 +44,8 @@ SORTED_NUMBERS_SQL = f"SELECT number FROM {sql.NUMBERS} ORDER BY number"
 
 def sort_numbers_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the number sorting job writes, numbered, when it sets malformed lines aside."""
-    files = text_job(spark, data_dir, "number_lines")
-    write_sorted_numbers(files)
+    with text_job(spark, data_dir, "number_lines") as files:
+        write_sorted_numbers(files)
     written = read_numbered_output(spark, files.output)
     return written.select("line_no", written.line.cast("long").alias("number"))
 

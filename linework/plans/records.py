@@ -69,8 +69,8 @@ BACKFILLED_LINES_SQL = rf"SELECT line || '|\N' AS line FROM ({OLD_LAYOUT_LINES_S
 
 def backfill_fields_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the backfill job writes for the records as files, numbered."""
-    files = text_job(spark, data_dir, "record_lines")
-    write_backfilled(files, records.MISSING_FIELD)
+    with text_job(spark, data_dir, "record_lines") as files:
+        write_backfilled(files, records.MISSING_FIELD)
     return read_numbered_output(spark, files.output)
 
 
@@ -132,8 +132,8 @@ FROM {sql.RECORDS} GROUP BY ALL
 
 def load_records_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The typed table that the load job makes of both layouts."""
-    files = text_job(spark, data_dir, "record_lines")
-    load_records(files)
+    with text_job(spark, data_dir, "record_lines") as files:
+        load_records(files)
     return read_table_output(spark, files.output, records.RECORD_SCHEMA)
 
 

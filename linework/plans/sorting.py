@@ -35,8 +35,8 @@ SORTED_LENGTHS_SQL = f"SELECT {sql.length()} AS line_length FROM {sql.TEXT} ORDE
 
 def sort_line_lengths_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the length sorting job writes for the text as files, numbered."""
-    files = text_job(spark, data_dir, "text_lines")
-    write_sorted_lengths(files)
+    with text_job(spark, data_dir, "text_lines") as files:
+        write_sorted_lengths(files)
     written = read_numbered_output(spark, files.output)
     return written.select("line_no", written.line.cast("long").alias("line_length"))
 
@@ -82,8 +82,9 @@ SELECT unnest(repeat([line], n)) AS line FROM ({SIDE_LINE_COPIES_SQL}) ORDER BY
 
 def replicate_side_file_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the replicating job writes for the text and the notice as files, numbered."""
-    files = text_job(spark, data_dir, "text_lines")
-    write_replicated_side_file(files, exported(side_file(spark, data_dir, _NOTICE).select("line")))
+    notice = side_file(spark, data_dir, _NOTICE).select("line")
+    with text_job(spark, data_dir, "text_lines") as files, exported(notice) as notice_file:
+        write_replicated_side_file(files, notice_file)
     return read_numbered_output(spark, files.output)
 
 

@@ -44,8 +44,8 @@ def tokenize(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def tokenize_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the tokenizing job writes for the text as files."""
-    files = text_job(spark, data_dir, "text_lines")
-    write_tokens(files)
+    with text_job(spark, data_dir, "text_lines") as files:
+        write_tokens(files)
     return split_columns(read_output(spark, files.output), word="string", n="long")
 
 
@@ -54,8 +54,8 @@ TOKENS_SQL = f"SELECT word, 1::BIGINT AS n FROM {sql.WORDS}"
 
 def word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the counting job writes to its main output and two named copies."""
-    files = text_job(spark, data_dir, "text_lines")
-    write_word_counts(files, NAMED_COPIES)
+    with text_job(spark, data_dir, "text_lines") as files:
+        write_word_counts(files, NAMED_COPIES)
     written = read_subfolders(spark, files.output, COPY_COLUMN).drop("file_name")
     return split_columns(written, word="string", n="long")
 

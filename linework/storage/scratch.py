@@ -5,6 +5,8 @@ Nothing here lives on an executor's own disk, so losing an executor never loses
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -39,6 +41,16 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{own_folder}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+@contextmanager
+def temporary_path(spark: SparkSession, label: str) -> Iterator[str]:
+    """A :func:`scratch_path` whose content is needed only within a ``with`` block."""
+    path = scratch_path(spark, label)
+    try:
+        yield path
+    finally:
+        filesystem.remove_own(spark, path)
+
+
 def discard_scratch(spark: SparkSession) -> None:
     """Remove all that this run wrote to scratch paths. Results that read them stop working."""
     while _own_folders:

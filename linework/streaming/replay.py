@@ -7,11 +7,19 @@ from linework.session import partitions_for, session_settings
 from linework.sources.tables import POSITION
 from linework.storage import filesystem
 from linework.storage.paths import escape_glob
-from linework.storage.scratch import scratch_path
+from linework.storage.scratch import temporary_path
 from linework.streaming.base import StreamJob
 from linework.streaming.sources import stream_line_table
 
 
+def _deal(lines: DataFrame, folder: str, deliveries: int) -> int:
+    """Write all rows to one subfolder per delivery, and return how many rows there are."""
+    size = Observation()
+    dealt = lines.withColumn("delivery", F.pmod(F.xxhash64(*POSITION), F.lit(deliveries)))
+    dealt.observe(size, F.count("*").alias("rows")).write.partitionBy("delivery").parquet(folder)
+    return size.get["rows"]
+
+
 def replay(job: StreamJob, lines: DataFrame, deliveries: int = 3) -> DataFrame:
     """Feed all rows of a line table to a job in several deliveries, and return the job's result.
 
@@ -19,18 +27,14 @@ def replay(job: StreamJob, lines: DataFrame, deliveries: int = 3) -> DataFrame:
     job is started anew for each delivery, as a scheduler would, and resumes from its folder.
     """
     spark = job.spark
-    folder = scratch_path(spark, "replay")
-    waiting, landed = f"{folder}/waiting", f"{folder}/landed"
-
-    size = Observation()
-    dealt = lines.withColumn("delivery", F.pmod(F.xxhash64(*POSITION), F.lit(deliveries)))
-    dealt.observe(size, F.count("*").alias("rows")).write.partitionBy("delivery").parquet(waiting)
-
-    # A stream does not adapt its partitions to the data, so they are chosen here.
-    partitions = {"spark.sql.shuffle.partitions": partitions_for(spark, size.get["rows"])}
-    for delivery in filesystem.matching_names(spark, f"{escape_glob(waiting)}/delivery=*"):
-        filesystem.move_own(spark, f"{waiting}/{delivery}", f"{landed}/{delivery}")
-        with session_settings(spark, partitions):
-            query = job.start(stream_line_table(spark, escape_glob(landed)))
-        query.awaitTermination()
+    with temporary_path(spark, "replay") as folder:
+        waiting, landed = f"{folder}/waiting", f"{folder}/landed"
+        n_rows = _deal(lines, waiting, deliveries)
+        # A stream does not adapt its partitions to the data, so they are chosen here.
+        partitions = {"spark.sql.shuffle.partitions": partitions_for(spark, n_rows)}
+        for delivery in filesystem.matching_names(spark, f"{escape_glob(waiting)}/delivery=*"):
+            filesystem.move_own(spark, f"{waiting}/{delivery}", f"{landed}/{delivery}")
+            with session_settings(spark, partitions):
+                query = job.start(stream_line_table(spark, escape_glob(landed)))
+            query.awaitTermination()
     return job.result()

@@ -2,6 +2,7 @@
 
 import gzip
 import os
+import re
 import subprocess
 import sys
 from pathlib import Path
@@ -13,8 +14,9 @@ from linework.cli import main
 from linework.commands import COMMANDS
 from linework.jobs import incremental
 from linework.jobs.words import read_word_index
+from linework.plans import merges, streams
 from linework.streaming.text import WordCountStream
-from tests.support import data_files, tuples, values, write_files, written_lines
+from tests.support import data_files, duckdb_over, tuples, values, write_files, written_lines
 
 TEXT = ["to be or", "", "  not\tto be ", "To be,"]
 COUNTS = ["To\t1", "be\t2", "be,\t1", "not\t1", "or\t1", "to\t2"]
@@ -194,10 +196,31 @@ def test_a_stored_table_is_backfilled(spark, run, out, tmp_path):
     assert sorted(values(lines)) == ["1|a|2015-03-09|x", "2|b|2015-06-01"]
 
 
-def test_a_resubmitted_batch_succeeds_and_changes_nothing(spark, run, out):
+def test_a_resubmitted_batch_succeeds_and_changes_nothing(spark, run, out, tmp_path):
     for batch in ("1", "1", "2"):
         run("merge-word-counts", ["a a"], "--batch", batch)
-    assert tuples(incremental.word_count_table(spark, str(out)).read()) == [("a", 4, 1, 2)]
+    plain = str(tmp_path / "plain")
+    assert main(["export", "merge-word-counts", f"{out}-absent", plain], spark) == 1
+    assert main(["export", "merge-word-counts", str(out), plain], spark) == 0
+    assert table_rows(plain, "word", "n", "first_batch", "last_batch") == [("a", 4, 1, 2)]
+
+
+@pytest.mark.parametrize(
+    ("job", "options", "statement"),
+    [
+        ("merge-events", ["--batch", "1", "--input-format", "table"], merges.MERGED_EVENTS_SQL),
+        ("merge-records", ["--batch", "1"], merges.LATEST_RECORDS_SQL),
+        ("stream-line-mean", ["--input-format", "table"], streams.DAILY_LINE_MEANS_SQL),
+        ("stream-resend-alerts", ["--input-format", "table"], streams.OFTEN_DELIVERED_SQL),
+    ],
+    ids=["events", "records", "means", "alerts"],
+)
+def test_stored_results_can_be_exported(spark, odd_data, tmp_path, out, job, options, statement):
+    table = re.search(r"\w+_lines", statement)[0]
+    assert main([job, *options, f"{odd_data}/{table}.parquet", str(out)], spark) == 0
+    assert main(["export", job, str(out), str(tmp_path / "plain")], spark) == 0
+    expected = duckdb_over(odd_data).sql(statement).fetchall()
+    assert len(pq.read_table(tmp_path / "plain")) == len(expected) > 0
 
 
 def test_keys_are_screened_against_remembered_ones(spark, run, tmp_path):

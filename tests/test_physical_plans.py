@@ -5,6 +5,7 @@ import re
 import pytest
 
 from linework.plans import events, lengths, numbers, records, sorting, words
+from linework.session import over_all_cores, partition_count, session_settings
 from linework.sources.text import read_lines
 from tests.support import data_folder, physical_plan, write_files
 
@@ -34,11 +35,18 @@ def test_row_by_row_work_needs_neither_a_shuffle_nor_python(spark, query):
 
 @named([words.word_count, lengths.line_length_totals, events.one_per_key])
 def test_a_key_is_reduced_before_its_only_shuffle(spark, query):
-    before, shuffle, below = plan_of(spark, query).partition("Exchange")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1024"}):
+        before, shuffle, below = plan_of(spark, query).partition("Exchange")
     assert shuffle and "Exchange" not in below
     assert "partial_" in below and "Window" not in before
 
 
+def test_only_input_that_leaves_cores_idle_is_dealt_out(spark):
+    cores = spark.sparkContext.defaultParallelism
+    assert partition_count(over_all_cores(spark.range(99, numPartitions=1))) == cores
+    assert "Exchange" not in physical_plan(over_all_cores(spark.range(99, numPartitions=cores)))
+
+
 @named([sorting.side_line_copies, sorting.replicate_side_file])
 def test_a_side_file_is_repeated_without_a_join(spark, query):
     assert not re.search("Join|Cartesian", plan_of(spark, query))
