@@ -18,11 +18,11 @@ def is_hidden(path: ColumnOrName) -> Column:
     return as_column(path).rlike(r"(\A|/)[_.]")
 
 
-def folder_name(uri: ColumnOrName) -> Column:
-    """The name of the folder that holds the file at a URI."""
-    escaped = F.regexp_extract(uri, r"([^/]*)/[^/]*\z", 1)
-    # In a path, unlike in a query string, a plus sign does not stand for a space.
-    return F.url_decode(F.replace(escaped, F.lit("+"), F.lit("%2B")))
+def folder_name(path: ColumnOrName, is_uri: bool = True) -> Column:
+    """The name of the folder that holds a file."""
+    name = F.split_part(path, F.lit("/"), F.lit(-2))
+    # In a URI's path, unlike in its query, a plus sign does not stand for a space.
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))) if is_uri else name
 
 
 def gunzip(packed: ColumnOrName) -> Column:

@@ -17,6 +17,7 @@ from linework.sources.text import (
 from linework.storage.paths import check_output_apart
 
 INPUT_FORMATS = ("text", "stamped", "table")
+_FILE_ARRIVAL = ("landed_at", "file_path", "position")
 
 
 @dataclass(frozen=True)
@@ -64,12 +65,11 @@ class JobFiles:
 
     def read_with_arrival(self) -> tuple[DataFrame, tuple[str, str, str]]:
         """The input's rows, and their columns for time of arrival, file and place in the file."""
+        if self.input_format != "text":
+            return self.read(), ARRIVAL
         if self.archive:
-            raise ValueError("this job needs the order of the lines, so it cannot read an archive")
-        if self.input_format == "text":
-            lines = read_located_lines(self.spark, self.inputs, self.recursive)
-            return lines, ("landed_at", "file_path", "position")
-        return self.read(), ARRIVAL
+            return self.read(), _FILE_ARRIVAL
+        return read_located_lines(self.spark, self.inputs, self.recursive), _FILE_ARRIVAL
 
     def read_table(self) -> DataFrame:
         """The input's rows, for a job that needs the columns of a line table."""

@@ -11,7 +11,7 @@ from linework.sinks.tables import write_table
 def write_line_table(files: JobFiles) -> None:
     """Write one row per line of the input's text files.
 
-    ``file_id`` is a hash of the file's URI, ``feed`` the name of its folder and ``landed_at`` its
+    ``file_id`` is a hash of the file's path, ``feed`` the name of its folder and ``landed_at`` its
     modification time. ``byte_offset`` counts the decoded text with one byte per line ending, which
     is the true offset in a plain UTF-8 file with LF endings.
     """
@@ -20,7 +20,7 @@ def write_line_table(files: JobFiles) -> None:
     lines, _ = files.read_with_arrival()
     lines = lines.select(
         F.xxhash64("file_path").alias("file_id"),
-        folder_name("file_path").alias("feed"),
+        folder_name("file_path", is_uri=not files.archive).alias("feed"),
         "landed_at",
         "position",
         "line",

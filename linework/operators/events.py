@@ -110,9 +110,10 @@ def count_duplicates(lines: DataFrame) -> DataFrame:
     """Per feed and day of arrival, the first deliveries, duplicates and lines without an id."""
     group = ["feed", "landed_day"]
     lines = lines.withColumn("landed_day", utc_date("landed_at"))
-    arrivals = lines.select(*group, F.lit(1).alias("line"), event_id("line").isNull().alias("bad"))
-    firsts = first_deliveries(lines, *group).select(*group, F.lit(1).alias("first"))
-    n_lines, n_first, n_without_id = F.count("line"), F.count("first"), F.count_if("bad")
+    arrivals = lines.select(*group, event_id("line").isNull().alias("lacks_id"))
+    firsts = first_deliveries(lines, *group).select(*group, F.lit(True).alias("is_first"))
+    n_lines, n_without_id = F.count("lacks_id"), F.count_if("lacks_id")
+    n_first = F.count_if("is_first")
     return (
         arrivals.unionByName(firsts, allowMissingColumns=True)
         .groupBy(*group)

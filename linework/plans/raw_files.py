@@ -3,11 +3,13 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from linework.jobs import JobFiles
+from linework.jobs.ingest import write_line_table
 from linework.jobs.words import write_word_counts
 from linework.operators.audit import audit_files
 from linework.plans.inputs import table_path
 from linework.sources.archive import archived_lines, read_archive
-from linework.sources.outputs import read_output, split_columns
+from linework.sources.outputs import read_output, read_table_output, split_columns
+from linework.sources.tables import LINE_TABLE_SCHEMA
 from linework.storage.scratch import scratch_path
 
 
@@ -15,21 +17,35 @@ def _raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_archive(spark, table_path(data_dir, "raw_files"))
 
 
+def _whole_tree_job(spark: SparkSession, data_dir: str) -> JobFiles:
+    archive, output = table_path(data_dir, "raw_files"), scratch_path(spark, "output")
+    return JobFiles(spark, "*", output, recursive=True, archive=archive)
+
+
 def text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the whole tree, whatever their endings, compression and encoding faults."""
-    return archived_lines(_raw_files(spark, data_dir), "*", recursive=True)
+    lines = archived_lines(_raw_files(spark, data_dir), "*", recursive=True)
+    return lines.select("file_path", "line")
 
 
 def union_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of three overlapping input paths, with a file read once per path to it."""
-    return archived_lines(_raw_files(spark, data_dir), ["in/*/*", "in/notes", "in/*/*.gz"])
+    lines = archived_lines(_raw_files(spark, data_dir), ["in/*/*", "in/notes", "in/*/*.gz"])
+    return lines.select("file_path", "line")
 
 
 def raw_files_word_count_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """What the counting job writes for the whole tree."""
-    archive, output = table_path(data_dir, "raw_files"), scratch_path(spark, "output")
-    write_word_counts(JobFiles(spark, "*", output, recursive=True, archive=archive))
-    return split_columns(read_output(spark, output), word="string", n="long")
+    files = _whole_tree_job(spark, data_dir)
+    write_word_counts(files)
+    return split_columns(read_output(spark, files.output), word="string", n="long")
+
+
+def ingest_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The line table that the ingest job makes of the whole tree, for all other queries to read."""
+    files = _whole_tree_job(spark, data_dir)
+    write_line_table(files)
+    return read_table_output(spark, files.output, LINE_TABLE_SCHEMA)
 
 
 def input_file_audit(spark: SparkSession, data_dir: str) -> DataFrame:

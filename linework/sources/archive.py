@@ -1,8 +1,8 @@
 """Text files that are packed into a table, one row per file.
 
 Millions of small files are slow to list and open, so they are often kept as an archive table with
-the columns ``file_path`` (relative) and ``file_bytes``. Paths and lines mean the same here as in
-:mod:`linework.sources.text`, and ``.gz`` is the one compression that is recognised.
+the columns ``file_path`` (relative), ``landed_at`` and ``file_bytes``. Paths and lines mean the
+same here as in :mod:`linework.sources.text`, and ``.gz`` is the one compression that is recognised.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +12,7 @@ from linework.functions.files import content_lines, file_content, is_hidden
 from linework.sources.text import Paths, path_list
 from linework.storage.paths import glob_regex, segments
 
-ARCHIVE_SCHEMA = "file_path string, file_bytes binary"
+ARCHIVE_SCHEMA = "file_path string, landed_at timestamp, file_bytes binary"
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -36,8 +36,9 @@ def _require_matches(files: DataFrame, paths: list[str]) -> None:
 def archived_lines(
     files: DataFrame, paths: Paths | None = None, recursive: bool = False
 ) -> DataFrame:
-    """One row per line of the files that the paths reach, or of all files: ``file_path``, ``line``.
+    """The lines of the files that the paths reach, or of all files.
 
+    Each has its file's ``landed_at`` and ``file_path``, its ``position`` there, and its ``line``.
     A file that several paths reach is fetched and decoded once, and its lines are then repeated.
     """
     readings = F.lit(1)
@@ -52,6 +53,7 @@ def archived_lines(
     return (
         files.withColumn("readings", readings)
         .where(~is_hidden("file_path") & (F.col("readings") > 0))
-        .select("file_path", "readings", F.explode(content_lines(content)).alias("line"))
-        .select("file_path", F.explode(F.array_repeat("line", "readings")).alias("line"))
+        .select("*", F.posexplode(content_lines(content)).alias("position", "line"))
+        .withColumn("line", F.explode(F.array_repeat("line", "readings")))
+        .select("landed_at", "file_path", "position", "line")
     )

@@ -1,5 +1,6 @@
 """What the streaming jobs have in common."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
@@ -8,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from linework.session import session_settings
+from linework.session import session_settings, shuffle_partitions
 from linework.storage.batch_table import BatchTable
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
@@ -20,6 +21,7 @@ _LARGE_STATE_SETTINGS = {
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
+_starting = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -41,18 +43,27 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The stored result as of the last finished batch."""
 
-    def start(self, lines: DataFrame, follow: bool = False) -> StreamingQuery:
-        """Process all that has arrived and stop, or with ``follow`` keep waiting for more."""
+    def start(
+        self, lines: DataFrame, follow: bool = False, partitions: int | None = None
+    ) -> StreamingQuery:
+        """Process all that has arrived and stop, or with ``follow`` keep waiting for more.
+
+        Args:
+            partitions: Into how many parts to divide the state; by default, the session's shuffle
+                partitions. The first start on a folder fixes this for good.
+        """
         writer = self.writer(lines).option("checkpointLocation", f"{self.folder}/progress")
         if not follow:
             writer = writer.trigger(availableNow=True)
-        unset = {
-            key: value
-            for key, value in _LARGE_STATE_SETTINGS.items()
-            if self.spark.conf.get(key, None) is None
-        }
-        with session_settings(self.spark, unset):
-            return writer.start()
+        # A query copies the session's settings as it starts.
+        with _starting:
+            settings = {
+                key: self.spark.conf.get(key, None) or value
+                for key, value in _LARGE_STATE_SETTINGS.items()
+            }
+            settings["spark.sql.shuffle.partitions"] = partitions or shuffle_partitions(self.spark)
+            with session_settings(self.spark, settings):
+                return writer.start()
 
 
 def merge_updates(table: BatchTable, updates: DataFrame, batch: int) -> None:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from linework.session import partitions_for, session_settings
+from linework.session import partitions_for
 from linework.sources.tables import POSITION
 from linework.storage import filesystem
 from linework.storage.paths import escape_glob
@@ -31,10 +31,9 @@ def replay(job: StreamJob, lines: DataFrame, deliveries: int = 3) -> DataFrame:
         waiting, landed = f"{folder}/waiting", f"{folder}/landed"
         n_rows = _deal(lines, waiting, deliveries)
         # A stream does not adapt its partitions to the data, so they are chosen here.
-        partitions = {"spark.sql.shuffle.partitions": partitions_for(spark, n_rows)}
+        partitions = partitions_for(spark, n_rows)
         for delivery in filesystem.matching_names(spark, f"{escape_glob(waiting)}/delivery=*"):
             filesystem.move_own(spark, f"{waiting}/{delivery}", f"{landed}/{delivery}")
-            with session_settings(spark, partitions):
-                query = job.start(stream_line_table(spark, escape_glob(landed)))
-            query.awaitTermination()
+            arrivals = stream_line_table(spark, escape_glob(landed))
+            job.start(arrivals, partitions=partitions).awaitTermination()
     return job.result()

@@ -2,10 +2,10 @@
 
 import pytest
 
-from linework.operators.joins import BROADCAST_LIMIT_SETTING
 from linework.session import build_session, session_settings
 from linework.storage.scratch import discard_scratch
 from tests import odd_tables
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
@@ -14,6 +14,7 @@ def spark():
     settings = {
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.session.timeZone": "Pacific/Chatham",
+        "spark.buffer.pageSize": "1m",
     }
     # The second number lets a failed task be tried once more, as on a cluster.
     session = build_session("linework-tests", "local[*,2]", settings)
@@ -24,15 +25,8 @@ def spark():
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small data take the paths of large data: many partitions, and next to no broadcasts."""
-    settings = {
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.files.maxPartitionBytes": "16384",
-        "spark.sql.shuffle.partitions": "3",
-        BROADCAST_LIMIT_SETTING: "100",
-    }
-    with session_settings(spark, settings):
+    """Make small data take the paths of large data."""
+    with session_settings(spark, AS_IF_LARGE):
         yield
 
 

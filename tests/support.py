@@ -14,10 +14,20 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from linework.operators.joins import BROADCAST_LIMIT_SETTING
 from linework.sources.tables import LINE_TABLE_SCHEMA
 
 JUNE_1 = datetime(2016, 6, 1, tzinfo=UTC)
 
+# Many partitions, and next to no broadcasts.
+AS_IF_LARGE = {
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.files.maxPartitionBytes": "16384",
+    "spark.sql.shuffle.partitions": "3",
+    BROADCAST_LIMIT_SETTING: "100",
+}
+
 
 def data_folder(scale: str) -> str:
     """The folder of the shared tables at a scale such as ``sf0.01``."""

@@ -1,5 +1,7 @@
 """Every query that SQL can state, against that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from linework.plans import (
@@ -19,7 +21,8 @@ from linework.plans import (
     words,
 )
 from linework.plans.catalog import all_queries
-from tests.support import assert_matches_sql, data_folder
+from linework.session import session_settings
+from tests.support import AS_IF_LARGE, assert_matches_sql, data_folder
 
 STATEMENTS = {
     words.word_count: words.DOCUMENT_WORD_COUNTS_SQL,
@@ -111,23 +114,31 @@ STATEMENTS = {
     streams.stream_resend_alerts: streams.OFTEN_DELIVERED_SQL,
 }
 
-each_query = pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
-
 
-@each_query
-def test_on_shared_tables(spark, query):
-    data_dir = data_folder("sf0.01")
-    assert_matches_sql(query(spark, data_dir), STATEMENTS[query], data_dir)
+@pytest.fixture(scope="module")
+def comparisons(request, spark, odd_data, empty_data):
+    """The selected comparisons, run side by side. Each alone would leave most cores idle."""
+    folders = {"shared": data_folder("sf0.01"), "odd": odd_data, "empty": empty_data}
 
+    def compare(query, tables):
+        session, data_dir = spark.newSession(), folders[tables]
+        with session_settings(session, AS_IF_LARGE if tables == "odd" else {}):
+            assert_matches_sql(query(session, data_dir), STATEMENTS[query], data_dir)
 
-@each_query
-def test_on_odd_rows_spread_over_partitions(spark, as_if_large, odd_data, query):
-    assert_matches_sql(query(spark, odd_data), STATEMENTS[query], odd_data)
+    selected = [
+        (item.callspec.params["query"], item.callspec.params["tables"])
+        for item in request.session.items
+        if item.function is test_query_matches_its_sql
+    ]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {case: pool.submit(compare, *case) for case in selected}
+    pool.shutdown(cancel_futures=True)
 
 
-@each_query
-def test_on_empty_tables(spark, empty_data, query):
-    assert_matches_sql(query(spark, empty_data), STATEMENTS[query], empty_data)
+@pytest.mark.parametrize("tables", ["shared", "odd", "empty"])
+@pytest.mark.parametrize("query", STATEMENTS, ids=lambda query: query.__name__)
+def test_query_matches_its_sql(comparisons, query, tables):
+    comparisons[query, tables].result()
 
 
 def test_only_queries_with_tests_of_their_own_lack_sql():

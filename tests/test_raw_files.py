@@ -4,7 +4,8 @@ import fnmatch
 import gzip
 import re
 import zlib
-from collections import Counter
+from collections import Counter, defaultdict
+from pathlib import PurePath
 from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
@@ -14,7 +15,7 @@ from linework.plans import raw_files
 from linework.sources.archive import ARCHIVE_SCHEMA, archived_lines
 from linework.sources.text import read_located_lines, read_stamped_lines
 from tests.odd_tables import RAW_FILES
-from tests.support import data_folder, tuples, values, write_files
+from tests.support import JUNE_1, data_folder, tuples, values, write_files
 
 
 def is_hidden(path):
@@ -35,12 +36,17 @@ def content_of(path, stored):
             return content if member.eof else None
 
 
+def lines_of(path, stored):
+    content = content_of(path, stored).removeprefix(b"\xef\xbb\xbf")
+    return [line.decode(errors="replace") for line in content.splitlines()]
+
+
 def lines_in(files, times_read=lambda path: 1):
     return Counter(
-        (path, line.decode(errors="replace"))
+        (path, line)
         for path, stored in files.items()
         if not is_hidden(path)
-        for line in content_of(path, stored).removeprefix(b"\xef\xbb\xbf").splitlines()
+        for line in lines_of(path, stored)
         for _ in range(times_read(path))
     )
 
@@ -83,6 +89,22 @@ def test_word_count_of_the_whole_tree(spark, archive):
     assert sorted(counted) == sorted(expected.items())
 
 
+def test_ingested_lines_follow_each_other_without_gaps(spark, as_if_large, archive):
+    data_dir, files = archive
+    texts = defaultdict(bytes)
+    table = raw_files.ingest_raw_files(spark, data_dir).drop("landed_at")
+    for file_id, offset, feed, line in sorted(tuples(table)):
+        assert offset == len(texts[file_id, feed])
+        texts[file_id, feed] += f"{line}\n".encode()
+
+    expected = Counter(
+        (PurePath(path).parent.name, "".join(f"{line}\n" for line in lines).encode())
+        for path, stored in files.items()
+        if not is_hidden(path) and (lines := lines_of(path, stored))
+    )
+    assert Counter((feed, text) for (_, feed), text in texts.items()) == expected
+
+
 def test_audit(spark, archive):
     def audit(path, content):
         if content is None:
@@ -116,8 +138,9 @@ def read(request, spark, tmp_path):
         )
 
     def from_archive(files, paths, recursive=False):
-        table = spark.createDataFrame(list(files.items()), ARCHIVE_SCHEMA)
-        return Counter(tuples(archived_lines(table, paths, recursive)))
+        rows = [(path, JUNE_1, stored) for path, stored in files.items()]
+        lines = archived_lines(spark.createDataFrame(rows, ARCHIVE_SCHEMA), paths, recursive)
+        return Counter(tuples(lines.select("file_path", "line")))
 
     return from_disk if request.param == "disk" else from_archive
 
@@ -142,8 +165,10 @@ def test_alternatives_in_a_glob(read):
     assert read(RAW_FILES, ["in/{notes,lo*}"]) == expected
 
 
-def test_recursive_reading(read):
-    assert read(RAW_FILES, ["in", "top.txt"], recursive=True) == lines_in(RAW_FILES)
+def test_recursive_reading(read, archive):
+    _, files = archive
+    top_level = sorted({path.split("/")[0] for path in files})
+    assert read(files, top_level, recursive=True) == lines_in(files)
 
 
 @pytest.mark.parametrize("path", ["in/absent", "in/*/*.csv"])
