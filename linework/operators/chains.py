@@ -1,43 +1,71 @@
 """Tracing events back through their parents."""
 
 from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linework.operators.joins import fits_broadcast, lookup, size_in_bytes
+from linework.operators.joins import broadcast_if_small, fits_broadcast, lookup, size_in_bytes
 from linework.storage.scratch import save_with
 
 # Further jumps through a table that is broadcast anyway cost less than further passes.
 _JUMPS_PER_BROADCAST = 4
 
 
+class _Pointers(NamedTuple):
+    """Events with an ``ancestor`` at some ``depth``; ``done`` once that is known to be a root."""
+
+    rows: DataFrame
+    n_bytes: int
+
+    def plus(self, other: "_Pointers") -> "_Pointers":
+        return _Pointers(self.rows.unionByName(other.rows), self.n_bytes + other.n_bytes)
+
+
+def _store(pointers: DataFrame) -> tuple[DataFrame, _Pointers, _Pointers]:
+    """Save pointers, and divide them into roots, events that reached one, and pending events."""
+    is_root, done = F.col("depth") == 0, F.col("done")
+    stored, sizes = save_with(
+        pointers,
+        arrived=size_in_bytes(pointers, done & ~is_root),
+        pending=size_in_bytes(pointers, ~done),
+    )
+    return (
+        stored.where(is_root),
+        _Pointers(stored.where(done & ~is_root), sizes["arrived"]),
+        _Pointers(stored.where(~done), sizes["pending"]),
+    )
+
+
 def _first_steps(links: DataFrame) -> DataFrame:
-    """Each event with its parent as ``ancestor`` at ``depth`` 1, or itself at 0 if it is a root."""
+    """Point each event at its parent, and each root at itself."""
     links, seen = save_with(links, id_bytes=size_in_bytes(links.select("event_id")))
-    ids = links.select(F.col("event_id").alias("parent_id"), F.lit(True).alias("has_parent"))
-
     names_parent = F.col("parent_id").isNotNull()
-    checked = lookup(links.where(names_parent), ids, ["parent_id"], ["event_id"], seen["id_bytes"])
-    parent = F.when(F.col("has_parent"), F.col("parent_id"))
-    return checked.unionByName(links.where(~names_parent), allowMissingColumns=True).select(
+    parents = links.select(F.col("event_id").alias("parent_id"), (~names_parent).alias("done"))
+    children = links.where(names_parent)
+    found = lookup(children, parents, ["parent_id"], ["event_id"], seen["id_bytes"])
+
+    has_parent = F.col("done").isNotNull()
+    return found.unionByName(links.where(~names_parent), allowMissingColumns=True).select(
         "event_id",
-        F.coalesce(parent, "event_id").alias("ancestor"),
-        parent.isNotNull().cast("long").alias("depth"),
+        F.when(has_parent, F.col("parent_id")).otherwise(F.col("event_id")).alias("ancestor"),
+        has_parent.cast("long").alias("depth"),
+        F.coalesce("done", F.lit(True)).alias("done"),
     )
 
 
-def _jump(pending: DataFrame, descendants: DataFrame, descendants_bytes: int) -> DataFrame:
+def _jump(pending: DataFrame, known: _Pointers) -> DataFrame:
     """Move each pending event on to its ancestor's ancestor. An ancestor without one is a root."""
-    onward = descendants.select(
+    onward = known.rows.select(
         F.col("event_id").alias("ancestor"),
         F.col("ancestor").alias("next_ancestor"),
         F.col("depth").alias("next_depth"),
         F.col("done").alias("next_done"),
     )
-    cheap = fits_broadcast(pending.sparkSession, descendants_bytes)
+    cheap = fits_broadcast(pending.sparkSession, known.n_bytes)
     for _ in range(_JUMPS_PER_BROADCAST if cheap else 1):
-        pending = lookup(pending, onward, ["ancestor"], ["event_id"], descendants_bytes).select(
+        pending = lookup(pending, onward, ["ancestor"], ["event_id"], known.n_bytes).select(
             "event_id",
             F.coalesce("next_ancestor", "ancestor").alias("ancestor"),
             (F.col("depth") + F.coalesce("next_depth", F.lit(0))).alias("depth"),
@@ -46,6 +74,17 @@ def _jump(pending: DataFrame, descendants: DataFrame, descendants_bytes: int) ->
     return pending
 
 
+def _still_needed(arrived: _Pointers, pending: _Pointers) -> _Pointers:
+    """Leave out the events that no pending one points at, if that saves much. None ever will."""
+    spark, n_bytes = pending.rows.sparkSession, arrived.n_bytes + pending.n_bytes
+    if fits_broadcast(spark, n_bytes) or n_bytes < 4 * pending.n_bytes:
+        return arrived
+    wanted = pending.rows.select(F.col("ancestor").alias("event_id")).distinct()
+    kept = arrived.rows.join(broadcast_if_small(wanted, pending.n_bytes), "event_id", "semi")
+    _, needed, _ = _store(kept)
+    return needed
+
+
 def find_roots(links: DataFrame) -> DataFrame:
     """The ``root_id`` that each ``event_id`` reaches by following ``parent_id``, and the ``depth``.
 
@@ -53,35 +92,22 @@ def find_roots(links: DataFrame) -> DataFrame:
     behind a cycle. ``links`` must hold each event once.
 
     Pointer jumping doubles the distance covered with every pass, so a chain of length n takes about
-    log2(n) passes, each over the events that are still pending. If any of those leads to a root, so
-    does one near enough to arrive in the next pass. A pass without arrivals thus proves that only
-    cycles are left.
+    log2(n) passes, each over the events that are still pending. Of those that lead to a root, the
+    nearest always arrives in the next pass. A pass without arrivals thus proves that only cycles
+    are left.
     """
-    steps = _first_steps(links)
-    done, is_root = F.col("done"), F.col("depth") == 0
-    steps, seen = save_with(
-        steps, n_pending=F.count_if(~is_root), pending_bytes=size_in_bytes(steps, ~is_root)
-    )
-    pending = steps.where(~is_root).withColumn("done", F.lit(False))
-    arrived, arrived_bytes = [], 0
-    while seen["n_pending"]:
-        descendants = reduce(DataFrame.unionByName, arrived, pending)
-        moved = _jump(pending, descendants, arrived_bytes + seen["pending_bytes"])
-        moved, seen = save_with(
-            moved,
-            n_pending=F.count_if(~done),
-            pending_bytes=size_in_bytes(moved, ~done),
-            arrived_bytes=size_in_bytes(moved, done),
-        )
-        pending = moved.where(~done)
-        if not seen["arrived_bytes"]:
+    roots, arrived, pending = _store(_first_steps(links))
+    finished = [roots, arrived.rows]
+    while pending.n_bytes:
+        arrived = _still_needed(arrived, pending)
+        _, newly_arrived, pending = _store(_jump(pending.rows, arrived.plus(pending)))
+        if not newly_arrived.n_bytes:
             break
-        arrived.append(moved.where(done))
-        arrived_bytes += seen["arrived_bytes"]
+        finished.append(newly_arrived.rows)
+        arrived = arrived.plus(newly_arrived)
 
-    roots = steps.where(is_root).withColumn("done", F.lit(True))
-    return reduce(DataFrame.unionByName, [roots, *arrived, pending]).select(
+    return reduce(DataFrame.unionByName, finished, pending.rows).select(
         "event_id",
-        F.when(done, F.col("ancestor")).alias("root_id"),
-        F.when(done, F.col("depth")).alias("depth"),
+        F.when(F.col("done"), F.col("ancestor")).alias("root_id"),
+        F.when(F.col("done"), F.col("depth")).alias("depth"),
     )

@@ -40,6 +40,13 @@ def test_a_parent_of_most_events_in_the_middle_of_a_chain(spark, as_if_large):
     check_roots(spark, chain("stem", 9, None) | {f"leaf{at}": "stem6" for at in range(500)})
 
 
+def test_a_few_deep_chains_among_many_shallow_ones(spark, as_if_large):
+    rng = random.Random(5)
+    parents = chain("deep", 21, "lost") | chain("ring", 3, "ring2") | {"top": None}
+    parents |= {f"leaf{at}": rng.choice(["top"] * 50 + ["deep9", "ring0"]) for at in range(900)}
+    check_roots(spark, parents)
+
+
 def test_nothing_but_a_cycle(spark):
     check_roots(spark, chain("ring", 5, "ring4"))
 
