@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from linework.jobs.files import JobFiles
 from linework.operators.prediction import Predictions
+from linework.sinks.folders import mark_complete, replacing_writer
 from linework.sinks.tables import write_table
 from linework.sources.outputs import read_table_output
 
@@ -26,8 +27,9 @@ def write_predictions(files: JobFiles, predict: Callable[[DataFrame], Prediction
         F.lit(result.n_correct).cast("long").alias("n_correct"),
         F.lit(result.accuracy).cast("double").alias("accuracy"),
     )
-    write_table(result.rows, files.output)
+    replacing_writer(result.rows).parquet(files.output)
     write_table(report, f"{files.output}/{ACCURACY_FOLDER}")
+    mark_complete(files.spark, files.output)
     return read_table_output(files.spark, files.output, result.rows.schema)
 
 

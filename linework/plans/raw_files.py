@@ -7,7 +7,7 @@ from linework.jobs.ingest import write_line_table
 from linework.jobs.words import write_word_counts
 from linework.operators.audit import audit_files
 from linework.plans.inputs import table_path
-from linework.sources.archive import archived_lines, read_archive
+from linework.sources.archive import ROOT, archived_lines, read_archive
 from linework.sources.outputs import read_output, read_table_output, split_columns
 from linework.sources.tables import LINE_TABLE_SCHEMA
 from linework.storage.scratch import scratch_path
@@ -19,12 +19,12 @@ def _raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _whole_tree_job(spark: SparkSession, data_dir: str) -> JobFiles:
     archive, output = table_path(data_dir, "raw_files"), scratch_path(spark, "output")
-    return JobFiles(spark, "*", output, recursive=True, archive=archive)
+    return JobFiles(spark, ROOT, output, recursive=True, archive=archive)
 
 
 def text_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines of the whole tree, whatever their endings, compression and encoding faults."""
-    lines = archived_lines(_raw_files(spark, data_dir), "*", recursive=True)
+    lines = archived_lines(_raw_files(spark, data_dir), ROOT, recursive=True)
     return lines.select("file_path", "line")
 
 

@@ -13,6 +13,8 @@ from linework.sources.text import Paths, path_list
 from linework.storage.paths import glob_regex, segments
 
 ARCHIVE_SCHEMA = "file_path string, landed_at timestamp, file_bytes binary"
+# The folder that holds the whole tree. It exists even in an empty archive.
+ROOT = "."
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
@@ -21,32 +23,30 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _reached_by(path: str, recursive: bool) -> Column:
+    pattern = "".join(f"/{glob_regex(name)}" for name in segments(path) if name != ROOT)
     below = "*" if recursive else "?"
-    pattern = glob_regex("/".join(segments(path)))
-    return F.col("file_path").rlike(rf"\A{pattern}(/[^/]+){below}\z")
+    return F.concat(F.lit("/"), "file_path").rlike(rf"\A{pattern}(/[^/]+){below}\z")
 
 
 def _require_matches(files: DataFrame, paths: list[str]) -> None:
+    if not paths:
+        return
     matches = files.agg(*(F.count_if(_reached_by(path, recursive=True)) for path in paths)).first()
     for path, n_files in zip(paths, matches):
         if not n_files:
             raise FileNotFoundError(f"the input path {path} matches nothing in the archive")
 
 
-def archived_lines(
-    files: DataFrame, paths: Paths | None = None, recursive: bool = False
-) -> DataFrame:
-    """The lines of the files that the paths reach, or of all files.
+def archived_lines(files: DataFrame, paths: Paths, recursive: bool = False) -> DataFrame:
+    """The lines of the files that the paths reach.
 
     Each has its file's ``landed_at`` and ``file_path``, its ``position`` there, and its ``line``.
     A file that several paths reach is fetched and decoded once, and its lines are then repeated.
     """
-    readings = F.lit(1)
-    if paths is not None:
-        paths = path_list(paths)
-        _require_matches(files, paths)
-        reached = F.array(*(_reached_by(path, recursive) for path in paths))
-        readings = F.size(F.array_remove(reached, False))
+    paths = path_list(paths)
+    _require_matches(files, [path for path in paths if path != ROOT])
+    reached = F.array(*(_reached_by(path, recursive) for path in paths))
+    readings = F.size(F.array_remove(reached, False))
 
     damaged = F.raise_error(F.concat(F.lit("damaged gzip file: "), "file_path"))
     content = F.coalesce(file_content("file_path", "file_bytes"), damaged)

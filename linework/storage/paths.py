@@ -62,12 +62,19 @@ def check_output_apart(
 ) -> None:
     """Refuse an output that is or holds an input, since writing it would destroy that input.
 
-    With ``recursive``, everything below an input folder counts as input too.
+    With ``recursive``, everything below an input folder counts as input too. An existing file, the
+    working folder and the folders above it are refused as well, as likely slips of the hand.
     """
     outputs = filesystem.aliases(spark, output)
-    for path in inputs:
+
+    def replaces(path: str, with_all_below: bool) -> bool:
         pairs = product(outputs, filesystem.aliases(spark, path))
-        if any(_replaces_input(target, glob, recursive) for target, glob in pairs):
+        return any(_replaces_input(target, glob, with_all_below) for target, glob in pairs)
+
+    for path in inputs:
+        if replaces(path, recursive):
             raise ValueError(f"the output {output} overlaps the input {path}")
+    if replaces(".", with_all_below=False):
+        raise ValueError(f"the output {output} is or holds the working folder")
     if filesystem.is_file(spark, output):
         raise ValueError(f"the output {output} is a file, not a folder")

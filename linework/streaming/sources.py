@@ -1,4 +1,7 @@
-"""Folders that keep receiving files, as streams of lines."""
+"""Folders that keep receiving files, as streams of lines.
+
+A file is read once, so it must be complete when it appears: write it under a hidden name first.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F

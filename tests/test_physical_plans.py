@@ -4,10 +4,12 @@ import re
 
 import pytest
 
+from linework.jobs.words import read_word_index, write_word_index
 from linework.plans import events, lengths, numbers, records, sorting, words
+from linework.plans.inputs import table_job
 from linework.session import over_all_cores, partition_count, session_settings
 from linework.sources.text import read_lines
-from tests.support import data_folder, physical_plan, write_files
+from tests.support import data_folder, physical_plan, tuples, write_files
 
 
 def plan_of(spark, query):
@@ -71,6 +73,14 @@ def test_a_record_is_split_once_for_all_conditions(spark):
     assert plan_of(spark, records.area_totals_lookup).count("split(") == 1
 
 
+def test_a_word_is_looked_up_in_one_file_of_the_index(spark):
+    files = table_job(spark, data_folder("sf0.1"), "text_lines")
+    write_word_index(files)
+    whole, found = (read_word_index(spark, files.output, word) for word in (None, "ta"))
+    assert partition_count(found) == 1 < partition_count(whole)
+    assert sorted(tuples(found)) == sorted(tuples(whole.where("word = 'ta'"))) != []
+
+
 def test_file_paths_are_not_tested_line_by_line_without_need(spark, tmp_path):
     folder = write_files(tmp_path, {"a.txt": "a\n", "_SUCCESS": ""})
     assert "Filter " not in physical_plan(read_lines(spark, folder))

@@ -105,6 +105,19 @@ def test_ingested_lines_follow_each_other_without_gaps(spark, as_if_large, archi
     assert Counter((feed, text) for (_, feed), text in texts.items()) == expected
 
 
+@pytest.mark.parametrize(
+    "query",
+    [
+        raw_files.text_scan,
+        raw_files.raw_files_word_count_job,
+        raw_files.ingest_raw_files,
+        raw_files.input_file_audit,
+    ],
+)
+def test_an_empty_tree_gives_no_rows(spark, empty_data, query):
+    assert tuples(query(spark, empty_data)) == []
+
+
 def test_audit(spark, archive):
     def audit(path, content):
         if content is None:
@@ -160,6 +173,10 @@ def test_files_folders_and_globs(read, paths):
     assert read(RAW_FILES, paths) == lines_in(RAW_FILES, reaching(*paths))
 
 
+def test_the_top_folder_stands_for_the_files_directly_in_it(read):
+    assert read(RAW_FILES, ["."]) == Counter([("top.txt", "")])
+
+
 def test_alternatives_in_a_glob(read):
     expected = lines_in(RAW_FILES, reaching("in/notes", "in/logs"))
     assert read(RAW_FILES, ["in/{notes,lo*}"]) == expected

@@ -121,6 +121,12 @@ def test_an_output_may_lie_beside_or_below_an_input(spark, tmp_path):
         check_output_apart(spark, f"{tmp_path}/in/out", [f"{tmp_path}/in"], recursive=True)
 
 
+@pytest.mark.parametrize("output", [".", ".."])
+def test_the_working_folder_is_not_accepted_as_output(spark, output):
+    with pytest.raises(ValueError, match="working folder"):
+        check_output_apart(spark, output, [])
+
+
 def test_a_file_is_not_replaced_by_an_output(spark, tmp_path):
     write_files(tmp_path, {"a.txt": "a", "b.txt": "b"})
     with pytest.raises(ValueError, match="is a file"):

@@ -105,6 +105,13 @@ def test_each_alert_is_raised_once_when_the_threshold_is_reached(spark, tmp_path
     assert dict(tuples(job.result().select("event_id", "n_deliveries"))) == {"a": 4, "b": 5}
 
 
+def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path, deliver):
+    before = spark.conf.getAll
+    deliver(DedupStream(spark, str(tmp_path / "job")), [event("a")])
+    assert any((tmp_path / "job" / "progress" / "state").rglob("*.changelog"))
+    assert spark.conf.getAll == before
+
+
 def test_a_following_job_takes_a_backlog_in_bounded_batches(spark, tmp_path):
     landing = write_files(tmp_path / "landing", {f"{number}.txt": "word\n" for number in range(3)})
     job = WordCountStream(spark, str(tmp_path / "job"))
