@@ -21,7 +21,13 @@ def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="linework", description="Spark jobs on lines of text.")
     jobs = parser.add_subparsers(dest="job", metavar="JOB", required=True)
     for command in COMMANDS:
-        subparser = jobs.add_parser(command.name, help=command.summary, description=command.summary)
+        subparser = jobs.add_parser(
+            command.name,
+            help=command.summary,
+            description=command.summary,
+            epilog=command.details,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
+        )
         for name, settings in command.arguments.items():
             subparser.add_argument(name, **settings)
         subparser.set_defaults(run=command.run)

@@ -33,7 +33,7 @@ from linework.jobs.prediction import write_predictions
 from linework.operators.editing import Delete, Substitute
 from linework.operators.prediction import guess_feeds, impute_channels
 from linework.operators.records import OLD_LAYOUT_MONTHS, Condition
-from linework.plans.catalog import all_queries
+from linework.plans.catalog import all_queries, describe_queries
 from linework.plans.inputs import table_path
 from linework.sinks.tables import write_table
 from linework.storage.batch_table import BatchTable
@@ -57,6 +57,7 @@ class Command(NamedTuple):
     summary: str
     arguments: Arguments
     run: Callable[..., object]
+    details: str | None = None
 
 
 def _condition(text: str) -> Condition:
@@ -346,10 +347,11 @@ COMMANDS = (
         "report",
         "run a ready-made query on a folder of tables and store its result as Parquet",
         {
-            "query": {"choices": list(all_queries()), "metavar": "QUERY", "help": "%(choices)s"},
-            "data_dir": {"metavar": "TABLES"},
+            "query": {"choices": list(all_queries()), "metavar": "QUERY", "help": "see below"},
+            "data_dir": {"metavar": "TABLES", "help": "the folder of the tables"},
             "output": _PATHS["output"],
         },
         _report,
+        details=describe_queries(),
     ),
 )

@@ -2,6 +2,7 @@
 
 import zlib
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
@@ -28,12 +29,11 @@ def folder_name(path: ColumnOrName, is_uri: bool = True) -> Column:
 def gunzip(packed: ColumnOrName) -> Column:
     """The joined content of one or more complete gzip members; null for any other bytes.
 
-    Spark has no expression for this. The function is defined in place so that it travels to the
+    Spark has no expression for this. The functions are defined in place so that they travel to the
     executors by value.
     """
 
-    @F.udf(returnType=BinaryType(), useArrow=True)
-    def inflate(rest):
+    def inflate(rest: bytes | None) -> bytes | None:
         members = []
         while rest:
             member = zlib.decompressobj(_GZIP_FRAMING)
@@ -46,7 +46,11 @@ def gunzip(packed: ColumnOrName) -> Column:
             rest = member.unused_data
         return b"".join(members) if members else None
 
-    return inflate(packed)
+    @F.pandas_udf(BinaryType())
+    def inflate_each(files: pd.Series) -> pd.Series:
+        return files.map(inflate)
+
+    return inflate_each(packed)
 
 
 def file_content(path: ColumnOrName, stored: ColumnOrName) -> Column:

@@ -13,7 +13,7 @@ def write_line_table(files: JobFiles) -> None:
 
     ``file_id`` is a hash of the file's path, ``feed`` the name of its folder and ``landed_at`` its
     modification time. ``byte_offset`` counts the decoded text with one byte per line ending, which
-    is the true offset in a plain UTF-8 file with LF endings.
+    is the true offset in a plain UTF-8 file with LF endings. The input paths must not overlap.
     """
     if files.input_format != "text":
         raise ValueError("only plain text files need ingesting")

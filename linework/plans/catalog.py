@@ -52,3 +52,8 @@ def all_queries() -> dict[str, Query]:
         and function.__module__ == module.__name__
         and not name.startswith("_")
     }
+
+
+def describe_queries() -> str:
+    """Each query's name with what it returns, as text for a person to read."""
+    return "\n".join(f"{name}\n    {query.__doc__}" for name, query in all_queries().items())
