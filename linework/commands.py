@@ -34,7 +34,7 @@ from linework.operators.editing import Delete, Substitute
 from linework.operators.prediction import guess_feeds, impute_channels
 from linework.operators.records import OLD_LAYOUT_MONTHS, Condition
 from linework.plans.catalog import all_queries, describe_queries
-from linework.plans.inputs import table_path
+from linework.plans.inputs import table_location
 from linework.sinks.tables import write_table
 from linework.storage.batch_table import BatchTable
 from linework.storage.filesystem import matching_paths
@@ -228,7 +228,7 @@ def _export(spark: SparkSession, made_by: str, folder: str, output: str) -> None
 
 
 def _report(spark: SparkSession, query: str, data_dir: str, output: str) -> None:
-    check_output_apart(spark, output, [table_path(data_dir, "*")], recursive=True)
+    check_output_apart(spark, output, [table_location(escape_glob(data_dir), "*")], recursive=True)
     write_table(all_queries()[query](spark, data_dir), output)
 
 

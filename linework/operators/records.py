@@ -98,26 +98,25 @@ def layout_census(lines: DataFrame, pattern: str = OLD_LAYOUT_MONTHS) -> DataFra
 
 def type_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Divide rows into records of :data:`RECORD_SCHEMA`, and the rest, each with a ``reason``."""
-    typed = F.struct(
-        try_parse_long(field(RECORD_ID)).alias("record_id"),
-        field_value(ACCOUNT).alias("account"),
-        parse_date(field(OPENED_ON)).alias("opened_on"),
-        field_value(AREA).alias("area"),
-        field_value(SERVICE).alias("service"),
-        try_parse_long(field(AMOUNT)).alias("amount"),
-        parse_plain_time(field(RECORDED_AT)).alias("recorded_at"),
-        field_value(CHANNEL).alias("channel"),
-    )
+    typed = {
+        "record_id": try_parse_long(field(RECORD_ID)),
+        "account": field_value(ACCOUNT),
+        "opened_on": parse_date(field(OPENED_ON)),
+        "area": field_value(AREA),
+        "service": field_value(SERVICE),
+        "amount": try_parse_long(field(AMOUNT)),
+        "recorded_at": parse_plain_time(field(RECORDED_AT)),
+        "channel": field_value(CHANNEL),
+    }
     reason = (
         F.when(~F.size("fields").isin(*LAYOUT_SIZES), "field_count")
-        .when(F.col("record.record_id").isNull(), "bad_record_id")
-        .when(F.col("record.amount").isNull() & field_value(AMOUNT).isNotNull(), "bad_amount")
-        .when(F.col("record.recorded_at").isNull(), "bad_time")
+        .when(F.col("record_id").isNull(), "bad_record_id")
+        .when(F.col("amount").isNull() & field_value(AMOUNT).isNotNull(), "bad_amount")
+        .when(F.col("recorded_at").isNull(), "bad_time")
     )
-    checked = with_fields(lines).withColumn("record", typed)
-    checked = checked.withColumn("reason", computed_once(reason))
+    checked = with_fields(lines).withColumns(typed).withColumn("reason", computed_once(reason))
     return (
-        checked.where(F.col("reason").isNull()).select("record.*"),
+        checked.where(F.col("reason").isNull()).select(*typed),
         checked.where(F.col("reason").isNotNull()).select("reason", *lines.columns),
     )
 

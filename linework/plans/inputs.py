@@ -14,9 +14,14 @@ from linework.storage.paths import escape_glob
 from linework.storage.scratch import scratch_path, temporary_path
 
 
-def table_path(data_dir: str, table: str) -> str:
+def table_location(data_dir: str, table: str) -> str:
     """Where a table lies in a data folder."""
-    return f"{escape_glob(data_dir)}/{table}.parquet"
+    return f"{data_dir}/{table}.parquet"
+
+
+def table_path(data_dir: str, table: str) -> str:
+    """An input path that matches exactly that table."""
+    return escape_glob(table_location(data_dir, table))
 
 
 def rows_of(spark: SparkSession, data_dir: str, table: str) -> DataFrame:

@@ -1,27 +1,33 @@
-"""Queries that replay a table through a streaming job, with restarts, and return what it stored."""
+"""Queries that replay a table through a streaming job and return what it stored."""
 
 from pyspark.sql import DataFrame, SparkSession
 
 from linework.operators.records import MISSING_FIELD
 from linework.plans import sql
-from linework.plans.inputs import lines_of
+from linework.plans.inputs import table_location
 from linework.storage.scratch import scratch_path
+from linework.streaming.base import StreamJob
 from linework.streaming.events import DedupStream, HourlyEventsStream, ResendAlertStream
 from linework.streaming.records import BackfillStream
 from linework.streaming.replay import replay
 from linework.streaming.text import LineMeanStream, WordCountStream
 
 
+def _replayed(job: StreamJob, data_dir: str, table: str) -> DataFrame:
+    replay(job, table_location(data_dir, table))
+    return job.result()
+
+
 def stream_word_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored word counts once all text has arrived."""
     job = WordCountStream(spark, scratch_path(spark, "stream"))
-    return replay(job, lines_of(spark, data_dir, "text_lines"))
+    return _replayed(job, data_dir, "text_lines")
 
 
 def stream_line_mean(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's stored daily line totals and mean length once all text has arrived."""
     job = LineMeanStream(spark, scratch_path(spark, "stream"))
-    return replay(job, lines_of(spark, data_dir, "text_lines"))
+    return _replayed(job, data_dir, "text_lines")
 
 
 DAILY_LINE_MEANS_SQL = f"""
@@ -34,19 +40,19 @@ FROM {sql.TEXT} GROUP BY 1, 2
 def stream_backfill_fields(spark: SparkSession, data_dir: str) -> DataFrame:
     """The records of the old layout that were extended and written as they arrived."""
     job = BackfillStream(spark, scratch_path(spark, "stream"), MISSING_FIELD)
-    return replay(job, lines_of(spark, data_dir, "record_lines"))
+    return _replayed(job, data_dir, "record_lines")
 
 
 def stream_dedup_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The one line per event key that was passed on from the live log."""
     job = DedupStream(spark, scratch_path(spark, "stream"))
-    return replay(job, lines_of(spark, data_dir, "event_lines"))
+    return _replayed(job, data_dir, "event_lines")
 
 
 def stream_hourly_events(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored number of distinct events per hour and type once the whole log has arrived."""
     job = HourlyEventsStream(spark, scratch_path(spark, "stream"))
-    return replay(job, lines_of(spark, data_dir, "event_lines"))
+    return _replayed(job, data_dir, "event_lines")
 
 
 HOURLY_EVENTS_SQL = f"""
@@ -59,7 +65,7 @@ FROM {sql.IDENTIFIED} WHERE hour_start IS NOT NULL GROUP BY ALL
 def stream_resend_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The event ids that raised an alert by being delivered ten times, with their final counts."""
     job = ResendAlertStream(spark, scratch_path(spark, "stream"), threshold=10)
-    return replay(job, lines_of(spark, data_dir, "event_lines"))
+    return _replayed(job, data_dir, "event_lines")
 
 
 OFTEN_DELIVERED_SQL = f"""

@@ -1,39 +1,47 @@
-"""Running a streaming job over stored lines, as for trying it on history before it goes live."""
+"""Running a streaming job over a stored table, as for trying it on history before it goes live."""
 
-from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from linework.session import partitions_for
-from linework.sources.tables import POSITION
+from linework.sources.tables import POSITION, read_line_table
 from linework.storage import filesystem
 from linework.storage.paths import escape_glob
 from linework.storage.scratch import temporary_path
 from linework.streaming.base import StreamJob
-from linework.streaming.sources import stream_line_table
+from linework.streaming.sources import MAX_BATCH_BYTES, stream_line_table
 
 
-def _deal(lines: DataFrame, folder: str, deliveries: int) -> int:
-    """Write all rows to one subfolder per delivery, and return how many rows there are."""
-    size = Observation()
-    dealt = lines.withColumn("delivery", F.pmod(F.xxhash64(*POSITION), F.lit(deliveries)))
-    dealt.observe(size, F.count("*").alias("rows")).write.partitionBy("delivery").parquet(folder)
-    return size.get["rows"]
+def _stream_in_place(job: StreamJob, table: str, batches: int, partitions: int) -> None:
+    # Whole files seldom fill a batch, so an even share would leave a remainder for one more.
+    share = int(filesystem.size_in_bytes(job.spark, table) / (batches - 0.5))
+    arrivals = stream_line_table(job.spark, escape_glob(table), min(share, MAX_BATCH_BYTES))
+    job.start(arrivals, partitions=partitions).awaitTermination()
 
 
-def replay(job: StreamJob, lines: DataFrame, deliveries: int = 3) -> DataFrame:
-    """Feed all rows of a line table to a job in several deliveries, and return the job's result.
-
-    Rows are dealt to the deliveries without regard to their time, so most arrive out of order. The
-    job is started anew for each delivery, as a scheduler would, and resumes from its folder.
-    """
+def _stream_in_deliveries(job: StreamJob, table: str, batches: int, partitions: int) -> None:
     spark = job.spark
     with temporary_path(spark, "replay") as folder:
         waiting, landed = f"{folder}/waiting", f"{folder}/landed"
-        n_rows = _deal(lines, waiting, deliveries)
-        # A stream does not adapt its partitions to the data, so they are chosen here.
-        partitions = partitions_for(spark, n_rows)
+        lines = read_line_table(spark, escape_glob(table))
+        dealt = lines.withColumn("delivery", F.pmod(F.xxhash64(*POSITION), F.lit(batches)))
+        dealt.write.partitionBy("delivery").parquet(waiting)
+
         for delivery in filesystem.matching_names(spark, f"{escape_glob(waiting)}/delivery=*"):
             filesystem.move_own(spark, f"{waiting}/{delivery}", f"{landed}/{delivery}")
             arrivals = stream_line_table(spark, escape_glob(landed))
             job.start(arrivals, partitions=partitions).awaitTermination()
-    return job.result()
+
+
+def replay(job: StreamJob, table: str, batches: int = 3) -> None:
+    """Feed all rows of the line table at a path to a job, in about that many batches or more.
+
+    A stream takes whole files, so a table of many files is streamed where it lies. The rows of any
+    other table are first dealt into deliveries, regardless of their time. The job is then started
+    anew for each delivery, as a scheduler would, and resumes from its folder.
+    """
+    spark = job.spark
+    # A stream does not adapt its partitions to the data, so they are chosen here.
+    n_rows = read_line_table(spark, escape_glob(table), keep_unreadable=True).count()
+    n_files = len(filesystem.matching_paths(spark, f"{escape_glob(table)}/*.parquet"))
+    stream = _stream_in_place if n_files >= batches else _stream_in_deliveries
+    stream(job, table, batches, partitions_for(spark, n_rows))

@@ -13,6 +13,7 @@ from linework.session import session_settings
 from linework.storage import filesystem
 from linework.streaming.events import DedupStream, HourlyEventsStream, ResendAlertStream
 from linework.streaming.records import BackfillStream
+from linework.streaming.replay import replay
 from linework.streaming.sources import stream_text_files
 from linework.streaming.text import LineMeanStream, WordCountStream
 from tests.support import JUNE_1, data_folder, duckdb_over, tuples, values, write_files
@@ -124,6 +125,14 @@ def test_a_following_job_takes_a_backlog_in_bounded_batches(spark, tmp_path):
     assert tuples(job.table.read()) == [("word", 3, 0, 2)]
 
 
+@pytest.mark.parametrize("layout", ["one file", "many files"])
+def test_a_table_is_replayed_in_several_batches(spark, odd_data, tmp_path, layout):
+    data_dir = data_folder("sf0.001") if layout == "one file" else odd_data
+    job = WordCountStream(spark, str(tmp_path))
+    replay(job, f"{data_dir}/text_lines.parquet")
+    assert tuples(job.table.read().agg(F.min("first_batch"), F.max("last_batch"))) == [(0, 2)]
+
+
 @pytest.mark.parametrize("tables", ["odd", "shared", "empty"])
 def test_a_replayed_log_gives_each_key_once_with_one_of_its_lines(request, spark, tables):
     shared = tables == "shared"
