@@ -30,13 +30,14 @@ def sort_by_key(rows: DataFrame, key: str) -> DataFrame:
 
 
 def range_partitions_for(rows: DataFrame) -> int:
-    """How many ranges to cut freshly read rows into.
+    """How many ranges to cut freshly read rows into: one per input partition, or per core.
 
     The number is fixed rather than adaptive. The rows of a common key compress so well that
     adaptive execution would take them for few, and gather their ranges in one task again.
     """
-    most = min(shuffle_partitions(rows.sparkSession), MAX_SORTED_PARTITIONS)
-    return max(1, min(partition_count(rows), most))
+    spark = rows.sparkSession
+    wanted = max(partition_count(rows), spark.sparkContext.defaultParallelism)
+    return min(wanted, shuffle_partitions(spark), MAX_SORTED_PARTITIONS)
 
 
 def sort_rows(rows: DataFrame, *order_by: ColumnOrName) -> DataFrame:

@@ -39,8 +39,11 @@ def shuffle_partitions(spark: SparkSession) -> int:
 
 
 def partitions_for(spark: SparkSession, n_rows: int) -> int:
-    """A partition count for steps whose size adaptive execution cannot see for itself."""
-    return max(1, min(shuffle_partitions(spark), math.ceil(n_rows / MIN_ROWS_PER_TASK)))
+    """A partition count for steps whose size adaptive execution cannot see for itself.
+
+    Even a few rows get two partitions, so that a small trial runs the plan that large data will.
+    """
+    return min(shuffle_partitions(spark), max(2, math.ceil(n_rows / MIN_ROWS_PER_TASK)))
 
 
 def partition_count(rows: DataFrame) -> int:
