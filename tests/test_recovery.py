@@ -9,6 +9,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from linework.operators.ordering import number_rows, sort_rows
+from linework.plans import records, sorting, words
 from linework.session import session_settings
 from linework.sinks.text import write_lines
 from linework.storage import scratch
@@ -43,6 +44,19 @@ def test_retried_tasks_are_measured_once(spark, store):
     assert rows.count() == seen["n"] == 90
 
 
+@pytest.mark.parametrize(
+    "query", [sorting.uniq_line_counts, records.account_running_totals, words.word_rank]
+)
+def test_results_depend_on_nothing_that_an_executor_holds(spark, as_if_large, odd_data, query):
+    result = query(spark, odd_data)
+    before = sorted(tuples(result))
+
+    context = spark.sparkContext._jsc.sc()
+    assert context.getPersistentRDDs().isEmpty()
+    context.env().mapOutputTracker().removeOutputsOnExecutor(context.env().executorId())
+    assert sorted(tuples(result)) == before
+
+
 def test_checkpoints_go_to_the_shared_folder(spark):
     scratch.checkpoint(spark.range(3))
     shared = Path(urlparse(scratch.shared_folder(spark)).path)
