@@ -137,7 +137,9 @@ _FILE_SETTINGS = ("inputs", "output", "single_file", "recursive", "input_format"
 
 def _with_files(job: Callable[..., object], spark: SparkSession, **options: Any) -> None:
     settings = {name: options.pop(name) for name in _FILE_SETTINGS if name in options}
-    job(JobFiles(spark, **settings), **options)
+    files = JobFiles(spark, **settings)
+    files.check_table_columns()
+    job(files, **options)
 
 
 def _file_job(name: str, job: Callable, summary: str, options: Arguments | None = None) -> Command:

@@ -52,6 +52,17 @@ class JobFiles:
             recursive = self.recursive or self.input_format == "table"
             check_output_apart(self.spark, self.output, path_list(self.inputs), recursive)
 
+    def check_table_columns(self) -> None:
+        """Fail if an input table is of another kind. Read as it is, it would just seem empty."""
+        if self.archive:
+            paths, needed = [self.archive], {"file_path", "file_bytes"}
+        elif self.input_format == "table":
+            paths, needed = path_list(self.inputs), {*ARRIVAL, "line"}
+        else:
+            return
+        if missing := needed - set(self.spark.read.parquet(*paths).columns):
+            raise ValueError(f"the input table lacks the columns {sorted(missing)}")
+
     def read(self) -> DataFrame:
         """The input's rows: ``line``, and whatever else its format knows about the line."""
         if self.archive:

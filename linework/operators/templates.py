@@ -19,7 +19,7 @@ WILDCARD = "<*>"
 _MASKS = (
     (r'("\s*+:\s*+")(?:[^"\\]++|\\.?+)*+', "$1<text>"),
     (r"\d{4}-\d\d-\d\d(?:[T ]\d\d:\d\d:\d\d(?:[.,]\d++)?Z?)?", "<time>"),
-    (r"(?<![\p{L}\d_])-?\d++(?:\.\d++)*+(?![\p{L}_])", "<number>"),
+    (r"(?<![\p{L}\d_])-?\d++(?![\p{L}_])(?:\.\d++(?![\p{L}_]))*+", "<number>"),
     (r'(?<![\p{L}\d_])[\p{L}_]*+\d[\p{L}\d_]*+(?!"\s*:)', "<id>"),
 )
 _WORD_CHARACTER = r"[^\s\p{Punct}]"

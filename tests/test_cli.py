@@ -256,6 +256,14 @@ def test_a_missing_input_fails_before_the_output_is_touched(spark, run, out, tmp
     assert written_lines(out) == before
 
 
+def test_a_table_of_another_kind_is_not_taken_for_an_empty_one(spark, odd_data, out):
+    documents, archive = f"{odd_data}/documents.parquet", f"{odd_data}/raw_files.parquet"
+    assert main(["tokenize", "--input-format", "table", documents, str(out)], spark) == 1
+    assert main(["tokenize", "--archive", documents, ".", str(out)], spark) == 1
+    assert main(["tokenize", "--archive", archive, "in/*/*/still", str(out)], spark) == 0
+    assert written_lines(out) == ["far\t1"]
+
+
 @pytest.mark.parametrize("job", [command.name for command in COMMANDS])
 def test_too_few_paths_exit_with_2(job, capsys):
     assert main([job, "only-one-path"]) == 2

@@ -21,6 +21,7 @@ LINES_BY_TEMPLATE = {
     '{"eventId":"<text>': ['{"eventId":"cut', '{"eventId":"' + "long\\n" * 20_000],
     "<time> WARN lost <id>": [f"2016-06-0{n}T08:05:09Z WARN lost u{n}7f" for n in range(1, 8)],
     "\tat <*>": [f"\tat {name}.{name}z {name}q" for name in NAMES],
+    "<number>.<id>": ["1." * 200_000 + "1a"],
     "-- log reopened --": ["-- log reopened --"] * 4,
     "": ["", ""],
 }
