@@ -101,7 +101,7 @@ BASE_MEASURES_SQL = rf"""
 WITH docs AS (
     SELECT doc_id, coalesce(text, '') AS text, {_WORDS_SQL.format(text="text")} AS words,
         list_filter(
-            string_split(coalesce(text, ''), chr(10)), line -> regexp_matches(line, '[^\x20\x09-\x0D]')
+            string_split(coalesce(text, ''), chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')
         ) AS lines
     FROM documents
 ),

@@ -6,7 +6,8 @@ spells, ``n_pieces`` plus its code point.
 A unigram model takes the segmentation with the highest sum of piece scores. A BPE model is scored
 in the same way, under one constraint: two pieces may be neighbours only if merging their characters
 gives just these two again. Exactly one segmentation of any text meets that, the one that BPE
-produces. So the same dynamic programs give the true tokens of both kinds of model.
+produces. So the same dynamic programs give the true tokens of both kinds of model. Only where two
+unigram segmentations score exactly the same may the choice differ from SentencePiece's own.
 """
 
 import os
