@@ -1,50 +1,54 @@
-"""Multinomial naive Bayes over the tokens of lines.
+"""Multinomial naive Bayes over the tokens of lines, for any number of words and labels.
 
-The model keeps its weights in a DataFrame with one row per word, so the vocabulary is neither
-hashed nor limited. Only a few numbers per label are held in memory.
+With add-one smoothing, a label's score for a line of ``m`` known tokens is
+
+    log(its lines) - m * log(its tokens + all words) + the sum over the tokens of log(its count + 1)
+
+The sum gets nothing from a word that the label never had, so a line meets only the labels that it
+shares a word with. Of the others, only the best for its ``m`` could win.
 """
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from linework.operators.joins import broadcast_limit, lookup, size_in_bytes
-from linework.operators.words import words
-from linework.storage.scratch import checkpoint_with
+from linework.operators.joins import broadcast_limit, lookup, measured, size_in_bytes
+from linework.operators.words import count_words, words
+from linework.storage.scratch import checkpoint, checkpoint_with
 
-MAX_LABELS = 1000
 # Logarithms are kept as whole millionths. Unlike floats, those sum to the same score in any order,
 # so equal lines always get equal labels.
 _SCALE = 1_000_000
-_SHORT_WORD_BYTES = 32
 
 
-def _scaled_log(value: float) -> int:
-    return round(math.log(value) * _SCALE)
+def _scaled_log(value: Column) -> Column:
+    return F.rint(F.log(value) * _SCALE).cast("long")
+
+
+def _choice(label: Column, gain: Column | int) -> Column:
+    """A line's score under a label, as a value whose minimum is the best label, first by name."""
+    loss = F.col("n_known") * label["per_token"] - label["prior"] - gain
+    return F.struct(loss.alias("loss"), label["guess"].alias("guess"))
 
 
 @dataclass(frozen=True)
 class WordModel:
-    """A trained model with add-one smoothing.
+    """A trained model.
 
     Attributes:
-        labels: The labels seen in training, ascending.
-        line_counts: For each label, its number of training lines.
-        token_counts: For each label, its number of training tokens.
-        word_counts: ``word`` and, for the label at index i, the word's occurrences ``n_i``.
-        n_words: The number of rows of ``word_counts``.
-        n_bytes: Their size.
+        word_counts: How often (``n``) each ``word`` occurred under each label (``guess``).
+        labels: For each ``guess`` a struct, ``terms``, of itself, its ``prior`` and ``per_token``.
+        n_tokens: The number of training tokens.
+        word_bytes, label_bytes: The sizes of the two tables.
     """
 
-    labels: Sequence[str]
-    line_counts: Sequence[int]
-    token_counts: Sequence[int]
     word_counts: DataFrame
-    n_words: int
-    n_bytes: int
+    labels: DataFrame
+    n_tokens: int
+    word_bytes: int
+    label_bytes: int
 
     def predict(self, lines: DataFrame, identity: Sequence[str], name: str) -> DataFrame:
         """The ``identity`` columns of each line with a token, and its likeliest label as ``name``.
@@ -52,64 +56,71 @@ class WordModel:
         Words that training did not see are ignored. Of equally likely labels the first wins, and a
         model without labels predicts null.
         """
-        tokens = words(lines, *identity)
-        if not self.labels:
-            return tokens.drop("word").distinct().withColumn(name, F.lit(None).cast("string"))
-
-        weights, scores = [], []
-        for at, (n_lines, n_tokens) in enumerate(zip(self.line_counts, self.token_counts)):
-            likelihood = (F.col(f"n_{at}") + 1) / max(n_tokens + self.n_words, 1)
-            weights.append(F.rint(F.log(likelihood) * _SCALE).cast("long").alias(f"weight_{at}"))
-            scores.append(F.coalesce(F.sum(f"weight_{at}"), F.lit(0)) + _scaled_log(n_lines))
-
-        best = F.array_position("scores", F.array_max("scores")).cast("int")
-        return (
-            self._weighed(tokens, self.word_counts.select("word", "n", *weights), identity)
-            .groupBy(*identity)
-            .agg(F.array(*scores).alias("scores"))
-            .select(*identity, F.element_at(F.lit(list(self.labels)), best).alias(name))
+        gain = F.sum(_scaled_log(F.col("n") + 1)).alias("gain")
+        # Counting one row of each known word counts the known tokens.
+        n_known = F.sum(F.count_if("first_of_word")).over(Window.partitionBy(*identity))
+        gains = (
+            self._counted(words(lines, *identity), identity)
+            .groupBy(*identity, "guess")
+            .agg(gain, n_known.alias("n_known"))
         )
+        choice = F.when(F.isnotnull("guess"), _choice(F.col("terms"), F.col("gain")))
+        best = checkpoint(
+            lookup(gains, self.labels, ["guess"], identity, self.label_bytes)
+            .groupBy(*identity, "n_known")
+            .agg(F.min(choice).alias("best"))
+        )
+        best = lookup(best, self._best_by_length(best), ["n_known"], identity)
+        return best.select(*identity, F.least("best", "best_by_length")["guess"].alias(name))
+
+    def _best_by_length(self, lines: DataFrame) -> DataFrame:
+        """For each ``n_known`` that occurs, the best label if none had any of the line's words.
 
-    def _weighed(self, tokens: DataFrame, weights: DataFrame, identity: Sequence[str]) -> DataFrame:
-        """Join tokens to their weights, shuffling at most the tokens of rare words."""
-        limit = broadcast_limit(tokens.sparkSession)
-        if self.n_bytes <= limit:
-            return tokens.join(F.broadcast(weights), "word", "left")
-
-        row_bytes = 8 * (len(weights.columns) + 1) + _SHORT_WORD_BYTES
-        short = weights.where(F.octet_length("word") <= _SHORT_WORD_BYTES)
-        # No more words than fit the limit can each have so large a share of all tokens.
-        common = short.where(F.col("n") > sum(self.token_counts) / max(limit // row_bytes, 1))
-        tried = tokens.join(F.broadcast(common), "word", "left")
+        Of labels with one prior only that with the fewest tokens can be best. As their line counts
+        differ, at most the square root of twice the training lines remain.
+        """
+        by_prior = self.labels.groupBy("terms.prior").agg(F.min("terms").alias("terms"))
+        contenders = by_prior.agg(F.collect_list("terms")).scalar()
+        lengths = lines.select("n_known").distinct().withColumn("contenders", contenders)
+        best = F.array_min(F.transform("contenders", lambda label: _choice(label, 0)))
+        return lengths.select("n_known", best.alias("best_by_length"))
+
+    def _counted(self, tokens: DataFrame, identity: Sequence[str]) -> DataFrame:
+        """Join tokens to their counts, shuffling at most the tokens of rare words."""
+        counts, limit = self.word_counts, broadcast_limit(tokens.sparkSession)
+        if self.word_bytes <= limit:
+            return tokens.join(F.broadcast(counts), "word", "left")
+
+        # Words with so many tokens per byte of their rows cannot together exceed the limit.
+        density = (F.sum("n") / size_in_bytes(counts)).alias("density")
+        dense = counts.groupBy("word").agg(density).where(F.col("density") * limit > self.n_tokens)
+        tried = tokens.join(F.broadcast(counts.join(dense, "word", "semi")), "word", "left")
         missed = tried.where(F.col("n").isNull()).select(*tokens.columns)
-        rare = lookup(missed, weights, ["word"], identity, self.n_bytes)
+        rare = lookup(missed, counts, ["word"], identity, self.word_bytes)
         return tried.where(F.col("n").isNotNull()).unionByName(rare)
 
 
 def train_word_model(lines: DataFrame, label: str) -> WordModel:
     """Count the words of each label. Rows whose label is null are ignored."""
-    lines = lines.where(F.col(label).isNotNull())
-    sizes = lines.groupBy(label).count().orderBy(label).limit(MAX_LABELS + 1).collect()
-    if len(sizes) > MAX_LABELS:
-        raise ValueError(f"{label} has more than {MAX_LABELS} values, too many to be a label")
-
-    columns = {f"n_{at}": F.count_if(F.col(label) == value) for at, (value, _) in enumerate(sizes)}
-    counts = (
-        words(lines, label)
-        .groupBy("word")
-        .agg(F.count("*").alias("n"), *(count.alias(name) for name, count in columns.items()))
+    lines = lines.select(F.col(label).alias("guess"), "line").where(F.isnotnull("guess"))
+    counts = count_words(lines, "guess")
+    firsts = counts.groupBy("word").agg(F.min("guess").alias("guess"), F.sum("n").alias("n_word"))
+    counts = counts.join(firsts, ["guess", "word"], "left").select(
+        "word", "guess", "n", F.isnotnull("n_word").alias("first_of_word")
     )
     counts, seen = checkpoint_with(
         counts,
-        n_words=F.count("*"),
+        n_words=F.count_if("first_of_word"),
+        n_tokens=F.coalesce(F.sum("n"), F.lit(0)),
         n_bytes=size_in_bytes(counts),
-        **{name: F.coalesce(F.sum(name), F.lit(0)) for name in columns},
     )
-    return WordModel(
-        labels=[value for value, _ in sizes],
-        line_counts=[n_lines for _, n_lines in sizes],
-        token_counts=[seen[name] for name in columns],
-        word_counts=counts,
-        n_words=seen["n_words"],
-        n_bytes=seen["n_bytes"],
+
+    n_tokens = F.coalesce(F.sum("n"), F.lit(0))
+    terms = F.struct(
+        _scaled_log(F.count_if(F.isnull("n"))).alias("prior"),
+        _scaled_log(n_tokens + max(seen["n_words"], 1)).alias("per_token"),
+        "guess",
     )
+    lines_and_counts = lines.select("guess").unionByName(counts, allowMissingColumns=True)
+    labels, label_bytes = measured(lines_and_counts.groupBy("guess").agg(terms.alias("terms")))
+    return WordModel(counts, labels, seen["n_tokens"], seen["n_bytes"], label_bytes)

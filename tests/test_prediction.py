@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from linework.jobs.prediction import read_accuracy, write_predictions
 from linework.operators.joins import BROADCAST_LIMIT_SETTING
+from linework.operators.naive_bayes import train_word_model
 from linework.operators.prediction import CHANNELS, guess_feeds, impute_channels
 from linework.operators.rules import train_rules
 from linework.plans import estimates, sql
@@ -86,6 +87,28 @@ def test_feed_guesses_are_those_of_naive_bayes(spark, odd_data, tables, broadcas
         assert score(words, guesses[key]) == pytest.approx(best, abs=1e-6 * (len(words) + 1))
 
 
+def test_thousands_of_feeds_need_no_wider_plan(spark):
+    def guesses(n_feeds):
+        lines = spark.range(n_feeds).selectExpr(
+            "id", "'feed' || id AS feed", "concat_ws(' ', 'own' || id, 'kin' || id % 50) AS line"
+        )
+        model = train_word_model(lines, "feed")
+        return model, model.predict(lines, ["id"], "guessed")
+
+    (few, _), (many, predicted) = guesses(3), guesses(2000)
+    assert few.word_counts.schema == many.word_counts.schema
+    assert few.labels.schema == many.labels.schema
+    assert sorted(tuples(predicted)) == [(number, f"feed{number}") for number in range(2000)]
+
+
+def test_a_label_that_shares_no_word_can_still_be_the_likeliest(spark):
+    rows = [("terse", "a")] * 9 + [("wordy", "b " * 99 + "rare")]
+    model = train_word_model(spark.createDataFrame(rows, "feed string, line string"), "feed")
+    wanted = spark.createDataFrame(enumerate(["rare", "b b", "unseen"]), "id long, line string")
+    expected = [(0, "terse"), (1, "wordy"), (2, "terse")]
+    assert sorted(tuples(model.predict(wanted, ["id"], "guessed"))) == expected
+
+
 @pytest.mark.parametrize(("scale", "gain"), [("sf0.01", 0.03), ("sf0.1", 0.1)])
 def test_channels_beat_the_commonest_label_of_each_service(spark, scale, gain):
     training, wanted = record_examples(data_folder(scale))
