@@ -8,6 +8,7 @@ from linework.functions.text import NO_MATCH
 from linework.jobs.files import JobFiles
 from linework.operators.events import (
     first_deliveries,
+    first_typed_events,
     one_line_per_key,
     type_events,
     without_event_id,
@@ -15,6 +16,7 @@ from linework.operators.events import (
 from linework.operators.ordering import sort_by_key
 from linework.sinks.tables import write_table
 from linework.sources.outputs import read_numbered_output
+from linework.storage.scratch import temporary_table
 
 
 def write_one_line_per_key(
@@ -47,6 +49,8 @@ def load_events(files: JobFiles) -> None:
     Sorting by time gives each task a few neighbouring days, or a part of a busy one. The table thus
     has files of even size instead of one per task and day.
     """
-    events, rejected = type_events(*files.read_with_arrival())
-    by_time = events.orderBy("event_day", "event_time", "event_id")
-    write_table(by_time, files.output, partition_by=["event_day"], rejected=rejected)
+    lines, arrival = files.read_with_arrival()
+    with temporary_table(type_events(lines, arrival)) as typed:
+        by_time = first_typed_events(typed, arrival).orderBy("event_day", "event_time", "event_id")
+        rejected = typed.where(F.isnotnull("reason")).select("reason", "line")
+        write_table(by_time, files.output, partition_by=["event_day"], rejected=rejected)

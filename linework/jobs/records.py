@@ -2,6 +2,8 @@
 
 from collections.abc import Sequence
 
+from pyspark.sql import functions as F
+
 from linework.jobs.files import JobFiles
 from linework.operators.records import (
     OLD_LAYOUT_MONTHS,
@@ -14,6 +16,7 @@ from linework.operators.records import (
 from linework.operators.sorting import sort_lines
 from linework.sinks.tables import write_table
 from linework.sinks.text import write_routed
+from linework.storage.scratch import temporary_table
 
 
 def write_backfilled(files: JobFiles, suffix: str, pattern: str = OLD_LAYOUT_MONTHS) -> None:
@@ -36,5 +39,7 @@ def write_extracts_by_feed(files: JobFiles, pattern: str = OLD_LAYOUT_MONTHS) ->
 
 def load_records(files: JobFiles) -> None:
     """Load both layouts into one typed Parquet table, and set bad lines aside with a reason."""
-    records, rejected = type_records(files.read())
-    write_table(records, files.output, rejected=rejected.select("reason", "line"))
+    with temporary_table(type_records(files.read())) as typed:
+        records = typed.where(F.isnull("reason")).drop("reason", "line")
+        rejected = typed.where(F.isnotnull("reason")).select("reason", "line")
+        write_table(records, files.output, rejected=rejected)

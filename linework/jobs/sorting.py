@@ -1,14 +1,16 @@
 """Jobs whose output is in one total order when its files are read in name order."""
 
 from linework.jobs.files import JobFiles
-from linework.operators.numbers import malformed_numbers, sort_numbers
-from linework.operators.ordering import sort_by_key
+from linework.operators.numbers import type_numbers
+from linework.operators.ordering import sort_by_key, sort_rows
 from linework.operators.sorting import (
     line_differences,
     replicate_side_lines,
     sort_line_lengths,
     sort_lines,
 )
+from linework.sources.outputs import read_output
+from linework.storage.scratch import temporary_table
 
 
 def write_sorted_lines(files: JobFiles) -> None:
@@ -26,8 +28,9 @@ def write_sorted_numbers(files: JobFiles, strict: bool = False) -> None:
 
     Other lines are set aside unchanged, or fail a ``strict`` run.
     """
-    lines = files.read()
-    files.write(sort_numbers(lines, strict), rejected=None if strict else malformed_numbers(lines))
+    with temporary_table(type_numbers(files.read(), strict)) as typed:
+        rejected = None if strict else typed.select("line").dropna()
+        files.write(sort_rows(typed.select("number").dropna(), "number"), rejected)
 
 
 def write_replicated_side_file(files: JobFiles, side_file: str) -> None:
@@ -35,7 +38,12 @@ def write_replicated_side_file(files: JobFiles, side_file: str) -> None:
     files.write(replicate_side_lines(files.read(), files.read_side_file(side_file)))
 
 
-def write_differences(files: JobFiles, other: str) -> None:
-    """Write ``count<TAB>other count<TAB>line`` for each line whose counts differ, ascending."""
+def write_differences(files: JobFiles, other: str) -> bool:
+    """Write ``count<TAB>other count<TAB>line`` for each line whose counts differ, ascending.
+
+    Returns:
+        Whether there is none, so that both hold the same lines equally often.
+    """
     differences = line_differences(files.read(), files.read_side_file(other))
     files.write(sort_by_key(differences, "line").select("n_left", "n_right", "line"))
+    return read_output(files.spark, files.output).isEmpty()

@@ -25,13 +25,19 @@ def find_repeated_reads(rows: DataFrame) -> DataFrame:
 def find_silences(rows: DataFrame, longer_than_seconds: int) -> DataFrame:
     """The long gaps between a feed's deliveries, as ``silent_from`` and ``silent_until``.
 
-    No such gap fits inside a period of that length, so only each period's first and last delivery
-    are put in order.
+    A silence that no delivery has ended is ``ongoing``, and lasts until the latest delivery of any
+    sender. Rows of unknown senders are no feed. No such gap fits inside a period of that length, so
+    only each period's first and last delivery are put in order.
     """
     periods = rows.groupBy("feed", period_number("landed_at", max(longer_than_seconds, 1))).agg(
-        F.min("landed_at").alias("silent_until"), F.max("landed_at").alias("last")
+        F.min("landed_at").alias("first"), F.max("landed_at").alias("silent_from")
     )
-    previous = F.lag("last").over(Window.partitionBy("feed").orderBy("silent_until"))
-    return periods.select("feed", previous.alias("silent_from"), "silent_until").where(
-        micros_between("silent_from", "silent_until") > longer_than_seconds * MICROS_PER_SECOND
+    following = F.lead("first").over(Window.partitionBy("feed").orderBy("first"))
+    until = F.coalesce("next", rows.agg(F.max("landed_at")).scalar()).alias("silent_until")
+    length = micros_between("silent_from", "silent_until")
+    return (
+        periods.where(F.isnotnull("feed"))
+        .withColumn("next", following)
+        .select("feed", "silent_from", until, F.isnull("next").alias("ongoing"))
+        .where(length > longer_than_seconds * MICROS_PER_SECOND)
     )

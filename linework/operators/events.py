@@ -88,24 +88,28 @@ def first_deliveries(
     return _first_to_arrive(with_event_id(lines), columns, arrival)
 
 
-def type_events(lines: DataFrame, arrival: Sequence[str] = ARRIVAL) -> tuple[DataFrame, DataFrame]:
-    """Divide lines into events of :data:`EVENT_SCHEMA` and unusable lines as ``reason``, ``line``.
+def type_events(lines: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataFrame:
+    """Each row as its arrival and the columns of an event, for :func:`first_typed_events`.
 
-    A line is usable if it has an id and a valid time. Each event comes from its first usable line.
+    A row without an id or a valid time has a ``reason`` and still its ``line``. For others both
+    are null.
     """
     reason = F.when(F.col("event_id").isNull(), id_problem("line"))
     reason = reason.when(F.col("event_time").isNull(), "bad_time")
-    checked = lines.select("*", event_id("line").alias("event_id"), *event_columns("event_time"))
-    checked = checked.withColumn("reason", computed_once(reason))
-
-    columns = [*event_columns("event_type", "user_id", "parent_id", "page"), "event_time"]
-    events = _first_to_arrive(checked.where(F.col("reason").isNull()), columns, arrival)
     return (
-        events.withColumn("event_day", utc_date("event_time")),
-        checked.where(F.col("reason").isNotNull()).select("reason", "line"),
+        lines.withColumn("event_id", event_id("line"))
+        .select(*arrival, "line", "event_id", *event_columns(*_FIELD_OF))
+        .withColumn("reason", computed_once(reason))
+        .withColumn("line", F.when(F.isnotnull("reason"), F.col("line")))
     )
 
 
+def first_typed_events(typed: DataFrame, arrival: Sequence[str] = ARRIVAL) -> DataFrame:
+    """Events of :data:`EVENT_SCHEMA`, each from its first usable row of :func:`type_events`."""
+    events = _first_to_arrive(typed.where(F.isnull("reason")), list(_FIELD_OF), arrival)
+    return events.withColumn("event_day", utc_date("event_time"))
+
+
 def count_duplicates(lines: DataFrame) -> DataFrame:
     """Per feed and day of arrival, the first deliveries, duplicates and lines without an id."""
     group = ["feed", "landed_day"]

@@ -23,9 +23,10 @@ def parse_numbers(lines: DataFrame, strict: bool = False) -> DataFrame:
     return numbers.where(F.col("number").isNotNull()).drop("line")
 
 
-def malformed_numbers(lines: DataFrame) -> DataFrame:
-    """Each ``line`` that :func:`parse_numbers` leaves out."""
-    return lines.where(try_parse_long("line").isNull()).select("line")
+def type_numbers(lines: DataFrame, strict: bool = False) -> DataFrame:
+    """Each row as its ``number`` or, if it is malformed, still its ``line``; the other is null."""
+    typed = lines.select((parse_long if strict else try_parse_long)("line").alias("number"), "line")
+    return typed.withColumn("line", F.when(F.isnull("number"), F.col("line")))
 
 
 def sort_numbers(lines: DataFrame, strict: bool = False) -> DataFrame:

@@ -1,6 +1,6 @@
 """Sorting, numbering and running totals that never put a whole group into one task."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -77,14 +77,20 @@ def repeat_sorted(counts: DataFrame, value: str, n: str = "n") -> DataFrame:
     )
 
 
-def number_segments(rows: DataFrame, segment: Sequence[str], name: str) -> DataFrame:
+def number_segments(
+    rows: DataFrame,
+    segment: Sequence[str],
+    name: str,
+    pin: Callable[[DataFrame], DataFrame] = checkpoint,
+) -> DataFrame:
     """Number rows from 1 as they stand, without shuffling them.
 
     Args:
         segment: Columns that identify, and order, stretches of neighbouring rows within a
             partition, such as a block of a file. They are replaced by the number.
+        pin: Makes sure that two passes, one to count and one to number, see the same partitions.
     """
-    rows = checkpoint(rows.withColumn("_row", F.monotonically_increasing_id()))
+    rows = pin(rows.withColumn("_row", F.monotonically_increasing_id()))
     # This window sees one row per segment, not the rows themselves.
     rows_up_to = F.sum("_size").over(up_to_current_row(Window.orderBy(*segment)))
     shifts = (

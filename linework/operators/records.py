@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from linework.functions.columns import computed_once
 from linework.functions.fields import (
     DELIMITER,
+    NULL_MARKER,
     field,
     field_value,
     last_field_matches,
@@ -96,8 +97,11 @@ def layout_census(lines: DataFrame, pattern: str = OLD_LAYOUT_MONTHS) -> DataFra
     )
 
 
-def type_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Divide rows into records of :data:`RECORD_SCHEMA`, and the rest, each with a ``reason``."""
+def type_records(lines: DataFrame, *keep: str) -> DataFrame:
+    """Each row as the columns of :data:`RECORD_SCHEMA`, beside those to ``keep``.
+
+    A row that is no usable record has a ``reason`` and still its ``line``; else both are null.
+    """
     typed = {
         "record_id": try_parse_long(field(RECORD_ID)),
         "account": field_value(ACCOUNT),
@@ -115,9 +119,36 @@ def type_records(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
         .when(F.col("recorded_at").isNull(), "bad_time")
     )
     checked = with_fields(lines).withColumns(typed).withColumn("reason", computed_once(reason))
+    unusable = F.when(F.isnotnull("reason"), F.col("line")).alias("line")
+    return checked.select(*keep, *typed, "reason", unusable)
+
+
+def profile_fields(lines: DataFrame) -> DataFrame:
+    """For each ``field_no``: how often it is absent or null, its distinct values and its integers.
+
+    Of equally common values, ``top_value`` is the least. Values are counted first, so a value on a
+    large share of all lines is one row like any other.
+    """
+    fields = F.when(F.col("fields") != F.array(F.lit("")), F.col("fields"))
+    counts = with_fields(lines).select(F.posexplode(fields).alias("place", "text"))
+    n, is_value = F.col("count"), ~F.col("text").isin("", NULL_MARKER)
+    top = F.min(F.when(is_value, F.struct((-n).alias("rank"), "text")))
+    n_lines = lines.agg(F.count("*")).scalar()
     return (
-        checked.where(F.col("reason").isNull()).select(*typed),
-        checked.where(F.col("reason").isNotNull()).select("reason", *lines.columns),
+        counts.groupBy("place", "text")
+        .count()
+        .withColumn("integer", try_parse_long("text"))
+        .groupBy((F.col("place") + 1).alias("field_no"))
+        .agg(
+            (n_lines - F.sum(n)).alias("n_absent"),
+            F.sum(F.when(is_value, 0).otherwise(n)).alias("n_null"),
+            F.count_if(is_value).alias("n_distinct"),
+            top["text"].alias("top_value"),
+            F.coalesce(-top["rank"], F.lit(0)).alias("n_top"),
+            F.sum(F.when(F.isnull("integer"), 0).otherwise(n)).alias("n_integer"),
+            F.min("integer").alias("min_integer"),
+            F.max("integer").alias("max_integer"),
+        )
     )
 
 
@@ -129,7 +160,7 @@ def record_versions(lines: DataFrame) -> DataFrame:
 
 def count_rejects(lines: DataFrame) -> DataFrame:
     """Per feed and ``reason``, the lines that a load sets aside, and where the first one stands."""
-    _, rejected = type_records(lines)
+    rejected = type_records(lines, "feed", *ARRIVAL).where(F.isnotnull("reason"))
     return (
         rejected.groupBy("feed", "reason")
         .agg(F.count("*").alias("n_lines"), F.min(F.struct(*ARRIVAL)).alias("first"))
@@ -138,7 +169,7 @@ def count_rejects(lines: DataFrame) -> DataFrame:
 
 
 def find_corrections(lines: DataFrame) -> DataFrame:
-    """The records whose ``latest_amount`` is not the ``first_amount`` that was delivered."""
+    """The records that were delivered with different amounts, even if the last equals the first."""
     versions = _with_integer(whole_records(lines), RECORD_ID, "record_id")
     by_arrival = F.struct(*ARRIVAL)
     return (
@@ -147,10 +178,12 @@ def find_corrections(lines: DataFrame) -> DataFrame:
         .agg(
             F.min_by("amount", by_arrival).alias("first_amount"),
             F.max_by("amount", by_arrival).alias("latest_amount"),
+            F.min("amount").alias("least_amount"),
+            F.max("amount").alias("greatest_amount"),
             F.min("landed_at").alias("first_landed"),
             F.max("landed_at").alias("last_landed"),
         )
-        .where(F.col("first_amount") != F.col("latest_amount"))
+        .where(F.col("least_amount") != F.col("greatest_amount"))
     )
 
 

@@ -27,9 +27,13 @@ def feed_silences(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 FEED_SILENCES_SQL = f"""
-SELECT feed, lag({sql.LANDED}) OVER (PARTITION BY feed ORDER BY landed_at) AS silent_from,
-       {sql.LANDED} AS silent_until
-FROM event_lines QUALIFY silent_until > silent_from + INTERVAL 3 HOUR
+SELECT feed, silent_from, coalesce(next, latest) AS silent_until, next IS NULL AS ongoing
+FROM (
+    SELECT feed, {sql.LANDED} AS silent_from, max({sql.LANDED}) OVER () AS latest,
+           lead({sql.LANDED}) OVER (PARTITION BY feed ORDER BY landed_at) AS next
+    FROM event_lines
+)
+WHERE feed IS NOT NULL AND silent_until > silent_from + INTERVAL 3 HOUR
 """
 
 
@@ -63,11 +67,12 @@ def record_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
 CORRECTIONS_SQL = f"""
 SELECT record_id, first(amount ORDER BY {sql.ARRIVAL}) AS first_amount,
        last(amount ORDER BY {sql.ARRIVAL}) AS latest_amount,
+       min(amount) AS least_amount, max(amount) AS greatest_amount,
        min({sql.LANDED}) AS first_landed, max({sql.LANDED}) AS last_landed
 FROM (
     SELECT *, {sql.integer("f[1]")} AS record_id, {sql.integer("f[6]")} AS amount
     FROM {sql.WHOLE_RECORDS}
 )
 WHERE record_id IS NOT NULL AND amount IS NOT NULL
-GROUP BY record_id HAVING first_amount <> latest_amount
+GROUP BY record_id HAVING count(DISTINCT amount) > 1
 """

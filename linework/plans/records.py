@@ -179,3 +179,26 @@ FROM (SELECT DISTINCT *, {sql.integer("f[6]")} AS amount FROM {sql.WHOLE_RECORDS
 WHERE amount IS NOT NULL AND f[2] NOT IN ('', '\N')
 WINDOW by_time AS (PARTITION BY f[2] ORDER BY f[7], file_id, byte_offset)
 """
+
+
+def profile_record_fields(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each field of the records holds, to know before a backfill or a load."""
+    return records.profile_fields(lines_of(spark, data_dir, "record_lines"))
+
+
+FIELD_PROFILE_SQL = rf"""
+WITH fields AS (
+    SELECT generate_subscripts(f, 1)::INT AS field_no, nullif(nullif(unnest(f), ''), '\N') AS value
+    FROM {sql.RECORDS} WHERE f <> ['']
+),
+counted AS (
+    SELECT *, {sql.integer("value")} AS number,
+           count(value) OVER (PARTITION BY field_no, value) AS n
+    FROM fields
+)
+SELECT field_no, (SELECT count(line) FROM record_lines) - count(*) AS n_absent,
+       count(*) - count(value) AS n_null, count(DISTINCT value) AS n_distinct,
+       first(value ORDER BY n DESC, value) AS top_value, max(n) AS n_top,
+       count(number) AS n_integer, min(number) AS min_integer, max(number) AS max_integer
+FROM counted GROUP BY field_no
+"""

@@ -51,6 +51,15 @@ def partition_count(rows: DataFrame) -> int:
     return rows.rdd.getNumPartitions()
 
 
+def with_fixed_partitions(rows: DataFrame) -> DataFrame:
+    """Freshly read rows that every later pass finds in the same partitions. Nothing is stored.
+
+    Spark otherwise divides files anew for each job, by the number of cores that it has by then.
+    """
+    spark, frame = rows.sparkSession, rows._jdf
+    return DataFrame(spark._jsparkSession.createDataFrame(frame.javaRDD(), frame.schema()), spark)
+
+
 def over_all_cores(rows: DataFrame) -> DataFrame:
     """Deal freshly read rows out if they would leave half of the cores idle; else leave them.
 

@@ -5,12 +5,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from linework.operators.ordering import number_segments
+from linework.session import with_fixed_partitions
 from linework.sinks.folders import COMPLETE_MARKER, REJECTED_FOLDER, folder_value
 from linework.storage import filesystem
 from linework.storage.paths import escape_glob
 
 
-def _finished(spark: SparkSession, folder: str) -> str:
+def finished_path(spark: SparkSession, folder: str) -> str:
+    """An input path to exactly that output, which must be complete."""
     if not filesystem.is_file(spark, f"{folder}/{COMPLETE_MARKER}"):
         raise FileNotFoundError(f"there is no finished output at {folder}")
     return escape_glob(folder)
@@ -18,7 +20,7 @@ def _finished(spark: SparkSession, folder: str) -> str:
 
 def read_output(spark: SparkSession, folder: str) -> DataFrame:
     """The ``line`` rows of a text output, in no particular order."""
-    return spark.read.schema("line string").text(_finished(spark, folder))
+    return spark.read.schema("line string").text(finished_path(spark, folder))
 
 
 def read_finished_outputs(spark: SparkSession, parent: str) -> DataFrame:
@@ -38,12 +40,13 @@ def read_numbered_output(spark: SparkSession, folder: str) -> DataFrame:
     blocks = read_output(spark, folder).select(
         "_metadata.file_name", "_metadata.file_block_start", "line"
     )
-    return number_segments(blocks, ["file_name", "file_block_start"], "line_no")
+    segment = ["file_name", "file_block_start"]
+    return number_segments(blocks, segment, "line_no", pin=with_fixed_partitions)
 
 
 def read_subfolders(spark: SparkSession, folder: str, by: str) -> DataFrame:
     """A text output with one subfolder per value of a column: ``by``, ``file_name``, ``line``."""
-    path = _finished(spark, folder)
+    path = finished_path(spark, folder)
     if filesystem.matching_names(spark, f"{path}/{by}=*"):
         # Declaring the column's type keeps Spark from taking a value such as 007 for a number.
         rows, value = spark.read.schema(f"line string, `{by}` string").text(path), folder_value(by)
@@ -54,7 +57,7 @@ def read_subfolders(spark: SparkSession, folder: str, by: str) -> DataFrame:
 
 def read_table_output(spark: SparkSession, folder: str, schema: str | StructType) -> DataFrame:
     """A Parquet output. Giving the schema makes an output without rows readable too."""
-    return spark.read.schema(schema).parquet(_finished(spark, folder))
+    return spark.read.schema(schema).parquet(finished_path(spark, folder))
 
 
 def split_columns(lines: DataFrame, **types: str) -> DataFrame:

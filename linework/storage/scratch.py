@@ -51,6 +51,14 @@ def temporary_path(spark: SparkSession, label: str) -> Iterator[str]:
         filesystem.remove_own(spark, path)
 
 
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """Rows computed once and stored as Parquet, for several uses within a ``with`` block."""
+    with temporary_path(rows.sparkSession, "table") as path:
+        rows.write.parquet(path)
+        yield rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
+
+
 def discard_scratch(spark: SparkSession) -> None:
     """Remove all that this run wrote to scratch paths. Results that read them stop working."""
     while _own_folders:
