@@ -1,47 +1,46 @@
 """Running a streaming job over a stored table, as for trying it on history before it goes live."""
 
+from functools import reduce
+from itertools import pairwise
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linework.session import partitions_for
-from linework.sources.tables import POSITION, read_line_table
-from linework.storage import filesystem
+from linework.sources.tables import read_line_table
 from linework.storage.paths import escape_glob
-from linework.storage.scratch import temporary_path
 from linework.streaming.base import StreamJob
-from linework.streaming.sources import MAX_BATCH_BYTES, stream_line_table
-
-
-def _stream_in_place(job: StreamJob, table: str, batches: int, partitions: int) -> None:
-    # Whole files seldom fill a batch, so an even share would leave a remainder for one more.
-    share = int(filesystem.size_in_bytes(job.spark, table) / (batches - 0.5))
-    arrivals = stream_line_table(job.spark, escape_glob(table), min(share, MAX_BATCH_BYTES))
-    job.start(arrivals, partitions=partitions).awaitTermination()
+from linework.streaming.sources import stream_stored_table
 
 
-def _stream_in_deliveries(job: StreamJob, table: str, batches: int, partitions: int) -> None:
-    spark = job.spark
-    with temporary_path(spark, "replay") as folder:
-        waiting, landed = f"{folder}/waiting", f"{folder}/landed"
-        lines = read_line_table(spark, escape_glob(table))
-        dealt = lines.withColumn("delivery", F.pmod(F.xxhash64(*POSITION), F.lit(batches)))
-        dealt.write.partitionBy("delivery").parquet(waiting)
-
-        for delivery in filesystem.matching_names(spark, f"{escape_glob(waiting)}/delivery=*"):
-            filesystem.move_own(spark, f"{waiting}/{delivery}", f"{landed}/{delivery}")
-            arrivals = stream_line_table(spark, escape_glob(landed))
-            job.start(arrivals, partitions=partitions).awaitTermination()
+def _landed_between(start: int | None, end: int | None) -> Column:
+    """A condition that Parquet's statistics can answer. The bounds are microseconds, or open."""
+    landed, always = F.col("landed_at"), F.lit(True)
+    since = always if start is None else landed >= F.timestamp_micros(F.lit(start))
+    return since & (always if end is None else landed < F.timestamp_micros(F.lit(end)))
 
 
-def replay(job: StreamJob, table: str, batches: int = 3) -> None:
-    """Feed all rows of the line table at a path to a job, in about that many batches or more.
+def replay(job: StreamJob, table: str, deliveries: int = 3) -> None:
+    """Feed all rows of the line table at a path to a job, in their order of arrival.
 
-    A stream takes whole files, so a table of many files is streamed where it lies. The rows of any
-    other table are first dealt into deliveries, regardless of their time. The job is then started
-    anew for each delivery, as a scheduler would, and resumes from its folder.
+    The table's history is cut into periods with about equally many rows. The job is started anew
+    for each, as a scheduler would, and resumes from its folder. The table is read where it lies,
+    whatever its files and folders: every period is a stream of its own over the whole table, which
+    sees no file until its turn has come.
     """
     spark = job.spark
-    # A stream does not adapt its partitions to the data, so they are chosen here.
-    n_rows = read_line_table(spark, escape_glob(table), keep_unreadable=True).count()
-    n_files = len(filesystem.matching_paths(spark, f"{escape_glob(table)}/*.parquet"))
-    stream = _stream_in_place if n_files >= batches else _stream_in_deliveries
-    stream(job, table, batches, partitions_for(spark, n_rows))
+    shares = [number / deliveries for number in range(deliveries)]
+    n_rows, starts = (
+        read_line_table(spark, escape_glob(table), keep_unreadable=True)
+        .agg(F.count("*"), F.approx_percentile(F.unix_micros("landed_at"), shares))
+        .first()
+    )
+    periods = [_landed_between(*ends) for ends in pairwise([None, *(starts or [])[1:], None])]
+    for now in range(len(periods)):
+        streams = (
+            stream_stored_table(spark, table, has_landed=number <= now).where(period)
+            for number, period in enumerate(periods)
+        )
+        # A stream does not adapt its partitions to the data, so they are chosen here.
+        arrivals, partitions = reduce(DataFrame.unionByName, streams), partitions_for(spark, n_rows)
+        job.start(arrivals, partitions=partitions).awaitTermination()

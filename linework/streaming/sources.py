@@ -9,6 +9,8 @@ from pyspark.sql.streaming import DataStreamReader
 
 from linework.functions.files import folder_name
 from linework.sources.tables import LINE_TABLE_SCHEMA
+from linework.storage.filesystem import is_file
+from linework.storage.paths import escape_glob
 
 MAX_BATCH_BYTES = 64 << 30
 
@@ -28,6 +30,20 @@ def stream_line_table(
     return rows.where(F.col("line").isNotNull())
 
 
+def stream_stored_table(spark: SparkSession, path: str, has_landed: bool) -> DataFrame:
+    """The rows with a readable line of a line table, be it one file, many or partition folders.
+
+    Until it ``has_landed``, the stream sees no file. A restarted job then finds them all.
+    """
+    reader = _reader(spark, MAX_BATCH_BYTES).schema(LINE_TABLE_SCHEMA)
+    # No file's name holds a slash.
+    reader = reader.options(recursiveFileLookup=False, pathGlobFilter="*" if has_landed else "/")
+    # A stream takes a plain path for a folder's, so a file is named by a glob of one alternative.
+    folder, slash, name = escape_glob(path).rpartition("/")
+    glob = f"{folder}{slash}{{{name}}}" if is_file(spark, path) else escape_glob(path)
+    return reader.parquet(glob).where(F.col("line").isNotNull())
+
+
 def stream_text_files(
     spark: SparkSession, folder: str, max_batch_bytes: int = MAX_BATCH_BYTES
 ) -> DataFrame:
