@@ -1,17 +1,9 @@
-"""Names and contents of whole files that are held in table columns."""
+"""Names of files that are held in table columns."""
 
-import zlib
-
-import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from linework.functions.columns import ColumnOrName, as_column
-from linework.functions.text import BYTE_ORDER_MARK
-
-_GZIP_FRAMING = 16 + zlib.MAX_WBITS
-_LINE_AND_ENDING = r"(?!\z)([^\r\n]*+)(?:\r\n?|\n|\z)"
 
 
 def is_hidden(path: ColumnOrName) -> Column:
@@ -24,44 +16,3 @@ def folder_name(path: ColumnOrName, is_uri: bool = True) -> Column:
     name = F.split_part(path, F.lit("/"), F.lit(-2))
     # In a URI's path, unlike in its query, a plus sign does not stand for a space.
     return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B"))) if is_uri else name
-
-
-def gunzip(packed: ColumnOrName) -> Column:
-    """The joined content of one or more complete gzip members; null for any other bytes.
-
-    Spark has no expression for this. The functions are defined in place so that they travel to the
-    executors by value.
-    """
-
-    def inflate(rest: bytes | None) -> bytes | None:
-        members = []
-        while rest:
-            member = zlib.decompressobj(_GZIP_FRAMING)
-            try:
-                members.append(member.decompress(rest))
-            except zlib.error:
-                return None
-            if not member.eof:
-                return None
-            rest = member.unused_data
-        return b"".join(members) if members else None
-
-    @F.pandas_udf(BinaryType())
-    def inflate_each(files: pd.Series) -> pd.Series:
-        return files.map(inflate)
-
-    return inflate_each(packed)
-
-
-def file_content(path: ColumnOrName, stored: ColumnOrName) -> Column:
-    """A file's bytes, decompressed if its name ends in ``.gz``; null if such a file is damaged."""
-    compressed, stored = as_column(path).endswith(".gz"), as_column(stored)
-    # The inner condition keeps the bytes of plain files out of the Python workers.
-    return F.when(compressed, gunzip(F.when(compressed, stored))).otherwise(stored)
-
-
-def content_lines(content: ColumnOrName) -> Column:
-    """The lines of a file's bytes, cut and decoded just as the text file reader does it."""
-    text = F.make_valid_utf8(as_column(content).cast("string"))
-    text = F.regexp_replace(text, rf"\A{BYTE_ORDER_MARK}", "")
-    return F.regexp_extract_all(text, F.lit(_LINE_AND_ENDING), 1)

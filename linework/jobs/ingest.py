@@ -1,32 +1,73 @@
 """A job that turns text files into a line table, which is what the reports read."""
 
+import codecs
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linework.functions.files import folder_name
 from linework.jobs.files import JobFiles
+from linework.operators.joins import lookup
 from linework.operators.ordering import range_partitions_for, running_totals
 from linework.sinks.tables import write_table
+from linework.sources.contents import lines_of_files
+from linework.sources.text import read_gzip_files, read_raw_lines
+
+# Decoding with this gives one character per byte, whatever the bytes are.
+_BYTEWISE = "ISO-8859-1"
+
+
+def _with_offsets(raw: DataFrame) -> DataFrame:
+    """Cut raw lines at CR too, and turn each ``position`` into the offset in the file."""
+    # What follows the CR of a CRLF takes up a byte, but is no line.
+    is_line = (F.col("part") != "") | (F.col("number") == 0) | (F.col("number") < F.col("last"))
+    parts = (
+        raw.withColumn("parts", F.split(F.decode("bytes", _BYTEWISE), "\r"))
+        .withColumn("last", F.size("parts") - 1)
+        .select("*", F.posexplode("parts").alias("number", "part"))
+        .drop("bytes", "parts")
+    )
+    size = F.length("part") + 1
+    ends = running_totals(
+        parts, "file_path", ["position", "number"], {"end": size}, range_partitions_for(raw)
+    )
+    # The reader hides a byte-order mark, but the file is larger by it. A last line may lack its LF.
+    unread = F.col("file_size") - F.sum(F.octet_length("bytes") + 1)
+    mark = len(codecs.BOM_UTF8)
+    marked = (
+        raw.groupBy("file_path", "file_size")
+        .agg(unread.alias("unread"))
+        .where(F.col("unread").isin(mark - 1, mark))
+        .select("file_path", F.lit(mark).alias("shift"))
+    )
+    return lookup(ends.where(is_line), marked, ["file_path"], spread_by=["end"]).select(
+        "landed_at",
+        "file_path",
+        (F.col("end") - size + F.coalesce("shift", F.lit(0))).alias("position"),
+        F.make_valid_utf8(F.encode("part", _BYTEWISE).cast("string")).alias("line"),
+    )
 
 
 def write_line_table(files: JobFiles) -> None:
-    """Write one row per line of the input's text files.
+    """Write one row per line of the input's text files. The input paths must not overlap.
 
     ``file_id`` is a hash of the file's path, ``feed`` the name of its folder and ``landed_at`` its
-    modification time. ``byte_offset`` counts the decoded text with one byte per line ending, which
-    is the true offset in a plain UTF-8 file with LF endings. The input paths must not overlap.
+    modification time. ``byte_offset`` is where the line's first byte stands in the file, or in the
+    unpacked content of a gzip file. Plain files are read in parallel blocks, whatever their size.
     """
     if files.input_format != "text":
         raise ValueError("only plain text files need ingesting")
-    lines, _ = files.read_with_arrival()
-    lines = lines.select(
+    if files.archive:
+        lines = files.read()
+    else:
+        where = (files.spark, files.inputs, files.recursive)
+        lines = lines_of_files(read_gzip_files(*where))
+        lines = lines.unionByName(_with_offsets(read_raw_lines(*where)))
+    table = lines.select(
         F.xxhash64("file_path").alias("file_id"),
+        F.col("position").alias("byte_offset"),
         folder_name("file_path", is_uri=not files.archive).alias("feed"),
         "landed_at",
-        "position",
         "line",
     )
-    size = F.octet_length("line") + 1
-    n_chunks = range_partitions_for(lines)
-    ends = running_totals(lines, "file_id", ["position"], {"end": size}, n_chunks)
-    offset = (F.col("end") - size).alias("byte_offset")
-    write_table(ends.select("file_id", offset, "feed", "landed_at", "line"), files.output)
+    write_table(table, files.output)

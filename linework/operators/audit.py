@@ -1,10 +1,10 @@
 """Checking raw input files before a job trips over them."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from linework.functions.files import file_content, is_hidden
-from linework.functions.text import BYTE_ORDER_MARK
+from linework.functions.files import is_hidden
+from linework.sources.contents import content_facts
 
 
 def audit_files(files: DataFrame) -> DataFrame:
@@ -13,27 +13,11 @@ def audit_files(files: DataFrame) -> DataFrame:
     The figures describe the decompressed content, and are null for a damaged file. ``n_lf`` and
     ``n_cr`` leave out the bytes that are part of a CRLF.
     """
-    # The cast keeps the bytes as they are, well-formed or not.
-    content = file_content("file_path", "file_bytes").cast("string")
-    text, n_bytes = F.col("text"), F.octet_length("text").cast("long")
-
-    def occurrences(ending: str) -> Column:
-        return n_bytes - F.octet_length(F.replace(text, F.lit(ending), F.lit(ending[1:])))
-
     status = (
-        F.when(text.isNull(), "damaged")
+        F.when(F.isnull("facts.n_bytes"), "damaged")
         .when(is_hidden("file_path"), "hidden")
-        .when(n_bytes == 0, "empty")
+        .when(F.col("facts.n_bytes") == 0, "empty")
         .otherwise("ok")
     )
-    n_crlf = occurrences("\r\n")
-    return files.select("file_path", content.alias("text")).select(
-        "file_path",
-        status.alias("status"),
-        n_bytes.alias("n_bytes"),
-        text.startswith(BYTE_ORDER_MARK).alias("has_bom"),
-        F.is_valid_utf8(text).alias("valid_utf8"),
-        n_crlf.alias("n_crlf"),
-        (occurrences("\n") - n_crlf).alias("n_lf"),
-        (occurrences("\r") - n_crlf).alias("n_cr"),
-    )
+    described = files.select("file_path", content_facts("file_path", "file_bytes").alias("facts"))
+    return described.select("file_path", status.alias("status"), "facts.*")

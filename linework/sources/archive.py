@@ -8,7 +8,8 @@ same here as in :mod:`linework.sources.text`, and ``.gz`` is the one compression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from linework.functions.files import content_lines, file_content, is_hidden
+from linework.functions.files import is_hidden
+from linework.sources.contents import lines_of_files
 from linework.sources.text import Paths, path_list
 from linework.storage.paths import glob_regex, segments
 
@@ -40,20 +41,17 @@ def _require_matches(files: DataFrame, paths: list[str]) -> None:
 def archived_lines(files: DataFrame, paths: Paths, recursive: bool = False) -> DataFrame:
     """The lines of the files that the paths reach.
 
-    Each has its file's ``landed_at`` and ``file_path``, its ``position`` there, and its ``line``.
+    Each has its file's ``landed_at`` and ``file_path``, a ``position`` in bytes, and a ``line``.
     A file that several paths reach is fetched and decoded once, and its lines are then repeated.
     """
     paths = path_list(paths)
     _require_matches(files, [path for path in paths if path != ROOT])
     reached = F.array(*(_reached_by(path, recursive) for path in paths))
     readings = F.size(F.array_remove(reached, False))
-
-    damaged = F.raise_error(F.concat(F.lit("damaged gzip file: "), "file_path"))
-    content = F.coalesce(file_content("file_path", "file_bytes"), damaged)
+    wanted = files.withColumn("readings", readings)
+    wanted = wanted.where(~is_hidden("file_path") & (F.col("readings") > 0))
     return (
-        files.withColumn("readings", readings)
-        .where(~is_hidden("file_path") & (F.col("readings") > 0))
-        .select("*", F.posexplode(content_lines(content)).alias("position", "line"))
+        lines_of_files(wanted)
         .withColumn("line", F.explode(F.array_repeat("line", "readings")))
         .select("landed_at", "file_path", "position", "line")
     )

@@ -10,19 +10,21 @@ end a line. A leading byte-order mark is dropped and ill-formed UTF-8 becomes U+
 """
 
 from collections import Counter, defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 
 from linework.functions.numbers import parse_long
 from linework.session import partition_count
 from linework.storage import filesystem
-from linework.storage.paths import fixed_depth, segments
+from linework.storage.paths import escape_glob, fixed_depth, segments
 
 Paths = str | Sequence[str]
 
+_FILE_PATH = "_metadata.file_path"
+
 
 def path_list(paths: Paths) -> list[str]:
     """One or more input paths as a list."""
@@ -48,7 +50,23 @@ def _keep_files(files: DataFrame, pattern: str) -> DataFrame:
     return files.where(wanted) if partition_count(files.where(~wanted)) else files
 
 
-def _scan(spark: SparkSession, paths: Paths, recursive: bool, *metadata: str) -> DataFrame:
+def _without_subfolders(spark: SparkSession, path: str) -> list[str]:
+    """Paths to the same files that spare Spark from listing the subtrees below them."""
+    inside = filesystem.matching_kinds(spark, f"{path}/*")
+    if not any(inside.values()):
+        return [path]
+    found = filesystem.matching_kinds(spark, path) | inside
+    return [escape_glob(file) for file, is_folder in found.items() if not is_folder]
+
+
+def _scan(
+    reader: DataFrameReader,
+    spark: SparkSession,
+    paths: Paths,
+    recursive: bool,
+    shape: Callable[[DataFrame], DataFrame],
+) -> DataFrame:
+    """Read the wanted files. ``shape`` picks the columns, while ``_metadata`` is still at hand."""
     # One scan reads a file only once, so only paths that cannot overlap share a scan: different
     # plain paths of equal depth.
     scans, seen = defaultdict(list), Counter()
@@ -56,24 +74,35 @@ def _scan(spark: SparkSession, paths: Paths, recursive: bool, *metadata: str) ->
         location = filesystem.locate(spark, path)
         fixed, depth = fixed_depth(location.path), len(segments(location.path))
         seen[location] += 1
-        scans[fixed, depth, seen[location], location if fixed < depth else None].append(path)
+        scan = scans[fixed, depth, seen[location], location if fixed < depth else None]
+        scan += [path] if recursive else _without_subfolders(spark, path)
 
-    reader = spark.read.options(
-        recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False
-    )
-    # Metadata that is selected here is copied into every row, even if nothing uses it later.
-    columns = [F.col(f"_metadata.{name}") for name in metadata]
-    columns.append(F.make_valid_utf8("value").alias("line"))
+    # The recursive lookup also keeps Spark from taking folder names for columns.
+    reader.options(recursiveFileLookup=True, ignoreCorruptFiles=False, ignoreMissingFiles=False)
     parts = [
-        _keep_files(reader.text(group), _wanted_files(fixed, depth, recursive)).select(*columns)
+        shape(_keep_files(reader.load(group), _wanted_files(fixed, depth, recursive)))
         for (fixed, depth, *_), group in scans.items()
     ]
     return reduce(DataFrame.unionByName, parts)
 
 
+def _line() -> Column:
+    return F.make_valid_utf8("value").alias("line")
+
+
+def _origin() -> list[Column]:
+    return [F.col("_metadata.file_modification_time").alias("landed_at"), F.col(_FILE_PATH)]
+
+
+def _position() -> Column:
+    block, row = F.col("_metadata.file_block_start"), F.monotonically_increasing_id()
+    return F.struct(block.alias("block"), row.alias("row")).alias("position")
+
+
 def read_lines(spark: SparkSession, paths: Paths, recursive: bool = False) -> DataFrame:
     """One row per ``line``."""
-    return _scan(spark, paths, recursive)
+    text = spark.read.format("text")
+    return _scan(text, spark, paths, recursive, lambda rows: rows.select(_line()))
 
 
 def read_located_lines(spark: SparkSession, paths: Paths, recursive: bool = False) -> DataFrame:
@@ -82,16 +111,29 @@ def read_located_lines(spark: SparkSession, paths: Paths, recursive: bool = Fals
     ``landed_at`` is the file's modification time. ``position`` sorts a file's lines into their
     order and means nothing else.
     """
-    position = F.struct(
-        F.col("file_block_start").alias("block"), F.monotonically_increasing_id().alias("row")
-    )
-    metadata = ("file_modification_time", "file_path", "file_block_start")
-    return _scan(spark, paths, recursive, *metadata).select(
-        F.col("file_modification_time").alias("landed_at"),
-        "file_path",
-        position.alias("position"),
-        "line",
-    )
+    text, columns = spark.read.format("text"), [*_origin(), _position(), _line()]
+    return _scan(text, spark, paths, recursive, lambda rows: rows.select(columns))
+
+
+def read_raw_lines(spark: SparkSession, paths: Paths, recursive: bool = False) -> DataFrame:
+    """The ``bytes`` between the LFs of all but gzip files, located, and with the ``file_size``."""
+    content = F.col("value").cast("binary").alias("bytes")
+
+    def shape(rows: DataFrame) -> DataFrame:
+        plain = rows.where(~F.col(_FILE_PATH).endswith(".gz"))
+        return plain.select(*_origin(), "_metadata.file_size", _position(), content)
+
+    return _scan(spark.read.format("text").option("lineSep", "\n"), spark, paths, recursive, shape)
+
+
+def read_gzip_files(spark: SparkSession, paths: Paths, recursive: bool = False) -> DataFrame:
+    """``landed_at``, ``file_path`` and the packed ``file_bytes`` of the gzip files only."""
+
+    def shape(files: DataFrame) -> DataFrame:
+        packed = files.where(F.col(_FILE_PATH).endswith(".gz"))
+        return packed.select(*_origin(), F.col("content").alias("file_bytes"))
+
+    return _scan(spark.read.format("binaryFile"), spark, paths, recursive, shape)
 
 
 def read_stamped_lines(spark: SparkSession, paths: Paths, recursive: bool = False) -> DataFrame:

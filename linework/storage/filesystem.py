@@ -47,16 +47,31 @@ def is_file(spark: SparkSession, path: str) -> bool:
     return file_system.isFile(hadoop_path)
 
 
+def _as_texts(spark: SparkSession, java_array) -> list[str]:
+    # Joined in the JVM, the items reach Python in one call instead of several for each.
+    sequence = _java_class(spark, "scala.collection.mutable.ArraySeq").make(java_array)
+    return sequence.mkString("\0").split("\0")
+
+
+def _paths_of(spark: SparkSession, statuses) -> list[str]:
+    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(statuses)
+    return _as_texts(spark, paths)
+
+
 def matching_paths(spark: SparkSession, glob: str) -> list[str]:
     """The sorted paths of everything that a glob matches."""
     file_system, hadoop_path = _open(spark, glob)
     found = file_system.globStatus(hadoop_path)
-    if not found:
-        return []
-    # Joined in the JVM, the paths reach Python in one call instead of several for each.
-    paths = _java_class(spark, "org.apache.hadoop.fs.FileUtil").stat2Paths(found)
-    joined = _java_class(spark, "scala.collection.mutable.ArraySeq").make(paths).mkString("\0")
-    return sorted(joined.split("\0"))
+    return sorted(_paths_of(spark, found)) if found else []
+
+
+def matching_kinds(spark: SparkSession, glob: str) -> dict[str, bool]:
+    """For the path of everything that a glob matches, whether it is a folder."""
+    file_system, hadoop_path = _open(spark, glob)
+    if not (found := file_system.globStatus(hadoop_path)):
+        return {}
+    described = zip(_paths_of(spark, found), _as_texts(spark, found))
+    return {path: f"{path}; isDirectory=true" in status for path, status in described}
 
 
 def matching_names(spark: SparkSession, glob: str) -> list[str]:
@@ -76,15 +91,6 @@ def create_marker(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(hadoop_path)
 
 
-def move_own(spark: SparkSession, path: str, target: str) -> None:
-    """Move a folder that the caller itself created earlier in this run to an unused path."""
-    file_system, hadoop_path = _open(spark, path)
-    _, hadoop_target = _open(spark, target)
-    file_system.mkdirs(hadoop_target.getParent())
-    if not file_system.rename(hadoop_path, hadoop_target):
-        raise OSError(f"could not move {path} to {target}")
-
-
 def remove_own(spark: SparkSession, path: str) -> None:
     """Remove a file or folder that the caller itself created earlier in this run."""
     file_system, hadoop_path = _open(spark, path)

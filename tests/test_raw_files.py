@@ -3,6 +3,9 @@
 import fnmatch
 import gzip
 import re
+import time
+import timeit
+import tracemalloc
 import zlib
 from collections import Counter, defaultdict
 from pathlib import PurePath
@@ -10,12 +13,17 @@ from urllib.parse import unquote, urlparse
 
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
+from linework.jobs import JobFiles
+from linework.jobs.ingest import write_line_table
 from linework.plans import raw_files
 from linework.sources.archive import ARCHIVE_SCHEMA, archived_lines
-from linework.sources.text import read_located_lines, read_stamped_lines
+from linework.sources.contents import PIECE_BYTES, content_pieces, located_lines
+from linework.sources.text import read_lines, read_located_lines, read_stamped_lines
 from tests.odd_tables import RAW_FILES
-from tests.support import JUNE_1, data_folder, tuples, values, write_files
+from tests.support import JUNE_1, data_folder, physical_plan, tuples, values, write_files
 
 
 def is_hidden(path):
@@ -89,20 +97,65 @@ def test_word_count_of_the_whole_tree(spark, archive):
     assert sorted(counted) == sorted(expected.items())
 
 
-def test_ingested_lines_follow_each_other_without_gaps(spark, as_if_large, archive):
+@pytest.mark.parametrize("source", ["archive", "disk"])
+def test_every_ingested_offset_leads_to_its_line(spark, as_if_large, archive, tmp_path, source):
     data_dir, files = archive
-    texts = defaultdict(bytes)
-    table = raw_files.ingest_raw_files(spark, data_dir).drop("landed_at")
-    for file_id, offset, feed, line in sorted(tuples(table)):
-        assert offset == len(texts[file_id, feed])
-        texts[file_id, feed] += f"{line}\n".encode()
+    if source == "archive":
+        root, table = "", raw_files.ingest_raw_files(spark, data_dir)
+    else:
+        # The last is read in several blocks. Its bytes are ill-formed on purpose.
+        files = files | {"in/more/mark.gz": gzip.compress(b"\xef\xbb\xbfa\r\nb")}
+        files["in/more/large.txt"] = b"\xef\xbb\xbf" + b"\xc3\xa9\r\n\xff\r\r\n\n" * 7000
+        root, output = write_files(tmp_path / "tree", files), str(tmp_path / "table")
+        write_line_table(JobFiles(spark, root, output, recursive=True))
+        table = spark.read.parquet(output)
+    found = defaultdict(list)
+    for file_id, offset, feed, line in sorted(tuples(table.drop("landed_at"))):
+        found[file_id, feed].append((offset, line))
+
+    def located(content):
+        first = 3 * content.startswith(b"\xef\xbb\xbf")
+        starts = [first, *(ending.end() for ending in re.finditer(b"\r\n|\r|\n", content))]
+        line = re.compile(b"[^\r\n]*")
+        texts = ((at, line.match(content, at)[0]) for at in starts if at < len(content))
+        return tuple((at, text.decode(errors="replace")) for at, text in texts)
 
     expected = Counter(
-        (PurePath(path).parent.name, "".join(f"{line}\n" for line in lines).encode())
+        (PurePath(root, path).parent.name, lines)
         for path, stored in files.items()
-        if not is_hidden(path) and (lines := lines_of(path, stored))
+        if not is_hidden(path) and (lines := located(content_of(path, stored)))
     )
-    assert Counter((feed, text) for (_, feed), text in texts.items()) == expected
+    assert Counter((feed, tuple(lines)) for (_, feed), lines in found.items()) == expected
+
+
+def test_an_archive_is_read_without_a_shuffle(spark, odd_data):
+    assert "Exchange" not in physical_plan(raw_files.text_scan(spark, odd_data))
+
+
+@given(st.lists(st.lists(st.sampled_from([b"a", b"\r", b"\n", b"\xef\xbb", b"\xbf"])), min_size=1))
+def test_lines_do_not_depend_on_where_gzip_members_end(members):
+    contents = [b"".join(member) for member in members]
+
+    def lines(path, stored):
+        return [line for some in located_lines(path, memoryview(stored)) for line in zip(*some)]
+
+    assert lines("a.gz", b"".join(map(gzip.compress, contents))) == lines("a", b"".join(contents))
+
+
+def test_gzip_is_unpacked_in_linear_time_and_bounded_memory():
+    def seconds_for(n_members):
+        stored = memoryview(gzip.compress(bytes(range(256)) * 2) * n_members)
+        timer = timeit.Timer(lambda: list(content_pieces("log.gz", stored)), timer=time.thread_time)
+        return min(timer.repeat(number=1, repeat=3))
+
+    assert seconds_for(40_000) < 24 * seconds_for(5_000)
+
+    stored = memoryview(gzip.compress((b"x" * 999 + b"\n") * 100_000))
+    tracemalloc.start()
+    n_lines = sum(len(lines) for _, lines in located_lines("large.gz", stored))
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert n_lines == 100_000 and peak < 16 * PIECE_BYTES
 
 
 @pytest.mark.parametrize(
@@ -214,3 +267,10 @@ def test_stamped_lines_keep_their_own_tabs(spark, tmp_path):
     assert tuples(stamped) == [(1, 20, "a\tb"), (1, 0, "")]
     with pytest.raises(Exception, match="no stamp"):
         read_stamped_lines(spark, f"{tmp_path}/bad").collect()
+
+
+def test_subfolders_are_listed_only_on_request(spark, tmp_path):
+    folder = write_files(tmp_path, {"a [1].txt": "a", "deep/er/b.txt": "b", "only/more/c.txt": "c"})
+    assert len(read_lines(spark, folder).inputFiles()) == 1
+    assert len(read_lines(spark, folder, recursive=True).inputFiles()) == 3
+    assert values(read_lines(spark, f"{folder}/only")) == []
