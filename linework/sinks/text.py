@@ -2,13 +2,14 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from linework.functions.text import BYTE_ORDER_MARK, tab_separated
 from linework.sinks.folders import REJECTED_FOLDER, folder_label, mark_complete, replacing_writer
 from linework.storage import filesystem
 from linework.storage.paths import escape_glob
+from linework.storage.scratch import checkpoint
 
 COPY_COLUMN = "output_name"
 
@@ -16,20 +17,30 @@ COPY_COLUMN = "output_name"
 _ROW_BITS = 33
 
 
-def _as_text(rows: DataFrame, single_file: bool) -> DataFrame:
-    """The rows as ``line``, with an ``order`` that ascends as they do, one partition per file."""
-    lines = rows.select(
-        F.monotonically_increasing_id().alias("order"), tab_separated(*rows.columns).alias("line")
-    )
-    if single_file:
-        lines = lines.repartition(1).sortWithinPartitions("order")
-        lines = lines.withColumn("order", F.monotonically_increasing_id())
-    # Readers drop a byte-order mark at the start of a file, so a first line that itself begins
-    # with that character needs one in front to survive.
-    line = F.col("line")
-    at_risk = (F.col("order") % (1 << _ROW_BITS) == 0) & line.startswith(BYTE_ORDER_MARK)
-    guarded = F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
-    return lines.withColumn("line", guarded)
+def surviving_as_first_line(line: Column, opens_file: Column) -> Column:
+    """A line as it must be written to be read again unchanged.
+
+    Readers drop a byte-order mark at the start of a file, so a first line that itself begins with
+    that character needs one in front.
+    """
+    at_risk = opens_file & line.startswith(BYTE_ORDER_MARK)
+    return F.when(at_risk, F.concat(F.lit(BYTE_ORDER_MARK), line)).otherwise(line)
+
+
+def _ordered_lines(rows: DataFrame) -> DataFrame:
+    """The rows as ``line``, with an ``order`` that ascends as they do."""
+    line = tab_separated(*rows.columns).alias("line")
+    return rows.select(F.monotonically_increasing_id().alias("order"), line)
+
+
+def _opens_partition() -> Column:
+    return F.col("order") % (1 << _ROW_BITS) == 0
+
+
+def _as_text(rows: DataFrame) -> DataFrame:
+    """:func:`_ordered_lines`, ready for each partition to become a file."""
+    line = surviving_as_first_line(F.col("line"), _opens_partition())
+    return _ordered_lines(rows).withColumn("line", line)
 
 
 def _drop_empty_first_file(spark: SparkSession, folder: str) -> None:
@@ -39,6 +50,22 @@ def _drop_empty_first_file(spark: SparkSession, folder: str) -> None:
             filesystem.remove_own(spark, f"{folder}/{name}")
 
 
+def _write_files(rows: DataFrame, folder: str) -> None:
+    replacing_writer(_as_text(rows).select("line")).text(folder)
+    _drop_empty_first_file(rows.sparkSession, folder)
+
+
+def _write_single_files(parts: DataFrame, folders: Sequence[str]) -> None:
+    """In each folder, let one task append stored parts of :func:`_ordered_lines` to one file."""
+    for folder in folders:
+        appended, opening = Observation(), F.when(_opens_partition(), F.col("order"))
+        in_turn = parts.coalesce(1).observe(appended, F.collect_list(opening).alias("parts"))
+        _write_files(in_turn.select("line"), folder)
+        # Spark keeps the order of the partitions that it coalesces, but does not promise to.
+        if appended.get["parts"] != sorted(appended.get["parts"]):
+            raise RuntimeError(f"the parts of {folder} were not appended in their order")
+
+
 def write_lines(
     rows: DataFrame, folder: str, single_file: bool = False, rejected: DataFrame | None = None
 ) -> None:
@@ -47,16 +74,17 @@ def write_lines(
     Sorted rows stay sorted when the files are read in name order.
 
     Args:
-        single_file: Deliver one file. The rows are still computed and sorted in parallel, but one
-            task has to write them all, so this suits results of modest size.
+        single_file: Deliver one file. The rows are computed, sorted and stored in parallel, but one
+            task has to append them all, so this suits results of modest size.
         rejected: Rows to set aside in a hidden subfolder before the output is marked complete.
     """
-    spark = rows.sparkSession
-    replacing_writer(_as_text(rows, single_file).select("line")).text(folder)
-    _drop_empty_first_file(spark, folder)
+    if single_file:
+        _write_single_files(checkpoint(_ordered_lines(rows)), [folder])
+    else:
+        _write_files(rows, folder)
     if rejected is not None:
         write_lines(rejected, f"{folder}/{REJECTED_FOLDER}")
-    mark_complete(spark, folder)
+    mark_complete(rows.sparkSession, folder)
 
 
 def write_copies(
@@ -68,14 +96,22 @@ def write_copies(
     """
     if not names or len(set(names)) < len(names):
         raise ValueError(f"outputs need distinct names, not {list(names)}")
+    spark = rows.sparkSession
+    if single_file:
+        # One line is enough to have Spark clear the folder and name the subfolders.
+        parts = checkpoint(_ordered_lines(rows))
+        rows = parts.select("line").limit(1)
     copies = (
-        _as_text(rows, single_file)
+        _as_text(rows)
         .withColumn(COPY_COLUMN, F.explode(F.array(*(folder_label(F.lit(name)) for name in names))))
         .sortWithinPartitions(COPY_COLUMN, "order")
         .drop("order")
     )
     replacing_writer(copies).partitionBy(COPY_COLUMN).text(folder)
-    mark_complete(rows.sparkSession, folder)
+    if single_file:
+        subfolders = filesystem.matching_paths(spark, f"{escape_glob(folder)}/{COPY_COLUMN}=*")
+        _write_single_files(parts, subfolders)
+    mark_complete(spark, folder)
 
 
 def write_routed(rows: DataFrame, folder: str, by: str) -> None:

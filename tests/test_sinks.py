@@ -4,11 +4,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from linework.session import session_settings
+from linework.sinks import text
 from linework.sinks.text import write_copies, write_lines, write_routed
 from linework.sources.outputs import read_numbered_output, read_output, read_subfolders
 from linework.storage.paths import check_output_apart
 from tests.odd_tables import BOM, FEEDS
-from tests.support import data_files, tuples, values, write_files, written_lines
+from tests.support import data_files, physical_plan, tuples, values, write_files, written_lines
 
 
 def numbers_descending(spark, count=300):
@@ -38,6 +39,16 @@ def test_every_copy_holds_all_lines_in_order(spark, as_if_large, tmp_path, singl
         assert len(data_files(copy)) == (1 if single_file else 3)
 
 
+def test_the_task_that_writes_a_single_file_only_appends(spark, tmp_path, monkeypatch):
+    plans, writer = [], text.replacing_writer
+    monkeypatch.setattr(
+        text, "replacing_writer", lambda rows: plans.append(physical_plan(rows)) or writer(rows)
+    )
+    write_lines(numbers_descending(spark), str(tmp_path), single_file=True)
+    (plan,) = plans
+    assert "Coalesce 1" in plan and "Sort" not in plan and "Exchange" not in plan
+
+
 def test_copies_need_distinct_names(spark, tmp_path):
     with pytest.raises(ValueError, match="distinct"):
         write_copies(spark.range(1), str(tmp_path), ["main", "main"])
