@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from linework.functions.fields import last_field_matches
 from linework.operators.dedup import latest_per_key
 from linework.operators.events import one_line_per_key
+from linework.operators.joins import absent_from
 from linework.operators.records import OLD_LAYOUT_MONTHS, backfill_keeping_others, record_versions
 from linework.operators.words import count_words
 from linework.sources.tables import ARRIVAL, LINE_TABLE_SCHEMA
@@ -44,7 +45,9 @@ def event_table(spark: SparkSession, folder: str) -> BatchTable:
 
 def merge_new_events(table: BatchTable, batch: int, lines: DataFrame) -> bool:
     """Insert a line for each key that an :func:`event_table` lacks; only its keys are read."""
-    unseen = one_line_per_key(lines).join(table.read().select("event_key"), "event_key", "anti")
+    if table.has_batch(batch):
+        return False
+    unseen = absent_from(one_line_per_key(lines), table.read(), "event_key")
     return table.merge(batch, unseen.withColumn("batch_no", F.lit(batch)))
 
 

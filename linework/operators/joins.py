@@ -57,7 +57,7 @@ def lookup(
     spread_by: Sequence[str],
     table_bytes: int | None = None,
 ) -> DataFrame:
-    """Left join to a table with one row per key, however many rows ask for the same key.
+    """Left join to a table with few rows per key, however many rows ask for the same key.
 
     A small table is broadcast. Otherwise the rows of each key are salted, every salt that occurs
     fetches the key's entry once, and the rows join those answers on key and salt. An entry is
@@ -79,6 +79,18 @@ def lookup(
     return salted.join(answers, [*on, "_salt"], "left").drop("_salt")
 
 
+def absent_from(batch: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """The rows of a batch, with one row per key, whose key a far larger table lacks.
+
+    The batch's keys go to the table if they are measured to fit a broadcast. The table's own keys
+    are then only scanned, never shuffled.
+    """
+    batch, seen = checkpoint_with(batch, n_bytes=size_in_bytes(batch.select(key)))
+    asked = broadcast_if_small(batch.select(key), seen["n_bytes"])
+    known = stored.select(key).join(asked, key, "semi").distinct()
+    return batch.join(broadcast_if_small(known, seen["n_bytes"]), key, "anti")
+
+
 def with_group_total(
     rows: DataFrame,
     key: str,

@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from linework.operators.joins import broadcast_if_small, measured
 from linework.storage import filesystem
 from linework.storage.paths import escape_glob
-from linework.storage.scratch import checkpoint
 
 # A merge folds the added batches into the table once there are this many of them.
 MAX_ADDED_BATCHES = 32
@@ -25,6 +25,7 @@ MAX_ADDED_BATCHES = 32
 # A subfolder holds the whole table, rows that are added to it, or new versions of some files.
 _WHOLE, _ADDED, _PATCH = "whole", "added", "patch"
 _REPLACED_FILES = "_replaced"
+_FILE = "_file"
 
 
 class _Commit(NamedTuple):
@@ -72,10 +73,14 @@ class BatchTable:
         """Whether anything was ever stored."""
         return bool(self._commits())
 
+    def has_batch(self, batch: int) -> bool:
+        """Whether a batch has been applied."""
+        return any(commit.batch == str(batch) for commit in self._commits())
+
     def read(self) -> DataFrame:
         """The rows as of the last finished change; none for a table that was never written."""
         current = _current(self._commits())
-        rows = self._scan(self._live_paths(current))
+        rows = self._scan(current).drop(_FILE)
         return self.combine(rows) if self.combine and len(current) > 1 else rows
 
     def merge(self, batch: int, rows: DataFrame) -> bool:
@@ -85,7 +90,7 @@ class BatchTable:
             return False
         current, kind = _current(commits), _ADDED
         if self.combine and current and self._worth_rewriting(current):
-            rows = self.combine(self._scan(self._live_paths(current)).unionByName(rows))
+            rows = self.combine(self._scan(current).drop(_FILE).unionByName(rows))
             kind = _WHOLE
         commit = _next_commit(commits, kind, batch)
         self._write(commit, rows)
@@ -101,53 +106,49 @@ class BatchTable:
         if self.combine:
             raise ValueError("a table whose rows are combined can be changed only by merging")
         commits = self._commits()
-        file = F.substring_index("_metadata.file_path", "/", -2)
-        hits = self._scan(self._live_paths(_current(commits))).where(condition)
-        files = checkpoint(hits.select(file.alias("value")).distinct())
-        if not (paths := _listed(files)):
+        rows = self._scan(_current(commits))
+        files, n_bytes = measured(rows.where(condition).select(_FILE).distinct())
+        if not n_bytes:
             return False
+        touched = rows.join(broadcast_if_small(files, n_bytes), _FILE, "semi")
         commit = _next_commit(commits, _PATCH, "update")
-        self._write(commit, change(self._scan(paths)))
+        self._write(commit, change(touched.drop(_FILE)))
         files.write.text(f"{self.folder}/{commit.name}/{_REPLACED_FILES}/list")
         self._publish(commit, commits)
         return True
 
-    def unused_paths(self) -> list[str]:
-        """What replaced versions and stopped attempts left, for a retention policy to clear."""
+    def unused_paths(self) -> DataFrame:
+        """Each ``path`` that old versions and stopped attempts left, for retention to clear."""
         current = _current(self._commits())
         names = filesystem.matching_names(self.spark, f"{escape_glob(self.folder)}/[0-9]*")
         # A folder numbered past the last commit may belong to a change that is still running.
         last = current[-1].sequence if current else ""
         finished = {name for name in names if name.partition("-")[0] <= last}
-        unused = finished - {commit.name for commit in current} | self._replaced_files(current)
-        return [f"{self.folder}/{path}" for path in sorted(unused)]
+        folders = zip(finished - {commit.name for commit in current})
+        unused = self.spark.createDataFrame(folders, f"{_FILE} string")
+        path = F.concat(F.lit(f"{self.folder}/"), _FILE).alias("path")
+        return unused.union(self._replaced_files(current)).select(path)
 
     def _commits(self) -> list[_Commit]:
         markers = f"{escape_glob(self.folder)}/_commits/[0-9]*"
         names = filesystem.matching_names(self.spark, markers)
         return [_Commit(*name.split("-", 3)) for name in names]
 
-    def _replaced_files(self, current: list[_Commit]) -> set[str]:
+    def _replaced_files(self, current: list[_Commit]) -> DataFrame:
         lists = [f"{one.name}/{_REPLACED_FILES}/list" for one in current if one.kind == _PATCH]
-        return set(_listed(self.spark.read.text(self._globs(lists)))) if lists else set()
-
-    def _live_paths(self, current: list[_Commit]) -> list[str]:
-        """The subfolders that make up the table, or their files if some have been replaced."""
-        folders = [commit.name for commit in current]
-        if not (replaced := self._replaced_files(current)):
-            return folders
-        files = (
-            f"{folder}/{name}"
-            for folder, glob in zip(folders, self._globs(folders))
-            for name in filesystem.matching_names(self.spark, f"{glob}/part-*")
-        )
-        return [file for file in files if file not in replaced]
+        return self.spark.read.schema(f"{_FILE} string").text(self._globs(lists))
 
     def _globs(self, paths: list[str]) -> list[str]:
         return [escape_glob(f"{self.folder}/{path}") for path in paths]
 
-    def _scan(self, paths: list[str]) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(*self._globs(paths))
+    def _scan(self, current: list[_Commit]) -> DataFrame:
+        """The rows of the files that have not been replaced, each with the name of its file."""
+        folders = self._globs([commit.name for commit in current])
+        rows = self.spark.read.schema(self.schema).parquet(*folders)
+        rows = rows.withColumn(_FILE, F.substring_index("_metadata.file_path", "/", -2))
+        if all(commit.kind != _PATCH for commit in current):
+            return rows
+        return rows.join(broadcast_if_small(self._replaced_files(current)), _FILE, "anti")
 
     def _worth_rewriting(self, current: list[_Commit]) -> bool:
         if len(current) > MAX_ADDED_BATCHES:
@@ -164,8 +165,3 @@ class BatchTable:
         if self._commits() != earlier:
             raise RuntimeError(f"another writer changed {self.folder}; run this change again")
         filesystem.create_marker(self.spark, f"{self.folder}/_commits/{commit.name}")
-
-
-def _listed(files: DataFrame) -> list[str]:
-    """Collect file names. They are no more than Spark itself holds in order to plan a scan."""
-    return [row.value for row in files.collect()]

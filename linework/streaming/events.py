@@ -10,25 +10,26 @@ from linework.functions.columns import computed_once
 from linework.functions.events import event_key
 from linework.functions.times import utc_hour
 from linework.operators.events import event_columns, with_event_id
+from linework.operators.joins import absent_from
+from linework.storage import filesystem
 from linework.storage.batch_table import BatchTable
+from linework.storage.paths import escape_glob
+from linework.storage.scratch import checkpoint_with
 from linework.streaming.base import StreamJob, first_sightings, merge_updates
 
 
 class DedupStream(StreamJob):
     """Appends one ``line`` per ``event_key`` when the key is first seen. Only keys are state."""
 
-    @property
-    def table(self) -> BatchTable:
-        return BatchTable(self.spark, f"{self.folder}/events", "event_key string, line string")
-
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         keyed = lines.select(event_key("line").alias("event_key"), "line")
-        return first_sightings(keyed, ["event_key"]).writeStream.foreachBatch(
-            lambda unseen, batch: merge_updates(self.table, unseen, batch)
-        )
+        unseen = first_sightings(keyed, ["event_key"])
+        return unseen.writeStream.format("parquet").option("path", f"{self.folder}/events")
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        written = filesystem.matching_paths(self.spark, f"{escape_glob(self.folder)}/events")
+        reader = self.spark.read.schema("event_key string, line string")
+        return reader.parquet(*map(escape_glob, written))
 
 
 class HourlyEventsStream(StreamJob):
@@ -88,7 +89,8 @@ class ResendAlertStream(StreamJob):
     def alerts(self) -> BatchTable:
         """Each alert, with the id's deliveries and the batch at the time it was raised."""
         schema = "event_id string, n_deliveries long, batch long"
-        return BatchTable(self.spark, f"{self.folder}/alerts", schema)
+        # No id comes twice, so folding the batches into one folder has nothing to reduce.
+        return BatchTable(self.spark, f"{self.folder}/alerts", schema, combine=lambda rows: rows)
 
     def writer(self, lines: DataFrame) -> DataStreamWriter:
         frequent = (
@@ -104,9 +106,15 @@ class ResendAlertStream(StreamJob):
         return frequent.writeStream.outputMode("update").foreachBatch(self._record)
 
     def _record(self, updates: DataFrame, batch: int) -> None:
-        merge_updates(self.table, updates, batch)
-        due = self.table.read().join(self.alerts.read().select("event_id"), "event_id", "anti")
-        self.alerts.merge(batch, due.withColumn("batch", F.lit(batch)))
+        updates, seen = checkpoint_with(updates, n=F.count("*"))
+        if not seen["n"]:
+            return
+        self.table.merge(batch, updates)
+        due = absent_from(updates, self.alerts.read(), "event_id")
+        due, seen = checkpoint_with(due, n=F.count("*"))
+        if seen["n"]:
+            stamp = F.lit(batch).cast("long").alias("batch")
+            self.alerts.merge(batch, due.select("event_id", "n_deliveries", stamp))
 
     def result(self) -> DataFrame:
         return self.table.read()

@@ -1,5 +1,6 @@
 """Stored tables under repeated, reordered and stopped batches."""
 
+import re
 from collections import Counter
 from dataclasses import replace
 from pathlib import Path
@@ -8,9 +9,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from linework.jobs import incremental
+from linework.operators.joins import absent_from
 from linework.operators.records import MISSING_FIELD
 from linework.storage import batch_table, filesystem
-from tests.support import lines_frame, tuples, values
+from tests.support import lines_frame, physical_plan, tuples, values
 
 
 def failing_midway(lines):
@@ -54,7 +56,7 @@ def test_a_stopped_merge_changes_nothing_and_can_be_repeated(spark, counts, monk
     assert incremental.merge_word_counts(counts, 2, second)
     assert sorted(tuples(counts.read())) == [("a", 2, 1, 2), ("b", 1, 2, 2)]
     in_use = {Path(file).parent.name for file in counts.read().inputFiles()}
-    unused = {Path(folder).name for folder in counts.unused_paths()}
+    unused = {Path(folder).name for folder in values(counts.unused_paths())}
     assert unused == {path.name for path in Path(counts.folder).glob("0*")} - in_use
 
 
@@ -66,7 +68,7 @@ def test_small_batches_do_not_rewrite_a_large_table(spark, counts, monkeypatch):
 
     for number, n_unused in [(1, 0), (2, 0), (3, 3)]:
         incremental.merge_word_counts(counts, number, lines_frame(spark, ["w1"]))
-        assert len(counts.unused_paths()) == n_unused
+        assert counts.unused_paths().count() == n_unused
         assert dict(tuples(counts.read().select("word", "n"))) == Counter(words + ["w1"] * number)
 
 
@@ -93,6 +95,13 @@ def test_stored_events_are_never_rewritten(spark, tmp_path):
     assert first_files < set(table.read().inputFiles())
 
 
+def test_a_small_batch_shuffles_no_stored_key(spark, as_if_large):
+    batch = spark.range(99_999, 100_002)
+    unseen = absent_from(batch, spark.range(100_000), "id")
+    assert re.search(r"BroadcastHashJoin .* LeftSemi.*\n.*Range \(0, 100000", physical_plan(unseen))
+    assert sorted(values(unseen)) == [100_000, 100_001]
+
+
 @pytest.fixture
 def stored_lines(spark, tmp_path):
     table = incremental.stored_line_table(spark, str(tmp_path))
@@ -110,8 +119,9 @@ def test_a_second_backfill_finds_no_work(stored_lines):
 def test_a_backfill_rewrites_only_the_files_that_need_it(spark, stored_lines):
     before = set(stored_lines.read().inputFiles())
     incremental.backfill_table(stored_lines, "|x")
-    (replaced,) = before - set(stored_lines.read().inputFiles())
-    assert [Path(path).name for path in stored_lines.unused_paths()] == [Path(replaced).name]
+    (replaced,) = map(Path, values(stored_lines.unused_paths()))
+    assert len(before) > 1 and replaced.name in {Path(file).name for file in before}
+    replaced.unlink()
 
     stored_lines.merge(2, lines_frame(spark, ["3|2015-01"]))
     incremental.backfill_table(stored_lines, "|y")

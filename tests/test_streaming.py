@@ -1,6 +1,7 @@
 """Streams that are stopped at the worst moment, and fed late and repeated lines."""
 
 import os
+import re
 from collections import Counter
 from datetime import UTC, date, datetime
 
@@ -10,7 +11,9 @@ from pyspark.sql import functions as F
 
 from linework.plans import sql, streams
 from linework.session import session_settings
+from linework.sources.tables import read_line_table
 from linework.storage import filesystem
+from linework.streaming.base import StreamJob
 from linework.streaming.events import DedupStream, HourlyEventsStream, ResendAlertStream
 from linework.streaming.records import BackfillStream
 from linework.streaming.replay import replay
@@ -82,7 +85,10 @@ def test_backfilled_lines_are_written_once(spark, tmp_path, deliver):
 
 def test_seen_keys_are_remembered_across_a_stop(spark, tmp_path, deliver):
     job = DedupStream(spark, str(tmp_path / "job"))
-    deliver(job, [event("a")] * 3 + ["no id"], stop=True)
+    deliver(job, [event("a")] * 3 + ["no id"])
+    # As if the job had died after writing its output, but before noting that the batch was done.
+    for note in (tmp_path / "job" / "progress" / "commits").iterdir():
+        note.unlink()
     deliver(job, [event("a", "07:00:00"), event("b"), "another without id"])
     expected = [("NOMatch", "no id"), ("a", event("a")), ("b", event("b"))]
     assert sorted(tuples(job.result())) == expected
@@ -104,6 +110,7 @@ def test_each_alert_is_raised_once_when_the_threshold_is_reached(spark, tmp_path
     deliver(job, [event("a"), event("c")])
     assert sorted(tuples(job.alerts.read())) == [("a", 3, 1), ("b", 4, 0)]
     assert dict(tuples(job.result().select("event_id", "n_deliveries"))) == {"a": 4, "b": 5}
+    assert len(list((tmp_path / "job" / "alerts").glob("0*"))) == 2
 
 
 def test_state_is_kept_on_disk_without_changing_the_session(spark, tmp_path, deliver):
@@ -125,12 +132,31 @@ def test_a_following_job_takes_a_backlog_in_bounded_batches(spark, tmp_path):
     assert tuples(job.table.read()) == [("word", 3, 0, 2)]
 
 
-@pytest.mark.parametrize("layout", ["one file", "many files"])
-def test_a_table_is_replayed_in_several_batches(spark, odd_data, tmp_path, layout):
-    data_dir = data_folder("sf0.001") if layout == "one file" else odd_data
-    job = WordCountStream(spark, str(tmp_path))
-    replay(job, f"{data_dir}/text_lines.parquet")
-    assert tuples(job.table.read().agg(F.min("first_batch"), F.max("last_batch"))) == [(0, 2)]
+@pytest.mark.parametrize("layout", ["one file", "many files", "partition folders"])
+def test_any_table_is_replayed_in_place_with_a_stop_after_each_batch(
+    spark, odd_data, tmp_path, monkeypatch, layout
+):
+    table = f"{data_folder('sf0.001') if layout == 'one file' else odd_data}/text_lines.parquet"
+    lines = read_line_table(spark, table)
+    if layout == "partition folders":
+        table, lines = str(tmp_path / "table"), lines.where("feed IN ('a', 'é')")
+        lines.write.partitionBy("feed").parquet(table)
+    runs, start = [], StreamJob.start
+
+    def recording(*arguments, **options):
+        assert not any(run.isActive for run in runs)
+        runs.append(start(*arguments, **options))
+        return runs[-1]
+
+    monkeypatch.setattr(StreamJob, "start", recording)
+    job = LineMeanStream(spark, str(tmp_path / "job"))
+    replay(job, table)
+    assert [[batch.batchId for batch in run.recentProgress] for run in runs] == [[0], [1], [2]]
+    assert all(run.lastProgress.stateOperators[0].numRowsUpdated for run in runs)
+    read_from = {re.sub("[{}]", "", source.description) for source in runs[-1].lastProgress.sources}
+    assert read_from == {f"FileStreamSource[file:{table}]"}
+    totals = job.result().groupBy("feed").agg(F.sum("line_count"))
+    assert dict(tuples(totals)) == dict(tuples(lines.groupBy("feed").count()))
 
 
 @pytest.mark.parametrize("tables", ["odd", "shared", "empty"])
