@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from linework.jobs.files import JobFiles
-from linework.operators.joins import with_group_total
+from linework.operators.joins import HOT_GROUP_ROWS, with_group_total
 from linework.operators.ordering import sort_by_key
 from linework.operators.words import count_words, tokenize, word_postings
 from linework.session import over_all_cores, partitions_for
@@ -21,6 +21,7 @@ NAMED_COPIES = ("name111", "name222")
 
 INDEX_SCHEMA = "word string, file_id long, n long, first_offset long, n_files long"
 _INDEX_FOLDERS = ("n_buckets", "bucket")
+_HOT_BUCKET = -1
 
 
 def write_tokens(files: JobFiles) -> None:
@@ -41,30 +42,35 @@ def write_word_counts(files: JobFiles, copies: Sequence[str] = ()) -> None:
 
 
 def _bucket_of(word: Column) -> Column:
-    # This is the hash by which Spark partitions, so each task has one bucket to write.
+    # This is the hash by which Spark partitions, so a task's ordinary words share one bucket.
     return F.pmod(F.hash(word), F.col("n_buckets"))
 
 
-def write_word_index(files: JobFiles) -> None:
+def write_word_index(files: JobFiles, hot_files: int = HOT_GROUP_ROWS) -> None:
     """Write an inverted index of a line table, with a subfolder for each hash bucket of words.
 
     It has one row per word and file, never one list per word, and each row also says in how many
-    files the word occurs.
+    files the word occurs. The rows of a word that is in over ``hot_files`` files are spread over
+    many tasks. Such words have a bucket of their own, so no task writes more than two files.
     """
     postings, seen = save_with(word_postings(files.read_table()), n_rows=F.count("*"))
     n_buckets = partitions_for(files.spark, seen["n_rows"])
+    bucket = F.when(F.col("n_files") > hot_files, _HOT_BUCKET).otherwise(_bucket_of(F.col("word")))
     index = (
-        with_group_total(postings, "word", F.lit(1), "n_files", "file_id", partitions=n_buckets)
+        with_group_total(postings, "word", F.lit(1), "n_files", "file_id", n_buckets, hot_files)
         .withColumn("n_buckets", F.lit(n_buckets))
-        .withColumn("bucket", _bucket_of(F.col("word")))
+        .withColumn("bucket", bucket)
         .sortWithinPartitions(*_INDEX_FOLDERS, "word")
     )
     write_table(index, files.output, partition_by=_INDEX_FOLDERS)
 
 
 def read_word_index(spark: SparkSession, folder: str, word: str | None = None) -> DataFrame:
-    """A stored index, or one word's rows, for which only that word's bucket is opened."""
+    """A stored index, or one word's rows: from its hash bucket or, failing that, the hot words'."""
     index = read_table_output(spark, folder, f"{INDEX_SCHEMA}, n_buckets int, bucket int")
     if word is not None:
-        index = index.where((F.col("bucket") == _bucket_of(F.lit(word))) & (F.col("word") == word))
+        rows = index.where(F.col("word") == word)
+        index = rows.where(F.col("bucket") == _bucket_of(F.lit(word)))
+        if index.isEmpty():
+            index = rows.where(F.col("bucket") == _HOT_BUCKET)
     return index.drop(*_INDEX_FOLDERS)

@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from linework import session
 from linework.jobs.words import read_word_index, write_word_index
 from linework.plans import events, lengths, numbers, records, sorting, words
 from linework.plans.inputs import table_job
@@ -81,6 +82,17 @@ def test_a_word_is_looked_up_in_one_file_of_the_index(spark):
     assert sorted(tuples(found)) == sorted(tuples(whole.where("word = 'ta'"))) != []
 
 
+def test_hot_words_add_at_most_one_index_file_per_task(spark, monkeypatch):
+    monkeypatch.setattr(session, "MIN_ROWS_PER_TASK", 100)
+    files = table_job(spark, data_folder("sf0.01"), "text_lines")
+    write_word_index(files, hot_files=3)
+    whole, hot = (read_word_index(spark, files.output, word) for word in (None, "ta"))
+    assert len(whole.inputFiles()) == 2 * session.shuffle_partitions(spark)
+    assert sorted(tuples(hot)) == sorted(tuples(whole.where("word = 'ta' AND n_files > 3"))) != []
+    rare = read_word_index(spark, files.output, whole.where("n_files = 2").first().word)
+    assert (partition_count(rare), rare.count()) == (1, 2)
+
+
 def test_file_paths_are_not_tested_line_by_line_without_need(spark, tmp_path):
     folder = write_files(tmp_path, {"a.txt": "a\n", "_SUCCESS": ""})
     assert "Filter " not in physical_plan(read_lines(spark, folder))
