@@ -17,6 +17,7 @@ from linework.functions.events import EVENT_ID_PATTERN
 from linework.functions.numbers import try_parse_long
 from linework.functions.text import NO_MATCH
 from linework.jobs import (
+    compaction,
     counters,
     editing,
     events,
@@ -31,6 +32,7 @@ from linework.jobs import (
 from linework.jobs.files import INPUT_FORMATS, JobFiles
 from linework.jobs.prediction import write_predictions
 from linework.operators.editing import Delete, Substitute
+from linework.operators.folding import BLANK_LINE
 from linework.operators.prediction import guess_feeds, impute_channels
 from linework.operators.records import OLD_LAYOUT_MONTHS, Condition
 from linework.plans.catalog import all_queries, describe_queries
@@ -131,6 +133,17 @@ _FIELDS = {
 }
 _COUNTER_KEYS = {"--key": {"dest": "keys", "action": "append", "required": True}}
 _SIDE_FILE = {"--side-file": {"required": True, "help": "the text file to repeat"}}
+_FOLDING = {
+    "--separator": {"default": BLANK_LINE, "help": "a pattern for the lines between records"},
+    "--joiner": {"default": " ", "help": "the text between the lines of a record"},
+}
+_TARGET_SIZE = {
+    "--target-bytes": {
+        "type": int,
+        "default": compaction.TARGET_BYTES,
+        "help": "the uncompressed size of a file",
+    }
+}
 
 _FILE_SETTINGS = ("inputs", "output", "single_file", "recursive", "input_format", "archive")
 
@@ -191,6 +204,10 @@ def _print_mean_length(files: JobFiles, of_words: bool) -> None:
     print(f"mean length: {'undefined' if mean is None else mean}")
 
 
+def _print_comparison(files: JobFiles, other: str) -> None:
+    print("equal" if sorting.write_differences(files, other) else "different")
+
+
 def _backfill_table(spark: SparkSession, table: str, suffix: str, pattern: str) -> None:
     stored = incremental.stored_line_table(spark, table)
     if not stored.exists():
@@ -257,7 +274,7 @@ COMMANDS = (
     _text_job("edit", editing.write_edited_lines, "substitute in and delete lines", _EDITS),
     _text_job(
         "compare-lines",
-        sorting.write_differences,
+        _print_comparison,
         "list the lines that the input and another input do not hold equally often",
         {"--other": {"required": True, "help": "the text to compare with"}},
     ),
@@ -283,6 +300,8 @@ COMMANDS = (
     ),
     _file_job("ingest", ingest.write_line_table, "turn text files into a line table"),
     _table_job("index-words", words.write_word_index, "build an inverted index"),
+    _table_job("fold-records", editing.write_folded_records, "fold multi-line records", _FOLDING),
+    _table_job("compact-logs", compaction.compact_logs, "pack lines by feed and day", _TARGET_SIZE),
     _table_job("extract-by-feed", records.write_extracts_by_feed, "split records by feed", _MONTHS),
     _table_job("guess-feeds", partial(write_predictions, predict=guess_feeds), "predict feeds"),
     _table_job(

@@ -1,9 +1,12 @@
-"""A job that edits every line."""
+"""Jobs that edit lines, or fold several into one."""
 
 from collections.abc import Sequence
 
+from pyspark.sql import DataFrame
+
 from linework.jobs.files import JobFiles
 from linework.operators.editing import Edit, apply_edits
+from linework.operators.folding import BLANK_LINE, fold_records
 from linework.operators.ordering import sort_rows
 
 
@@ -17,3 +20,19 @@ def write_edited_lines(files: JobFiles, edits: Sequence[Edit], with_origin: bool
     # Sorting first spares the edits the extra pass in which a sort samples its input.
     edited = apply_edits(sort_rows(lines, file, place), edits)
     files.write(edited.select(*([file, place, "changed"] if with_origin else []), "line"))
+
+
+def write_folded_records(
+    files: JobFiles, separator: str = BLANK_LINE, joiner: str = " "
+) -> DataFrame:
+    """Write each record of a line table as one line, and return the records with their origins.
+
+    Args:
+        separator: A regular expression for the whole of a line that stands between records.
+        joiner: What to put between the lines of a record.
+    """
+    if "\n" in joiner or "\r" in joiner:
+        raise ValueError("lines that are joined by a line ending are not one line")
+    records = fold_records(files.read_table(), separator, joiner)
+    files.write(records.select("record_text"))
+    return records

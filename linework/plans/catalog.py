@@ -19,6 +19,7 @@ from linework.plans import (
     search,
     sorting,
     streams,
+    upkeep,
     words,
 )
 
@@ -36,6 +37,7 @@ _MODULES = (
     records,
     events,
     quality,
+    upkeep,
     merges,
     streams,
     estimates,

@@ -13,6 +13,7 @@ from linework.jobs.events import (
 )
 from linework.operators import dedup, events
 from linework.operators.chains import find_roots
+from linework.operators.json_fields import discover_fields
 from linework.operators.templates import describe_unmatched
 from linework.plans import sql
 from linework.plans.inputs import lines_of, stamped_job, table_job, text_job
@@ -215,3 +216,8 @@ SELECT event_id, root_id, depth FROM links LEFT JOIN rooted USING (event_id)
 def unmatched_line_templates(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shapes of the lines that the id pattern misses, commonest first, with pattern hints."""
     return describe_unmatched(_event_lines(spark, data_dir)).orderBy(F.desc("n_lines"), "template")
+
+
+def discover_event_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which JSON fields the log holds, with which types and since when, to spot schema drift."""
+    return discover_fields(lines_of(spark, data_dir, "event_lines"))

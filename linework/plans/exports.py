@@ -9,7 +9,7 @@ from linework.operators.events import with_event_id
 from linework.operators.joins import broadcast_if_small
 from linework.operators.lengths import length_counts
 from linework.operators.records import filter_last_field
-from linework.operators.words import count_words, tokenize, words
+from linework.operators.words import count_words, words
 from linework.plans import sql
 from linework.plans.counters import COUNTER_TOTALS_SQL
 from linework.plans.inputs import exported, lines_of, side_file
@@ -59,10 +59,10 @@ def event_id_list(spark: SparkSession, data_dir: str) -> DataFrame:
 EVENT_ID_LINES_SQL = f"SELECT DISTINCT event_id AS line FROM {sql.IDENTIFIED}"
 
 
-def counts_replacing_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What a folder holds after word counts were written over the uncounted tokens."""
+def counts_replacing_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a folder holds after word counts were written over the counts of line lengths."""
     lines = lines_of(spark, data_dir, "text_lines")
-    folder = _delivered(tokenize(lines))
+    folder = _delivered(length_counts(lines))
     write_lines(count_words(lines), folder)
     return split_columns(read_output(spark, folder), word="string", n="long")
 

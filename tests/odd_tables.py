@@ -137,6 +137,8 @@ def write_tables(folder: Path, empty: bool = False) -> str:
         "event_lines": _line_table(rng, event_lines(rng), 100, june),
         "side_lines": pa.Table.from_pylist(side_rows),
         "raw_files": pa.table({"file_path": [*RAW_FILES], "file_bytes": [*RAW_FILES.values()]}),
+        "old_output_lines": pa.table({"line": [*TEXT[:-1], *rng.choices(TEXT[:-1], k=30)]}),
+        "new_output_lines": pa.table({"line": [*TEXT[3:-1], *rng.choices(TEXT[:-1], k=30), "new"]}),
         "documents": pa.table({"text": [*TEXT, "two\r\nlines\n", "two\r\nlines\n"]}),
     }
     for name, table in tables.items():

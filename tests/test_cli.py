@@ -123,10 +123,11 @@ def test_a_side_file_is_repeated_per_input_line(run, out, tmp_path):
     assert run("replicate-side-file", [], "--side-file", side) == []
 
 
-def test_two_inputs_are_compared_whatever_their_order(run, tmp_path):
+def test_two_inputs_are_compared_whatever_their_order(run, tmp_path, capsys):
     other = write_files(tmp_path / "other", {"part": "b\na\nb\n"})
     assert run("compare-lines", ["b", "b", "a"], "--other", other) == []
     assert run("compare-lines", ["b", "", "a"], "--other", other) == ["1\t0\t", "1\t2\tb"]
+    assert capsys.readouterr().out.split() == ["equal", "different"]
 
 
 def test_malformed_numbers_are_set_aside_or_fail_a_strict_run(run, out):

@@ -18,6 +18,7 @@ from linework.plans import (
     search,
     sorting,
     streams,
+    upkeep,
     words,
 )
 from linework.plans.catalog import all_queries
@@ -72,7 +73,7 @@ STATEMENTS = {
     exports.stop_word_counts: exports.STOP_WORD_COUNTS_SQL,
     exports.keyed_event_lines: exports.KEYED_EVENT_LINES_SQL,
     exports.event_id_list: exports.EVENT_ID_LINES_SQL,
-    exports.counts_replacing_tokens: words.WORD_COUNTS_SQL,
+    exports.counts_replacing_lengths: words.WORD_COUNTS_SQL,
     exports.copied_counter_totals: exports.COPIED_COUNTER_TOTALS_SQL,
     exports.old_layout_extract: records.OLD_LAYOUT_LINES_SQL,
     exports.length_counts_file: exports.LENGTH_COUNT_LINES_SQL,
@@ -87,6 +88,7 @@ STATEMENTS = {
     records.load_records_table: records.TYPED_RECORDS_SQL,
     records.area_totals_lookup: records.AREA_TOTALS_SQL,
     records.account_running_totals: records.RUNNING_TOTALS_SQL,
+    records.profile_record_fields: records.FIELD_PROFILE_SQL,
     events.extract_key: events.LINE_KEYS_SQL,
     events.one_per_key: events.EARLIEST_PER_KEY_SQL,
     events.dedup_events: events.LINE_PER_KEY_SQL,
@@ -99,6 +101,9 @@ STATEMENTS = {
     events.daily_event_counts: events.DAILY_EVENT_COUNTS_SQL,
     events.event_sessions: events.SESSIONS_SQL,
     events.event_chain_roots: events.CHAIN_ROOTS_SQL,
+    upkeep.compare_outputs: upkeep.OUTPUT_DIFFERENCES_SQL,
+    upkeep.compact_logs_job: upkeep.ARCHIVED_LINES_SQL,
+    upkeep.fold_multiline_records_job: upkeep.FOLDED_RECORDS_SQL,
     quality.repeated_file_reads: quality.REPEATED_READS_SQL,
     quality.feed_silences: quality.FEED_SILENCES_SQL,
     quality.rejected_record_counts: quality.REJECT_COUNTS_SQL,
@@ -148,4 +153,8 @@ def test_only_queries_with_tests_of_their_own_lack_sql():
         for query in all_queries().values()
         if query not in STATEMENTS and query.__module__ not in tested_by_module
     }
-    assert without_sql == {events.unmatched_line_templates, streams.stream_dedup_events}
+    assert without_sql == {
+        events.discover_event_schema,
+        events.unmatched_line_templates,
+        streams.stream_dedup_events,
+    }
