@@ -1,5 +1,7 @@
 """Fixtures that the tests share."""
 
+import os
+
 import pytest
 
 from linework.session import build_session, session_settings
@@ -8,6 +10,11 @@ from tests import odd_tables
 from tests.support import AS_IF_LARGE
 
 
+def pytest_configure():
+    if "TEST_DATA_DIR" not in os.environ:
+        raise pytest.UsageError("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1")
+
+
 @pytest.fixture(scope="session")
 def spark():
     """A local session. Its time zone is far from UTC, so that any reliance on it shows."""
