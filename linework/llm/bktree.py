@@ -38,7 +38,7 @@ def plant(prints: np.ndarray, trees: np.ndarray) -> np.ndarray:
 def search(
     prints: np.ndarray, edges: np.ndarray, queries: np.ndarray, roots: np.ndarray, radius: int
 ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """All pairs of a query and a node within ``radius`` of it in the tree under the query's root."""
+    """Each query with every node within ``radius`` of it in the tree under the query's root."""
     children = np.argsort(edges)
     edges = edges[children]
     for start in range(0, len(queries), _QUERIES_AT_ONCE):

@@ -6,7 +6,8 @@ lead the given turns through it, where a turn may be merged into the message bef
 another role, or be preceded by empty messages.
 
 A conversation of more than ``part_turns`` turns is never gathered in one task. It is cut into parts
-whose costs are combined by :mod:`linework.llm.maxplus`, which gives a repair of the same least cost.
+whose costs are combined by :mod:`linework.llm.maxplus`, which gives a repair of the same least
+cost.
 """
 
 from collections.abc import Iterator, Sequence
@@ -59,7 +60,7 @@ class Template:
     reserved: tuple[str, ...] = ("<|im_start|>", "<|im_end|>")
 
     def escaped(self, text: str) -> str:
-        """Break up the reserved markers in a turn's text with a space, so it cannot forge a message."""
+        """Break up reserved markers with a space, so that a turn's text cannot forge a message."""
         for marker in self.reserved:
             text = text.replace(marker, f"{marker[0]} {marker[1:]}")
         return text
@@ -193,7 +194,8 @@ def _long_parts(work: Workspace, turns: DataFrame, formatter: _Formatter, size:
     part = F.call_function("div", F.col("place") - 1, F.lit(size)).alias("part")
     parts = numbered.groupBy("sequence", part).agg(_in_order())
     parts = work.store(parts, lasting=True, n_parts=F.max("part") + 1)
-    ends = parts.rows.groupBy("sequence").agg(F.max("part").alias("part"), F.lit(True).alias("last"))
+    ends = parts.rows.groupBy("sequence").agg(F.max("part").alias("part"))
+    ends = ends.withColumn("last", F.lit(True))
     marked = parts.rows.join(ends, ["sequence", "part"], "left").fillna(False, "last")
     matrix = F.arrow_udf(transfer, MATRIX_TYPE)("turns.role", "last").alias("matrix")
     states = boundary_states(marked.select("sequence", "part", matrix), parts.seen["n_parts"])
@@ -206,7 +208,7 @@ def format_conversations(
     template: Template = Template(),
     part_turns: int = 1024,
 ) -> DataFrame:
-    """Repair and render the conversations of a table of ``conv_id``, ``turn``, ``role`` and ``text``.
+    """Repair and render conversations, given as ``conv_id``, ``turn``, ``role`` and ``text``.
 
     No turn's text is dropped or cut. Turns are ordered by number, with null last, then by role and
     text; repeated rows count once. A null text is empty, a null or unknown role gets the one that

@@ -26,7 +26,7 @@ def least_reachable(work: Workspace, links: DataFrame) -> DataFrame:
     """Each linked ``node`` that is not the least of its component, with that ``least`` node.
 
     This alternates the large-star and small-star steps of Kiveris et al. (2014). They never add to
-    the number of links, and need a number of rounds that is logarithmic in practice.
+    the number of links, and need a number of passes that is logarithmic in practice.
 
     Args:
         links: Two nodes per row, ``high`` greater than ``low``.

@@ -187,7 +187,8 @@ class Lattice:
         opens = np.append(codes == ord(SPACE_MARK), False)
         opens[1:] &= ~np.isin(codes, self.vocabulary.before_space)
         opens[firsts] = True
-        opens[ranges(np.append(0, lasts), np.append(firsts, len(opens)) - np.append(0, lasts))] = False
+        margins = np.append(0, lasts)
+        opens[ranges(margins, np.append(firsts, len(opens)) - margins)] = False
         starts = np.flatnonzero(opens)
 
         size = shortest_block(self.vocabulary)
@@ -198,7 +199,7 @@ class Lattice:
         return starts, ends_of(starts), forced
 
     def _crossing(self, terminals: np.ndarray, exits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """An open block's transfer matrix, and for each of its entries the node that achieves it."""
+        """An open block's transfer matrix, and the node that achieves each of its entries."""
         symbols, back, _ = exits
         ancestors = [terminals]
         for _ in range(back.max()):
@@ -209,7 +210,7 @@ class Lattice:
         return np.where(allowed.reshape(nodes.shape), self.trie.score[nodes], -np.inf), nodes
 
     def _crossings(self, stretch: int) -> list[tuple[np.ndarray, np.ndarray]]:
-        """:meth:`_crossing` for a stretch's open blocks. In a long run of one sign, most are equal."""
+        """:meth:`_crossing` for a stretch's open blocks. In a run of one sign, most are equal."""
         known, crossings = {}, []
         for _, terminals, exits in self.open_blocks.get(stretch, ()):
             if (same := (terminals.tobytes(), exits.tobytes())) not in known:
@@ -242,9 +243,11 @@ class Lattice:
     def token_ids(self, ends: Sequence[tuple[int, int]] | None = None) -> pa.Array:
         """The tokens of each stretch, between given states if the stretches are chunks."""
         nodes = self._best_nodes(ends)
-        return as_lists(self.trie.backtrace(nodes), offsets_of(self.trie.count[nodes])[self.offsets])
+        offsets = offsets_of(self.trie.count[nodes])[self.offsets]
+        return as_lists(self.trie.backtrace(nodes), offsets)
 
 
 def whole_texts(vocabulary: Vocabulary, texts: pa.Array) -> Lattice:
     """The lattice of texts that are not cut into chunks."""
-    return Lattice(vocabulary, [Stretch(text, 0, len(text)) for text in vocabulary.normalised(texts)])
+    stretches = [Stretch(text, 0, len(text)) for text in vocabulary.normalised(texts)]
+    return Lattice(vocabulary, stretches)

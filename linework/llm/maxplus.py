@@ -26,7 +26,7 @@ def times(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def best_states(matrices: Sequence[np.ndarray], entry: int = 0, exit: int = 0) -> list[int]:
-    """The states of a best path at all boundaries, both ends included. Ties take the lower state."""
+    """The states of a best path at all boundaries, ends included. Ties take the lower state."""
     forward = accumulate(matrices[1:-1], times, initial=matrices[0][[entry]])
     states = [exit]
     for scores, matrix in reversed(list(zip(forward, matrices[1:]))):

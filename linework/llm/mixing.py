@@ -1,8 +1,8 @@
 """Mixing sources to target weights, by a low-discrepancy schedule of equal blocks.
 
 Each source's documents are shuffled anew for every epoch, laid end to end and cut into blocks of
-equally many words. The mix is a row of slots, one per block. Slot ``i`` of ``n`` has the point
-``i * g mod n``, where ``g / n`` is close to the inverse of the golden ratio, and belongs to the source
+equally many words. The mix is a row of slots, one per block. Slot ``i`` of ``n`` has the point ``i
+* g mod n``, where ``g / n`` is close to the inverse of the golden ratio, and belongs to the source
 whose part of the cumulative weights holds that point. The points visit every residue once, so each
 source gets exactly its blocks, and any stretch of slots holds nearly the same mixture as the whole.
 A source's first slot takes its first block, and so on.
@@ -38,7 +38,8 @@ class Mix(NamedTuple):
         documents: Per document its ``key``, ``doc_id``, ``source``, ``size``, ``source_size``, its
             source's ``target`` and the words ``taken`` from it, repeats counted.
         schedule: The parts that fill each ``slot``: from ``place`` on in the block stand the words
-            ``start`` up to ``end`` of the document with that ``key`` and ``doc_id``, in an ``epoch``.
+            ``start`` up to ``end`` of the document with that ``key`` and ``doc_id``, as read in an
+            ``epoch``.
     """
 
     documents: DataFrame
@@ -66,7 +67,8 @@ def listed_weights(weights: DataFrame) -> Weigher:
 def golden_stride(n_slots: int) -> int:
     """The step near ``n_slots`` over the golden ratio that visits all slots most evenly.
 
-    The sum of the partial quotients of a continued fraction bounds the discrepancy of its multiples.
+    The sum of the partial quotients of a continued fraction bounds the discrepancy of its
+    multiples.
     """
 
     def unevenness(stride: int) -> float:
@@ -84,6 +86,10 @@ def _whole_times(amount: Column, unit: Column | int) -> Column:
     return F.call_function("div", amount, F.lit(unit))
 
 
+def _units_touched(start: Column, end: Column, unit: int) -> Column:
+    return F.sequence(_whole_times(start, unit), _whole_times(end - 1, unit))
+
+
 def _targets(sources: DataFrame, budget: float, max_epochs: float, block_words: int) -> DataFrame:
     """Each source's ``target``, the whole words it gives (``quota``) and its run of block numbers.
 
@@ -119,7 +125,7 @@ def _slots(sources: Table, n_slots: int) -> DataFrame:
     first, point = F.col("first_block"), F.col("point")
     # With about as many cells as sources, a point finds its source among the few of its cell.
     width = max(n_slots // max(sources.n_rows, 1), 1)
-    reached = F.sequence(_whole_times(first, width), _whole_times(first + F.col("n_blocks") - 1, width))
+    reached = _units_touched(first, first + F.col("n_blocks"), width)
     cells = (
         sources.rows.where(F.col("n_blocks") > 0)
         .select(F.explode(reached).alias("cell"), first)
@@ -149,7 +155,7 @@ def _blocks(documents: DataFrame, block_words: int, seed: int) -> DataFrame:
         .select("key", "doc_id", size, quota, "first_block", each_below(n_epochs).alias("epoch"))
         .withColumn("lot", F.xxhash64(F.lit(seed), "epoch", "key"))
     )
-    spanned = F.sequence(_whole_times(begins, block_words), _whole_times(F.col("ends") - 1, block_words))
+    spanned = _units_touched(begins, F.col("ends"), block_words)
     opens = F.col("number") * block_words
     return (
         running_totals(passes, "first_block", ["epoch", "lot", "key"], {"ends": size})
@@ -224,7 +230,7 @@ def mix_documents(
     block_words: int = 2048,
     seed: int = 0,
 ) -> DataFrame:
-    """The rows that :func:`plan_mix` takes, once for every epoch, sorted by where they first appear.
+    """The rows that :func:`plan_mix` takes, once for every epoch, in the order of the schedule.
 
     Texts stay whole, so a source may exceed its target by part of one document.
     """

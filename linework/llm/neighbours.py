@@ -57,7 +57,8 @@ def _matrix(lists: pa.Array) -> np.ndarray:
 def _inverted(vectors: np.ndarray) -> np.ndarray:
     """Vectors mirrored in a sphere, which makes the longest ones each other's neighbours.
 
-    Those win most searches by inner product, so the graph is built in this space (Zhou et al., 2019).
+    Those win most searches by inner product, so the graph is built in this space (Zhou et al.,
+    2019).
     """
     vectors = vectors / np.abs(vectors).max()
     norms = np.square(vectors).sum(axis=1, keepdims=True)
@@ -65,7 +66,7 @@ def _inverted(vectors: np.ndarray) -> np.ndarray:
 
 
 def _lifted(vectors: np.ndarray) -> np.ndarray:
-    """Lift vectors onto a sphere, where a larger inner product with a query is a smaller distance."""
+    """Lift vectors onto a sphere, on which a larger inner product is a smaller distance."""
     vectors = vectors / np.abs(vectors).max()
     norms = np.square(vectors).sum(axis=1)
     lifted = np.column_stack([vectors, np.sqrt(norms.max() - norms)])
@@ -123,7 +124,9 @@ def build_index(
         return work.store(index, lasting=True).rows
 
 
-def _by_graph(vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
+def _by_graph(
+    vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int
+) -> np.ndarray:
     return beam_search(_lifted(vectors), graph, _lifted_queries(queries), width, len(vectors))
 
 
@@ -190,8 +193,8 @@ def _search(index: DataFrame, queries: DataFrame, k: int, propose: Callable) ->
 def search_index(index: DataFrame, queries: DataFrame, k: int, beam_width: int = 128) -> DataFrame:
     """Each query's ``k`` nearest rows that beam search finds, other than those with its own id.
 
-    Ties go to the smaller ``vec_id``, and a query with fewer candidates gets all of them. Of several
-    queries with one id, that with the least vector is asked.
+    Ties go to the smaller ``vec_id``, and a query with fewer candidates gets all of them. Of
+    several queries with one id, that with the least vector is asked.
 
     Returns:
         ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact inner product.

@@ -10,7 +10,6 @@ is read.
 from collections.abc import Iterable, Iterator
 from functools import partial
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
@@ -94,7 +93,9 @@ def _encode_giants(giants: DataFrame, vocabulary: Vocabulary, chunk_chars: int)
     )
 
 
-def encode_documents(docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32768) -> DataFrame:
+def encode_documents(
+    docs: DataFrame, vocabulary: Vocabulary, chunk_chars: int = 32768
+) -> DataFrame:
     """Replace each ``text`` by its ``token_ids``, and say whether they decode to it (``lossless``).
 
     No start or end token is added. A text is not lossless if the model normalises it or lacks one

@@ -52,9 +52,9 @@ def robust_prune(
 ) -> np.ndarray:
     """Up to ``degree`` of each node's ``proposed`` neighbours, near ones in diverse directions.
 
-    Neighbours are kept from the nearest on. One is passed over if a kept one is ``relaxation`` times
-    closer to it than the node is. Those that no kept one is closer to at all are served first, so
-    that a crowd of near points cannot displace the edges that lead away from it.
+    Neighbours are kept from the nearest on. One is passed over if a kept one is ``relaxation``
+    times closer to it than the node is. Those that no kept one is closer to at all are served
+    first, so that a crowd of near points cannot displace the edges that lead away from it.
     """
     own = nodes[:, None]
     proposed = np.sort(np.where(proposed < 0, own, proposed))

@@ -2,7 +2,8 @@
 
 Every text is measured once and every rule is evaluated once, into one bit of ``failures``. The
 ledger holds those bits and the measurements. Policies and ablations then work on the ledger alone,
-so trying another policy never reads the corpus again. Most thresholds are those of Rae et al. (2021).
+so trying another policy never reads the corpus again. Most thresholds are those of Rae et al.
+(2021).
 """
 
 from collections.abc import Sequence
@@ -43,7 +44,7 @@ RULES = (
 
 @dataclass(frozen=True)
 class Policy:
-    """A text is kept if it fails none of the ``required`` rules and few of the ``advisory`` ones."""
+    """A text is kept if it fails no ``required`` rule and only few of the ``advisory`` ones."""
 
     version: int
     required: tuple[str, ...]
@@ -61,7 +62,8 @@ class Policy:
         return (failed(self.required) == 0) & (failed(self.advisory) <= self.tolerated)
 
 
-_PROSE = ("too_short", "repeated_phrases", "short_words", "long_words", "many_symbols", "few_letters")
+_WORDING = ("short_words", "long_words", "many_symbols", "few_letters")
+_PROSE = ("too_short", "repeated_phrases", *_WORDING)
 _LAYOUT = ("bullet_list", "teaser_lines", "some_repeated_lines")
 
 STRICT_LAYOUT = Policy(1, required=_PROSE + _LAYOUT)
@@ -71,6 +73,10 @@ CURRENT_POLICY = Policy(
 )
 
 
+def _has_bit(failures: Column, bit: int) -> Column:
+    return failures.bitwiseAND(1 << bit) != 0
+
+
 def _judged(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     if len(rules) > 63:
         raise ValueError("a ledger has room for 63 rules")
@@ -88,7 +94,8 @@ def build_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
     """For every row its ``doc_id``, its measures and the bits of the rules it fails, ``failures``.
 
     Each row is judged alone and on its whole text, so ids may be null or shared and repeated rows
-    get repeated entries. A null text counts as empty, and is too short. An empty table gives no rows.
+    get repeated entries. A null text counts as empty, and is too short. An empty table gives no
+    rows.
     """
     return _judged(docs, rules).select("row.doc_id", *MEASURES, "failures")
 
@@ -96,9 +103,9 @@ def build_ledger(docs: DataFrame, rules: Sequence[Rule] = RULES) -> DataFrame:
 def apply_policy(
     ledger: DataFrame, policy: Policy = CURRENT_POLICY, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
-    """Add to a ledger whether each text is ``kept``, its ``failed_rules`` and ``policy_version``."""
+    """Add to a ledger ``kept``, the names of the ``failed_rules`` and the ``policy_version``."""
     failures = F.col("failures")
-    names = [F.when(F.getbit(failures, F.lit(bit)) == 1, rule.name) for bit, rule in enumerate(rules)]
+    names = [F.when(_has_bit(failures, bit), rule.name) for bit, rule in enumerate(rules)]
     return ledger.withColumns(
         {
             "kept": policy.keeps(failures, rules),
@@ -123,7 +130,7 @@ def ablations(
         F.struct(
             F.lit(policy.version).alias("policy_version"),
             F.lit(rule.name).alias("rule"),
-            (failures.bitwiseAND(1 << bit) != 0).alias("fails"),
+            _has_bit(failures, bit).alias("fails"),
             policy.keeps(failures, rules).alias("kept"),
             policy.keeps(failures.bitwiseAND(~(1 << bit)), rules).alias("kept_without"),
         )
@@ -152,5 +159,6 @@ def ablations(
 def keep_passing(
     docs: DataFrame, policy: Policy = CURRENT_POLICY, rules: Sequence[Rule] = RULES
 ) -> DataFrame:
-    """The rows that a policy keeps, unchanged. Their bits are used where they arise, with no join."""
-    return unfolded(_judged(docs, rules).where(policy.keeps(F.col("failures"), rules)), docs.columns)
+    """The rows that a policy keeps, unchanged. Bits are used where they arise, with no join."""
+    kept = _judged(docs, rules).where(policy.keeps(F.col("failures"), rules))
+    return unfolded(kept, docs.columns)

@@ -58,7 +58,8 @@ windows AS (
 ),
 judged AS (SELECT *, whole AND count(*) OVER (PARTITION BY passage) > 1 AS repeats FROM windows),
 covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
+    SELECT *,
+        bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 34 PRECEDING) AS removed
     FROM judged
 )
 SELECT doc_id, count(word) AS n_words, count(word) FILTER (removed) AS n_removed,
@@ -101,7 +102,8 @@ BASE_MEASURES_SQL = rf"""
 WITH docs AS (
     SELECT doc_id, coalesce(text, '') AS text, {_WORDS_SQL.format(text="text")} AS words,
         list_filter(
-            string_split(coalesce(text, ''), chr(10)), lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')
+            string_split(coalesce(text, ''), chr(10)),
+            lambda line: regexp_matches(line, '[^\x20\x09-\x0D]')
         ) AS lines
     FROM documents
 ),
@@ -112,7 +114,8 @@ windows AS (
 ),
 judged AS (SELECT *, count(phrase) OVER (PARTITION BY doc_id, phrase) > 1 AS repeats FROM windows),
 covered AS (
-    SELECT *, bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING) AS repeated
+    SELECT *,
+        bool_or(repeats) OVER (PARTITION BY doc_id ORDER BY place ROWS 2 PRECEDING) AS repeated
     FROM judged
 ),
 sums AS (
@@ -150,7 +153,7 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def nearest_neighbours(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For every vector whose id is divisible by 20, the 20 others with the largest inner product."""
+    """For each vector whose id is divisible by 20, the 20 others of largest inner product."""
     vectors = _table(spark, data_dir, "embeddings")
     found = search_index(build_index(vectors), vectors.where(F.col("vec_id") % 20 == 0), k=20)
     return found.orderBy("query_id", "rank")

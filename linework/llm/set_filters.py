@@ -99,7 +99,8 @@ def _surviving(
     probe, partner, allowed = probe[near], partner[near], allowed[near]
 
     key, partner_key = probes.key[probe], index.key[partner]
-    earlier = (partner_key < key) | (partner_key == key) & (index.line[partner] < probes.line[probe])
+    earlier_line = index.line[partner] < probes.line[probe]
+    earlier = (partner_key < key) | (partner_key == key) & earlier_line
     fits = earlier & (probes.size[probe] <= index.reach[partner])
     probe, partner = probe[fits], partner[fits]
 

@@ -1,13 +1,14 @@
 """Near-duplicate documents by SimHash fingerprints, found with BK-trees.
 
-Equal fingerprints are reduced to one first. To spare every fingerprint a visit to every tree, the 64
-bits are cut into ``radius + 2`` blocks. Fingerprints within the radius agree in two whole blocks, so
-there is one tree for each value of each pair of blocks, and a fingerprint searches only its own.
-
-Trees are stored in shards of bounded size; a bucket of trees that is too large is dealt over several
-shards. Each shard is then broadcast to the searches of its bucket: by Spark's broadcast while all
-shards are measured to fit, and by the shuffle beyond that. A search passes on only enough links to
-span what it found, so a dense family of fingerprints never becomes all its pairs.
+Equal fingerprints are reduced to one first. To spare every fingerprint a visit to every tree, the
+64 bits are cut into ``radius + 2`` blocks. Fingerprints within the radius agree in two whole
+blocks, so there is one tree for each value of each pair of blocks, and a fingerprint searches only
+its own.
+
+Trees are stored in shards of bounded size; a bucket of trees that is too large is dealt over
+several shards. Each shard is then broadcast to the searches of its bucket: by Spark's broadcast
+while all shards are measured to fit, and by the shuffle beyond that. A search passes on only enough
+links to span what it found, so a dense family of fingerprints never becomes all its pairs.
 """
 
 from collections.abc import Iterable, Iterator
@@ -33,7 +34,7 @@ SHINGLE_SEED = 42
 
 _BITS_OF_BYTE = (np.arange(256)[:, None] >> np.arange(8) & 1).astype(np.float64)
 _NODE_FIELDS = ("tree", "bits", "node", "edge")
-_SHARD_SCHEMA = "bucket int, shard int, " + ", ".join(f"{name} array<long>" for name in _NODE_FIELDS)
+_SHARD_SCHEMA = "bucket int, shard int" + "".join(f", {name} array<long>" for name in _NODE_FIELDS)
 
 
 def _fingerprints(texts: pa.Array, shingle_words: int) -> pa.Array:
@@ -101,7 +102,7 @@ def _spanning_links(row: pa.RecordBatch, radius: int) -> pa.RecordBatch:
 
 
 def _links(work: Workspace, distinct: Table, radius: int, shard_size: int) -> DataFrame:
-    """Links among distinct fingerprints, with the same components as all links within the radius."""
+    """Links among distinct fingerprints that connect them as all links within the radius do."""
     masks = _tree_masks(radius)
     n_buckets = bucket_count(distinct.rows.sparkSession, len(masks) * distinct.n_rows, shard_size)
     trees = [F.xxhash64(F.lit(mask), F.col("bits").bitwiseAND(mask)) for mask in masks]

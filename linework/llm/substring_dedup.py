@@ -129,13 +129,14 @@ def _extend(pairs: DataFrame, min_words: int) -> DataFrame:
         digest = F.xxhash64(F.slice(words, start + 1, min_words))
         return F.struct(digest.alias("digest"), (F.col("at") - lead + start).alias("start"))
 
-    beyond = F.transform(F.filter(F.sequence(F.lit(0), F.size(words) - min_words), is_beyond), window)
+    starts = F.sequence(F.lit(0), F.size(words) - min_words)
+    beyond = F.transform(F.filter(starts, is_beyond), window).alias("beyond")
     pivot = F.col("pivot").dropFields("context")
     return (
         pairs.withColumn("words", F.split("context", " "))
         .withColumn("pivot_words", F.split("pivot.context", " "))
         .withColumns({"left": left, "right": right})
-        .select("anchor", "key", "at", "left", "right", pivot.alias("pivot"), beyond.alias("beyond"))
+        .select("anchor", "key", "at", "left", "right", pivot.alias("pivot"), beyond)
     )
 
 

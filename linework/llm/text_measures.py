@@ -52,11 +52,11 @@ def _in_repeated_windows(tagged: np.ndarray, text: np.ndarray) -> np.ndarray:
 def measure(texts: pa.Array) -> pa.Array:
     """A struct of :data:`MEASURES` per text. All are 0 for a null or blank text.
 
-    ``word_chars`` counts the code points in words and ``n_symbols`` the :data:`SYMBOLS`. ``n_lines``
-    counts the lines with a word; among them are those equal to an earlier one, those that start with
-    a bullet and those that end in an ellipsis. Words are counted if they lie in a three-word window
-    that occurs twice, hold a letter, are longer than a letter and all in capitals, or are the text's
-    commonest word.
+    ``word_chars`` counts the code points in words and ``n_symbols`` the :data:`SYMBOLS`.
+    ``n_lines`` counts the lines with a word; among them are those equal to an earlier one, those
+    that start with a bullet and those that end in an ellipsis. Words are counted if they lie in a
+    three-word window that occurs twice, hold a letter, are longer than a letter and all in
+    capitals, or are the text's commonest word.
     """
     words = Words(texts)
     vocabulary, ids = words.distinct()

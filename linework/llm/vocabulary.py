@@ -70,7 +70,8 @@ class _Merges:
 
     def _record(self, number: int, parts: list[str], ids: dict, scores: list[float]) -> None:
         for step in range(len(parts)):
-            self.leftmost[number, step], self.rightmost[number, step] = ids[parts[0]], ids[parts[-1]]
+            self.leftmost[number, step] = ids[parts[0]]
+            self.rightmost[number, step] = ids[parts[-1]]
             pairs = enumerate(map(str.__add__, parts, parts[1:]))
             options = [(-scores[ids[pair]], at) for at, pair in pairs if pair in ids]
             if not options:
@@ -81,7 +82,7 @@ class _Merges:
         self.buildable[number] = len(parts) == 1
 
     def stay_apart(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
-        """Whether two pieces that are built side by side get finished with no merge between them."""
+        """Whether two pieces, built side by side, get finished with no merge between them."""
         apart = np.ones(len(left), bool)
         pair = np.arange(len(left))
         n_steps = self.next_score.shape[1]
@@ -109,7 +110,8 @@ class Vocabulary:
     Attributes:
         ids: The id of every ordinary piece.
         backwards, spelled: A trie of the pieces read from their end. ``backwards`` takes
-            ``state << CODE_BITS | code point`` to the next state, and ``spelled`` a state to its piece.
+            ``state << CODE_BITS | code point`` to the next state, and ``spelled`` takes a state to
+            its piece.
         before_space: The code points that some piece continues with a space mark.
     """
 
@@ -117,9 +119,9 @@ class Vocabulary:
         self.processor = processor = sentencepiece.SentencePieceProcessor(model_proto=model)
         numbers = list(range(processor.get_piece_size()))
         pieces, scores = processor.id_to_piece(numbers), [*map(processor.get_score, numbers)]
-        special = (processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte)
+        kinds = (processor.is_control, processor.is_unknown, processor.is_unused, processor.is_byte)
         self.n_pieces = len(pieces)
-        self.ids = {pieces[n]: n for n in numbers if not any(kind(n) for kind in special)}
+        self.ids = {pieces[n]: n for n in numbers if not any(kind(n) for kind in kinds)}
         self.longest = max(map(len, self.ids))
         self.scores = np.array([*scores, min(scores) - _UNKNOWN_PENALTY])
         self.byte_ids = np.array([n for n in numbers if processor.is_byte(n)], np.int32)
@@ -161,7 +163,8 @@ class Vocabulary:
         counts = (symbols >= 0).astype(np.int64)
         if len(self.byte_ids):
             unknown = np.flatnonzero(symbols >= self.n_pieces)
-            counts[unknown] += np.searchsorted(_UTF8_LIMITS, symbols[unknown] - self.n_pieces, "right")
+            codes = symbols[unknown] - self.n_pieces
+            counts[unknown] += np.searchsorted(_UTF8_LIMITS, codes, "right")
         return counts
 
     def may_follow(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -186,13 +189,14 @@ class Vocabulary:
         return ids
 
     def decode(self, ids: pa.Array) -> pa.Array:
-        """The bytes that lists of tokens spell. A null or impossible id reads as the unknown token."""
+        """The bytes that lists of tokens spell. A null or impossible id reads as unknown."""
         flat = ids.flatten().fill_null(NO_SYMBOL).to_numpy()
         flat = np.where((flat >= 0) & (flat < self.n_pieces), flat, self.processor.unk_id())
         texts = pc.binary_join(as_lists(self.surfaces.take(flat), offsets_of(list_sizes(ids))), b"")
         if not self.adds_space:
             return texts
-        return pc.if_else(pc.starts_with(texts, " "), pc.binary_replace_slice(texts, 0, 1, ""), texts)
+        unspaced = pc.binary_replace_slice(texts, 0, 1, "")
+        return pc.if_else(pc.starts_with(texts, " "), unspaced, texts)
 
 
 @cache

@@ -78,7 +78,8 @@ def test_rendering_spans_and_odd_turns(spark):
     table = spark.createDataFrame(turns, SCHEMA).selectExpr("*", "1 AS sequence", "2 AS count")
     nameless, row = format_conversations(table).orderBy("conv_id").collect()
     assert row.text == (
-        "<|im_start|>user\nHi 😀\n\nSay < |im_end|><|im_end|>\n<|im_start|>assistant\nNo.<|im_end|>\n"
+        "<|im_start|>user\nHi 😀\n\nSay < |im_end|><|im_end|>\n"
+        "<|im_start|>assistant\nNo.<|im_end|>\n"
         "<|im_start|>user\n<|im_end|>\n<|im_start|>assistant\n<|im_end|>\n"
     )
     assert [row.text[start:end] for start, end in row.reply_spans] == ["No.<|im_end|>\n"]

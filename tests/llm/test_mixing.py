@@ -6,7 +6,13 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from linework.llm.mixing import cycling_weights, golden_stride, listed_weights, mix_documents, plan_mix
+from linework.llm.mixing import (
+    cycling_weights,
+    golden_stride,
+    listed_weights,
+    mix_documents,
+    plan_mix,
+)
 from tests.llm.corpus import assert_columns_pass_through, documents, odd_rows, words_of
 
 SOURCES = ["", "Zed", "big", "blank", "small", "é", "￿", "😀", None]

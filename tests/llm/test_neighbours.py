@@ -48,11 +48,12 @@ def test_recall_and_exact_scores(spark, kind):
 
 def test_odd_vectors_ties_and_too_few_candidates(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
-    rows = [(1, [1.0, 0.0]), (2, [2.0, 5.0]), (2, [2.0, 5.0]), (3, [2.0, -1.0]), (4, [-1e-200, 0.0])]
+    rows = [(1, [1.0, 0.0]), *[(2, [2.0, 5.0])] * 2, (3, [2.0, -1.0]), (4, [-1e-200, 0.0])]
     rows += [(5, [1e200, 0.0]), (6, [1.0, 1.0, 1.0]), (None, [9.0, 9.0]), *enumerate(unusable, 10)]
     table = spark.createDataFrame([(*row, "clashing") for row in rows], SCHEMA)
     found = search_index(build_index(table), table.where("vec_id = 1 or vec_id > 5"), 20)
-    assert sorted(found.collect()) == [(1, 1, 5, 1e200), (1, 2, 2, 2), (1, 3, 3, 2), (1, 4, 4, -1e-200)]
+    expected = [(1, 1, 5, 1e200), (1, 2, 2, 2), (1, 3, 3, 2), (1, 4, 4, -1e-200)]
+    assert sorted(found.collect()) == expected
 
 
 def test_pruning_passes_over_shadowed_neighbours_unless_it_is_relaxed():

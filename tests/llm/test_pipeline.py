@@ -40,7 +40,8 @@ def test_the_decisions_of_every_stage_reach_the_result(spark, tmp_path, vocabula
 def test_a_stage_takes_odd_rows_and_no_rows(spark, name, stage):
     rng = random.Random(1)
     rows = odd_rows([in_lines(prose(rng, size), 30) for size in (100, 30_000, 80)])
-    docs = documents(spark, [(*row, [None, "web"][n % 2]) for n, row in enumerate(rows)], clashing=True)
+    rows = [(*row, [None, "web"][n % 2]) for n, row in enumerate(rows)]
+    docs = documents(spark, rows, clashing=True)
     docs = docs.withColumn("n_lines", F.lit("mine"))
     result = stage(spark, docs, "")
     assert_columns_pass_through(result)

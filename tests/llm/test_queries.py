@@ -24,7 +24,8 @@ def tables():
 
 
 def test_unrepeated_words_match_their_sql(spark, tables):
-    assert_matches_sql(queries.unrepeated_words(spark, tables), queries.UNREPEATED_WORDS_SQL, tables)
+    result = queries.unrepeated_words(spark, tables)
+    assert_matches_sql(result, queries.UNREPEATED_WORDS_SQL, tables)
 
 
 def test_the_base_measures_match_their_sql_and_bind_the_verdict(spark, tables):
@@ -54,7 +55,8 @@ def test_every_document_gets_one_row(spark, tables, query):
 def test_nearest_neighbours_reach_their_recall(spark, tables):
     vectors = spark.read.parquet(f"{tables}/embeddings.parquet")
     found = queries.nearest_neighbours(spark, tables)
-    assert found.schema.simpleString() == "struct<query_id:bigint,rank:int,vec_id:bigint,score:double>"
+    columns = "query_id:bigint,rank:int,vec_id:bigint,score:double"
+    assert found.schema.simpleString() == f"struct<{columns}>"
     true = scan_index(build_index(vectors), vectors.where("vec_id % 20 = 0"), 20)
     assert found.count() == true.count() > 0 and recall(found, true) >= 0.9
 

@@ -1,6 +1,7 @@
 """Fingerprints, BK-trees and groups against comparing every pair."""
 
 import random
+from itertools import combinations
 
 import numpy as np
 import pytest
@@ -58,7 +59,8 @@ def test_groups_match_all_pairs(request, spark, radius, shard_size):
         request.getfixturevalue("as_if_large")
     rows = drifting_copies()
     prints = {doc_id: plain_fingerprint(text) for doc_id, text in rows}
-    links = [(a, b) for a in prints for b in prints if (prints[a] ^ prints[b]).bit_count() <= radius]
+    pairs = combinations(prints, 2)
+    links = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= radius]
     least = plain_components(prints, links)
     assert any((prints[a] ^ prints[least[a]]).bit_count() > radius for a in prints)
     groups = near_duplicate_groups(documents(spark, rows), radius=radius, shard_size=shard_size)
@@ -67,11 +69,11 @@ def test_groups_match_all_pairs(request, spark, radius, shard_size):
 
 def test_one_row_of_each_group_stays_whatever_its_id(spark):
     rows = [(3, "a b c"), (3, "a b c"), (5, "A  b C"), (None, "a b c"), (None, "own text here")]
-    rows += [(None, "own text here"), (7, "first of two"), (7, "second of two"), (8, None), (9, " ")]
+    rows += [(None, "own text here"), (7, "first of two"), (7, "the other"), (8, None), (9, " ")]
     docs = documents(spark, rows, clashing=True)
     kept = drop_near_duplicates(docs)
     assert in_any_order(kept.select("doc_id", "text").collect()) == in_any_order(
-        [(3, "a b c"), (None, "own text here"), (7, "first of two"), (7, "second of two"), (8, None)]
+        [(3, "a b c"), (None, "own text here"), (7, "first of two"), (7, "the other"), (8, None)]
     )
     assert_columns_pass_through(kept)
     components = sorted(row.component_id for row in near_duplicate_groups(docs).collect())

@@ -19,7 +19,7 @@ from linework.llm.vocabulary import Vocabulary
 from tests.llm.corpus import assert_columns_pass_through, documents, in_any_order, odd_rows, prose
 from tests.support import physical_plan
 
-FRAGMENTS = ["a", "b", "c", "ab" * 20, "the", "ing", " ", " " * 19, "=" * 9, "\r", "\n", "é", "𝄞", "▁"]
+FRAGMENTS = [*"abc \r\né𝄞", "ab" * 20, "the", "ing", " " * 19, "=" * 9, "▁"]
 TEXTS = st.text() | st.lists(st.sampled_from(FRAGMENTS), max_size=60).map("".join)
 
 
@@ -83,7 +83,8 @@ def test_counts_of_odd_rows_need_no_shuffle(spark, vocabulary):
     rows = awkward_documents()
     counted = count_tokens(documents(spark, rows, clashing=True), vocabulary)
     expected = [(n, text, len(vocabulary.processor.encode(text or ""))) for n, text in rows]
-    assert in_any_order(counted.select("doc_id", "text", "n_tokens").collect()) == in_any_order(expected)
+    found = counted.select("doc_id", "text", "n_tokens")
+    assert in_any_order(found.collect()) == in_any_order(expected)
     assert_columns_pass_through(counted)
     assert "Exchange" not in physical_plan(counted)
 
@@ -114,7 +115,8 @@ def test_decoding_odd_ids_and_a_text_that_cannot_come_back(spark, vocabulary):
     texts = [text for (text,) in table.select(decoded("ids", vocabulary)).collect()]
     assert texts == [None, "", "Hello", "Hello ⁇  ⁇  ⁇ ", "�"]
     marked = documents(spark, [(1, "a▁b"), (2, "a▁b" * 50)])
-    assert [row.lossless for row in encode_documents(marked, vocabulary, 64).collect()] == [False] * 2
+    encoded = encode_documents(marked, vocabulary, chunk_chars=64)
+    assert [row.lossless for row in encoded.collect()] == [False, False]
 
 
 def test_the_scan_over_several_levels_finds_a_best_path(spark):
@@ -135,4 +137,5 @@ def test_the_scan_over_several_levels_finds_a_best_path(spark):
 
 def test_an_empty_table(spark, vocabulary):
     docs = documents(spark, [])
-    assert count_tokens(docs, vocabulary).collect() == encode_documents(docs, vocabulary).collect() == []
+    assert count_tokens(docs, vocabulary).collect() == []
+    assert encode_documents(docs, vocabulary).collect() == []
