@@ -20,7 +20,7 @@ from linework.storage.paths import escape_glob
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that the current quality policy rejects, null and empty texts among them."""
+    """Drop the documents that the current quality policy rejects, such as null and empty texts."""
     return keep_passing(docs)
 
 
@@ -43,7 +43,7 @@ def dedup_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Take each document as often as the standard mix does, up to twice, in the order of the mix."""
+    """Take each document as often as the standard mix does, up to twice, in the mix's order."""
     return mix_documents(docs, **STANDARD_MIX)
 
 
