@@ -72,9 +72,9 @@ GROUP BY doc_id
 def unrepeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is left of each document once all repeated passages of 35 words or more are cut."""
     single_spaced = F.trim(F.regexp_replace("text", r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " "))
-    return remove_repeats(_texts(spark, data_dir), min_words=35).select(
-        "doc_id", "n_words", "n_removed", F.sha2(single_spaced, 256).alias("kept_sha256")
-    )
+    digest = F.sha2(F.coalesce(single_spaced, F.lit("")), 256).alias("kept_sha256")
+    kept = remove_repeats(_texts(spark, data_dir), min_words=35)
+    return kept.select("doc_id", "n_words", "n_removed", digest)
 
 
 def unrepeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

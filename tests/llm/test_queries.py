@@ -6,6 +6,7 @@ import pytest
 
 from linework.llm import queries
 from linework.llm.neighbours import build_index, recall, scan_index
+from tests.llm.corpus import ODD_TEXTS
 from tests.support import assert_matches_sql, assert_same_table, data_folder, duckdb_over
 
 COLUMNS = {
@@ -19,8 +20,16 @@ COLUMNS = {
 
 
 @pytest.fixture(scope="module")
-def tables():
-    return data_folder("sf0.001")
+def tables(tmp_path_factory):
+    """The smallest shared tables, and some made-up documents with odd texts and null columns."""
+    folder = tmp_path_factory.mktemp("corpus")
+    for name in ("documents", "embeddings", "conversations"):
+        table = pq.read_table(f"{data_folder('sf0.001')}/{name}.parquet")
+        if name == "documents":
+            odd = [{"doc_id": -number, "text": text} for number, text in enumerate(ODD_TEXTS, 1)]
+            table = pa.concat_tables([table, pa.Table.from_pylist(odd, table.schema)])
+        pq.write_table(table, folder / f"{name}.parquet")
+    return str(folder)
 
 
 def test_unrepeated_words_match_their_sql(spark, tables):
@@ -38,7 +47,7 @@ def test_the_base_measures_match_their_sql_and_bind_the_verdict(spark, tables):
 
 def test_tokens_are_those_of_the_library(spark, tables, vocabulary):
     docs = pq.read_table(f"{tables}/documents.parquet").to_pydict()
-    ids = dict(zip(docs["doc_id"], vocabulary.processor.encode(docs["text"], num_threads=1)))
+    ids = dict(zip(docs["doc_id"], (vocabulary.processor.encode(t or "") for t in docs["text"])))
     assert dict(queries.token_counts(spark, tables).collect()) == {n: len(ids[n]) for n in ids}
     encoded = sorted(queries.encoded_documents(spark, tables).collect())
     assert encoded == [(n, ids[n], True, len(ids[n])) for n in sorted(ids)]
