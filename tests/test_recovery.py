@@ -5,7 +5,6 @@ from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from linework.operators.ordering import number_rows, sort_rows
@@ -13,18 +12,7 @@ from linework.plans import records, sorting, words
 from linework.session import session_settings
 from linework.sinks.text import write_lines
 from linework.storage import scratch
-from tests.support import tuples, written_lines
-
-
-def losing_first_attempts(rows):
-    """The same rows, from tasks that each die once after having produced them."""
-
-    def produce_then_die(batches):
-        yield from batches
-        if TaskContext.get().attemptNumber() == 0:
-            raise RuntimeError("task lost")
-
-    return rows.mapInArrow(produce_then_die, rows.schema)
+from tests.support import losing_first_attempts, tuples, written_lines
 
 
 def test_retried_tasks_neither_lose_nor_repeat_sorted_lines(spark, tmp_path):
