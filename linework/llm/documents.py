@@ -8,6 +8,11 @@ from linework.operators.joins import lookup
 # Stand-in keys lie from here up to the largest 64-bit integer.
 FIRST_STAND_IN = 1 << 62
 
+_EXACT_TIMES = {
+    "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+}
+
 
 def _named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
@@ -29,6 +34,11 @@ def unfolded(rows: DataFrame, columns: list[str], **added: Column) -> DataFrame:
     return rows.select(*kept, *(column.alias(name) for name, column in added.items()))
 
 
+def row_as_text() -> Column:
+    """The ``row`` of :func:`folded` documents in a form that can be hashed and ordered."""
+    return F.to_json("row", _EXACT_TIMES)
+
+
 def keyed(docs: DataFrame) -> DataFrame:
     """:func:`folded` documents with a ``key`` that identifies and orders them.
 
@@ -46,7 +56,7 @@ def keyed(docs: DataFrame) -> DataFrame:
         .agg(F.min(text_hash).alias("owner"), F.count("*").alias("n"))
         .where(key.isNotNull() & (F.col("n") > 1))
     )
-    rows = rows.withColumns({"text_hash": text_hash, "row_hash": F.xxhash64(F.to_json("row"))})
+    rows = rows.withColumns({"text_hash": text_hash, "row_hash": F.xxhash64(row_as_text())})
     rows = lookup(rows, repeated, ["key"], spread_by=["text_hash", "row_hash"])
     alone = key.isNotNull() & F.col("owner").isNull()
     stand_in = F.shiftrightunsigned(F.xxhash64(key, "text_hash"), 2) + FIRST_STAND_IN
@@ -56,6 +66,6 @@ def keyed(docs: DataFrame) -> DataFrame:
 
 def one_row_per_key(rows: DataFrame) -> DataFrame:
     """Reduce :func:`keyed` rows that share a key to one, without shuffling the others."""
-    choice = F.min_by(F.struct(*rows.columns), F.to_json("row")).alias("choice")
+    choice = F.min_by(F.struct(*rows.columns), row_as_text()).alias("choice")
     chosen = rows.where(~F.col("alone")).groupBy("key").agg(choice).select("choice.*")
     return rows.where("alone").unionByName(chosen)

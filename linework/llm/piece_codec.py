@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linework.llm.arrays import even_slices, list_sizes
-from linework.llm.documents import folded, unfolded
+from linework.llm.documents import folded, row_as_text, unfolded
 from linework.llm.lattice import Lattice, Stretch, shortest_block, whole_texts
 from linework.llm.maxplus import MATRIX_TYPE, as_column, boundary_states
 from linework.llm.skew import each_below
@@ -66,7 +66,7 @@ def _encode_giants(giants: DataFrame, vocabulary: Vocabulary, chunk_chars: int)
     head = F.when(F.col("part") == 0, F.struct("row", "digest"))
     chunks = (
         giants.select("row", F.sha2("text", 256).alias("digest"), cut("text").alias("chunks"))
-        .withColumn("sequence", F.sha2(F.concat("digest", F.to_json("row"), F.hash("row")), 256))
+        .withColumn("sequence", F.sha2(F.concat("digest", row_as_text()), 256))
         .select("sequence", "row", "digest", F.posexplode("chunks").alias("part", "chunk"))
         .groupBy("sequence", "part")
         .agg(F.first("chunk").alias("chunk"), F.first(head).alias("head"), F.count("*").alias("n"))

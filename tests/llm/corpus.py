@@ -50,8 +50,11 @@ def documents(spark: SparkSession, rows: list[tuple], clashing: bool = False) ->
         "text": pa.array([row[1] for row in rows], pa.string()),
         "source": pa.array([(*row, "web")[2] for row in rows], pa.string()),
     }
-    extra = {name: pa.array([name] * len(rows), pa.string()) for name in CLASHING if clashing}
-    return spark.createDataFrame(pa.table(columns | extra)).coalesce(3)
+    if clashing:
+        columns |= {name: pa.array([name] * len(rows), pa.string()) for name in CLASHING}
+        # A map can be neither hashed nor compared.
+        columns["tags"] = pa.array([[("a", 1)]] * len(rows), pa.map_(pa.string(), pa.int32()))
+    return spark.createDataFrame(pa.table(columns)).coalesce(3)
 
 
 def odd_rows(texts: list[str | None]) -> list[tuple]:
