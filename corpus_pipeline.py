@@ -1,9 +1,11 @@
 """From raw documents to a tokenised training mix.
 
 Each stage takes ``(spark, docs, sf_dir)``. What it returns is written as Parquet and read again
-as the next stage's documents.
+as the next stage's documents. As a program: ``corpus_pipeline.py TABLES OUTPUT``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,7 +18,10 @@ from linework.llm.queries import STANDARD_MIX
 from linework.llm.simhash import drop_near_duplicates
 from linework.llm.vocabulary import load_vocabulary
 from linework.llm.workspace import Workspace
-from linework.storage.paths import escape_glob
+from linework.session import build_session
+from linework.sinks.tables import write_table
+from linework.storage.paths import check_output_apart, escape_glob
+from linework.storage.scratch import discard_scratch
 
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,3 +73,22 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for place, (_, stage) in enumerate(STAGES, 1):
             docs = work.store(stage(spark, docs, sf_dir), lasting=place == len(STAGES)).rows
     return docs
+
+
+def main() -> None:
+    """Run the pipeline on a folder of tables, and replace an output folder by its result."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("tables", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="the folder to write")
+    paths = parser.parse_args()
+    with build_session("linework corpus pipeline") as spark:
+        inputs = [f"{escape_glob(paths.tables)}/*.parquet"]
+        check_output_apart(spark, paths.output, inputs, recursive=True)
+        try:
+            write_table(run(spark, paths.tables), paths.output)
+        finally:
+            discard_scratch(spark)
+
+
+if __name__ == "__main__":
+    main()
