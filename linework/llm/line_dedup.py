@@ -5,14 +5,13 @@ remaining set is ordered by the rarity of its words, and lines meet under the wo
 prefixes, where the filters of :mod:`linework.llm.set_filters` leave a few candidates. Those are
 verified on the words themselves.
 
-One verified partner settles a line, so the search runs in rounds. At first each prefix word may name
-one candidate. Lines that are then neither matched nor out of candidates search again with a far
-higher allowance, until none is left. Nothing is missed, and families of near copies never turn into
-all their pairs.
+One verified partner settles a line, so the search runs in passes. At first each prefix word may
+name one candidate. Lines that are then neither matched nor out of candidates search again with a
+far higher allowance, until none is left. Nothing is missed, and families of near copies never turn
+into all their pairs.
 """
 
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass
 from fractions import Fraction
 from functools import partial, reduce
 
@@ -22,9 +21,11 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from linework.functions.columns import computed_once
 from linework.llm.arrays import (
     as_lists,
     as_structs,
+    even_slices,
     list_sizes,
     offsets_of,
     owners,
@@ -36,7 +37,7 @@ from linework.llm.arrays import (
     unpacked,
 )
 from linework.llm.documents import keyed, unfolded
-from linework.llm.rarity import word_frequencies
+from linework.llm.rarity import slot_frequencies, word_frequencies
 from linework.llm.set_filters import ENTRY, Entries, bitmaps_of, candidates, prefix_sizes
 from linework.llm.skew import (
     bucket_count,
@@ -52,7 +53,6 @@ from linework.llm.workspace import Table, Workspace
 _LINE = ["key", "line"]
 _PARTNER = ["partner_key", "partner_line"]
 _ALLOWANCE_GROWTH = 256
-_PACKED_AT_ONCE = 250_000
 _SET_SCHEMA = "key long, line int, digest long, size int, prefix array<int>, bitmap binary"
 _PACK_SCHEMA = "bucket int, entries binary, widths binary, bitmaps binary"
 _CANDIDATE_SCHEMA = "key long, line int, partner_key long, partner_line int"
@@ -100,33 +100,47 @@ def _word_sets(
         )
 
 
-def _pack(entries: pa.Table) -> pa.RecordBatch:
-    entries = entries.sort_by("bucket")
-    buckets = entries["bucket"].to_numpy()
-    offsets = offsets_of(run_sizes(buckets))
-    records = np.rec.fromarrays([entries[name].to_numpy() for name in ENTRY.names], ENTRY)
-    bitmaps, bitmap_offsets = unpacked(entries["bitmap"], np.uint64)
+def _pack(sets: pa.RecordBatch, n_buckets: int, wanted: np.ndarray | None) -> pa.RecordBatch:
+    n_prefix, words = list_sizes(sets["prefix"]), sets["prefix"].flatten().to_numpy()
+    buckets = words % n_buckets
+    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
+    if wanted is not None:
+        order = order[wanted[words.view(np.uint32)[order] % len(wanted)] > 0]
+    row, place = owners(n_prefix)[order], ranges(0, n_prefix)[order]
+    size, line, key = (sets[name].to_numpy()[row] for name in ("size", "line", "key"))
+    records = np.rec.fromarrays([words[order], size, size - place, line, key], ENTRY)
+
+    bitmaps, bounds = unpacked(sets["bitmap"], np.uint64)
+    widths, offsets = np.diff(bounds)[row], offsets_of(run_sizes(buckets[order]))
     return pa.record_batch(
         {
-            "bucket": buckets[offsets[:-1]],
+            "bucket": buckets[order[offsets[:-1]]],
             "entries": packed(records, offsets),
-            "widths": packed(np.diff(bitmap_offsets).astype(np.uint8), offsets),
-            "bitmaps": packed(bitmaps, bitmap_offsets[offsets]),
+            "widths": packed(widths.astype(np.uint8), offsets),
+            "bitmaps": packed(bitmaps[ranges(bounds[row], widths)], offsets_of(widths)[offsets]),
         }
     )
 
 
-def _packs(batches: Iterable[pa.RecordBatch], at_once: int) -> Iterator[pa.RecordBatch]:
-    """Gather the entries that are bound for the same bucket into one row."""
-    held = []
+def _packs(
+    batches: Iterable[pa.RecordBatch], n_buckets: int, at_once: int, wanted: Broadcast | None
+) -> Iterator[pa.RecordBatch]:
+    """An entry per prefix word, or per ``wanted`` one. Those for the same bucket share a row."""
+    held, n_held = [], 0
     for batch in batches:
-        for start in range(0, len(batch), at_once):
-            held.append(batch.slice(start, at_once))
-            if sum(map(len, held)) >= at_once:
-                yield _pack(pa.Table.from_batches(held).combine_chunks())
-                held = []
+        n_prefix = list_sizes(batch["prefix"])
+        for some in even_slices(n_prefix, at_once):
+            held.append(batch[some])
+            n_held += n_prefix[some].sum()
+            if n_held >= at_once:
+                yield _pack(pa.concat_batches(held), n_buckets, wanted and wanted.value)
+                held, n_held = [], 0
     if held:
-        yield _pack(pa.Table.from_batches(held).combine_chunks())
+        yield _pack(pa.concat_batches(held), n_buckets, wanted and wanted.value)
+
+
+def _tally_prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, int]]:
+    return ((batch["prefix"].flatten().to_numpy().view(np.uint32), 1) for batch in batches)
 
 
 def _unpack(packs: pa.Table, threshold: Fraction) -> Entries:
@@ -153,17 +167,29 @@ def _search_shard(packs: pa.Table, threshold: Fraction, allowance: int, first: b
     return pa.concat_tables(pairs(*each) for each in found)
 
 
-@dataclass(frozen=True)
 class _SimilarityJoin:
-    """Finds the lines of ``sets`` that are similar to an earlier one."""
+    """Finds the lines of keyed ``texts`` that have a word and are similar to no earlier line."""
 
-    work: Workspace
-    texts: DataFrame
-    sets: Table
-    threshold: Fraction
-    per_bucket: int
+    def __init__(
+        self, work: Workspace, texts: DataFrame, threshold: Fraction, n_slots: int, per_bucket: int
+    ):
+        self.work, self.texts, self.threshold, self.n_slots = work, texts, threshold, n_slots
+        frequencies = self._shared(word_frequencies(texts, n_slots))
+        word_sets = partial(_word_sets, frequencies=frequencies, threshold=threshold)
+        self.sets, _, seen = work.store(
+            texts.mapInArrow(word_sets, _SET_SCHEMA)
+            .groupBy("digest", "size", "bitmap")
+            .agg(F.min(F.struct(*_LINE, "prefix")).alias("first"))
+            .select("first.*", "size", "bitmap"),
+            n_entries=F.sum(F.size("prefix")),
+        )
+        n_buckets = bucket_count(texts.sparkSession, seen["n_entries"] or 0, per_bucket)
+        self.pack = partial(_packs, n_buckets=n_buckets, at_once=per_bucket)
+        words = self.sets.select(F.explode("prefix").alias("word"))
+        buckets = words.select(F.pmod("word", F.lit(n_buckets)).alias("bucket"))
+        self.crowded = work.join_side(crowded_buckets(buckets, per_bucket))
 
-    def later_matches(self) -> DataFrame:
+    def original_lines(self) -> DataFrame:
         matched, unsettled, allowance = [], None, 1
         while unsettled is None or unsettled.n_rows:
             found = self.work.store(
@@ -175,51 +201,49 @@ class _SimilarityJoin:
             cut_short = found.rows.where(F.isnull("partner_key")).select(_LINE)
             unsettled = self.work.store(cut_short.join(matched[-1], _LINE, "left_anti"))
             allowance *= _ALLOWANCE_GROWTH
-        return reduce(DataFrame.unionByName, matched)
+        later = self.work.join_side(reduce(DataFrame.unionByName, matched))
+        return self.sets.select(_LINE).join(later, _LINE, "left_anti")
 
-    def _entries(self, sets: DataFrame) -> DataFrame:
-        n_buckets = bucket_count(sets.sparkSession, self.sets.seen["n_entries"] or 0, self.per_bucket)
-        words = sets.select(*_LINE, "size", "bitmap", F.posexplode("prefix").alias("place", "word"))
-        return words.withColumns(
-            {"rest": F.col("size") - F.col("place"), "bucket": F.pmod("word", F.lit(n_buckets))}
-        ).drop("place")
+    def _shared(self, slots: np.ndarray) -> Broadcast:
+        """Broadcast a table of ``n_slots`` bytes, for as long as the workspace lasts."""
+        shared = self.texts.sparkSession.sparkContext.broadcast(slots)
+        self.work.callback(shared.destroy)
+        return shared
 
     def _candidates(self, unsettled: Table | None, allowance: int) -> DataFrame:
         """At first all lines search, each in its own shard; later the unsettled, in every shard."""
-        index, first, threshold = self._entries(self.sets.rows), unsettled is None, self.threshold
-        if not first:
-            searching = self.sets.rows.join(self.work.join_side(unsettled.rows), _LINE, "left_semi")
-            probes = self._entries(searching)
-            wanted = self.work.join_side(probes.select("word").distinct())
-            index = index.join(wanted, "word", "left_semi")
-        crowded = self.work.join_side(crowded_buckets(index, self.per_bucket))
-        pack = partial(_packs, at_once=min(_PACKED_AT_ONCE, self.per_bucket))
-
-        def packs_of(entries: DataFrame, indexed: bool) -> DataFrame:
-            packs = with_shard_counts(entries.mapInArrow(pack, _PACK_SCHEMA), crowded)
+        first, threshold = unsettled is None, self.threshold
+
+        def packs_of(sets: DataFrame, indexed: bool, wanted: Broadcast | None = None) -> DataFrame:
+            packs = sets.mapInArrow(partial(self.pack, wanted=wanted), _PACK_SCHEMA)
             own_shard = F.pmod(F.hash("entries"), F.col("shards"))
             shard = own_shard if indexed else each_below(F.col("shards"))
-            return packs.withColumn("shard", shard).withColumn("indexed", F.lit(indexed))
+            packs = with_shard_counts(packs, self.crowded).withColumn("shard", shard)
+            return packs.withColumn("indexed", F.lit(indexed))
 
         def search(packs: pa.Table) -> pa.Table:
             return _search_shard(packs, threshold, allowance, first)
 
-        packs = packs_of(index, indexed=True)
-        if not first:
-            packs = packs.unionByName(packs_of(probes, indexed=False))
+        if first:
+            packs = packs_of(self.sets, indexed=True)
+        else:
+            probes = self.sets.join(self.work.join_side(unsettled.rows), _LINE, "left_semi")
+            probes = self.work.store(probes).rows
+            asked = self._shared(slot_frequencies(probes, _tally_prefixes, self.n_slots))
+            packs = packs_of(self.sets, True, asked).unionByName(packs_of(probes, indexed=False))
         return packs.groupBy("bucket", "shard").applyInArrow(search, _CANDIDATE_SCHEMA)
 
     def _verified(self, found: Table) -> DataFrame:
         """The lines whose true similarity to one of their candidates reaches the threshold."""
         pairs = found.rows.where(F.isnotnull("partner_key"))
         wanted = pairs.select(_LINE).union(pairs.select(_PARTNER))
-        wanted = self.work.join_side(wanted.groupBy("key").agg(F.collect_set("line").alias("wanted")))
+        wanted = wanted.groupBy("key").agg(F.collect_set("line").alias("wanted"))
         picked = F.transform(
             "wanted", lambda n: F.struct(n.alias("line"), F.get("lines", n).alias("content"))
         )
         contents = self.work.store(
-            self.texts.join(wanted, "key")
-            .select("key", "wanted", F.explode(F.array(F.split("text", "\n"))).alias("lines"))
+            self.texts.join(self.work.join_side(wanted), "key")
+            .select("key", "wanted", computed_once(F.split("text", "\n")).alias("lines"))
             .select("key", F.inline(picked))
             .dropDuplicates(_LINE)
         ).rows
@@ -232,11 +256,12 @@ class _SimilarityJoin:
         )
         top, bottom = self.threshold.as_integer_ratio()
         shared = F.size(F.array_intersect("ours", "theirs")).cast("long")
+        sizes = F.size("ours").cast("long") + F.size("theirs")
         return (
             salted_join(pairs, partners, hot, spread_by=_LINE)
             .join(contents, _LINE)
             .select(*_LINE, F.inline(F.array(F.struct(ours.alias("ours"), theirs.alias("theirs")))))
-            .where(shared * (top + bottom) >= (F.size("ours") + F.size("theirs")).cast("long") * top)
+            .where(shared * (top + bottom) >= sizes * top)
             .select(_LINE)
             .distinct()
         )
@@ -263,7 +288,7 @@ def remove_similar_lines(
     frequency_slots: int = 1 << 22,
     entries_per_bucket: int = 200_000,
 ) -> DataFrame:
-    """Remove every line whose words have a Jaccard similarity of ``threshold`` to an earlier line's.
+    """Remove every line whose words reach a Jaccard ``threshold`` with those of an earlier line.
 
     Lines end at LF, and come earlier by ``doc_id`` and then by place; the earlier line may itself
     be removed. Words compare exactly. Lines without words always stay, and a null text stays null.
@@ -285,19 +310,8 @@ def remove_similar_lines(
     rows = keyed(docs)
     texts = rows.select("key", "text")
     with Workspace() as work:
-        frequencies = docs.sparkSession.sparkContext.broadcast(word_frequencies(texts, frequency_slots))
-        work.callback(frequencies.destroy)
-        word_sets = partial(_word_sets, frequencies=frequencies, threshold=threshold)
-        first_lines = (
-            texts.mapInArrow(word_sets, _SET_SCHEMA)
-            .groupBy("digest", "size", "bitmap")
-            .agg(F.min(F.struct(*_LINE, "prefix")).alias("first"))
-            .select("first.*", "size", "bitmap")
-        )
-        sets = work.store(first_lines, n_entries=F.sum(F.size("prefix")))
-        matched = _SimilarityJoin(work, texts, sets, threshold, entries_per_bucket).later_matches()
-        kept = sets.rows.select(_LINE).join(work.join_side(matched), _LINE, "left_anti")
-        kept = kept.groupBy("key").agg(F.collect_list("line").alias("kept"))
+        join = _SimilarityJoin(work, texts, threshold, frequency_slots, entries_per_bucket)
+        kept = join.original_lines().groupBy("key").agg(F.collect_list("line").alias("kept"))
         kept = work.join_side(kept, lasting=True)
 
     keep_lines = text_function(_keep_lines, "text string, n_lines long, n_removed long")

@@ -1,7 +1,6 @@
-"""How common the words of a corpus are, in a table whose size does not depend on the corpus."""
+"""How common words are, in a table whose size does not depend on the corpus."""
 
-from collections.abc import Iterable, Iterator
-from functools import partial
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -11,31 +10,28 @@ from linework.llm.arrays import packed, unpacked
 from linework.llm.words import Words, hash_values, text_batches
 from linework.session import shuffle_partitions
 
-_SLOT_COUNT = np.dtype([("slot", "<u4"), ("n", "<i8")])
-
+# Takes a task's batches, and yields unsigned hashes with how often each occurs.
+Tally = Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray | int]]]
 
-def _count_slots(
-    batches: Iterable[pa.RecordBatch], n_slots: int, width: int
-) -> Iterator[pa.RecordBatch]:
-    """A task's word counts by hash slot, cut into stripes of ``width`` slots."""
-    counts = np.zeros(n_slots, np.int64)
-    for batch in text_batches(batches):
-        vocabulary, ids = Words(batch["text"]).distinct()
-        np.add.at(counts, hash_values(vocabulary) % n_slots, np.bincount(ids))
-    used = np.flatnonzero(counts)
-    offsets = np.searchsorted(used, np.arange(0, n_slots + width, width))
-    records = np.rec.fromarrays([used % width, counts[used]], _SLOT_COUNT)
-    yield pa.record_batch(
-        {"stripe": np.arange(len(offsets) - 1), "counts": packed(records, offsets)}
-    )
+_SLOT_COUNT = np.dtype([("slot", "<u4"), ("n", "<i8")])
 
 
-def word_frequencies(texts: DataFrame, n_slots: int) -> np.ndarray:
-    """One byte per slot: four times the binary logarithm of how many words hash to it.
+def slot_frequencies(rows: DataFrame, tally: Tally, n_slots: int) -> np.ndarray:
+    """One byte per slot: four times the binary logarithm of one more than the hashes that hit it.
 
-    Words that share a slot look more common than they are, but no common word looks rare.
+    Hashes that share a slot look more common than they are, but none looks rarer, and a slot is 0
+    only if nothing hit it. The slots are added up in stripes, one for each shuffle partition.
     """
-    width = -(-n_slots // shuffle_partitions(texts.sparkSession))
+    width = -(-n_slots // shuffle_partitions(rows.sparkSession))
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts = np.zeros(n_slots, np.int64)
+        for hashes, n in tally(batches):
+            np.add.at(counts, hashes % n_slots, n)
+        used = np.flatnonzero(counts)
+        offsets = np.searchsorted(used, np.arange(0, n_slots + width, width))
+        stripes = packed(np.rec.fromarrays([used % width, counts[used]], _SLOT_COUNT), offsets)
+        yield pa.record_batch({"stripe": np.arange(len(stripes)), "counts": stripes})
 
     def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(width, np.int64)
@@ -46,10 +42,20 @@ def word_frequencies(texts: DataFrame, n_slots: int) -> np.ndarray:
         yield pa.record_batch({"stripe": batch["stripe"][:1], "levels": [levels.tobytes()]})
 
     stripes = (
-        texts.select("text")
-        .mapInArrow(partial(_count_slots, n_slots=n_slots, width=width), "stripe long, counts binary")
+        rows.mapInArrow(count, "stripe long, counts binary")
         .groupBy("stripe")
         .applyInArrow(add_up, "stripe long, levels binary")
     )
     levels = b"".join(stripe.levels for stripe in sorted(stripes.collect()))
     return np.frombuffer(levels.ljust(n_slots, b"\0"), np.uint8, n_slots)
+
+
+def _tally_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    for batch in text_batches(batches):
+        vocabulary, ids = Words(batch["text"]).distinct()
+        yield hash_values(vocabulary), np.bincount(ids)
+
+
+def word_frequencies(texts: DataFrame, n_slots: int) -> np.ndarray:
+    """The :func:`slot_frequencies` of all words of all texts."""
+    return slot_frequencies(texts.select("text"), _tally_words, n_slots)
