@@ -7,8 +7,9 @@ held-out counts: each training document in turn is deleted from the counts and p
 rest (Jelinek and Mercer, 1980). Documents that do not train influence neither counts nor weights.
 
 Every training token takes part in fitting the weights. Only the ratios among a token's estimates
-matter for that, so tokens are tallied by bucket and by those ratios, rounded to half an octave. The
-tally is bounded by its grid rather than by the corpus. Scores use the exact estimates.
+matter for that, so tokens are tallied by bucket and by each estimate's ratio to the best, rounded
+to one byte. The tally is bounded by that grid rather than by the corpus. Scores use the exact
+estimates.
 """
 
 from collections.abc import Iterable, Iterator
@@ -28,10 +29,11 @@ from linework.llm.workspace import Workspace
 MAX_ORDER = 5
 FREQUENCY_LEVELS = 64
 
-_STEPS_PER_OCTAVE = 2
-_ZERO_STEP = 255
-_MAX_ITERATIONS = 200
-_TOLERANCE = 1e-4
+# A ratio of 2 ** -(x * x) is x times this many steps, so close rivals are told apart most finely.
+_STEP_SCALE = 16
+_STEP_RATIOS = np.append(2.0 ** -np.square(np.arange(255) / _STEP_SCALE), 0)
+_MAX_ITERATIONS = 1000
+_TOLERANCE = 1e-5
 _SCORE_SCHEMA = (
     "doc_id long, trains boolean, n_tokens long, n_known long, base_score double, score double"
 )
@@ -88,44 +90,54 @@ def _tally_deleted(
         cells, estimates = _estimates(block, counts, rest)
         best = estimates.max(axis=0)
         for estimate in estimates:
-            ratio = np.maximum(estimate / best, 2.0 ** (-_ZERO_STEP / _STEPS_PER_OCTAVE))
-            cells = cells << 8 | np.rint(-_STEPS_PER_OCTAVE * np.log2(ratio)).astype(np.int64)
+            octaves = np.log2(best / np.maximum(estimate, np.finfo(float).tiny))
+            steps = np.minimum(np.rint(_STEP_SCALE * np.sqrt(octaves)), len(_STEP_RATIOS) - 1)
+            cells = cells << 8 | steps.astype(np.int64)
         cells, n = np.unique(cells[block.trains], return_counts=True)
         yield pa.record_batch({"cell": cells, "n": n})
 
 
-def fit_weights(buckets: np.ndarray, estimates: np.ndarray, n: np.ndarray) -> np.ndarray:
-    """The mixture weights of every bucket that make held-out tokens most likely.
+def _equal_weights(bucket: int, order: int) -> np.ndarray:
+    usable = np.arange(order + 1) <= bucket // FREQUENCY_LEVELS
+    return usable / usable.sum()
 
-    Each estimate that a bucket may use starts with a share of one imaginary token. No such weight
-    becomes zero, and a bucket without tokens weighs them equally.
+
+def fit_weights(bucket: int, estimates: np.ndarray, n: np.ndarray) -> np.ndarray:
+    """The mixture weights that make a bucket's held-out tokens most likely.
+
+    Each estimate that the bucket may use starts with a share of one imaginary token, so that no
+    such weight becomes zero.
 
     Args:
-        buckets, n: The bucket of each kind of token, and how many of that kind there are.
-        estimates: One row per component of the mixture, with a column for each kind of token.
+        estimates: A row for each kind of token, with a column per component of the mixture.
+        n: How many tokens of each kind there are.
     """
-    orders = np.arange(len(estimates))
-    usable = orders[:, None] <= np.repeat(orders, FREQUENCY_LEVELS)
-    weights = prior = usable / usable.sum(axis=0)
+    weights = prior = _equal_weights(bucket, estimates.shape[1] - 1)
     for _ in range(_MAX_ITERATIONS):
-        shares = weights[:, buckets] * estimates
-        shares *= n / shares.sum(axis=0)
-        expected = prior + [np.bincount(buckets, share, prior.shape[1]) for share in shares]
-        before, weights = weights, expected / expected.sum(axis=0)
+        expected = prior + weights * (n / (estimates @ weights) @ estimates)
+        before, weights = weights, expected / expected.sum()
         if np.abs(weights - before).max() < _TOLERANCE:
             break
-    return weights.T
+    return weights
 
 
 def _learn_weights(blocks: DataFrame, work: Workspace, order: int, totals: Totals) -> np.ndarray:
-    tallies = blocks.mapInArrow(
-        partial(_tally_deleted, order=order, totals=totals), "cell long, n long"
+    def fit_bucket(tally: pa.Table) -> pa.Table:
+        cells, n, buckets = (column.to_numpy() for column in tally.sort_by("cell").columns)
+        steps = cells[:, None] >> 8 * np.arange(order, -1, -1) & 0xFF
+        weights = fit_weights(buckets[0], _STEP_RATIOS[steps], n)
+        return pa.table({"bucket": buckets[:1], "weights": [weights]})
+
+    fitted = work.store(
+        blocks.mapInArrow(partial(_tally_deleted, order=order, totals=totals), "cell long, n long")
+        .groupBy("cell")
+        .agg(F.sum("n").alias("n"))
+        .withColumn("bucket", F.shiftright("cell", 8 * (order + 1)))
+        .groupBy("bucket")
+        .applyInArrow(fit_bucket, "bucket long, weights array<double>")
     )
-    tally = work.store(tallies.groupBy("cell").agg(F.sum("n").alias("n"))).rows
-    cells, n = (column.to_numpy() for column in tally.toArrow().sort_by("cell").columns)
-    steps = cells >> 8 * np.arange(order, -1, -1)[:, None] & 0xFF
-    estimates = np.where(steps == _ZERO_STEP, 0, 2.0 ** (-steps / _STEPS_PER_OCTAVE))
-    return fit_weights(cells >> 8 * (order + 1), estimates, n)
+    fitted, buckets = dict(fitted.rows.collect()), range((order + 1) * FREQUENCY_LEVELS)
+    return np.array([fitted.get(bucket, _equal_weights(bucket, order)) for bucket in buckets])
 
 
 def _score(

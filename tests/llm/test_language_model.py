@@ -19,7 +19,8 @@ def ngrams(text: str | None, order: int) -> list[tuple]:
 
 class Counts:
     def __init__(self, texts: list[str | None], order: int):
-        found = [ngram[-n:] for t in texts for ngram in ngrams(t, order) for n in range(1, order + 1)]
+        longest = [ngram for text in texts for ngram in ngrams(text, order)]
+        found = [ngram[start:] for ngram in longest for start in range(order)]
         self.of_ngram, self.of_context = Counter(found), Counter(ngram[:-1] for ngram in found)
         self.n_distinct = sum(len(ngram) == 1 for ngram in self.of_ngram)
 
@@ -78,9 +79,10 @@ def test_scores_and_weights_match_a_model_of_dictionaries(spark, order):
         for ngram in ngrams(text, order)
     ]
     buckets, estimates = (np.array(column) for column in zip(*deleted))
-    exact = fit_weights(buckets, estimates.T, np.ones(len(buckets)))
-    busy = np.bincount(buckets, minlength=len(exact)) > 300
-    assert np.abs(scored.weights - exact)[busy].max() < 0.05
+    for bucket in np.flatnonzero(np.bincount(buckets) > 300):
+        own = estimates[buckets == bucket]
+        exact = fit_weights(bucket, own, np.ones(len(own)))
+        assert scored.weights[bucket] == pytest.approx(exact, abs=0.05)
     if order > 1:
         held_out = [row for row in actual if not row[1] and 50 < row[2] < 400]
         assert all(score > base_score for *_, base_score, score in held_out)
@@ -94,9 +96,9 @@ def test_scores_and_weights_match_a_model_of_dictionaries(spark, order):
 def test_expectation_maximisation_recovers_known_weights():
     components = np.array([[0.25, 0.25, 0.25, 0.25], [0.7, 0.1, 0.1, 0.1], [0, 0, 0.1, 0.9]])
     bucket, true = 2 * FREQUENCY_LEVELS + 3, np.array([0.2, 0.5, 0.3])
-    weights = fit_weights(np.full(4, bucket), components, 1e6 * true @ components)
-    assert weights[bucket] == pytest.approx(true, abs=0.01)
-    assert weights[FREQUENCY_LEVELS].tolist() == [0.5, 0.5, 0]
+    weights = fit_weights(bucket, components.T, 1e6 * true @ components)
+    assert weights == pytest.approx(true, abs=0.01)
+    assert fit_weights(FREQUENCY_LEVELS, np.zeros((0, 3)), np.zeros(0)).tolist() == [0.5, 0.5, 0]
 
 
 def test_without_training_rows_or_any_rows(spark):
