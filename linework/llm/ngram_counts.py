@@ -1,14 +1,16 @@
 """Corpus-wide n-gram counts, delivered to the places where the n-grams occur.
 
-The corpus is stored as blocks of a few megabytes of tokens. For each order, every block sends its
-distinct n-grams with its own counts to hash buckets, a bucket adds them up, and the totals travel
-back. However common an n-gram is, it is sent once per block. No count is pruned, and no table of
-counts is broadcast or collected. N-grams are told apart by 64-bit hashes.
+The corpus is stored as blocks of a few megabytes of tokens. Every block sends its distinct n-grams
+with its own counts to hash buckets, a bucket adds them up, and the totals travel back. However
+common an n-gram is, it is sent once per block. No count is pruned, and no table of counts is
+broadcast or collected. N-grams are told apart by 64-bit hashes, whose last bit marks a single word.
+
+The hashes are exchanged in as many waves as there are orders, one range of them at a time. A wave's
+shuffle is released before the next begins, so the disks hold less than one n-gram per token.
 """
 
 from collections.abc import Iterable, Iterator
-from functools import partial, reduce
-from itertools import islice
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -69,19 +71,19 @@ class Block:
         before[self.offsets[:-1]] = first
         return before
 
-    def ngrams(self) -> Iterator[np.ndarray]:
-        """The hash of the n-gram that ends at every token, for order 1, then 2, and so on."""
+    def ngrams(self, order: int) -> np.ndarray:
+        """A row for each order, with the hash of the n-gram that ends at every token."""
         words, _ = unpacked(self.row["words"], np.uint64)
-        hashes = tokens = words[_decompressed(self.row["tokens"][0].as_py())]
-        while True:
-            yield hashes
-            hashes = scrambled(self.shifted(hashes, first=1)) + tokens
+        hashes = [words[_decompressed(self.row["tokens"][0].as_py())] | 1]
+        for n in range(1, order):
+            hashes.append((scrambled(self.shifted(hashes[-1], first=n)) | 1) + hashes[0])
+        return np.array(hashes)
 
     def counted(self, order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each order, which of the block's n-grams ends at every token, and its total count."""
-        for n, hashes in enumerate(islice(self.ngrams(), order), 1):
-            ids = np.unique(hashes, return_inverse=True)[1]
-            yield ids, _decompressed(self.row[f"totals_{n}"][0].as_py())[ids]
+        waves = (self.row[f"totals_{wave}"][0] for wave in range(order))
+        totals = np.concatenate([_decompressed(wave.as_py()) for wave in waves if wave.is_valid])
+        return ((ids, totals[ids]) for ids in np.unique(self.ngrams(order), return_inverse=True)[1])
 
 
 def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
@@ -110,16 +112,21 @@ def _to_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[
         )
 
 
+def _range_of(hashes: np.ndarray, n_ranges: int) -> np.ndarray:
+    return ((hashes >> 32) * np.uint64(n_ranges) >> 32).astype(np.int32)
+
+
 def _own_counts(
-    batches: Iterable[pa.RecordBatch], order: int, n_buckets: int
+    batches: Iterable[pa.RecordBatch], order: int, wave: int, n_buckets: int
 ) -> Iterator[pa.RecordBatch]:
-    """Each block's distinct n-grams, in hash order and cut into buckets, with its own counts."""
+    """Each block's distinct n-grams of a wave, sorted and cut into buckets, with its own counts."""
     for block in each_block(batches):
-        hashes = next(islice(block.ngrams(), order - 1, None))
-        ngrams, counts = np.unique(hashes, return_counts=True)
-        idle, idle_counts = np.unique(hashes[~block.trains], return_counts=True)
+        hashes = block.ngrams(order)
+        due = _range_of(hashes, order) == wave
+        ngrams, counts = np.unique(hashes[due], return_counts=True)
+        idle, idle_counts = np.unique(hashes[due & ~block.trains], return_counts=True)
         counts[np.searchsorted(ngrams, idle)] -= idle_counts
-        buckets = ((ngrams >> 32) * np.uint64(n_buckets) >> 32).astype(np.int32)
+        buckets = _range_of(ngrams, order * n_buckets)
         offsets = offsets_of(run_sizes(buckets))
         yield pa.record_batch(
             {
@@ -132,12 +139,12 @@ def _own_counts(
 
 
 def _add_up(bucket: pa.Table) -> pa.Table:
-    """Answer each block with the totals of its n-grams. One row tells how many distinct occur."""
+    """Answer each block with the totals of its n-grams. One row tells how many words occur."""
     ngrams, offsets = unpacked(bucket["ngrams"], np.uint64)
-    ids = np.unique(ngrams, return_inverse=True)[1]
+    distinct, ids = np.unique(ngrams, return_inverse=True)
     totals = np.bincount(ids, unpacked(bucket["counts"], np.uint32)[0]).astype(np.int64)
     n_distinct = np.zeros(len(bucket), np.int64)
-    n_distinct[np.argmin(bucket["block"].to_numpy())] = np.count_nonzero(totals)
+    n_distinct[np.argmin(bucket["block"].to_numpy())] = np.count_nonzero(totals[distinct & 1 == 1])
     answers = {"totals": packed(totals[ids], offsets), "n_distinct": n_distinct}
     return pa.table({"bucket": bucket["bucket"], "block": bucket["block"], **answers})
 
@@ -165,8 +172,8 @@ def count_ngrams(
     )
     n_buckets = bucket_count(spark, blocks.seen["n_tokens"], NGRAMS_PER_BUCKET)
 
-    def totals_of(n: int) -> DataFrame:
-        own_counts = partial(_own_counts, order=n, n_buckets=n_buckets)
+    def totals_of(wave: int) -> DataFrame:
+        own_counts = partial(_own_counts, order=order, wave=wave, n_buckets=n_buckets)
         return (
             blocks.rows.drop("doc_ids")
             .mapInArrow(own_counts, "bucket int, block long, ngrams binary, counts binary")
@@ -175,12 +182,12 @@ def count_ngrams(
             .applyInArrow(_add_up, "bucket int, block long, totals binary, n_distinct long")
             .groupBy("block")
             .applyInArrow(_gather, "block long, totals binary, n_distinct long")
-            .withColumnRenamed("totals", f"totals_{n}")
+            .withColumnRenamed("totals", f"totals_{wave}")
         )
 
-    counts = [work.store(totals_of(n), n_distinct=F.sum("n_distinct")) for n in range(1, order + 1)]
-    counted = reduce(
-        lambda rows, table: rows.join(table.rows.drop("n_distinct"), "block"), counts, blocks.rows
-    )
-    n_distinct = counts[0].seen["n_distinct"] or 0
+    counts = [work.store(totals_of(wave), n_distinct=F.sum("n_distinct")) for wave in range(order)]
+    counted = blocks.rows
+    for wave in counts:
+        counted = counted.join(wave.rows.drop("n_distinct"), "block", "left")
+    n_distinct = sum(wave.seen["n_distinct"] or 0 for wave in counts)
     return counted, Totals(blocks.seen["train_tokens"], n_distinct, blocks.seen["train_texts"])
