@@ -14,15 +14,16 @@ from linework.session import shuffle_partitions
 Tally = Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray | int]]]
 
 _SLOT_COUNT = np.dtype([("slot", "<u4"), ("n", "<i8")])
+_MAX_STRIPES = 4096
 
 
 def slot_frequencies(rows: DataFrame, tally: Tally, n_slots: int) -> np.ndarray:
     """One byte per slot: four times the binary logarithm of one more than the hashes that hit it.
 
     Hashes that share a slot look more common than they are, but none looks rarer, and a slot is 0
-    only if nothing hit it. The slots are added up in stripes, one for each shuffle partition.
+    only if nothing hit it. Stripes of slots are added up in parallel.
     """
-    width = -(-n_slots // shuffle_partitions(rows.sparkSession))
+    width = -(-n_slots // min(shuffle_partitions(rows.sparkSession), _MAX_STRIPES))
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_slots, np.int64)
