@@ -27,7 +27,7 @@ from linework.llm.words import Words, text_batches, text_function
 from linework.llm.workspace import Table, Workspace
 
 _ANCHOR_SCHEMA = "anchor long, key long, at int"
-_SEED_SCHEMA = f"{_ANCHOR_SCHEMA}, is_pivot boolean, lead int, context string"
+_SEED_SCHEMA = f"{_ANCHOR_SCHEMA}, is_pivot boolean, lead int, tail int, context string"
 
 
 class _Anchors(NamedTuple):
@@ -83,7 +83,10 @@ def _word_numbers(words: Words, lists: pa.Array, places: pa.Array) -> np.ndarray
 def _seeds(
     batches: Iterable[pa.RecordBatch], min_words: int, anchor_words: int
 ) -> Iterator[pa.RecordBatch]:
-    """The anchors at the ``shared`` places of each text, with the words around them."""
+    """The anchors at the ``shared`` places of each text, with the words around them.
+
+    Of that ``context``, ``lead`` words come before the anchor and ``tail`` from its start on.
+    """
     for batch in text_batches(batches):
         words = Words(batch["text"])
         shared, pivots = (
@@ -101,6 +104,7 @@ def _seeds(
                 **_anchor_columns(batch, words, seeds),
                 "is_pivot": np.isin(seeds.at, pivots),
                 "lead": (seeds.at - seeds.start).astype(np.int32),
+                "tail": (seeds.end - seeds.at).astype(np.int32),
                 "context": contexts.view(pa.string()),
             }
         )
@@ -129,13 +133,15 @@ def _extend(pairs: DataFrame, min_words: int) -> DataFrame:
         digest = F.xxhash64(F.slice(words, start + 1, min_words))
         return F.struct(digest.alias("digest"), (F.col("at") - lead + start).alias("start"))
 
-    starts = F.sequence(F.lit(0), F.size(words) - min_words)
+    starts = F.sequence(F.lit(0), F.array_size(words) - min_words)
     beyond = F.transform(F.filter(starts, is_beyond), window).alias("beyond")
-    pivot = F.col("pivot").dropFields("context")
+    pivot = F.col("pivot").dropFields("lead", "tail", "context")
+    # Deep inside a repeat the contexts are equal, and one comparison extends a match to both ends.
+    differs = (F.col("context") != F.col("pivot.context")) | (lead != F.col("pivot.lead"))
     return (
-        pairs.withColumn("words", F.split("context", " "))
-        .withColumn("pivot_words", F.split("pivot.context", " "))
-        .withColumns({"left": left, "right": right})
+        pairs.withColumn("words", F.when(differs, F.split("context", " ")))
+        .withColumn("pivot_words", F.when(differs, F.split("pivot.context", " ")))
+        .withColumns({"left": F.coalesce(left, lead), "right": F.coalesce(right, "tail")})
         .select("anchor", "key", "at", "left", "right", pivot.alias("pivot"), beyond)
     )
 
@@ -176,12 +182,12 @@ def _matched_spans(
     seeds = work.store(seeded.mapInArrow(partial(_seeds, **widths), _SEED_SCHEMA)).rows
 
     # An anchor has several pivots only if their row is repeated, and then they are all equal.
-    pivot = F.first(F.struct("key", "at", "lead", "context")).alias("pivot")
+    pivot = F.first(F.struct("key", "at", "lead", "tail", "context")).alias("pivot")
     pivots = seeds.where("is_pivot").groupBy("anchor").agg(pivot, F.count("*").alias("n"))
     twins = pivots.where(F.col("n") > 1).select("anchor", "pivot.*")
     others = seeds.where(~F.col("is_pivot")).drop("is_pivot").unionByName(twins)
     pairs = salted_join(others, pivots, hot, spread_by=["key", "at"])
-    matches = work.store(_extend(pairs, min_words), n_beyond=F.sum(F.size("beyond")))
+    matches = work.store(_extend(pairs, min_words), n_beyond=F.sum(F.array_size("beyond")))
 
     left, right = F.col("left"), F.col("right")
     long_enough = matches.rows.where(left + right >= min_words)
