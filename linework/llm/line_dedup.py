@@ -2,18 +2,19 @@
 
 A line is the set of its words. Equal sets are reduced to their first line by an aggregate. Each
 remaining set is ordered by the rarity of its words, and lines meet under the words of their
-prefixes, where the filters of :mod:`linework.llm.set_filters` leave a few candidates. Those are
-verified on the words themselves.
+prefixes, where the filters of :mod:`linework.llm.set_filters` leave a few candidates. One verified
+partner settles a line, so the candidates are dealt with in two passes:
 
-One verified partner settles a line, so the search runs in passes. At first each prefix word may
-name one candidate. Lines that are then neither matched nor out of candidates search again with a
-far higher allowance, until none is left. Nothing is missed, and families of near copies never turn
-into all their pairs.
+1. Each line names one candidate, and that pair is verified on the words themselves.
+2. The few lines that this leaves unsettled go through all their candidates. Both sides' words are
+   brought to where the lines meet, so those pairs are verified without ever becoming rows.
+
+Nothing is missed, and a family of near copies never turns into all its pairs.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 from fractions import Fraction
-from functools import partial, reduce
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -22,23 +23,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from linework.functions.columns import computed_once
-from linework.llm.arrays import (
-    as_lists,
-    as_structs,
-    even_slices,
-    list_sizes,
-    offsets_of,
-    owners,
-    packed,
-    ranges,
-    row_sums,
-    run_sizes,
-    run_starts,
-    unpacked,
-)
+from linework.llm.arrays import as_structs, list_sizes, offsets_of, row_sums
 from linework.llm.documents import keyed, unfolded
+from linework.llm.line_sets import (
+    PACK_SCHEMA,
+    PROPOSAL_SCHEMA,
+    SET_SCHEMA,
+    SUSPECT_SCHEMA,
+    Lines,
+    packs,
+    propose,
+    screen,
+    settle,
+    tally_prefixes,
+    word_sets,
+)
 from linework.llm.rarity import slot_frequencies, word_frequencies
-from linework.llm.set_filters import ENTRY, Entries, bitmaps_of, candidates, prefix_sizes
 from linework.llm.skew import (
     bucket_count,
     crowded_buckets,
@@ -47,124 +47,13 @@ from linework.llm.skew import (
     salted_join,
     with_shard_counts,
 )
-from linework.llm.words import WORD, Words, hash_values, text_batches, text_function
+from linework.llm.words import WORD, text_function
 from linework.llm.workspace import Table, Workspace
 
 _LINE = ["key", "line"]
 _PARTNER = ["partner_key", "partner_line"]
-_ALLOWANCE_GROWTH = 256
-_SET_SCHEMA = "key long, line int, digest long, size int, prefix array<int>, bitmap binary"
-_PACK_SCHEMA = "bucket int, entries binary, widths binary, bitmaps binary"
-_CANDIDATE_SCHEMA = "key long, line int, partner_key long, partner_line int"
-
-
-class _Lines:
-    """The lines of some texts: the ``text`` of each, its ``number`` there and its ``n_words``."""
-
-    def __init__(self, texts: pa.Array):
-        self.words = Words(texts)
-        self.bounds = self.words.line_bounds()
-        self.offsets = np.searchsorted(self.bounds, self.words.text_bounds)
-        self.text, self.number = owners(np.diff(self.offsets)), ranges(0, np.diff(self.offsets))
-        self.n_words = np.diff(np.searchsorted(self.words.starts, self.bounds))
-
-
-def _word_sets(
-    batches: Iterable[pa.RecordBatch], frequencies: Broadcast, threshold: Fraction
-) -> Iterator[pa.RecordBatch]:
-    """For every line with a word: a digest of its set, and what the filters need to know of it."""
-    levels = frequencies.value
-    for batch in text_batches(batches):
-        lines = _Lines(batch["text"])
-        vocabulary, ids = lines.words.distinct()
-        hashes = hash_values(vocabulary)
-        by_rarity = np.argsort(levels[hashes % len(levels)].astype(np.uint64) << 56 | hashes >> 8)
-        rank = np.empty(len(hashes), np.int64)
-        rank[by_rarity] = np.arange(len(hashes))
-
-        members = np.sort(owners(lines.n_words) << 32 | rank[ids])
-        members = members[run_starts(members)]
-        sizes, hashes = run_sizes(members >> 32), hashes[by_rarity][members & 0xFFFFFFFF]
-        offsets, n_prefix = offsets_of(sizes), prefix_sizes(sizes, threshold)
-        prefixes = (hashes[ranges(offsets[:-1], n_prefix)] >> 32).astype(np.int32)
-        filled = lines.n_words > 0
-        yield pa.record_batch(
-            {
-                "key": batch["key"].take(lines.text[filled]),
-                "line": lines.number[filled].astype(np.int32),
-                "digest": row_sums(hashes.view(np.int64), offsets),
-                "size": sizes.astype(np.int32),
-                "prefix": as_lists(prefixes, offsets_of(n_prefix)),
-                "bitmap": packed(*bitmaps_of(hashes, sizes, threshold)),
-            }
-        )
-
-
-def _pack(sets: pa.RecordBatch, n_buckets: int, wanted: np.ndarray | None) -> pa.RecordBatch:
-    n_prefix, words = list_sizes(sets["prefix"]), sets["prefix"].flatten().to_numpy()
-    buckets = words % n_buckets
-    order = np.argsort(buckets.astype(np.min_scalar_type(n_buckets)), kind="stable")
-    if wanted is not None:
-        order = order[wanted[words.view(np.uint32)[order] % len(wanted)] > 0]
-    row, place = owners(n_prefix)[order], ranges(0, n_prefix)[order]
-    size, line, key = (sets[name].to_numpy()[row] for name in ("size", "line", "key"))
-    records = np.rec.fromarrays([words[order], size, size - place, line, key], ENTRY)
-
-    bitmaps, bounds = unpacked(sets["bitmap"], np.uint64)
-    widths, offsets = np.diff(bounds)[row], offsets_of(run_sizes(buckets[order]))
-    return pa.record_batch(
-        {
-            "bucket": buckets[order[offsets[:-1]]],
-            "entries": packed(records, offsets),
-            "widths": packed(widths.astype(np.uint8), offsets),
-            "bitmaps": packed(bitmaps[ranges(bounds[row], widths)], offsets_of(widths)[offsets]),
-        }
-    )
-
-
-def _packs(
-    batches: Iterable[pa.RecordBatch], n_buckets: int, at_once: int, wanted: Broadcast | None
-) -> Iterator[pa.RecordBatch]:
-    """An entry per prefix word, or per ``wanted`` one. Those for the same bucket share a row."""
-    held, n_held = [], 0
-    for batch in batches:
-        n_prefix = list_sizes(batch["prefix"])
-        for some in even_slices(n_prefix, at_once):
-            held.append(batch[some])
-            n_held += n_prefix[some].sum()
-            if n_held >= at_once:
-                yield _pack(pa.concat_batches(held), n_buckets, wanted and wanted.value)
-                held, n_held = [], 0
-    if held:
-        yield _pack(pa.concat_batches(held), n_buckets, wanted and wanted.value)
-
-
-def _tally_prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, int]]:
-    return ((batch["prefix"].flatten().to_numpy().view(np.uint32), 1) for batch in batches)
-
-
-def _unpack(packs: pa.Table, threshold: Fraction) -> Entries:
-    records, bitmaps, widths = (
-        unpacked(packs[name], dtype)[0]
-        for name, dtype in (("entries", ENTRY), ("bitmaps", np.uint64), ("widths", np.uint8))
-    )
-    return Entries(records, bitmaps, widths.astype(np.int64), threshold)
-
-
-def _search_shard(packs: pa.Table, threshold: Fraction, allowance: int, first: bool) -> pa.Table:
-    """Candidate pairs. A null partner says that the line may have more than were named."""
-    index = _unpack(packs.filter(packs["indexed"]), threshold)
-    probes = index if first else _unpack(packs.filter(~packs["indexed"].to_numpy()), threshold)
-    found = list(candidates(probes, index, threshold, allowance))
-    if first and packs["shards"][0].as_py() > 1:
-        found.append((np.arange(len(index.key)), None))
-
-    def pairs(probe: np.ndarray, partner: np.ndarray | None) -> pa.Table:
-        at = pa.nulls(len(probe), pa.int64()) if partner is None else partner
-        partners = [pa.array(index.key).take(at), pa.array(index.line).take(at)]
-        return pa.table([probes.key[probe], probes.line[probe], *partners], [*_LINE, *_PARTNER])
-
-    return pa.concat_tables(pairs(*each) for each in found)
+# About one word in this many is in a prefix.
+_WORDS_PER_ENTRY = 5
 
 
 class _SimilarityJoin:
@@ -174,35 +63,30 @@ class _SimilarityJoin:
         self, work: Workspace, texts: DataFrame, threshold: Fraction, n_slots: int, per_bucket: int
     ):
         self.work, self.texts, self.threshold, self.n_slots = work, texts, threshold, n_slots
+        self.tile_words = _WORDS_PER_ENTRY * per_bucket
         frequencies = self._shared(word_frequencies(texts, n_slots))
-        word_sets = partial(_word_sets, frequencies=frequencies, threshold=threshold)
+        sets_of = partial(word_sets, frequencies=frequencies, threshold=threshold)
         self.sets, _, seen = work.store(
-            texts.mapInArrow(word_sets, _SET_SCHEMA)
+            texts.mapInArrow(sets_of, SET_SCHEMA)
             .groupBy("digest", "size", "bitmap")
             .agg(F.min(F.struct(*_LINE, "prefix")).alias("first"))
             .select("first.*", "size", "bitmap"),
             n_entries=F.sum(F.size("prefix")),
         )
         n_buckets = bucket_count(texts.sparkSession, seen["n_entries"] or 0, per_bucket)
-        self.pack = partial(_packs, n_buckets=n_buckets, at_once=per_bucket)
+        self.pack = partial(packs, n_buckets=n_buckets, at_once=per_bucket)
         words = self.sets.select(F.explode("prefix").alias("word"))
         buckets = words.select(F.pmod("word", F.lit(n_buckets)).alias("bucket"))
         self.crowded = work.join_side(crowded_buckets(buckets, per_bucket))
 
     def original_lines(self) -> DataFrame:
-        matched, unsettled, allowance = [], None, 1
-        while unsettled is None or unsettled.n_rows:
-            found = self.work.store(
-                self._candidates(unsettled, allowance).distinct(), n_pairs=F.count("partner_key")
-            )
-            matched.append(self.work.store(self._verified(found)).rows)
-            if found.n_rows == found.seen["n_pairs"]:
-                break
-            cut_short = found.rows.where(F.isnull("partner_key")).select(_LINE)
-            unsettled = self.work.store(cut_short.join(matched[-1], _LINE, "left_anti"))
-            allowance *= _ALLOWANCE_GROWTH
-        later = self.work.join_side(reduce(DataFrame.unionByName, matched))
-        return self.sets.select(_LINE).join(later, _LINE, "left_anti")
+        proposals = self.work.store(self._proposals(), n_pairs=F.count("partner_key"))
+        matched = self.work.store(self._verified(proposals)).rows
+        unsettled = self.work.join_side(proposals.rows.select(_LINE).join(matched, _LINE, "anti"))
+        probes = self.work.store(self.sets.join(unsettled, _LINE, "semi"))
+        if probes.n_rows:
+            matched = matched.unionByName(self._settled(probes.rows))
+        return self.sets.select(_LINE).join(self.work.join_side(matched), _LINE, "anti")
 
     def _shared(self, slots: np.ndarray) -> Broadcast:
         """Broadcast a table of ``n_slots`` bytes, for as long as the workspace lasts."""
@@ -210,46 +94,47 @@ class _SimilarityJoin:
         self.work.callback(shared.destroy)
         return shared
 
-    def _candidates(self, unsettled: Table | None, allowance: int) -> DataFrame:
-        """At first all lines search, each in its own shard; later the unsettled, in every shard."""
-        first, threshold = unsettled is None, self.threshold
-
-        def packs_of(sets: DataFrame, indexed: bool, wanted: Broadcast | None = None) -> DataFrame:
-            packs = sets.mapInArrow(partial(self.pack, wanted=wanted), _PACK_SCHEMA)
-            own_shard = F.pmod(F.hash("entries"), F.col("shards"))
-            shard = own_shard if indexed else each_below(F.col("shards"))
-            packs = with_shard_counts(packs, self.crowded).withColumn("shard", shard)
-            return packs.withColumn("indexed", F.lit(indexed))
-
-        def search(packs: pa.Table) -> pa.Table:
-            return _search_shard(packs, threshold, allowance, first)
-
-        if first:
-            packs = packs_of(self.sets, indexed=True)
-        else:
-            probes = self.sets.join(self.work.join_side(unsettled.rows), _LINE, "left_semi")
-            probes = self.work.store(probes).rows
-            asked = self._shared(slot_frequencies(probes, _tally_prefixes, self.n_slots))
-            packs = packs_of(self.sets, True, asked).unionByName(packs_of(probes, indexed=False))
-        return packs.groupBy("bucket", "shard").applyInArrow(search, _CANDIDATE_SCHEMA)
-
-    def _verified(self, found: Table) -> DataFrame:
-        """The lines whose true similarity to one of their candidates reaches the threshold."""
-        pairs = found.rows.where(F.isnotnull("partner_key"))
-        wanted = pairs.select(_LINE).union(pairs.select(_PARTNER))
-        wanted = wanted.groupBy("key").agg(F.collect_set("line").alias("wanted"))
+    def _packs(self, sets: DataFrame, indexed: bool, wanted: Broadcast | None = None) -> DataFrame:
+        """Indexed entries go to one shard of their bucket, and probes to every shard."""
+        rows = sets.mapInArrow(partial(self.pack, wanted=wanted), PACK_SCHEMA)
+        n_shards = F.col("shards")
+        shard = F.pmod(F.hash("entries"), n_shards) if indexed else each_below(n_shards)
+        rows = with_shard_counts(rows, self.crowded).withColumn("shard", shard)
+        return rows.withColumn("indexed", F.lit(indexed))
+
+    def _contents(self, lines: DataFrame) -> DataFrame:
+        """The ``content`` of each of some lines."""
+        wanted = lines.groupBy("key").agg(F.collect_set("line").alias("wanted"))
         picked = F.transform(
             "wanted", lambda n: F.struct(n.alias("line"), F.get("lines", n).alias("content"))
         )
-        contents = self.work.store(
+        return self.work.store(
             self.texts.join(self.work.join_side(wanted), "key")
             .select("key", "wanted", computed_once(F.split("text", "\n")).alias("lines"))
             .select("key", F.inline(picked))
             .dropDuplicates(_LINE)
         ).rows
 
-        hot = hot_keys(pairs.groupBy(_PARTNER).agg(F.count("*").alias("n")), found.seen["n_pairs"])
+    def _proposals(self) -> DataFrame:
+        """Each line that may match an earlier one, with the earliest candidate that was named."""
+        threshold = self.threshold
+        named = F.when(F.isnotnull("partner_key"), F.struct(_PARTNER))
+        return (
+            self._packs(self.sets, indexed=True)
+            .groupBy("bucket", "shard")
+            .applyInArrow(lambda shard: propose(shard, threshold), PROPOSAL_SCHEMA)
+            .groupBy(_LINE)
+            .agg(F.min(named).alias("partner"))
+            .select(*_LINE, "partner.*")
+        )
+
+    def _verified(self, proposals: Table) -> DataFrame:
+        """The lines whose true similarity to their candidate reaches the threshold."""
+        pairs = proposals.rows.where(F.isnotnull("partner_key"))
+        contents = self._contents(pairs.select(_LINE).union(pairs.select(_PARTNER)))
         partners = contents.toDF(*_PARTNER, "partner_content")
+        times_named = pairs.groupBy(_PARTNER).agg(F.count("*").alias("n"))
+        hot = hot_keys(times_named, proposals.seen["n_pairs"])
         ours, theirs = (
             F.array_distinct(F.regexp_extract_all(content, F.lit(WORD), 0))
             for content in ("content", "partner_content")
@@ -263,12 +148,31 @@ class _SimilarityJoin:
             .select(*_LINE, F.inline(F.array(F.struct(ours.alias("ours"), theirs.alias("theirs")))))
             .where(shared * (top + bottom) >= sizes * top)
             .select(_LINE)
-            .distinct()
+        )
+
+    def _settled(self, probes: DataFrame) -> DataFrame:
+        """The lines among some sets that match any earlier line at all."""
+        threshold, tile_words = self.threshold, self.tile_words
+
+        def screen_shard(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return screen(pa.Table.from_batches(shard), threshold, tile_words)
+
+        asked = self._shared(slot_frequencies(probes, tally_prefixes, self.n_slots))
+        suspects = self.work.store(
+            self._packs(self.sets, indexed=True, wanted=asked)
+            .unionByName(self._packs(probes, indexed=False))
+            .groupBy("bucket", "shard")
+            .applyInArrow(screen_shard, SUSPECT_SCHEMA)
+        ).rows
+        return (
+            suspects.join(self._contents(suspects), _LINE)
+            .groupBy("bucket", "shard", "tile")
+            .applyInArrow(lambda tile: settle(tile, threshold), "key long, line int")
         )
 
 
 def _keep_lines(texts: pa.Array, kept: pa.Array) -> pa.Array:
-    lines = _Lines(texts)
+    lines = Lines(texts)
     goes = lines.n_words > 0
     n_lines = row_sums(goes, lines.offsets)
     goes[np.repeat(lines.offsets[:-1], list_sizes(kept)) + kept.flatten().to_numpy()] = False
@@ -308,7 +212,7 @@ def remove_similar_lines(
         raise ValueError(f"a similarity threshold lies above 0 and at most at 1, not {threshold}")
     threshold = Fraction(threshold).limit_denominator(1_000_000)
     rows = keyed(docs)
-    texts = rows.select("key", "text")
+    texts = rows.select("key", F.make_valid_utf8("text").alias("text"))
     with Workspace() as work:
         join = _SimilarityJoin(work, texts, threshold, frequency_slots, entries_per_bucket)
         kept = join.original_lines().groupBy("key").agg(F.collect_list("line").alias("kept"))

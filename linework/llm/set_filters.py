@@ -11,12 +11,12 @@ A **bitmap** adds a fourth (Sandes, Teodoro and Melo, 2020). Every word flips on
 bitmaps differ in no more bits than their sets do in words.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from fractions import Fraction
 
 import numpy as np
 
-from linework.llm.arrays import even_slices, offsets_of, owners, ranges, row_sums, run_sizes
+from linework.llm.arrays import even_slices, offsets_of, owners, ranges, row_sums, run_starts
 
 # One word of a set's prefix. ``rest`` counts the words of the set from this one on.
 ENTRY = np.dtype(
@@ -25,7 +25,7 @@ ENTRY = np.dtype(
 
 _MAX_BITMAP_WORDS = 64
 _FIRST_STRIDE = 32
-_PAIRS_AT_ONCE = 1 << 19
+_BITMAP_WORDS_AT_ONCE = 1 << 19
 
 
 def least_size(sizes: np.ndarray, threshold: Fraction) -> np.ndarray:
@@ -57,20 +57,22 @@ def bitmaps_of(
 
 
 class Entries:
-    """Prefix entries with the bitmaps of their sets, sorted by word and then by size."""
+    """Prefix entries with the bitmaps of their sets, sorted by word and then by size.
+
+    Attributes:
+        order: Where each entry stood before sorting.
+        reach: The largest partner for which the entry's word can be the first shared one.
+    """
 
     def __init__(
         self, records: np.ndarray, bitmaps: np.ndarray, widths: np.ndarray, threshold: Fraction
     ):
         rank = records["word"].astype(np.int64) << 32 | records["size"]
-        order = np.argsort(rank)
-        self.rank = rank[order]
-        self.size, rest, self.line, self.key = (
-            records[name][order] for name in ("size", "rest", "line", "key")
-        )
+        self.order = order = np.argsort(rank)
+        self.threshold, self.rank, self.records = threshold, rank[order], records.take(order)
+        self.size, self.line, self.key = (self.records[f].copy() for f in ("size", "line", "key"))
         top, bottom = threshold.as_integer_ratio()
-        # The largest partner for which this word can be the first shared one.
-        self.reach = rest.astype(np.int64) * (top + bottom) // top - self.size
+        self.reach = self.records["rest"].astype(np.int64) * (top + bottom) // top - self.size
         starts = offsets_of(widths)[:-1]
         self.bitmaps, self.start, self.width = bitmaps, starts[order], widths[order]
         self.folded = np.bitwise_xor.reduceat(bitmaps, starts)[order]
@@ -91,48 +93,57 @@ def _differing_bits(
 
 
 def _surviving(
-    probes: Entries, probe: np.ndarray, index: Entries, partner: np.ndarray, threshold: Fraction
+    probes: Entries, probe: np.ndarray, index: Entries, partner: np.ndarray, stands: Callable
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs with an earlier partner that no filter rules out, each probe's likeliest first."""
-    allowed = _most_differing(probes.size[probe] + index.size[partner], threshold)
+    """The pairs in the wanted order that no filter rules out, each probe's likeliest first."""
+    allowed = _most_differing(probes.size[probe] + index.size[partner], index.threshold)
     near = np.flatnonzero(np.bitwise_count(probes.folded[probe] ^ index.folded[partner]) <= allowed)
     probe, partner, allowed = probe[near], partner[near], allowed[near]
 
     key, partner_key = probes.key[probe], index.key[partner]
-    earlier_line = index.line[partner] < probes.line[probe]
-    earlier = (partner_key < key) | (partner_key == key) & earlier_line
-    fits = earlier & (probes.size[probe] <= index.reach[partner])
+    by_line = stands(index.line[partner], probes.line[probe])
+    fits = np.where(partner_key == key, by_line, stands(partner_key, key))
+    fits &= probes.size[probe] <= index.reach[partner]
     probe, partner = probe[fits], partner[fits]
 
     slack = allowed[fits] - _differing_bits(probes, probe, index, partner)
-    order = np.lexsort((index.line[partner], index.key[partner], -slack, probe))
+    order = np.lexsort((-slack, probe))
     order = order[slack[order] >= 0]
     return probe[order], partner[order]
 
 
-def candidates(
-    probes: Entries, index: Entries, threshold: Fraction, limit: int
-) -> Iterator[tuple[np.ndarray, np.ndarray | None]]:
-    """Up to ``limit`` earlier partners of each probe that pass all filters, as pairs of places.
+def find_partners(
+    probes: Entries,
+    index: Entries,
+    stands: Callable = np.less,
+    confirm: Callable[[np.ndarray, np.ndarray], np.ndarray] | None = None,
+) -> np.ndarray:
+    """For each probe, one entry of the index that passes all filters with it, or -1 if none does.
+
+    A probe looks at ever more entries until it has a partner, so a large family of near copies is
+    not compared pair by pair.
 
-    A probe stops looking once it has more than that, so a large family of near copies is not
-    compared pair by pair. The probes that stopped come last, with ``None`` for their partners.
+    Args:
+        stands: How a partner's line must compare to the probe's; by default it comes earlier.
+        confirm: A last test for pairs, which are given as their places among probes and index.
     """
     word = probes.rank >> 32 << 32
-    at = np.searchsorted(index.rank, word | least_size(probes.size, threshold))
+    at = np.searchsorted(index.rank, word | least_size(probes.size, index.threshold))
     stop = np.searchsorted(index.rank, word | np.minimum(probes.reach, 0xFFFFFFFF), "right")
-    found = np.zeros(len(at), np.int64)
+    found = np.full(len(at), -1)
     pending, stride = np.flatnonzero(at < stop), _FIRST_STRIDE
     while len(pending):
         steps = np.minimum(stop[pending] - at[pending], stride)
-        for some in even_slices(steps, _PAIRS_AT_ONCE):
+        for some in even_slices(steps * probes.width[pending], _BITMAP_WORDS_AT_ONCE):
             probe = np.repeat(pending[some], steps[some])
             partner = ranges(at[pending[some]], steps[some])
-            probe, partner = _surviving(probes, probe, index, partner, threshold)
-            wanted = found[probe] + ranges(0, run_sizes(probe)) < limit
-            np.add.at(found, probe, 1)
-            yield probe[wanted], partner[wanted]
+            probe, partner = _surviving(probes, probe, index, partner, stands)
+            if confirm:
+                confirmed = confirm(probe, partner)
+                probe, partner = probe[confirmed], partner[confirmed]
+            likeliest = run_starts(probe)
+            found[probe[likeliest]] = partner[likeliest]
         at[pending] += steps
-        pending = pending[(at[pending] < stop[pending]) & (found[pending] <= limit)]
-        stride = min(2 * stride, _PAIRS_AT_ONCE)
-    yield np.flatnonzero(found > limit), None
+        pending = pending[(at[pending] < stop[pending]) & (found[pending] < 0)]
+        stride = min(2 * stride, _BITMAP_WORDS_AT_ONCE // _MAX_BITMAP_WORDS)
+    return found

@@ -6,10 +6,10 @@ from fractions import Fraction
 import pytest
 from pyspark.sql import functions as F
 
-from linework.llm import line_dedup
 from linework.llm.line_dedup import remove_similar_lines
 from linework.llm.rarity import word_frequencies
 from linework.llm.words import Words
+from linework.llm.workspace import Workspace
 from tests.llm.corpus import (
     ODD_TEXTS,
     assert_columns_pass_through,
@@ -66,17 +66,24 @@ def test_crowded_buckets_are_split_without_losing_matches(spark, as_if_large):
 
 
 def test_a_family_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
-    n_pairs, verified = [], line_dedup._SimilarityJoin._verified
+    n_rows, store = [], Workspace.store
 
-    def counting(join, found):
-        n_pairs.append(found.seen["n_pairs"])
-        return verified(join, found)
+    def counting(*arguments, **options):
+        table = store(*arguments, **options)
+        n_rows.append(table.n_rows)
+        return table
 
-    monkeypatch.setattr(line_dedup._SimilarityJoin, "_verified", counting)
+    monkeypatch.setattr(Workspace, "store", counting)
     shared = " ".join(f"w{n}" for n in range(30))
     result = remove_similar_lines(documents(spark, [(n, f"{shared} own{n}") for n in range(3000)]))
     assert result.where(F.col("n_removed") == 0).select("doc_id").collect() == [(0,)]
-    assert sum(n_pairs) < 10 * 3000
+    assert max(n_rows) <= 3000
+
+    rng = random.Random(1)
+    near_the_threshold = [(n, " ".join(edited(rng, shared.split(), 5))) for n in range(1500)]
+    result = remove_similar_lines(documents(spark, near_the_threshold))
+    assert summary(result) == by_all_pairs(near_the_threshold, Fraction(4, 5))
+    assert max(n_rows) < 10 * 1500
 
 
 def test_the_threshold_itself_counts_and_odd_ids_come_last(spark):
