@@ -34,14 +34,14 @@ def text_batches(
             yield batch[stretch]
 
 
-def text_function(
-    kernel: Callable[..., pa.Array], return_type: str, budget: int = SLICE_BYTES
-) -> Callable[..., Column]:
+def text_function(kernel: Callable[..., pa.Array], return_type: str) -> Callable[..., Column]:
     """A column function that runs ``kernel`` on bounded slices of a text and further columns."""
 
-    def per_text(*columns: pa.Array) -> pa.Array:
-        stretches = text_slices(columns[0], budget)
-        return pa.concat_arrays([kernel(*(each[at] for each in columns)) for at in stretches])
+    def per_text(batches: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for batch in batches:
+            columns = batch if isinstance(batch, tuple) else (batch,)
+            for stretch in text_slices(columns[0]):
+                yield kernel(*(column[stretch] for column in columns))
 
     # Otherwise Catalyst would copy the call into every filter on its result.
     return F.arrow_udf(per_text, return_type).asNondeterministic()

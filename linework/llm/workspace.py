@@ -11,8 +11,12 @@ from linework.session import session_settings
 from linework.storage.paths import escape_glob
 from linework.storage.scratch import scratch_path, temporary_path
 
-# Once a table is written, nothing reads the shuffles that led to it.
-_RELEASE_SHUFFLES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+_STEP_SETTINGS = {
+    # Once a table is written, nothing reads the shuffles that led to it.
+    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
+    # Tasks work on a few megabytes at a time, so larger batches would only take up memory.
+    "spark.sql.execution.arrow.maxBytesPerBatch": "12m",
+}
 # Some tables have rows of megabytes, and a reader holds a whole row group of those.
 _SMALL_ROW_GROUPS = {"parquet.block.size": str(16 << 20), "parquet.page.size.row.check.min": "2"}
 
@@ -42,7 +46,7 @@ class Workspace(ExitStack):
         observation = Observation()
         named = [aggregate.alias(name) for name, aggregate in aggregates.items()]
         observed = rows.observe(observation, F.count("*").alias("n_rows"), *named)
-        with session_settings(spark, _RELEASE_SHUFFLES):
+        with session_settings(spark, _STEP_SETTINGS):
             observed.write.options(**_SMALL_ROW_GROUPS).parquet(path)
         stored = spark.read.schema(rows.schema).parquet(escape_glob(path))
         seen = observation.get
