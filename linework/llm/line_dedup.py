@@ -32,10 +32,10 @@ from linework.llm.line_sets import (
     SUSPECT_SCHEMA,
     Lines,
     packs,
+    prefix_words,
     propose,
     screen,
     settle,
-    tally_prefixes,
     word_sets,
 )
 from linework.llm.rarity import slot_frequencies, word_frequencies
@@ -157,7 +157,7 @@ class _SimilarityJoin:
         def screen_shard(shard: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             return screen(pa.Table.from_batches(shard), threshold, tile_words)
 
-        asked = self._shared(slot_frequencies(probes, tally_prefixes, self.n_slots))
+        asked = self._shared(slot_frequencies(probes, prefix_words, self.n_slots))
         suspects = self.work.store(
             self._packs(self.sets, indexed=True, wanted=asked)
             .unionByName(self._packs(probes, indexed=False))
@@ -212,7 +212,7 @@ def remove_similar_lines(
         raise ValueError(f"a similarity threshold lies above 0 and at most at 1, not {threshold}")
     threshold = Fraction(threshold).limit_denominator(1_000_000)
     rows = keyed(docs)
-    texts = rows.select("key", F.make_valid_utf8("text").alias("text"))
+    texts = rows.select("key", "text")
     with Workspace() as work:
         join = _SimilarityJoin(work, texts, threshold, frequency_slots, entries_per_bucket)
         kept = join.original_lines().groupBy("key").agg(F.collect_list("line").alias("kept"))

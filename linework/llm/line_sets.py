@@ -25,7 +25,7 @@ from linework.llm.arrays import (
     unpacked,
 )
 from linework.llm.set_filters import ENTRY, Entries, bitmaps_of, find_partners, prefix_sizes
-from linework.llm.words import Words, hash_values, text_batches
+from linework.llm.words import Words, text_batches
 
 SET_SCHEMA = "key long, line int, digest long, size int, prefix array<int>, bitmap binary"
 PACK_SCHEMA = "bucket int, entries binary, widths binary, bitmaps binary"
@@ -57,8 +57,7 @@ def word_sets(
     levels = frequencies.value
     for batch in text_batches(batches):
         lines = Lines(batch["text"])
-        vocabulary, ids = lines.words.distinct()
-        hashes = hash_values(vocabulary)
+        hashes, ids = lines.words.distinct_hashes()
         by_rarity = np.argsort(levels[hashes % len(levels)].astype(np.uint64) << 56 | hashes >> 8)
         rank = np.empty(len(hashes), np.int64)
         rank[by_rarity] = np.arange(len(hashes))
@@ -80,9 +79,9 @@ def word_sets(
         )
 
 
-def tally_prefixes(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, int]]:
+def prefix_words(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
     """The prefix words of sets, as :func:`packs` looks them up among the ``wanted`` ones."""
-    return ((batch["prefix"].flatten().to_numpy().view(np.uint32), 1) for batch in batches)
+    return (batch["prefix"].flatten().to_numpy().view(np.uint32) for batch in batches)
 
 
 def _as_packs(
@@ -192,17 +191,19 @@ def settle(tile: pa.Table, threshold: Fraction) -> pa.Table:
     index, probes = (_unpack(side, threshold) for side in sides)
     words = Words(pa.concat_tables(sides)["content"].combine_chunks())
     members = _members(words.sizes, words.distinct()[1])
-    starts = np.flatnonzero(run_starts(members >> 32))[len(index.order) + probes.order]
+    sizes = run_sizes(members >> 32)
+    starts = offsets_of(sizes)
     top, bottom = threshold.as_integer_ratio()
 
     def are_similar(probe: np.ndarray, partner: np.ndarray) -> np.ndarray:
-        sizes, shared = probes.size[probe].astype(np.int64), np.zeros(len(probe), np.int64)
-        for some in even_slices(sizes, len(members)):
-            asked = members[ranges(starts[probe[some]], sizes[some])] & 0xFFFFFFFF
-            asked |= np.repeat(index.order[partner[some]] << 32, sizes[some])
+        ours, theirs = len(index.order) + probes.order[probe], index.order[partner]
+        n_ours, shared = sizes[ours], np.zeros(len(probe), np.int64)
+        for some in even_slices(n_ours, len(members)):
+            asked = members[ranges(starts[ours[some]], n_ours[some])] & 0xFFFFFFFF
+            asked |= np.repeat(theirs[some] << 32, n_ours[some])
             held = members.take(np.searchsorted(members, asked), mode="clip") == asked
-            shared[some] = row_sums(held, offsets_of(sizes[some]))
-        return shared * (top + bottom) >= (sizes + index.size[partner]) * top
+            shared[some] = row_sums(held, offsets_of(n_ours[some]))
+        return shared * (top + bottom) >= (n_ours + sizes[theirs]) * top
 
     matched = find_partners(probes, index, confirm=are_similar) >= 0
     return pa.table({"key": probes.key[matched], "line": probes.line[matched]})

@@ -21,15 +21,15 @@ from pyspark.sql import functions as F
 
 from linework.llm.arrays import offsets_of, packed, run_sizes, scrambled, unpacked
 from linework.llm.skew import bucket_count
-from linework.llm.words import Words, hash_values, text_batches
+from linework.llm.words import Words, text_batches
 from linework.llm.workspace import Workspace
 from linework.session import shuffle_partitions
 
 BLOCK_BYTES = 3 << 20
 NGRAMS_PER_BUCKET = 1_000_000
 
-# No word holds a space, so this cannot be mistaken for one.
-_END_OF_TEXT = b" "
+# Any number will do for the hash of the end token.
+_END_OF_TEXT = np.uint64(0x243F6A8885A308D3)
 _BLOCK_SCHEMA = (
     "doc_ids array<long>, trains array<boolean>, sizes array<long>, words binary, tokens binary, "
     "n_tokens long, train_tokens long, train_texts long"
@@ -94,16 +94,15 @@ def each_block(batches: Iterable[pa.RecordBatch]) -> Iterator[Block]:
 def _to_blocks(batches: Iterable[pa.RecordBatch], block_bytes: int) -> Iterator[pa.RecordBatch]:
     for batch in text_batches(batches, block_bytes):
         words = Words(batch["text"], lower_case=True)
-        vocabulary, ids = words.distinct()
-        tokens = np.insert(ids, words.offsets[1:], len(vocabulary))
-        hashes = hash_values(pa.concat_arrays([vocabulary, pa.array([_END_OF_TEXT])]))
+        hashes, ids = words.distinct_hashes()
+        tokens = np.insert(ids, words.offsets[1:], len(hashes))
         sizes, trains = words.sizes + 1, batch["trains"].to_numpy(zero_copy_only=False)
         yield pa.record_batch(
             {
                 "doc_ids": pa.ListArray.from_arrays([0, len(batch)], batch["doc_id"]),
                 "trains": [trains],
                 "sizes": [sizes],
-                "words": [hashes.tobytes()],
+                "words": [np.append(hashes, _END_OF_TEXT).tobytes()],
                 "tokens": [_compressed(tokens)],
                 "n_tokens": [len(tokens)],
                 "train_tokens": [sizes[trains].sum()],

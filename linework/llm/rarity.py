@@ -7,17 +7,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from linework.llm.arrays import packed, unpacked
-from linework.llm.words import Words, hash_values, text_batches
+from linework.llm.words import Words, text_batches
 from linework.session import shuffle_partitions
 
-# Takes a task's batches, and yields unsigned hashes with how often each occurs.
-Tally = Callable[[Iterable[pa.RecordBatch]], Iterator[tuple[np.ndarray, np.ndarray | int]]]
+# Takes a task's batches, and yields arrays of unsigned hashes.
+Hasher = Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]]
 
 _SLOT_COUNT = np.dtype([("slot", "<u4"), ("n", "<i8")])
 _MAX_STRIPES = 4096
 
 
-def slot_frequencies(rows: DataFrame, tally: Tally, n_slots: int) -> np.ndarray:
+def slot_frequencies(rows: DataFrame, hashes_of: Hasher, n_slots: int) -> np.ndarray:
     """One byte per slot: four times the binary logarithm of one more than the hashes that hit it.
 
     Hashes that share a slot look more common than they are, but none looks rarer, and a slot is 0
@@ -27,8 +27,8 @@ def slot_frequencies(rows: DataFrame, tally: Tally, n_slots: int) -> np.ndarray:
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(n_slots, np.int64)
-        for hashes, n in tally(batches):
-            np.add.at(counts, hashes % n_slots, n)
+        for hashes in hashes_of(batches):
+            np.add.at(counts, hashes % n_slots, 1)
         used = np.flatnonzero(counts)
         offsets = np.searchsorted(used, np.arange(0, n_slots + width, width))
         stripes = packed(np.rec.fromarrays([used % width, counts[used]], _SLOT_COUNT), offsets)
@@ -51,12 +51,10 @@ def slot_frequencies(rows: DataFrame, tally: Tally, n_slots: int) -> np.ndarray:
     return np.frombuffer(levels.ljust(n_slots, b"\0"), np.uint8, n_slots)
 
 
-def _tally_words(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    for batch in text_batches(batches):
-        vocabulary, ids = Words(batch["text"]).distinct()
-        yield hash_values(vocabulary), np.bincount(ids)
+def _word_hashes(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    return (Words(batch["text"]).hashes() for batch in text_batches(batches))
 
 
 def word_frequencies(texts: DataFrame, n_slots: int) -> np.ndarray:
     """The :func:`slot_frequencies` of all words of all texts."""
-    return slot_frequencies(texts.select("text"), _tally_words, n_slots)
+    return slot_frequencies(texts.select("text"), _word_hashes, n_slots)

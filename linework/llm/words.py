@@ -3,13 +3,14 @@
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from linework.llm.arrays import cut_out, even_slices, offsets_of, unpacked
+from linework.llm.arrays import cut_out, even_slices, offsets_of, scrambled, unpacked
 
 WORD = r"[^\x20\x09-\x0D]+"
 
@@ -18,6 +19,9 @@ SLICE_BYTES = 2 << 20
 
 _LINE_FEED = 0x0A
 _SPACE = 0x20
+_LONG_WORD_BYTES = 32
+_LENGTH_FACTOR = 0x9E3779B97F4A7C15
+_FIRST_BYTES = np.array([(1 << 8 * n) - 1 for n in range(9)], np.uint64)
 
 
 def text_slices(texts: pa.Array, budget: int = SLICE_BYTES) -> Iterator[slice]:
@@ -47,12 +51,6 @@ def text_function(kernel: Callable[..., pa.Array], return_type: str) -> Callable
     return F.arrow_udf(per_text, return_type).asNondeterministic()
 
 
-def hash_values(values: pa.Array) -> np.ndarray:
-    """A 64-bit hash of every binary value."""
-    plain = values.to_numpy(zero_copy_only=False)
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, plain), np.uint64, len(plain))
-
-
 class Words:
     """The words of some texts, numbered through all of them. A null text has none.
 
@@ -81,9 +79,24 @@ class Words:
         return encoded.dictionary, encoded.indices.to_numpy()
 
     def hashes(self) -> np.ndarray:
-        """A 64-bit hash of every word."""
-        vocabulary, ids = self.distinct()
-        return hash_values(vocabulary)[ids]
+        """A 64-bit hash of every word. All but very long words are read eight bytes at a time."""
+        padded = np.concatenate([self.data, np.zeros(8, np.uint8)])
+        lanes = np.ndarray(len(self.data), "<u8", padded, strides=(1,))
+        lengths = self.ends - self.starts
+        hashes, longer = lengths.view(np.uint64) * _LENGTH_FACTOR, slice(None)
+        for read in range(0, _LONG_WORD_BYTES, 8):
+            lane = lanes[self.starts[longer] + read]
+            lane &= _FIRST_BYTES.take(lengths[longer] - read, mode="clip")
+            hashes[longer] = scrambled(hashes[longer] + lane)
+            longer = np.flatnonzero(lengths > read + 8)
+        spans = map(slice, self.starts[longer], self.ends[longer])
+        hashes[longer] = [xxhash.xxh3_64_intdigest(self.data[span]) for span in spans]
+        return hashes
+
+    def distinct_hashes(self) -> tuple[np.ndarray, np.ndarray]:
+        """The distinct :meth:`hashes`, and which of them each word has."""
+        ids, hashes = pd.factorize(self.hashes(), size_hint=len(self.starts) // 3)
+        return hashes, ids
 
     def single_spaced(self) -> tuple[bytes, np.ndarray]:
         """All words with one space after each, and their offsets in those bytes."""
