@@ -157,16 +157,18 @@ def propose(shard: pa.Table, threshold: Fraction) -> pa.Table:
 def screen(shard: pa.Table, threshold: Fraction, tile_words: int) -> Iterator[pa.RecordBatch]:
     """The probes and indexed entries that have any candidate among the others, one to a row.
 
-    They come in tiles, each of which has lines of about ``tile_words`` words on either side.
+    They come in tiles, which have lines of up to ``tile_words`` words on either side. Few probes
+    are cheap to copy, so their candidates are dealt over tiles that are no larger than they are.
     """
     index, probes = sides = [_unpack(side, threshold) for side in _index_and_probes(shard)]
 
-    def suspects(side: Entries, partners: np.ndarray) -> list[np.ndarray]:
+    def suspects(side: Entries, partners: np.ndarray, n_words: int) -> list[np.ndarray]:
         chosen = np.flatnonzero(partners >= 0)
-        return [chosen[some] for some in even_slices(side.size[chosen], tile_words)]
+        return [chosen[some] for some in even_slices(side.size[chosen], n_words)]
 
-    earlier = suspects(index, find_partners(index, probes, stands=np.greater))
-    later = suspects(probes, find_partners(probes, index))
+    later = suspects(probes, find_partners(probes, index), tile_words)
+    n_words = np.clip(sum(probes.size[half].sum() for half in later), tile_words >> 8, tile_words)
+    earlier = suspects(index, find_partners(index, probes, stands=np.greater), n_words)
     for tile, halves in enumerate(product(earlier, later)):
         words = [side.records["word"][half] for side, half in zip(sides, halves)]
         for side, half, ours, theirs in zip(sides, halves, words, reversed(words)):
