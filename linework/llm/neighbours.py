@@ -18,15 +18,15 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from linework.llm.arrays import offsets_of, ranges, run_sizes, unpacked
-from linework.llm.proximity_graph import beam_search, build_graph
+from linework.llm.proximity_graph import build_graph, by_inner_product, search
 from linework.llm.skew import each_below
 from linework.llm.workspace import Workspace
 from linework.session import shuffle_partitions
 
 QUERIES_PER_BLOCK = 256
 
-# Keeps distances among inverted vectors within single precision.
-_LEAST_SQUARED_NORM = 1e-24
+# Keeps distances among inverted vectors within the range of single precision.
+_MOST_OCTAVES_FROM_MEDIAN = 30
 _INDEX_SCHEMA = "length int, shard int, ids binary, copies binary, vectors binary, graph binary"
 _FOUND_SCHEMA = "query_id long, vec_id long, score double"
 
@@ -58,25 +58,14 @@ def _inverted(vectors: np.ndarray) -> np.ndarray:
     """Vectors mirrored in a sphere, which makes the longest ones each other's neighbours.
 
     Those win most searches by inner product, so the graph is built in this space (Zhou et al.,
-    2019).
+    2019). The sphere has the median length, so that no outlier flattens the other vectors.
     """
-    vectors = vectors / np.abs(vectors).max()
-    norms = np.square(vectors).sum(axis=1, keepdims=True)
-    return (vectors / np.maximum(norms, _LEAST_SQUARED_NORM)).astype(np.float32)
-
-
-def _lifted(vectors: np.ndarray) -> np.ndarray:
-    """Lift vectors onto a sphere, on which a larger inner product is a smaller distance."""
-    vectors = vectors / np.abs(vectors).max()
-    norms = np.square(vectors).sum(axis=1)
-    lifted = np.column_stack([vectors, np.sqrt(norms.max() - norms)])
-    return (lifted / np.sqrt(norms.max())).astype(np.float32)
-
-
-def _lifted_queries(queries: np.ndarray) -> np.ndarray:
-    queries = queries / np.abs(queries).max(axis=1, keepdims=True)
-    queries /= np.linalg.norm(queries, axis=1, keepdims=True)
-    return np.pad(queries, ((0, 0), (0, 1))).astype(np.float32)
+    peaks = np.abs(vectors).max(axis=1, keepdims=True)
+    scaled = vectors / peaks
+    lengths = np.linalg.norm(scaled, axis=1, keepdims=True)
+    octaves = np.log2(peaks) + np.log2(lengths)
+    limit = _MOST_OCTAVES_FROM_MEDIAN
+    return scaled / lengths * np.exp2(np.clip(np.median(octaves) - octaves, -limit, limit))
 
 
 def build_index(
@@ -127,7 +116,7 @@ def build_index(
 def _by_graph(
     vectors: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int
 ) -> np.ndarray:
-    return beam_search(_lifted(vectors), graph, _lifted_queries(queries), width, len(vectors))
+    return search(by_inner_product(vectors), graph, queries, width)
 
 
 def _by_scan(vectors: np.ndarray, _: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:

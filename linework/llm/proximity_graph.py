@@ -1,50 +1,102 @@
 """A directed graph for nearest-neighbour search, with robustly pruned edges.
 
 This is the construction of Subramanya et al. (2019), with points inserted and searched for in
-batches. Points are rows of a matrix and distances are squared Euclidean ones. Row ``i`` of a graph
-lists the nodes that ``i`` points to; unused places point back at ``i``.
+batches. Points are rows of a matrix, and edges are chosen by their squared Euclidean distances.
+Row ``i`` of a graph lists the nodes that ``i`` points to; unused places point back at ``i``.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 
 from linework.llm.arrays import offsets_of, ranges, run_sizes
 
+# Takes queries and a node for each, and tells how far that node is from its query.
+Measure = Callable[[np.ndarray, np.ndarray], np.ndarray]
+
 _BATCH = 256
 _ENTRY_POINTS = 16
+# A beam is clogged if its farther half spans less than this share of the entry points' distances.
+_CLOGGED_SHARE = 1 / 64
+# The crowd that clogs it is taken to reach this many times as far as that half spans.
+_CROWD_REACH = 32
 _EMPTY = np.iinfo(np.int64).max
 
 
-def _entries(distances: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+def by_distance(points: np.ndarray) -> Measure:
+    """Nearer is a smaller distance. Subtracting first keeps near copies apart."""
+
+    def squared_distances(queries: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        offsets = points[nodes]
+        offsets -= queries
+        return np.einsum("ij,ij->i", offsets, offsets)
+
+    return squared_distances
+
+
+def by_inner_product(points: np.ndarray) -> Measure:
+    """Nearer is a larger inner product."""
+    return lambda queries, nodes: -np.einsum("ij,ij->i", points[nodes], queries)
+
+
+def _entries(distances: np.ndarray, nodes: np.ndarray, node_mask: int) -> np.ndarray:
     """Distance and node as one number that sorts by distance. Its last bit says "expanded"."""
-    return np.maximum(distances, 0).view(np.int32).astype(np.int64) << 32 | nodes << 1
+    bits = distances.astype(np.float64, copy=False).view(np.int64)
+    return np.where(bits < 0, bits ^ _EMPTY, bits) & ~node_mask | nodes << 1
 
 
 def beam_search(
-    points: np.ndarray, graph: np.ndarray, queries: np.ndarray, width: int, n_linked: int
+    measure: Measure, graph: np.ndarray, queries: np.ndarray, width: int, n_linked: int
 ) -> np.ndarray:
     """The ``width`` nearest nodes that greedy search finds for each query, nearest first, then -1.
 
     The search keeps a beam of the nearest nodes so far, and expands the nearest unexpanded one
     until there is none. Only the first ``n_linked`` nodes need be in the graph yet.
     """
-    norms, query_norms = np.square(points).sum(axis=1), np.square(queries).sum(axis=1)
+    node_mask = (2 << len(graph).bit_length()) - 1
     beam = np.full((len(queries), width), _EMPTY)
-    seen = np.zeros((len(queries), len(points)), bool)
+    seen = np.zeros((len(queries), len(graph)), bool)
     active = np.arange(len(queries))
     nodes = np.tile(np.arange(min(_ENTRY_POINTS, n_linked)), (len(queries), 1))
     while len(active):
-        products = np.matmul(points[nodes], queries[active, :, None])[:, :, 0]
-        distances = norms[nodes] - 2 * products + query_norms[active, None]
-        fresh = np.where(seen[active[:, None], nodes], _EMPTY, _entries(distances, nodes))
-        seen[active[:, None], nodes] = True
+        unseen = np.nonzero(~seen[active[:, None], nodes])
+        query, node = active[unseen[0]], nodes[unseen]
+        seen[query, node] = True
+        fresh = np.full(nodes.shape, _EMPTY)
+        fresh[unseen] = _entries(measure(queries[query], node), node, node_mask)
         beam[active] = nearest = np.sort(np.hstack([beam[active], fresh]))[:, :width]
 
         waiting = nearest & 1 == 0
         goes_on = waiting.any(axis=1)
         active, place = active[goes_on], waiting.argmax(axis=1)[goes_on]
         beam[active, place] |= 1
-        nodes = graph[(beam[active, place] & 0xFFFFFFFF) >> 1]
-    return np.where(beam == _EMPTY, -1, (beam & 0xFFFFFFFF) >> 1)
+        nodes = graph[(beam[active, place] & node_mask) >> 1]
+    return np.where(beam == _EMPTY, -1, (beam & node_mask) >> 1)
+
+
+def search(measure: Measure, graph: np.ndarray, queries: np.ndarray, width: int) -> np.ndarray:
+    """Distinct near nodes for each query, in no order and with -1 in unused places.
+
+    A crowd of near copies can fill a beam and hide the nearer nodes that lie behind farther ones.
+    A query whose beam ends in such a crowd searches once more, and goes around it.
+    """
+    found = beam_search(measure, graph, queries, width, len(graph))
+    if len(graph) <= max(width, _ENTRY_POINTS):
+        return found
+    last = measure(queries, found[:, -1])
+    span = last - measure(queries, found[:, width // 2])
+    at_entries = [measure(queries, np.full(len(queries), node)) for node in range(_ENTRY_POINTS)]
+    clogged = np.flatnonzero(span < _CLOGGED_SHARE * np.ptp(at_entries, axis=0))
+
+    def around_crowd(query: np.ndarray, nodes: np.ndarray) -> np.ndarray:
+        distances = measure(queries[query], nodes)
+        in_crowd = np.abs(distances - last[query]) <= _CROWD_REACH * np.abs(span[query])
+        return np.where(in_crowd, np.inf, distances)
+
+    more = np.full_like(found, -1)
+    more[clogged] = beam_search(around_crowd, graph, clogged, width, len(graph))
+    found = np.sort(np.hstack([found, more]))
+    return np.where(np.diff(found, prepend=-1) == 0, -1, found)
 
 
 def robust_prune(
@@ -59,7 +111,7 @@ def robust_prune(
     own = nodes[:, None]
     proposed = np.sort(np.where(proposed < 0, own, proposed))
     usable = (np.diff(proposed, prepend=-1) != 0) & (proposed != own)
-    offsets = points[proposed] - points[own]
+    offsets = (points[proposed] - points[own]).astype(np.float32)
     reach = np.square(offsets).sum(axis=2)
 
     rows = np.arange(len(nodes))
@@ -117,7 +169,7 @@ def build_graph(points: np.ndarray, degree: int, width: int, relaxation: float)
     n_linked = 1
     while n_linked < len(points):
         new = nodes[n_linked : n_linked + min(n_linked // 4 + 1, _BATCH)]
-        proposed = beam_search(points, graph, points[new], width, n_linked)
+        proposed = beam_search(by_distance(points), graph, points[new], width, n_linked)
         graph[new, :degree] = robust_prune(points, new, proposed, degree, relaxation)
         _link_back(points, graph, new, degree, relaxation)
         n_linked += len(new)

@@ -5,9 +5,10 @@ import pyarrow as pa
 import pytest
 
 from linework.llm.neighbours import build_index, recall, scan_index, search_index
-from linework.llm.proximity_graph import beam_search, build_graph, robust_prune
+from linework.llm.proximity_graph import beam_search, build_graph, by_distance, robust_prune
 
 SCHEMA = "vec_id long, embedding array<double>, score string"
+KINDS = ["plain", "uneven lengths", "copies", "outliers", "far from the origin", "barely different"]
 
 
 def made_up_vectors(kind: str) -> np.ndarray:
@@ -18,10 +19,17 @@ def made_up_vectors(kind: str) -> np.ndarray:
     if kind == "copies":
         vectors[::3] = vectors[0]
         vectors[1::3] = vectors[1] + 0.01 * vectors[1::3]
+    if kind == "outliers":
+        vectors[1:9] *= 1e12
+        vectors[11:19] *= 1e-12
+    if kind == "far from the origin":
+        vectors += 10_000
+    if kind == "barely different":
+        vectors[::3] = 3 * vectors[0] + 1e-5 * vectors[::3]
     return vectors.astype(np.float32)
 
 
-@pytest.mark.parametrize("kind", ["plain", "uneven lengths", "copies"])
+@pytest.mark.parametrize("kind", KINDS)
 def test_recall_and_exact_scores(spark, kind):
     vectors = made_up_vectors(kind)
     rows = spark.createDataFrame(pa.table({"vec_id": range(4000), "embedding": list(vectors)}))
@@ -69,7 +77,8 @@ def test_pruning_passes_over_shadowed_neighbours_unless_it_is_relaxed():
 def test_every_node_can_be_reached():
     points = made_up_vectors("copies")[1::3][:300]
     graph = build_graph(points, degree=2, width=4, relaxation=1.0)
-    assert sorted(beam_search(points, graph, points[:1], 300, 300)[0]) == list(range(300))
+    reached = beam_search(by_distance(points), graph, points[:1], 300, 300)[0]
+    assert sorted(reached) == list(range(300))
 
 
 def test_an_empty_table(spark):
