@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from linework.llm.arrays import owners, row_sums, run_sizes
-from linework.llm.ngram_counts import BLOCK_BYTES, Block, Totals, count_ngrams, each_block
+from linework.llm.ngram_counts import BLOCK_BYTES, FAN_IN, Block, Totals, count_ngrams, each_block
 from linework.llm.workspace import Workspace
 
 # A cell of the tally is a bucket and one byte per estimate, in 63 bits.
@@ -161,7 +161,11 @@ def _score(
 
 
 def score_documents(
-    docs: DataFrame, trains: Column, order: int = 3, block_bytes: int = BLOCK_BYTES
+    docs: DataFrame,
+    trains: Column,
+    order: int = 3,
+    block_bytes: int = BLOCK_BYTES,
+    fan_in: int = FAN_IN,
 ) -> Scored:
     """Learn a model from the documents for which ``trains`` holds, and score all documents.
 
@@ -171,6 +175,10 @@ def score_documents(
     ``trains`` is null does not train. Without any training rows all scores are 0, and an empty
     table gives no rows. A training document is scored by counts that include its own.
 
+    Args:
+        block_bytes: How much text is counted together before any count is sent.
+        fan_in: How many blocks' counts one task adds up. Neither setting changes the result.
+
     Returns:
         As ``scores``, a row per input row: ``doc_id``, ``trains``, ``n_tokens``, ``n_known`` (those
         seen in training), ``score`` (the text's log10 probability) and, to compare it with,
@@ -178,13 +186,15 @@ def score_documents(
     """
     if not 1 <= order <= MAX_ORDER:
         raise ValueError(f"the order lies between 1 and {MAX_ORDER}, not {order}")
+    if fan_in < 2:
+        raise ValueError(f"a task adds up the counts of at least two blocks, not {fan_in}")
     texts = docs.select(
         F.col("doc_id").cast("long"),
         F.col("text").cast("string"),
         F.coalesce(trains, F.lit(False)).alias("trains"),
     )
     with Workspace() as work:
-        blocks, totals = count_ngrams(work, texts, order, block_bytes)
+        blocks, totals = count_ngrams(work, texts, order, block_bytes, fan_in)
         weights = _learn_weights(blocks, work, order, totals)
         score = partial(_score, order=order, totals=totals, weights=weights)
         scores = work.store(blocks.mapInArrow(score, _SCORE_SCHEMA), lasting=True)

@@ -5,6 +5,9 @@ with its own counts to hash buckets, a bucket adds them up, and the totals trave
 common an n-gram is, it is sent once per block. No count is pruned, and no table of counts is
 broadcast or collected. N-grams are told apart by 64-bit hashes, whose last bit marks a single word.
 
+A bucket hears from a bounded number of senders. Where there are more blocks than that, they ask
+through a tree of relays, so the commonest word does not bring a row of every block to one task.
+
 The hashes are exchanged in as many waves as there are orders, one range of them at a time. A wave's
 shuffle is released before the next begins, so the disks hold less than one n-gram per token.
 """
@@ -22,11 +25,12 @@ from pyspark.sql import functions as F
 from linework.llm.arrays import offsets_of, packed, run_sizes, scrambled, unpacked
 from linework.llm.skew import bucket_count
 from linework.llm.words import Words, text_batches
-from linework.llm.workspace import Workspace
+from linework.llm.workspace import Table, Workspace
 from linework.session import shuffle_partitions
 
 BLOCK_BYTES = 3 << 20
 NGRAMS_PER_BUCKET = 1_000_000
+FAN_IN = 1 << 17
 
 # Any number will do for the hash of the end token.
 _END_OF_TEXT = np.uint64(0x243F6A8885A308D3)
@@ -34,6 +38,8 @@ _BLOCK_SCHEMA = (
     "doc_ids array<long>, trains array<boolean>, sizes array<long>, words binary, tokens binary, "
     "n_tokens long, train_tokens long, train_texts long"
 )
+_QUESTION_SCHEMA = "bucket int, sender long, ngrams binary, counts binary"
+_ANSWER_SCHEMA = "bucket int, sender long, totals binary, n_distinct long"
 
 
 class Totals(NamedTuple):
@@ -130,32 +136,67 @@ def _own_counts(
         yield pa.record_batch(
             {
                 "bucket": buckets[offsets[:-1]],
-                "block": pa.repeat(block.row["block"][0], len(offsets) - 1),
+                "sender": pa.repeat(block.row["block"][0], len(offsets) - 1),
                 "ngrams": packed(ngrams, offsets),
                 "counts": packed(counts.astype(np.uint32), offsets),
             }
         )
 
 
-def _add_up(bucket: pa.Table) -> pa.Table:
-    """Answer each block with the totals of its n-grams. One row tells how many words occur."""
-    ngrams, offsets = unpacked(bucket["ngrams"], np.uint64)
-    distinct, ids = np.unique(ngrams, return_inverse=True)
-    totals = np.bincount(ids, unpacked(bucket["counts"], np.uint32)[0]).astype(np.int64)
-    n_distinct = np.zeros(len(bucket), np.int64)
-    n_distinct[np.argmin(bucket["block"].to_numpy())] = np.count_nonzero(totals[distinct & 1 == 1])
-    answers = {"totals": packed(totals[ids], offsets), "n_distinct": n_distinct}
-    return pa.table({"bucket": bucket["bucket"], "block": bucket["block"], **answers})
+def _summed(questions: pa.Table, count_type: type) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct n-grams of some questions, their total counts, and which each asked one is."""
+    distinct, ids = np.unique(unpacked(questions["ngrams"], np.uint64)[0], return_inverse=True)
+    totals = np.bincount(ids, unpacked(questions["counts"], count_type)[0]).astype(np.int64)
+    return distinct, totals, ids
+
+
+def _replies(questions: pa.Table, totals: np.ndarray, n_words: int) -> pa.Table:
+    """Answer each sender with the totals of its n-grams. One row tells how many words occur."""
+    n_distinct = np.zeros(len(questions), np.int64)
+    n_distinct[np.argmin(questions["sender"].to_numpy())] = n_words
+    _, offsets = unpacked(questions["ngrams"], np.uint64)
+    answers = {"totals": packed(totals, offsets), "n_distinct": n_distinct}
+    return pa.table({"bucket": questions["bucket"], "sender": questions["sender"], **answers})
+
+
+def _answers(
+    work: Workspace, questions: DataFrame, count_type: type, n_senders: int, fan_in: int
+) -> DataFrame:
+    """An answer to every question, from tasks that each hear about ``fan_in`` senders at most."""
+
+    def add_up(bucket: pa.Table) -> pa.Table:
+        distinct, totals, ids = _summed(bucket, count_type)
+        return _replies(bucket, totals[ids], np.count_nonzero(totals[distinct & 1 == 1]))
+
+    def ask_on(heard: pa.Table) -> pa.Table:
+        distinct, totals, _ = _summed(heard, count_type)
+        merged = {"ngrams": [distinct.tobytes()], "counts": [totals.tobytes()]}
+        return pa.table({"bucket": heard["bucket"][:1], "sender": heard["relay"][:1], **merged})
+
+    def hand_down(heard: pa.Table, answer: pa.Table) -> pa.Table:
+        *_, ids = _summed(heard, count_type)
+        totals, _ = unpacked(answer["totals"], np.int64)
+        return _replies(heard, totals[ids], answer["n_distinct"][0].as_py())
+
+    if n_senders <= fan_in:
+        dealt = questions.repartitionById(shuffle_partitions(questions.sparkSession), "bucket")
+        return dealt.groupBy("bucket").applyInArrow(add_up, _ANSWER_SCHEMA)
+    n_relays = -(-n_senders // fan_in)
+    relay = F.pmod(F.xxhash64("sender"), F.lit(n_relays))
+    relays = work.store(questions.withColumn("relay", relay)).rows.groupBy("bucket", "relay")
+    merged = work.store(relays.applyInArrow(ask_on, _QUESTION_SCHEMA)).rows
+    above = _answers(work, merged, np.int64, n_relays, fan_in).groupBy("bucket", "sender")
+    return relays.cogroup(above).applyInArrow(hand_down, _ANSWER_SCHEMA)
 
 
 def _gather(answers: pa.Table) -> pa.Table:
     totals, _ = unpacked(answers.sort_by("bucket")["totals"], np.int64)
     gathered = {"totals": [_compressed(totals)], "n_distinct": [np.sum(answers["n_distinct"])]}
-    return pa.table({"block": answers["block"][:1], **gathered})
+    return pa.table({"block": answers["sender"][:1], **gathered})
 
 
 def count_ngrams(
-    work: Workspace, texts: DataFrame, order: int, block_bytes: int = BLOCK_BYTES
+    work: Workspace, texts: DataFrame, order: int, block_bytes: int, fan_in: int
 ) -> tuple[DataFrame, Totals]:
     """Blocks of all texts, with the counts that their n-grams have in the texts that train.
 
@@ -171,20 +212,19 @@ def count_ngrams(
     )
     n_buckets = bucket_count(spark, blocks.seen["n_tokens"], NGRAMS_PER_BUCKET)
 
-    def totals_of(wave: int) -> DataFrame:
+    def totals_of(wave: int) -> Table:
         own_counts = partial(_own_counts, order=order, wave=wave, n_buckets=n_buckets)
-        return (
-            blocks.rows.drop("doc_ids")
-            .mapInArrow(own_counts, "bucket int, block long, ngrams binary, counts binary")
-            .repartitionById(shuffle_partitions(spark), "bucket")
-            .groupBy("bucket")
-            .applyInArrow(_add_up, "bucket int, block long, totals binary, n_distinct long")
-            .groupBy("block")
-            .applyInArrow(_gather, "block long, totals binary, n_distinct long")
-            .withColumnRenamed("totals", f"totals_{wave}")
-        )
-
-    counts = [work.store(totals_of(wave), n_distinct=F.sum("n_distinct")) for wave in range(order)]
+        questions = blocks.rows.drop("doc_ids").mapInArrow(own_counts, _QUESTION_SCHEMA)
+        with Workspace() as relayed:
+            return work.store(
+                _answers(relayed, questions, np.uint32, blocks.n_rows, fan_in)
+                .groupBy("sender")
+                .applyInArrow(_gather, "block long, totals binary, n_distinct long")
+                .withColumnRenamed("totals", f"totals_{wave}"),
+                n_distinct=F.sum("n_distinct"),
+            )
+
+    counts = [totals_of(wave) for wave in range(order)]
     counted = blocks.rows
     for wave in counts:
         counted = counted.join(wave.rows.drop("n_distinct"), "block", "left")

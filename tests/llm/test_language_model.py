@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from linework.llm.language_model import FREQUENCY_LEVELS, fit_weights, score_documents
+from linework.llm.workspace import Workspace
 from tests.llm.corpus import documents, lower_ascii, odd_rows, words_of
 
 
@@ -93,6 +94,26 @@ def test_scores_and_weights_match_a_model_of_dictionaries(spark, order):
         assert sum(scored.weights[bucket] @ each for bucket, each in mixtures) == pytest.approx(1)
 
 
+def test_relays_spread_the_commonest_word_and_change_no_score(spark, monkeypatch):
+    rng = random.Random(1)
+    docs = documents(spark, [(n, f"the the {chained_text(rng, 20)}") for n in range(150)])
+    settings = {"trains": F.col("doc_id") % 5 != 2, "order": 2, "block_bytes": 1}
+    direct = score_documents(docs, **settings)
+    most_heard, store = [], Workspace.store
+
+    def watching(*arguments, **options):
+        table = store(*arguments, **options)
+        if "relay" in table.rows.columns:
+            most_heard.append(max(Counter(table.rows.select("bucket", "relay").collect()).values()))
+        return table
+
+    monkeypatch.setattr(Workspace, "store", watching)
+    relayed = score_documents(docs, **settings, fan_in=8)
+    assert len(most_heard) == 4 and max(most_heard) <= 2 * 8
+    assert relayed.totals == direct.totals
+    assert sorted(relayed.scores.collect()) == sorted(direct.scores.collect())
+
+
 def test_expectation_maximisation_recovers_known_weights():
     components = np.array([[0.25, 0.25, 0.25, 0.25], [0.7, 0.1, 0.1, 0.1], [0, 0, 0.1, 0.9]])
     bucket, true = 2 * FREQUENCY_LEVELS + 3, np.array([0.2, 0.5, 0.3])
