@@ -6,8 +6,9 @@ prefixes, where the filters of :mod:`linework.llm.set_filters` leave a few candi
 partner settles a line, so the candidates are dealt with in two passes:
 
 1. Each line names one candidate, and that pair is verified on the words themselves.
-2. The few lines that this leaves unsettled go through all their candidates. Both sides' words are
-   brought to where the lines meet, so those pairs are verified without ever becoming rows.
+2. The few lines that this leaves unsettled go through all their candidates. A line that has few
+   for its length names them. For the others, both sides' words are brought to where the lines
+   meet, so those pairs are verified without ever becoming rows.
 
 Nothing is missed, and a family of near copies never turns into all its pairs.
 """
@@ -48,7 +49,7 @@ from linework.llm.skew import (
     with_shard_counts,
 )
 from linework.llm.words import WORD, text_function
-from linework.llm.workspace import Table, Workspace
+from linework.llm.workspace import Workspace
 
 _LINE = ["key", "line"]
 _PARTNER = ["partner_key", "partner_line"]
@@ -81,7 +82,9 @@ class _SimilarityJoin:
 
     def original_lines(self) -> DataFrame:
         proposals = self.work.store(self._proposals(), n_pairs=F.count("partner_key"))
-        matched = self.work.store(self._verified(proposals)).rows
+        pairs = proposals.rows.where(F.isnotnull("partner_key"))
+        contents = self._contents(pairs.select(_LINE).union(pairs.select(_PARTNER)))
+        matched = self.work.store(self._verified(pairs, proposals.seen["n_pairs"], contents)).rows
         unsettled = self.work.join_side(proposals.rows.select(_LINE).join(matched, _LINE, "anti"))
         probes = self.work.store(self.sets.join(unsettled, _LINE, "semi"))
         if probes.n_rows:
@@ -128,13 +131,11 @@ class _SimilarityJoin:
             .select(*_LINE, "partner.*")
         )
 
-    def _verified(self, proposals: Table) -> DataFrame:
-        """The lines whose true similarity to their candidate reaches the threshold."""
-        pairs = proposals.rows.where(F.isnotnull("partner_key"))
-        contents = self._contents(pairs.select(_LINE).union(pairs.select(_PARTNER)))
+    def _verified(self, pairs: DataFrame, n_pairs: int, contents: DataFrame) -> DataFrame:
+        """The lines whose true similarity to a candidate reaches the threshold."""
         partners = contents.toDF(*_PARTNER, "partner_content")
         times_named = pairs.groupBy(_PARTNER).agg(F.count("*").alias("n"))
-        hot = hot_keys(times_named, proposals.seen["n_pairs"])
+        hot = hot_keys(times_named, n_pairs)
         ours, theirs = (
             F.array_distinct(F.regexp_extract_all(content, F.lit(WORD), 0))
             for content in ("content", "partner_content")
@@ -164,10 +165,16 @@ class _SimilarityJoin:
             .groupBy("bucket", "shard")
             .applyInArrow(screen_shard, SUSPECT_SCHEMA)
         ).rows
+        is_pair = F.isnotnull("partner_key")
+        pairs = self.work.store(suspects.where(is_pair).select(*_LINE, *_PARTNER).distinct())
+        contents = self._contents(suspects.select(_LINE).union(pairs.rows.select(_PARTNER)))
         return (
-            suspects.join(self._contents(suspects), _LINE)
+            suspects.where(~is_pair)
+            .drop(*_PARTNER)
+            .join(contents, _LINE)
             .groupBy("bucket", "shard", "tile")
             .applyInArrow(lambda tile: settle(tile, threshold), "key long, line int")
+            .unionByName(self._verified(pairs.rows, pairs.n_rows, contents))
         )
 
 

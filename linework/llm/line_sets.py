@@ -30,7 +30,18 @@ from linework.llm.words import Words, text_batches
 SET_SCHEMA = "key long, line int, digest long, size int, prefix array<int>, bitmap binary"
 PACK_SCHEMA = "bucket int, entries binary, widths binary, bitmaps binary"
 PROPOSAL_SCHEMA = "key long, line int, partner_key long, partner_line int"
-SUSPECT_SCHEMA = f"{PACK_SCHEMA}, shard int, tile int, indexed boolean, key long, line int"
+SUSPECT_SCHEMA = f"{PACK_SCHEMA}, shard int, tile int, indexed boolean, {PROPOSAL_SCHEMA}"
+
+_PAIR = np.dtype([("key", "<i8"), ("line", "<i4"), ("partner_key", "<i8"), ("partner_line", "<i4")])
+_SUSPECT_TYPES = {
+    "bucket": pa.int32(),
+    **dict.fromkeys(("entries", "widths", "bitmaps"), pa.binary()),
+    **dict.fromkeys(("shard", "tile"), pa.int32()),
+    "indexed": pa.bool_(),
+    **{name: pa.from_numpy_dtype(_PAIR[name]) for name in _PAIR.names},
+}
+# Naming one candidate for every so many of its words costs a line less than sending those words.
+_WORDS_PER_PAIR = 32
 
 
 class Lines:
@@ -154,36 +165,60 @@ def propose(shard: pa.Table, threshold: Fraction) -> pa.Table:
     return pa.table(ours | theirs)
 
 
+def _suspects(**columns: np.ndarray | pa.Array) -> pa.RecordBatch:
+    """Rows of :data:`SUSPECT_SCHEMA`, null in the columns that are not given."""
+    nulls = {name: pa.nulls(len(columns["key"]), kind) for name, kind in _SUSPECT_TYPES.items()}
+    return pa.record_batch(nulls | columns)
+
+
+def _name_candidates(probes: Entries, index: Entries) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of lines that probes name, and which probes have more candidates."""
+    allowance, named = probes.size // _WORDS_PER_PAIR, [np.empty(0, _PAIR)]
+
+    def has_too_many(probe: np.ndarray, partner: np.ndarray) -> np.ndarray:
+        np.subtract.at(allowance, probe, 1)
+        too_many = allowance[probe] < 0
+        ours, theirs = probe[~too_many], partner[~too_many]
+        pairs = [probes.key[ours], probes.line[ours], index.key[theirs], index.line[theirs]]
+        named.append(np.unique(np.rec.fromarrays(pairs, _PAIR)))
+        return too_many
+
+    has_more = find_partners(probes, index, confirm=has_too_many) >= 0
+    return np.unique(np.concatenate(named)), has_more
+
+
 def screen(shard: pa.Table, threshold: Fraction, tile_words: int) -> Iterator[pa.RecordBatch]:
-    """The probes and indexed entries that have any candidate among the others, one to a row.
+    """All candidates of the probes: as pairs of lines if they are few, and else in tiles.
+
+    Two long lines meet under thousands of words, but as a pair they are verified only once.
 
-    They come in tiles, which have lines of up to ``tile_words`` words on either side. Few probes
-    are cheap to copy, so their candidates are dealt over tiles that are no larger than they are.
+    A tile has one entry to a row, and lines of up to ``tile_words`` words on either side. Few
+    probes are cheap to copy, so their candidates are dealt over tiles no larger than they are.
     """
     index, probes = sides = [_unpack(side, threshold) for side in _index_and_probes(shard)]
+    pairs, has_more = _name_candidates(probes, index)
+    yield _suspects(**{name: pairs[name].copy() for name in _PAIR.names})
 
-    def suspects(side: Entries, partners: np.ndarray, n_words: int) -> list[np.ndarray]:
-        chosen = np.flatnonzero(partners >= 0)
+    def in_halves(side: Entries, is_suspect: np.ndarray, n_words: int) -> list[np.ndarray]:
+        chosen = np.flatnonzero(is_suspect)
         return [chosen[some] for some in even_slices(side.size[chosen], n_words)]
 
-    later = suspects(probes, find_partners(probes, index), tile_words)
+    later = in_halves(probes, has_more, tile_words)
     n_words = np.clip(sum(probes.size[half].sum() for half in later), tile_words >> 8, tile_words)
-    earlier = suspects(index, find_partners(index, probes, stands=np.greater), n_words)
+    earlier = in_halves(index, find_partners(index, probes, stands=np.greater) >= 0, n_words)
     for tile, halves in enumerate(product(earlier, later)):
         words = [side.records["word"][half] for side, half in zip(sides, halves)]
         for side, half, ours, theirs in zip(sides, halves, words, reversed(words)):
             at = half[np.isin(ours, theirs)]
             bitmaps = side.bitmaps[ranges(side.start[at], side.width[at])]
-            yield pa.record_batch(
-                {
-                    "bucket": pa.repeat(shard["bucket"][0], len(at)),
-                    **_as_packs(side.records[at], bitmaps, side.width[at], np.arange(len(at) + 1)),
-                    "shard": pa.repeat(shard["shard"][0], len(at)),
-                    "tile": np.full(len(at), tile, np.int32),
-                    "indexed": np.full(len(at), side is index),
-                    "key": side.key[at],
-                    "line": side.line[at],
-                }
+            yield _suspects(
+                bucket=pa.repeat(shard["bucket"][0], len(at)),
+                **_as_packs(side.records[at], bitmaps, side.width[at], np.arange(len(at) + 1)),
+                shard=pa.repeat(shard["shard"][0], len(at)),
+                tile=np.full(len(at), tile, np.int32),
+                indexed=np.full(len(at), side is index),
+                key=side.key[at],
+                line=side.line[at],
             )
 
 

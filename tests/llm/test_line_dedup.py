@@ -65,7 +65,9 @@ def test_crowded_buckets_are_split_without_losing_matches(spark, as_if_large):
     assert summary(result) == by_all_pairs(rows, Fraction(4, 5))
 
 
-def test_a_family_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
+@pytest.fixture
+def n_rows(monkeypatch):
+    """The number of rows of every step that gets stored."""
     n_rows, store = [], Workspace.store
 
     def counting(*arguments, **options):
@@ -74,6 +76,24 @@ def test_a_family_of_near_copies_is_not_expanded_into_pairs(spark, monkeypatch):
         return table
 
     monkeypatch.setattr(Workspace, "store", counting)
+    return n_rows
+
+
+def test_very_long_lines_do_not_travel_once_for_every_word_they_share(spark, n_rows):
+    def line(n_own: int, mark: str) -> str:
+        return " ".join(f"{mark if n < n_own else 'w'}{n}" for n in range(40_000))
+
+    # The last line makes the own words common, so that the shared ones fill the prefixes.
+    lines = [line(5000, "a"), line(5000, "b"), line(5000, "c"), line(5500, "c")]
+    lines.append(" ".join(f"{mark}{n}" for mark in "abc" * 9 for n in range(5500)))
+    rows = list(enumerate(lines))
+    result = summary(remove_similar_lines(documents(spark, rows)))
+    assert result == by_all_pairs(rows, Fraction(4, 5))
+    assert [doc_id for doc_id, *_, n_removed in result if n_removed] == [3]
+    assert max(n_rows) < 100
+
+
+def test_a_family_of_near_copies_is_not_expanded_into_pairs(spark, n_rows):
     shared = " ".join(f"w{n}" for n in range(30))
     result = remove_similar_lines(documents(spark, [(n, f"{shared} own{n}") for n in range(3000)]))
     assert result.where(F.col("n_removed") == 0).select("doc_id").collect() == [(0,)]
