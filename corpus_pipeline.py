@@ -19,8 +19,8 @@ from linework.llm.simhash import drop_near_duplicates
 from linework.llm.vocabulary import load_vocabulary
 from linework.llm.workspace import Workspace
 from linework.session import build_session
-from linework.sinks.tables import write_table
-from linework.storage.paths import check_output_apart, escape_glob
+from linework.storage import filesystem
+from linework.storage.paths import escape_glob
 from linework.storage.scratch import discard_scratch
 
 
@@ -76,16 +76,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def main() -> None:
-    """Run the pipeline on a folder of tables, and replace an output folder by its result."""
+    """Run the pipeline on a folder of tables, and write its result to a new folder."""
     parser = argparse.ArgumentParser(description=main.__doc__)
     parser.add_argument("tables", help="the folder that holds documents.parquet")
-    parser.add_argument("output", help="the folder to write")
+    parser.add_argument("output", help="the folder to write, which must not exist yet")
     paths = parser.parse_args()
     with build_session("linework corpus pipeline") as spark:
-        inputs = [f"{escape_glob(paths.tables)}/*.parquet"]
-        check_output_apart(spark, paths.output, inputs, recursive=True)
+        if filesystem.matching_paths(spark, escape_glob(paths.output)):
+            parser.error(f"{paths.output} exists already")
         try:
-            write_table(run(spark, paths.tables), paths.output)
+            run(spark, paths.tables).write.parquet(paths.output)
         finally:
             discard_scratch(spark)
 
