@@ -77,6 +77,10 @@ def _has_bit(failures: Column, bit: int) -> Column:
     return failures.bitwiseAND(1 << bit) != 0
 
 
+def _without_bit(failures: Column, bit: int) -> Column:
+    return failures.bitwiseAND(~(1 << bit))
+
+
 def _judged(docs: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     if len(rules) > 63:
         raise ValueError("a ledger has room for 63 rules")
@@ -132,7 +136,7 @@ def ablations(
             F.lit(rule.name).alias("rule"),
             _has_bit(failures, bit).alias("fails"),
             policy.keeps(failures, rules).alias("kept"),
-            policy.keeps(failures.bitwiseAND(~(1 << bit)), rules).alias("kept_without"),
+            policy.keeps(_without_bit(failures, bit), rules).alias("kept_without"),
         )
         for policy in policies
         for bit, rule in enumerate(rules)
@@ -156,6 +160,30 @@ def ablations(
     )
 
 
+def explain_rejections(
+    ledger: DataFrame, policy: Policy = CURRENT_POLICY, rules: Sequence[Rule] = RULES
+) -> DataFrame:
+    """Add to a ledger the ``decisive_rule`` of each row, and the ``n_regained`` of its ablation.
+
+    That is the first rule without which the policy would keep a text that it rejects. Both are null
+    for a kept text, and for one that dropping no single rule would save.
+    """
+    failures = F.col("failures")
+    saving = [
+        F.when(policy.keeps(_without_bit(failures, bit), rules), rule.name)
+        for bit, rule in enumerate(rules)
+    ]
+    decisive = F.when(~policy.keeps(failures, rules), F.coalesce(*saving))
+    # One row per rule, however large the ledger is.
+    costs = ablations(ledger, [policy], rules).select("rule", "n_regained")
+    return (
+        ledger.drop("n_regained")
+        .withColumn("decisive_rule", decisive)
+        .join(F.broadcast(costs), F.col("decisive_rule") == costs["rule"], "left")
+        .drop(costs["rule"])
+    )
+
+
 def keep_passing(
     docs: DataFrame, policy: Policy = CURRENT_POLICY, rules: Sequence[Rule] = RULES
 ) -> DataFrame:

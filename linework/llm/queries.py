@@ -13,7 +13,7 @@ from linework.llm.line_dedup import remove_similar_lines
 from linework.llm.mixing import cycling_weights, plan_mix
 from linework.llm.neighbours import build_index, search_index
 from linework.llm.piece_codec import encode_documents
-from linework.llm.quality import Policy, apply_policy, build_ledger
+from linework.llm.quality import Policy, apply_policy, build_ledger, explain_rejections
 from linework.llm.simhash import near_duplicate_groups
 from linework.llm.substring_dedup import remove_repeats
 from linework.llm.token_counts import count_tokens
@@ -132,10 +132,14 @@ FROM docs LEFT JOIN sums USING (doc_id)
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document's measures, the rules it fails, and whether the current policy keeps it."""
+    """Each document's measures, the rules it fails, and whether the current policy keeps it.
+
+    A document that one rule alone costs also says how many documents that rule costs in all.
+    """
     with Workspace() as work:
         ledger = work.store(build_ledger(_texts(spark, data_dir)), lasting=True).rows
-    verdicts = apply_policy(ledger).withColumn("base_failed", ~BASE_RULES.keeps(F.col("failures")))
+    verdicts = explain_rejections(apply_policy(ledger))
+    verdicts = verdicts.withColumn("base_failed", ~BASE_RULES.keeps(F.col("failures")))
     base = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed")
     leading = ("doc_id", *base, "kept")
     return verdicts.select(*leading, *verdicts.drop(*leading).columns)

@@ -15,6 +15,7 @@ from linework.llm.quality import (
     ablations,
     apply_policy,
     build_ledger,
+    explain_rejections,
     keep_passing,
 )
 from linework.llm.text_measures import measure
@@ -92,6 +93,22 @@ def test_policies_and_ablations_are_read_off_a_stored_ledger(spark, tmp_path):
     assert (bullets.always_with, bullets.ever_with) == (0b01000000, 0b11000000)
 
 
+def test_a_rejection_names_the_one_rule_that_caused_it(spark):
+    bits = {rule.name: 1 << bit for bit, rule in enumerate(RULES)}
+    cases = [
+        ((), None, None),
+        (("teaser_lines",), None, None),
+        (("too_short",), "too_short", 2),
+        (("too_short", "teaser_lines"), "too_short", 2),
+        (("too_short", "shouting"), None, None),
+        (("bullet_list", "teaser_lines"), "bullet_list", 1),
+    ]
+    rows = [(n, sum(map(bits.get, case[0])), "mine", "old") for n, case in enumerate(cases)]
+    ledger = spark.createDataFrame(rows, ["doc_id", "failures", "rule", "n_regained"])
+    explained = sorted(explain_rejections(ledger).drop("failures").collect())
+    assert explained == [(n, "mine", *case[1:]) for n, case in enumerate(cases)]
+
+
 def test_odd_rows_are_judged_one_by_one_in_a_single_pass(spark):
     rng = random.Random(1)
     rows = odd_rows([" ".join(prose(rng, size)) for size in (60, 200_000, 90)])
@@ -118,3 +135,4 @@ def test_verdicts_agree_with_the_quality_labels(spark):
 def test_an_empty_table(spark):
     ledger = build_ledger(documents(spark, []))
     assert apply_policy(ledger).collect() == ablations(ledger).collect() == []
+    assert explain_rejections(ledger).collect() == []
