@@ -3,7 +3,8 @@
 Vectors are DataFrames with an integer ``vec_id`` and a numeric array ``embedding``. Every row is
 dealt by its id to a shard of bounded size, and each shard gets a graph of its own (see
 :mod:`linework.llm.proximity_graph`). Blocks of queries search every shard, what they find is scored
-exactly in double precision, and the best of all shards are kept.
+exactly in double precision, and the best of all shards are kept. A task holds a bundle of shards
+while the blocks stream past, so a shard travels once and a block once per bundle.
 
 A row takes no part if its id is null, or if its vector is null, empty, zero or holds a null or
 non-finite component. Only vectors of equal length are compared. Other columns are ignored.
@@ -11,6 +12,8 @@ non-finite component. Only vectors of equal length are compared. Other columns a
 
 from collections.abc import Callable, Iterable, Iterator
 from functools import partial
+from itertools import groupby
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -21,9 +24,11 @@ from linework.llm.arrays import offsets_of, ranges, run_sizes, unpacked
 from linework.llm.proximity_graph import build_graph, by_inner_product, search
 from linework.llm.skew import each_below
 from linework.llm.workspace import Workspace
+from linework.operators.joins import size_in_bytes
 from linework.session import shuffle_partitions
 
 QUERIES_PER_BLOCK = 256
+BUNDLE_BYTES = 128 << 20
 
 # Keeps distances among inverted vectors within the range of single precision.
 _MOST_OCTAVES_FROM_MEDIAN = 30
@@ -127,73 +132,120 @@ def _by_scan(vectors: np.ndarray, _: np.ndarray, queries: np.ndarray, width: int
     return nodes[:, : (scores >= scores[:, :width][:, -1:]).sum(axis=1).max()]
 
 
-def _search_shard(row: pa.RecordBatch, propose: Callable, k: int) -> pa.RecordBatch:
-    """The ``k`` best rows of one shard for each query of one block."""
-    ids, copies = (unpacked(row[name], np.int64)[0] for name in ("ids", "copies"))
-    vectors = unpacked(row["vectors"], np.float64)[0].reshape(len(copies), -1)
-    graph = unpacked(row["graph"], np.int32)[0].reshape(len(copies), -1)
-    query_ids, queries = row["queries"].flatten().flatten()
-    query_ids, queries = query_ids.to_numpy(), _matrix(queries)
-
-    proposed = propose(vectors, graph, queries)
-    query, node = np.nonzero(proposed >= 0)[0], proposed[proposed >= 0]
-    scores = sum(ours[query] * theirs[node] for ours, theirs in zip(queries.T, vectors.T))
-    # Ties go to the smaller id, so no more of a node's rows than this can be among the best.
-    n_rows = np.minimum(copies[node], k + 1)
-    found = ids[ranges(offsets_of(copies)[node], n_rows)]
-    asking, scores = np.repeat(query_ids[query], n_rows), np.repeat(scores, n_rows)
-    order = np.lexsort((found, -scores, asking))
-    order = order[found[order] != asking[order]]
-    best = order[ranges(0, run_sizes(asking[order])) < k]
-    return pa.record_batch({"query_id": asking[best], "vec_id": found[best], "score": scores[best]})
-
-
-def _search(index: DataFrame, queries: DataFrame, k: int, propose: Callable) -> DataFrame:
-    if k < 1:
-        raise ValueError(f"at least one neighbour must be asked for, not {k}")
-
-    def search_shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            yield from (_search_shard(batch.slice(at, 1), propose, k) for at in range(len(batch)))
-
+class _Found(NamedTuple):
+    """Pairs of a query and a row, with their scores."""
+
+    query_id: np.ndarray
+    vec_id: np.ndarray
+    score: np.ndarray
+
+    def best(self, k: int) -> "_Found":
+        """Each query's ``k`` best rows, other than those with its own id."""
+        order = np.lexsort((self.vec_id, -self.score, self.query_id))
+        order = order[self.vec_id[order] != self.query_id[order]]
+        order = order[ranges(0, run_sizes(self.query_id[order])) < k]
+        return _Found(*(column[order] for column in self))
+
+
+class _Shard:
+    """One row of the index, unpacked."""
+
+    def __init__(self, row: pa.RecordBatch):
+        self.ids, self.copies = (unpacked(row[name], np.int64)[0] for name in ("ids", "copies"))
+        self.vectors = unpacked(row["vectors"], np.float64)[0].reshape(len(self.copies), -1)
+        self.graph = unpacked(row["graph"], np.int32)[0].reshape(len(self.copies), -1)
+
+    def search(self, ids: np.ndarray, queries: np.ndarray, propose: Callable, k: int) -> _Found:
+        """The ``k`` best rows of this shard for each of the queries, which have these ``ids``."""
+        proposed = propose(self.vectors, self.graph, queries)
+        query, node = np.nonzero(proposed >= 0)[0], proposed[proposed >= 0]
+        scores = sum(ours[query] * theirs[node] for ours, theirs in zip(queries.T, self.vectors.T))
+        # Ties go to the smaller id, so no more of a node's rows than this can be among the best.
+        n_rows = np.minimum(self.copies[node], k + 1)
+        found = self.ids[ranges(offsets_of(self.copies)[node], n_rows)]
+        return _Found(np.repeat(ids[query], n_rows), found, np.repeat(scores, n_rows)).best(k)
+
+
+def _search_bundles(
+    batches: Iterable[pa.RecordBatch], propose: Callable, k: int
+) -> Iterator[pa.RecordBatch]:
+    """Hold the shards of one bundle at a time, and search them for the blocks that follow them."""
+    rows = (batch.slice(at, 1) for batch in batches for at in range(len(batch)))
+    for _, bundle in groupby(rows, lambda row: (row["length"][0], row["bundle"][0])):
+        shards = []
+        for row in bundle:
+            if row["queries"].null_count:
+                shards.append(_Shard(row))
+            elif shards:
+                ids, queries = row["queries"].flatten().flatten()
+                ids, queries = ids.to_numpy(), _matrix(queries)
+                found = zip(*(shard.search(ids, queries, propose, k) for shard in shards))
+                yield pa.record_batch(_Found(*map(np.concatenate, found)).best(k)._asdict())
+
+
+def _bundle_counts(index: DataFrame, bundle_bytes: int) -> DataFrame:
+    """For each ``length``, ``n_bundles`` that keep to their size and give every core some work."""
+    cores = index.sparkSession.sparkContext.defaultParallelism
+    wanted = F.greatest(F.ceil(size_in_bytes(index) / bundle_bytes), F.lit(cores))
+    n_bundles = F.least(wanted, F.max("shard") + 1).cast("int")
+    return index.groupBy("length").agg(n_bundles.alias("n_bundles"))
+
+
+def _search(
+    index: DataFrame, queries: DataFrame, k: int, propose: Callable, bundle_bytes: int
+) -> DataFrame:
+    if k < 1 or bundle_bytes < 1:
+        raise ValueError("a search asks for a neighbour or more, in bundles of a byte or more")
     queries = usable_vectors(queries).groupBy("vec_id").agg(F.min("vector").alias("vector"))
     queries = queries.withColumn("length", F.size("vector"))
-    partitions = shuffle_partitions(index.sparkSession)
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
     with Workspace() as work:
-        shards = index.groupBy("length").agg((F.max("shard") + 1).alias("n_shards"))
+        counts, n_bundles = work.join_side(_bundle_counts(index, bundle_bytes)), F.col("n_bundles")
+        shards = index.join(counts, "length").withColumn("bundle", F.col("shard") % n_bundles)
         visits = (
             _dealt(work, queries, "block", QUERIES_PER_BLOCK)
             .groupBy("length", "block")
             .agg(F.collect_list(F.struct("vec_id", "vector")).alias("queries"))
-            .join(work.join_side(shards), "length")
-            .select("length", "queries", each_below(F.col("n_shards")).alias("shard"))
+            .join(counts, "length")
+            .select("length", "queries", each_below(n_bundles).alias("bundle"))
         )
         best = (
-            visits.repartitionById(partitions, "shard")
-            .join(index.repartitionById(partitions, "shard").hint("merge"), ["length", "shard"])
-            .mapInArrow(search_shards, _FOUND_SCHEMA)
+            shards.unionByName(visits, allowMissingColumns=True)
+            .repartitionById(shuffle_partitions(index.sparkSession), "bundle")
+            .sortWithinPartitions("bundle", "length", F.isnotnull("queries"))
+            .mapInArrow(partial(_search_bundles, propose=propose, k=k), _FOUND_SCHEMA)
             .select("query_id", rank.alias("rank"), "vec_id", "score")
             .where(F.col("rank") <= k)
         )
         return work.store(best, lasting=True).rows
 
 
-def search_index(index: DataFrame, queries: DataFrame, k: int, beam_width: int = 128) -> DataFrame:
+def search_index(
+    index: DataFrame,
+    queries: DataFrame,
+    k: int,
+    beam_width: int = 128,
+    bundle_bytes: int = BUNDLE_BYTES,
+) -> DataFrame:
     """Each query's ``k`` nearest rows that beam search finds, other than those with its own id.
 
     Ties go to the smaller ``vec_id``, and a query with fewer candidates gets all of them. Of
     several queries with one id, that with the least vector is asked.
 
+    Args:
+        bundle_bytes: About how much of the index a task holds at a time. The queries are shuffled
+            once for each such bundle of shards. It never changes the result.
+
     Returns:
         ``query_id``, ``rank`` from 1, ``vec_id`` and ``score``, the exact inner product.
     """
-    return _search(index, queries, k, partial(_by_graph, width=max(beam_width, 2 * k)))
+    propose = partial(_by_graph, width=max(beam_width, 2 * k))
+    return _search(index, queries, k, propose, bundle_bytes)
 
 
 def scan_index(index: DataFrame, queries: DataFrame, k: int) -> DataFrame:
     """What :func:`search_index` should find, by comparing each query with every row."""
-    return _search(index, queries, k, partial(_by_scan, width=2 * k))
+    return _search(index, queries, k, partial(_by_scan, width=2 * k), BUNDLE_BYTES)
 
 
 def recall(found: DataFrame, true: DataFrame) -> float:

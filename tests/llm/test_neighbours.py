@@ -54,6 +54,25 @@ def test_recall_and_exact_scores(spark, kind):
     assert [row.score for row in listed] == pytest.approx(exact, rel=1e-12)
 
 
+def test_bundling_shards_changes_nothing(spark):
+    vectors = made_up_vectors("copies")[:900]
+    of_two_lengths = [vector[: 8 + 8 * (n % 2)] for n, vector in enumerate(vectors)]
+    rows = spark.createDataFrame(pa.table({"vec_id": range(900), "embedding": of_two_lengths}))
+    index, queries = build_index(rows, shard_size=3), rows.where("vec_id % 25 = 0")
+    apart, bundled = (
+        sorted(search_index(index, queries, 5, bundle_bytes=size).drop("score").collect())
+        for size in (1, 1 << 30)
+    )
+
+    def nearest(query: int) -> list[int]:
+        own = of_two_lengths[query].astype(np.float64)
+        others = [n for n in range(query % 2, 900, 2) if n != query]
+        return sorted(others, key=lambda n: -(own * of_two_lengths[n]).sum())[:5]
+
+    true = [(query, *pair) for query in range(0, 900, 25) for pair in enumerate(nearest(query), 1)]
+    assert apart == bundled == true
+
+
 def test_odd_vectors_ties_and_too_few_candidates(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 0.0]), *[(2, [2.0, 5.0])] * 2, (3, [2.0, -1.0]), (4, [-1e-200, 0.0])]
