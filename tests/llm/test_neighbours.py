@@ -6,6 +6,7 @@ import pytest
 
 from linework.llm.neighbours import build_index, recall, scan_index, search_index
 from linework.llm.proximity_graph import beam_search, build_graph, by_distance, robust_prune
+from tests.support import losing_first_attempts
 
 SCHEMA = "vec_id long, embedding array<double>, score string"
 KINDS = ["plain", "uneven lengths", "copies", "outliers", "far from the origin", "barely different"]
@@ -73,6 +74,14 @@ def test_bundling_shards_changes_nothing(spark):
     assert apart == bundled == true
 
 
+def test_lost_tasks_change_no_search(spark, as_if_large):
+    vectors = list(made_up_vectors("plain")[:200])
+    rows = spark.createDataFrame(pa.table({"vec_id": range(200), "embedding": vectors})).coalesce(2)
+    index = build_index(rows, shard_size=10)
+    disturbed = search_index(losing_first_attempts(index), losing_first_attempts(rows), 3)
+    assert sorted(disturbed.collect()) == sorted(scan_index(index, rows, 3).collect()) != []
+
+
 def test_odd_vectors_ties_and_too_few_candidates(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [1.0, float("nan")], [float("-inf"), 1.0]]
     rows = [(1, [1.0, 0.0]), *[(2, [2.0, 5.0])] * 2, (3, [2.0, -1.0]), (4, [-1e-200, 0.0])]
