@@ -3,6 +3,8 @@
 The idea is that of TextRank (Mihalcea and Tarau, 2004).
 """
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,32 +13,67 @@ from linework.operators.words import successions
 from linework.session import partitions_for
 from linework.storage.scratch import checkpoint_with
 
+# Several tables about the common words are held at once, so each gets a part of the limit.
+_BROADCAST_PARTS = 4
+
+
+def _common_and_rare(nodes: DataFrame, node_bytes: int) -> list[DataFrame]:
+    """The most frequent words that may be broadcast, and then the others if there are any.
+
+    The common words get ``n_shards`` 0, since no copy of their scores is shuffled.
+    """
+    room = joins.broadcast_limit(nodes.sparkSession) // _BROADCAST_PARTS
+    unsharded = nodes.withColumn("n_shards", F.lit(0).cast("long"))
+    if node_bytes > room:
+        sizes = nodes.groupBy("magnitude").agg(joins.size_in_bytes(nodes)).collect()
+        for magnitude, n_bytes in sorted(sizes, reverse=True):
+            room -= n_bytes
+            if room < 0:
+                is_common = F.col("magnitude") > magnitude
+                return [unsharded.where(is_common), nodes.where(~is_common)]
+    return [unsharded]
+
+
+def _joined(rows: DataFrame, parts: list[DataFrame], word: str) -> list[DataFrame]:
+    """Rows joined to each part of :func:`_common_and_rare`. Only those of rare words are shuffled.
+
+    No rare word is a hot key, since enough words to fill a broadcast are about as frequent or more.
+    """
+    common, *rare = parts
+    missed = rows.join(F.broadcast(common), word, "anti")
+    return [rows.join(F.broadcast(common), word), *(missed.join(part, word) for part in rare)]
+
 
-def _numbered_edges(pairs: DataFrame, nodes: DataFrame, node_bytes: int) -> DataFrame:
+def _numbered_edges(pairs: DataFrame, parts: list[DataFrame]) -> list[DataFrame]:
     """Edges from a ``shard`` of node ``id`` to node ``target``, with their ``share`` of its score.
 
-    Each node also gets an edge without a share to itself. That carries the node and its
-    ``n_shards`` through every iteration, even if nothing else leads to it.
+    The edges from each part of the nodes come apart. Each node also gets an edge without a share to
+    itself. That carries the node and its ``n_shards`` through every iteration, even if nothing else
+    leads to it.
     """
-    targets = nodes.select(F.col("word").alias("follower"), F.col("id").alias("target"))
-    edges = joins.lookup(pairs.dropna(), targets, ["follower"], ["word"], node_bytes)
-    edges = joins.lookup(edges, nodes, ["word"], ["follower"], node_bytes).select(
-        "id",
-        F.pmod(F.xxhash64("target"), F.col("n_shards")).alias("shard"),
-        "target",
-        (F.col("count") / F.col("out_weight")).alias("share"),
-    )
-    loops = nodes.select("id", "n_shards").withColumns(
-        {"shard": F.lit(0), "target": F.col("id"), "share": F.lit(0.0)}
-    )
-    return edges.unionByName(loops, allowMissingColumns=True)
+    targets = [nodes.select("word", "id").toDF("follower", "target") for nodes in parts]
+    aimed = reduce(DataFrame.unionByName, _joined(pairs.dropna(), targets, "follower"))
+    shard = F.pmod(F.xxhash64("target"), F.nullifzero("n_shards")).alias("shard")
+    share = (F.col("count") / F.col("out_weight")).alias("share")
+    loop = {"shard": F.lit(0), "target": F.col("id"), "share": F.lit(0.0)}
+    return [
+        edges.select("id", shard, "target", share).unionByName(
+            nodes.select("id", "n_shards").withColumns(loop), allowMissingColumns=True
+        )
+        for edges, nodes in zip(_joined(aimed, parts, "word"), parts)
+    ]
 
 
-def _with_sender_scores(edges: DataFrame, scores: DataFrame, broadcast: bool) -> DataFrame:
-    if broadcast:
-        return edges.join(F.broadcast(scores.drop("n_shards")), "id")
+def _with_sender_scores(edges: list[DataFrame], scores: DataFrame) -> DataFrame:
+    from_common, *from_rare = edges
+    is_common = F.col("n_shards") == 0
     shards = F.explode(F.sequence(F.lit(0), F.col("n_shards") - 1))
-    return edges.join(scores.select("id", "score", shards.alias("shard")), ["id", "shard"])
+    copies = scores.where(~is_common).select("id", "score", shards.alias("shard"))
+    return reduce(
+        DataFrame.unionByName,
+        [part.join(copies, ["id", "shard"]) for part in from_rare],
+        from_common.join(F.broadcast(scores.where(is_common).drop("n_shards")), "id"),
+    )
 
 
 def rank_words(
@@ -50,8 +87,9 @@ def rank_words(
     A word passes its score to the words that follow it, in proportion to how often they do. A word
     that nothing follows passes it to all words evenly.
 
-    The edges are partitioned once, and only scores move after that: by broadcast if the vocabulary
-    is small, else by shuffle. For the shuffle, the edges of a word with very many followers are
+    The edges are partitioned once, and only scores move after that. However large the vocabulary,
+    its commonest words, which have most of the edges, send their ids and scores by broadcast; only
+    the others use a shuffle. For the shuffle, the edges of a word with very many followers are
     divided into shards, each of which gets its own copy of the word's score.
     """
     spark = lines.sparkSession
@@ -63,25 +101,25 @@ def rank_words(
         .agg(
             F.sum(F.when(F.col("follower").isNotNull(), F.col("count"))).alias("out_weight"),
             F.ceil(F.count("*") / edges_per_shard).alias("n_shards"),
+            F.floor(F.log2(F.sum("count"))).alias("magnitude"),
         )
         .withColumn("id", F.monotonically_increasing_id())
     )
     nodes, seen = checkpoint_with(nodes, n_words=F.count("*"), n_bytes=joins.size_in_bytes(nodes))
-    n_words, small = max(seen["n_words"], 1), joins.fits_broadcast(spark, seen["n_bytes"])
-
-    layout = ["target"] if small else ["id", "shard"]
-    edges = (
-        _numbered_edges(pairs, nodes, seen["n_bytes"])
-        .repartition(partitions_for(spark, graph["n_pairs"]), *layout)
-        .sortWithinPartitions(*layout)
-        .persist()
-    )
-    scores = nodes.select("id", "n_shards", F.lit(1 / n_words).alias("score"))
+    n_words, parts = max(seen["n_words"], 1), _common_and_rare(nodes, seen["n_bytes"])
+
+    partitions = partitions_for(spark, graph["n_pairs"])
+    edges = [
+        part.repartition(partitions, *layout).sortWithinPartitions(*layout).persist()
+        for part, layout in zip(_numbered_edges(pairs, parts), [["target"], ["id", "shard"]])
+    ]
+    start = F.lit(1 / n_words).alias("score")
+    scores = reduce(DataFrame.unionByName, parts).select("id", "n_shards", start)
     received = F.sum(F.col("score") * F.col("share")).alias("received")
     try:
         for _ in range(iterations):
             totals, passed = checkpoint_with(
-                _with_sender_scores(edges, scores, broadcast=small)
+                _with_sender_scores(edges, scores)
                 .groupBy(F.col("target").alias("id"))
                 .agg(F.max("n_shards").alias("n_shards"), received),
                 along_edges=F.coalesce(F.sum("received"), F.lit(0.0)),
@@ -90,5 +128,7 @@ def rank_words(
             score = (1 - damping * passed["along_edges"]) / n_words + damping * F.col("received")
             scores = totals.select("id", "n_shards", score.alias("score"))
     finally:
-        edges.unpersist()
-    return nodes.join(F.broadcast(scores) if small else scores, "id").select("word", "score")
+        for part in edges:
+            part.unpersist()
+    all_common = len(parts) == 1
+    return nodes.join(F.broadcast(scores) if all_common else scores, "id").select("word", "score")

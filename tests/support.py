@@ -1,9 +1,10 @@
 """Helpers that the tests share."""
 
+import json
 import math
 import os
 from collections import Counter
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
 from contextlib import redirect_stdout
 from datetime import UTC, datetime
 from io import StringIO
@@ -73,6 +74,28 @@ def largest_partition_share(rows: DataFrame) -> float:
     return max(Counter(partitions.to_pylist()).values()) / len(partitions)
 
 
+def rows_shuffled_by(spark: SparkSession, action: Callable[[], object], folder: Path) -> int:
+    """How many rows all the jobs of an action shuffle, by an event log written to ``folder``."""
+    context, jvm = spark.sparkContext._jsc.sc(), spark._jvm
+    settings = context.getConf()
+    settings.set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        action()
+        context.listenerBus().waitUntilEmpty()
+    finally:
+        context.removeSparkListener(log)
+        log.stop()
+    events = map(json.loads, (folder / "events").read_bytes().splitlines())
+    tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+    return sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+
+
 def losing_first_attempts(rows):
     """The same rows, from tasks that each die once after having produced them."""
 

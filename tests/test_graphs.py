@@ -7,7 +7,9 @@ import pytest
 
 from linework.operators.centrality import rank_words
 from linework.operators.chains import find_roots
-from tests.support import lines_frame, tuples
+from linework.operators.joins import BROADCAST_LIMIT_SETTING
+from linework.session import session_settings
+from tests.support import lines_frame, rows_shuffled_by, tuples
 
 
 def walk(parents, event):
@@ -68,3 +70,45 @@ def test_centrality_with_a_word_divided_into_shards(spark, as_if_large):
 
     ranked = rank_words(lines_frame(spark, map(" ".join, lines)), 4, 0.7, edges_per_shard=5)
     assert dict(tuples(ranked)) == pytest.approx(scores, rel=1e-12)
+
+
+def plain_scores(lines, iterations):
+    pairs = [pair for line in lines for pair in zip(line, line[1:])]
+    out = Counter(word for word, _ in pairs)
+    words = {word for line in lines for word in line}
+    scores = dict.fromkeys(words, 1 / len(words))
+    for _ in range(iterations):
+        received = dict.fromkeys(words, sum(scores[w] for w in words if not out[w]) / len(words))
+        for word, follower in pairs:
+            received[follower] += scores[word] / out[word]
+        scores = {word: 0.15 / len(words) + 0.85 * received[word] for word in words}
+    return scores
+
+
+@pytest.mark.parametrize("limit", [0, 400, 4000, 40_000])
+def test_centrality_is_the_same_however_many_words_are_broadcast(spark, as_if_large, limit):
+    rng = random.Random(7)
+    vocabulary = [f"w{rank}" for rank in range(1, 121) for _ in range(120 // rank)]
+    lines = [rng.choices(vocabulary, k=rng.randrange(9)) for _ in range(200)]
+    lines += [["alone"], ["echo", "echo"], ["w1", "last"]] + [["w2", "stop"]] * 130
+
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: limit}):
+        ranked = rank_words(lines_frame(spark, map(" ".join, lines)), 3, edges_per_shard=3)
+        rows, expected = tuples(ranked), plain_scores(lines, 3)
+    assert len(rows) == len(expected) and dict(rows) == pytest.approx(expected, rel=1e-12)
+
+
+def test_rare_words_add_no_shuffle_for_the_pairs_of_common_words(spark, as_if_large, tmp_path):
+    common = [f"w{number}" for number in range(200)]
+    lines = [[word, follower] for word in common for follower in common]
+    lines += [[f"rare{number}", common[number % 200]] for number in range(1200)]
+    text = lines_frame(spark, map(" ".join, lines))
+
+    def rank():
+        assert dict(tuples(rank_words(text, 2))) == pytest.approx(plain_scores(lines, 2), rel=1e-12)
+
+    # The common words fit this limit with room to spare; the whole vocabulary does not.
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: 50_000}):
+        shuffled = rows_shuffled_by(spark, rank, tmp_path)
+    # A pair is shuffled once to be counted and once to be partitioned.
+    assert 2 * len(lines) <= shuffled < 3 * len(lines)
